@@ -50,9 +50,9 @@ class TwoFeedJoin(FeedStream):
     def process(self, batch: DataFrame, number: int) -> None:
         rows = self.waiting.read_latest(before=number).unionByName(batch)
         is_reading, fetched_at = F.col("reading_id").isNotNull(), F.col("fetched_at")
-        clocks = rows.agg(*(F.max(F.when(side, fetched_at)) for side in (is_reading, ~is_reading)))
-        clocks = clocks.first()
-        if None not in clocks:
+        latest = [F.max(F.when(side, fetched_at)) for side in (is_reading, ~is_reading)]
+        clocks = rows.agg(*latest).first()
+        if all(clocks):
             passed = moment(min(clocks))
             self.joined.write(_join(rows.where(fetched_at < passed)), number)
             needed_from = F.when(is_reading, passed).otherwise(passed - seconds(MAX_RECORD_AGE))
