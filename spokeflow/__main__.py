@@ -5,6 +5,8 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from spokeflow.plans.backfill import DailyBackfill
 from spokeflow.plans.compaction import compact_files
 from spokeflow.plans.load import SINKS, FatalFaultError, LoadOptions, run_load
@@ -17,6 +19,10 @@ from spokeflow.streaming.ingest import ingest_new_snapshots
 log = logging.getLogger("spokeflow")
 
 
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
 def load(args: argparse.Namespace) -> None:
     """Attach station metadata to every reading, and write text files or table rows."""
     options = LoadOptions(
@@ -31,25 +37,25 @@ def load(args: argparse.Namespace) -> None:
         metadata_text_path=args.metadata_text_path,
         cogroup_path=args.cogroup_path,
     )
-    run_load(build_session(), options)
+    run_load(_session(), options)
 
 
 def backfill(args: argparse.Namespace) -> None:
     """Load every network and day that is not loaded yet, each all or nothing."""
-    job = DailyBackfill(build_session(), args.availability, args.metadata, args.path)
+    job = DailyBackfill(_session(), args.availability, args.metadata, args.path)
     job.run()
     job.status().groupBy("status").sum("rows_loaded", "fatal_lines", "soft_lines").show()
 
 
 def ingest(args: argparse.Namespace) -> None:
     """Load the availability files that have landed since the last run."""
-    spark = build_session()
+    spark = _session()
     ingest_new_snapshots(spark, args.availability, scan_snapshot_lines(spark, args.metadata), args.path)
 
 
 def compact(args: argparse.Namespace) -> None:
     """Rewrite pretty-printed snapshots as one-line files."""
-    spark = build_session()
+    spark = _session()
     compact_files(scan_whole_files(spark, args.files), args.path, Reports(spark, args.reports))
 
 

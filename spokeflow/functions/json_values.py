@@ -13,15 +13,16 @@ from spokeflow.functions.records import last_value_wins, record_text
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 MARK = " "
-NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
 
 # All repetitions are possessive: matching takes linear time and no stack, however long the text.
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_STRING = f'"{_STRING_BODY}"'
-_NEEDS_NO_MARK = rf'[^"0-9-]++|{_STRING}\s*+:|(?:0|-?+[1-9][0-9]{{0,17}}+)(?![.eE0-9])'
+_STRING_BODY = r'(?:\w++|[^"\\]|\\.)*+'
+STRING = f'"{_STRING_BODY}"'
+_NAME = rf'[,{{]*+"\w++":|{STRING}\s*+:'
+_NEEDS_NO_MARK = rf'{_NAME}|[^"\d-]++|(?:0|-?+[1-9]\d{{0,17}}+)(?![.eE\d])'
 _NEXT_TO_MARK = rf'\G((?:{_NEEDS_NO_MARK})*+)(?:({NUMBER})(?!\s*+:)|"({_STRING_BODY})")'
-_INNERMOST = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING})*+[\]}}]'
-_INNERMOST_OR_OTHER = rf'{_INNERMOST}|{_STRING}|[^"\[{{]++|.'
+INNERMOST = rf'[\[{{](?:[^"\[\]{{}}]++|{STRING})*+[\]}}]'
+_INNERMOST_OR_OTHER = rf'{INNERMOST}|{STRING}|[^"\[{{]++|.'
 
 
 def mark(json_text: Column) -> Column:
@@ -108,4 +109,4 @@ def is_one_json_value(text: Column) -> Column:
 
 def without_layout(text: Column) -> Column:
     """Valid JSON text without the white space outside its strings."""
-    return F.regexp_replace(text, rf'\G((?:[^" \t\r\n]++|{_STRING})*+)[ \t\r\n]++', "$1")
+    return F.regexp_replace(text, rf'\G((?:[^" \t\r\n]++|{STRING})*+)[ \t\r\n]++', "$1")

@@ -44,11 +44,15 @@ def last_value_wins(record: Column) -> Column:
     )
 
 
+def field_text(name: Column, value: Column) -> Column:
+    """Print a field as ``name=text``, with nothing quoted or escaped."""
+    return F.concat(name, F.lit("="), F.coalesce(value, F.lit("null")))
+
+
+def field_texts(record: Column) -> Column:
+    return F.zip_with(F.map_keys(record), F.map_values(record), field_text)
+
+
 def record_text(record: Column) -> Column:
-    """Print a record as ``{name=text, name=text}``, with nothing quoted or escaped."""
-    pairs = F.zip_with(
-        F.map_keys(record),
-        F.map_values(record),
-        lambda name, value: F.concat(name, F.lit("="), F.coalesce(value, F.lit("null"))),
-    )
-    return F.concat(F.lit("{"), F.concat_ws(", ", pairs), F.lit("}"))
+    """Print a record as ``{name=text, name=text}``."""
+    return F.concat(F.lit("{"), F.concat_ws(", ", field_texts(record)), F.lit("}"))

@@ -27,8 +27,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     for seed in count():
         proper = edges.select("node", "other_node").where("node <> other_node").distinct()
-        contract = partial(_contract_partition, seed=seed)
-        stars = checkpointed(proper.mapInArrow(contract, "node bigint, centre bigint"))
+        into_stars = partial(_contract_partition, seed=seed)
+        stars = checkpointed(proper.mapInArrow(into_stars, "node bigint, centre bigint"))
         chosen = stars.groupBy("node").agg(
             F.min("centre").alias("component"), F.max("centre").alias("last_centre")
         )

@@ -4,6 +4,8 @@ A faulty station entry ends its line, but the entries before it are kept. Every
 caller's other columns through, so a row can always be traced to its file.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from spokeflow.functions.conversions import to_int
 # Faults that mean the feed has changed its shape, as opposed to having left something out.
 FATAL_REASONS = ("not_object", "empty_updated_at", "bad_id")
 
+_PARSED_COLUMNS = ("well_formed", "updated_at", "entries", "records", "reason", "fault_pos")
+
 
 def parse_snapshots(lines: DataFrame) -> DataFrame:
     """Parse the first JSON value of each ``line_text``.
@@ -54,7 +58,6 @@ def find_faults(documents: DataFrame, feed: Feed) -> DataFrame:
     ``reason`` is null for a clean line. ``fault_pos`` is the place of the faulty entry, from 0,
     and null if the line is clean or wrong as a whole.
     """
-    faults = F.zip_with("stations", "entries", lambda raw, entry: _entry_fault(raw, entry, feed))
     reason = (
         F.when(~F.col("well_formed"), "bad_json")
         .when(F.col("stations").isNull(), "no_stations")
@@ -62,13 +65,18 @@ def find_faults(documents: DataFrame, feed: Feed) -> DataFrame:
     )
     return (
         documents.withColumn("entries", F.transform("stations", json_values.members))
-        .withColumn("faults", faults)
+        .withColumn("faults", _entry_faults(feed))
         .withColumn("reason", reason)
         .withColumn("fault_pos", (F.array_position("faults", F.col("reason")) - 1).cast("int"))
         .drop("stations", "faults")
     )
 
 
+@cache
+def _entry_faults(feed: Feed) -> Column:
+    return F.zip_with("stations", "entries", lambda raw, entry: _entry_fault(raw, entry, feed))
+
+
 def _entry_fault(raw: Column, entry: Column, feed: Feed) -> Column:
     nested = entry[feed.nested]
     fault = (
@@ -104,7 +112,7 @@ def rejected_snapshots(documents: DataFrame, feed: Feed) -> DataFrame:
     """The faulty lines among checked documents, with ``feed``, ``reason``, ``pos`` and ``fatal``."""
     reason = F.col("reason")
     fault = F.struct(reason, F.col("fault_pos").alias("pos"), is_fatal(reason).alias("fatal"))
-    origin = documents.drop("well_formed", "updated_at", "entries", "reason", "fault_pos").columns
+    origin = [name for name in documents.columns if name not in _PARSED_COLUMNS]
     # Spark would push a plain filter below the parsing and repeat that for every use of a field.
     return documents.select(
         F.lit(feed.name).alias("feed"),

@@ -22,10 +22,15 @@ def first_metadata_per_station(metadata: DataFrame, within: Sequence[str] = ())
 
 
 def metadata_lookup(metadata: DataFrame, within: Sequence[str] = ()) -> Lookup:
-    """Each station's first record as the column ``metadata``, ready to be joined many times."""
+    """Each station's first record as the column ``metadata``, ready to be joined many times.
+
+    ``slots`` says where the table's fields stand in it, so that no reading has to search for them.
+    """
     keys = [*within, "station_key"]
+    names = F.map_keys("fields")
+    slots = F.struct(*(F.array_position(names, name).cast("int").alias(name) for name in TABLE_COLUMNS))
     first = first_metadata_per_station(metadata, within)
-    return Lookup(first.select(*keys, F.col("fields").alias("metadata")), keys)
+    return Lookup(first.select(*keys, F.col("fields").alias("metadata"), slots.alias("slots")), keys)
 
 
 def enrich_availability(readings: DataFrame, metadata: DataFrame) -> DataFrame:
@@ -35,17 +40,24 @@ def enrich_availability(readings: DataFrame, metadata: DataFrame) -> DataFrame:
 
 def merge_records(joined: DataFrame) -> DataFrame:
     """Lay ``metadata`` over ``fields``. The metadata wins a shared field, even with a null."""
-    return joined.withColumn("fields", overlay(F.col("fields"), F.col("metadata"))).drop("metadata")
+    merged = overlay(F.col("fields"), F.col("metadata"))
+    return joined.withColumn("fields", merged).drop("metadata", "slots")
+
+
+def merged_field(name: str, default: str | None = None) -> Column:
+    """One of the table's fields as ``merge_records`` would give it, without building the record."""
+    fields, slot = F.col("fields"), F.col("slots")[name]
+    own = fields[name] if default is None else field_or(fields, name, F.lit(default))
+    return F.when(slot > 0, F.element_at(F.map_values("metadata"), slot)).otherwise(own)
 
 
-def merged_field(name: str) -> Column:
-    """One field as ``merge_records`` would give it, without building the merged record."""
-    return field_or(F.col("metadata"), name, F.col("fields")[name])
+def extra_fields(record: Column) -> Column:
+    """The fields of a record for which the table has no column."""
+    return F.map_filter(record, lambda name, _: ~name.isin(*TABLE_COLUMNS))
 
 
 def fill_defaults(records: DataFrame) -> DataFrame:
     """Put the table's fields first and in order, empty where absent. Extra fields follow."""
     fields = F.col("fields")
     fixed = record_of({name: field_or(fields, name, F.lit("")) for name in TABLE_COLUMNS})
-    extra = F.map_filter(fields, lambda name, _: ~name.isin(*TABLE_COLUMNS))
-    return records.withColumn("fields", F.map_concat(fixed, extra))
+    return records.withColumn("fields", F.map_concat(fixed, extra_fields(fields)))

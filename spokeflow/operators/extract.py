@@ -1,89 +1,127 @@
-"""From checked documents to one flat record per station entry, without a shuffle.
+"""From snapshot lines to one flat record per station entry, without a shuffle.
 
-A record has its line's columns, ``pos``, ``station_key``, the ``entry`` as it was written, and
-its ``fields``. The fields are marked JSON values until ``print_values`` turns them into text.
+The steps work on a line's array of ``records``, which is only split into rows at the very end.
+Their values are marked JSON until ``print_values`` turns them into text.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.feeds import AVAILABILITY, METADATA, Feed
 from spokeflow.functions import json_values
+from spokeflow.functions.plain_lines import plain_readings, without_outlines
 from spokeflow.functions.records import field_or, overlay, record_of
 from spokeflow.operators.documents import check_documents, keep_valid_prefix
 
+_NO_STATIONS = '{"stations":[]}'
 
-def explode_stations(documents: DataFrame) -> DataFrame:
-    """One row per element of ``entries``, repeats included."""
-    # From a plain posexplode Spark infers a filter on the array, which would parse lines twice.
-    return (
-        documents.select("*", F.posexplode_outer("entries").alias("pos", "entry"))
-        .where(F.col("pos").isNotNull())
-        .drop("line_text", "well_formed", "entries", "reason", "fault_pos")
-        .withColumn("fields", F.col("entry"))
-    )
 
+def _each_record(documents: DataFrame, step: Callable[[Column], Column]) -> DataFrame:
+    return documents.withColumn("records", F.transform("records", step))
 
-def skip_null_stations(entries: DataFrame) -> DataFrame:
-    """Drop null entries. The others keep their ``pos``."""
-    return entries.where(F.col("entry").isNotNull())
 
+def flatten_nested(documents: DataFrame, feed: Feed) -> DataFrame:
+    """Start ``records`` from ``entries``, with the leaves of the feed's inner object as fields.
 
-def key_by_station(entries: DataFrame) -> DataFrame:
-    """Add the integer value of a checked ``id`` as ``station_key``; 7 and "007" share a key."""
-    station_id = json_values.scalar_text(F.col("entry")["id"])
-    return entries.withColumn("station_key", station_id.try_cast("int"))
+    An absent leaf is empty; a null one stays null.
+    """
+    return documents.withColumn("records", _flattened(feed))
 
 
-def drop_nested_fields(records: DataFrame, names: Collection[str]) -> DataFrame:
-    """Remove the named fields. All others stay, known or not."""
-    return records.withColumn("fields", F.map_filter("fields", lambda name, _: ~name.isin(*names)))
+@cache
+def _flattened(feed: Feed) -> Column:
+    def lift(inner: Column) -> Column:
+        empty = F.lit(json_values.MARK)
+        return record_of({name: field_or(inner, leaf, empty) for name, leaf in feed.leaves.items()})
 
+    inner_objects = F.transform("entries", lambda entry: json_values.members(entry[feed.nested]))
+    return F.zip_with("entries", F.transform(inner_objects, lift), overlay)
 
-def flatten_nested(records: DataFrame, feed: Feed) -> DataFrame:
-    """Lift the leaves of the feed's inner object. An absent leaf is empty; a null one stays null."""
-    empty = F.lit(json_values.MARK)
-    lifted = {name: field_or(F.col("inner"), leaf, empty) for name, leaf in feed.leaves.items()}
-    return (
-        records.withColumn("inner", json_values.members(F.col("entry")[feed.nested]))
-        .withColumn("lifted", record_of(lifted))
-        .withColumn("fields", overlay(F.col("fields"), F.col("lifted")))
-        .drop("inner", "lifted")
+
+def drop_nested_fields(documents: DataFrame, names: Collection[str]) -> DataFrame:
+    """Remove the named fields from the records. All others stay, known or not."""
+    return _each_record(
+        documents, lambda record: F.map_filter(record, lambda name, _: ~name.isin(*names))
     )
 
 
-def stamp_updated_at(records: DataFrame) -> DataFrame:
+def stamp_updated_at(documents: DataFrame) -> DataFrame:
     """Give each record its document's first ``updated_at``, in place of any of its own."""
     stamp = record_of({"updated_at": F.get("updated_at", 0)})
-    return records.withColumn("fields", overlay(F.col("fields"), stamp))
+    return _each_record(documents, lambda record: overlay(record, stamp))
+
 
+def print_values(documents: DataFrame) -> DataFrame:
+    """Turn the marked JSON values of the records into plain text."""
+    return documents.withColumn("records", _printed())
 
-def print_values(records: DataFrame) -> DataFrame:
-    """Turn the marked JSON values in ``fields`` into plain text."""
-    texts = F.transform_values("fields", lambda _, value: json_values.value_text(value))
-    return records.withColumn("fields", texts)
 
+@cache
+def _printed() -> Column:
+    def print_record(record: Column) -> Column:
+        return F.transform_values(record, lambda _, value: json_values.value_text(value))
 
-def valid_entries(documents: DataFrame) -> DataFrame:
-    """The keyed, non-null entries that stand before their line's first fault."""
-    return key_by_station(skip_null_stations(explode_stations(keep_valid_prefix(documents))))
+    return F.transform("records", print_record)
 
 
-def extract_records(documents: DataFrame, feed: Feed) -> DataFrame:
-    """The flat records of a feed's checked documents."""
-    records = flatten_nested(drop_nested_fields(valid_entries(documents), feed.dropped), feed)
+def read_documents(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Checked documents with the finished ``records`` of the entries before the first fault.
+
+    Shortcuts take most of the text off the general steps, so ``entries`` may be incomplete here;
+    ``check_documents`` gives them whole. Only faulty lines keep their ``line_text``.
+    """
+    if feed is AVAILABILITY:
+        ready = plain_readings("line_text")
+        rest = F.when(F.col("ready").isNull(), F.col("line_text")).otherwise(_NO_STATIONS)
+    else:
+        ready, rest = F.lit(None), without_outlines("line_text")
+    documents = (
+        lines.withColumns({"ready": ready, "full_text": F.col("line_text")})
+        .withColumn("line_text", rest)
+        .transform(check_documents, feed)
+        .transform(keep_valid_prefix)
+        .transform(flatten_nested, feed)
+        .transform(drop_nested_fields, feed.dropped)
+    )
     if feed.timed:
-        records = stamp_updated_at(records)
-    return print_values(records).drop("updated_at")
+        documents = stamp_updated_at(documents)
+    finished = {
+        "records": F.coalesce("ready", "records"),
+        "line_text": F.when(F.col("reason").isNotNull(), F.col("full_text")),
+    }
+    return print_values(documents).withColumns(finished).drop("ready", "full_text")
+
+
+def explode_stations(documents: DataFrame, array: str = "records") -> DataFrame:
+    """One row per element of ``array``, repeats included, as ``fields`` with its ``pos``."""
+    # From a plain posexplode Spark infers a filter on the array, which would parse lines twice.
+    exploded = documents.select("*", F.posexplode_outer(array).alias("pos", "fields"))
+    return exploded.where(F.col("pos").isNotNull()).drop(array)
+
+
+def skip_null_stations(records: DataFrame) -> DataFrame:
+    """Drop the rows of null entries. The others keep their ``pos``."""
+    return records.where(F.col("fields").isNotNull())
+
+
+def key_by_station(records: DataFrame) -> DataFrame:
+    """Add the integer value of a checked ``id`` as ``station_key``; 7 and "007" share a key."""
+    return records.withColumn("station_key", F.col("fields")["id"].try_cast("int"))
+
+
+def extract_records(documents: DataFrame, array: str = "records") -> DataFrame:
+    """One row per record of the documents: the line's columns, ``pos, fields, station_key``."""
+    return key_by_station(skip_null_stations(explode_stations(documents, array)))
 
 
 def extract_availability(lines: DataFrame) -> DataFrame:
     """One flat, keyed and time-stamped reading per valid entry of availability lines."""
-    return extract_records(check_documents(lines, AVAILABILITY), AVAILABILITY)
+    return extract_records(read_documents(lines, AVAILABILITY))
 
 
 def extract_metadata(lines: DataFrame) -> DataFrame:
     """One flat, keyed record per valid entry of station metadata lines."""
-    return extract_records(check_documents(lines, METADATA), METADATA)
+    return extract_records(read_documents(lines, METADATA))

@@ -1,14 +1,15 @@
 """Records as text lines and as typed table rows."""
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.feeds import TABLE_COLUMNS
 from spokeflow.functions.conversions import convert
-from spokeflow.functions.records import record_text
-from spokeflow.operators.enrich import merged_field
+from spokeflow.functions.records import field_text, field_texts, overlay, record_of, record_text
+from spokeflow.operators.enrich import extra_fields, merged_field
 
 _VALUE_COLUMNS = {name: kind for name, kind in TABLE_COLUMNS.items() if name != "id"}
 
@@ -18,6 +19,22 @@ def format_record_text(records: DataFrame) -> DataFrame:
     return records.withColumn("value", record_text(F.col("fields")))
 
 
+def format_joined_text(joined: DataFrame) -> DataFrame:
+    """Add the ``value`` that merging, filling in defaults and ``format_record_text`` would give.
+
+    The table's fields are printed straight from the two sides; only extra fields are merged.
+    """
+    return joined.withColumn("value", _joined_text())
+
+
+@cache
+def _joined_text() -> Column:
+    fixed = [field_text(F.lit(name), merged_field(name, default="")) for name in TABLE_COLUMNS]
+    sides = [F.array(extra_fields(F.col(side))) for side in ("fields", "metadata")]
+    extra = F.transform(F.zip_with(*sides, overlay), field_texts)[0]
+    return F.concat(F.lit("{"), F.concat_ws(", ", *fixed, extra), F.lit("}"))
+
+
 def format_keyed_text(records: DataFrame) -> DataFrame:
     """Add ``value``, the record as ``KV{key, {name=text, name=text}}``."""
     key = F.col("station_key").cast("string")
@@ -28,26 +45,28 @@ def format_keyed_text(records: DataFrame) -> DataFrame:
 def to_checked_rows(joined: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The columns in ``keep``, the typed table columns, and ``misfits``.
 
-    A text that does not fit its column becomes null. ``misfits`` maps the names of such columns
-    to their texts, and is null in a row that has none.
+    A text that does not fit its column becomes null. ``misfits`` has such texts by column name,
+    and is null in a row without any.
     """
-    texts = {name: F.col(f"{name}_text") for name in _VALUE_COLUMNS}
-    unfit = {
-        name: F.when(F.col(name).isNull() & (text != ""), text)
-        for name, text in texts.items()
-        if _VALUE_COLUMNS[name] != "string"
-    }
-    by_name = F.map_from_arrays(F.lit(list(unfit)), F.array(*unfit.values()))
-    return (
-        joined.withColumns({f"{name}_text": merged_field(name) for name in texts})
-        .withColumns({name: convert(texts[name], kind) for name, kind in _VALUE_COLUMNS.items()})
-        .select(
-            *keep,
-            F.col("station_key").cast("bigint").alias("id"),
-            *_VALUE_COLUMNS,
-            F.when(F.coalesce(*unfit.values()).isNotNull(), by_name).alias("misfits"),
-        )
-    )
+    texts, values, misfits = _conversion_steps()
+    station_id = F.col("station_key").cast("bigint").alias("id")
+    # Spark would generate one method for the join, the lookups and the conversions, too large for
+    # the JVM to compile and several times slower. Unpacking a one-row array starts a new method.
+    packed = joined.select(F.array(F.struct(*keep, station_id, *texts)).alias("row"))
+    converted = packed.select(F.inline_outer("row")).withColumns(values)
+    return converted.select(*keep, *TABLE_COLUMNS, misfits.alias("misfits"))
+
+
+@cache
+def _conversion_steps() -> tuple[list[Column], dict[str, Column], Column]:
+    texts, values, unfit = [], {}, {}
+    for name, kind in _VALUE_COLUMNS.items():
+        text = F.col(f"{name}_text")
+        texts.append(merged_field(name).alias(f"{name}_text"))
+        values[name] = convert(text, kind)
+        if kind != "string":
+            unfit[name] = F.when(F.col(name).isNull() & (text != ""), text)
+    return texts, values, F.when(F.coalesce(*unfit.values()).isNotNull(), record_of(unfit))
 
 
 def to_table_rows(joined: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -79,8 +79,8 @@ class DailyBackfill:
             statuses = _judge_slices(availability, metadata)
             self.ledger.write(statuses.withColumn("attempt", F.lit(number)), number)
             good = Lookup(self.ledger.read_latest().where("status = 'loaded'").select(SLICE), SLICE)
-            readings = extract_records(good.attach_to(availability, "semi"), AVAILABILITY)
-            first_records = metadata_lookup(extract_records(metadata, METADATA), within=SLICE)
+            readings = extract_records(good.attach_to(availability, "semi"))
+            first_records = metadata_lookup(extract_records(metadata), within=SLICE)
             with typed_rows(first_records.attach_to(readings), self.reports, keep=SLICE) as rows:
                 self.table.write(rows, number)
 

@@ -7,7 +7,7 @@ from spokeflow.feeds import FEEDS
 from spokeflow.functions.names import COMPACTED_SUFFIX
 from spokeflow.operators.landing import compact_json_files
 from spokeflow.plans.load import LoadOptions, run_load
-from spokeflow.session import SMALL_FILE_SETTINGS, cached, preferring, scratch_path
+from spokeflow.session import cached, reading_small_files, scratch_path
 from spokeflow.sinks.named_files import write_named_files
 from spokeflow.sinks.reports import INVALID_FILES, Reports
 from spokeflow.sinks.warehouse import WarehouseTable
@@ -21,10 +21,7 @@ def compact_files(files: DataFrame, out_root: str, reports: Reports) -> DataFram
     ``files`` has ``folder``, ``file_name`` and ``file_text``. The sources are left as they are.
     Returns the outcome for every snapshot, as ``compact_json_files`` gives it.
     """
-    with (
-        preferring(files.sparkSession, SMALL_FILE_SETTINGS),
-        cached(compact_json_files(files)) as outcome,
-    ):
+    with reading_small_files(files.sparkSession), cached(compact_json_files(files)) as outcome:
         lines = outcome.where("ok").select(
             "folder",
             F.col("out_name").alias("file_name"),

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from spokeflow.feeds import AVAILABILITY, FEEDS, METADATA, Feed
 from spokeflow.operators.cogroup import cogroup_by_station, describe_cogroups
-from spokeflow.operators.documents import check_documents, rejected_snapshots
+from spokeflow.operators.documents import rejected_snapshots
 from spokeflow.operators.enrich import enrich_availability, first_metadata_per_station
-from spokeflow.operators.extract import extract_records
+from spokeflow.operators.extract import extract_records, read_documents
 from spokeflow.plans.load import parsed_once
 from spokeflow.session import scratch_path
 from spokeflow.sinks.reports import REJECTS, Reports
@@ -21,11 +21,11 @@ _METADATA_FIELDS = ("id", "in_service", "title", "subtitle", "number_of_locks",
 
 
 def landed_documents(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return check_documents(feed_lines(spark, data_dir, feed), feed)
+    return read_documents(feed_lines(spark, data_dir, feed), feed)
 
 
 def landed_records(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return extract_records(landed_documents(spark, data_dir, feed), feed)
+    return extract_records(landed_documents(spark, data_dir, feed))
 
 
 def landed_and_joined(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,12 +45,12 @@ def field_columns(names: tuple[str, ...], record: str = "fields") -> list[Column
 
 def availability_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One flat, keyed and time-stamped reading per availability entry before its line's fault."""
-    return _listed(landed_records(spark, data_dir, AVAILABILITY), AVAILABILITY, _READING_FIELDS)
+    return _listed(landed_documents(spark, data_dir, AVAILABILITY), AVAILABILITY, _READING_FIELDS)
 
 
 def metadata_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One flat, keyed record per non-null metadata entry before its line's fault."""
-    return _listed(landed_records(spark, data_dir, METADATA), METADATA, _METADATA_FIELDS)
+    return _listed(landed_documents(spark, data_dir, METADATA), METADATA, _METADATA_FIELDS)
 
 
 def first_metadata_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,19 +80,26 @@ def cogroup_dump(spark: SparkSession, data_dir: str, path: str | None = None) ->
         parsed_once(feed_lines(spark, data_dir, AVAILABILITY), AVAILABILITY) as availability,
         parsed_once(feed_lines(spark, data_dir, METADATA), METADATA) as metadata,
     ):
-        readings = extract_records(availability, AVAILABILITY)
-        write_cogroups(cogroup_by_station(readings, extract_records(metadata, METADATA)), path)
+        groups = cogroup_by_station(extract_records(availability), extract_records(metadata))
+        write_cogroups(groups, path)
     return describe_cogroups(read_cogroups(spark, path))
 
 
-def _listed(records: DataFrame, feed: Feed, names: tuple[str, ...]) -> DataFrame:
-    own_names = F.filter(F.map_keys("entry"), lambda name: ~name.isin(*feed.dropped))
+def _listed(documents: DataFrame, feed: Feed, names: tuple[str, ...]) -> DataFrame:
+    def own_names(entry: Column) -> Column:
+        return F.array_except(F.map_keys(entry), F.lit(list(feed.dropped)))
+
+    # Plain lines do not keep their entries. There, the own names are those before the lifted ones.
+    all_names = F.map_keys("fields")
+    first_lifted = F.array_position(all_names, next(iter(feed.leaves)))
+    field_names = F.coalesce(F.get("own_names", "pos"), F.slice(all_names, 1, first_lifted - 1))
+    records = extract_records(documents.withColumn("own_names", F.transform("entries", own_names)))
     return records.select(
         "line_id",
         "pos",
         "station_key",
         *field_columns(names),
-        F.array_join(own_names, ",").alias("field_names"),
+        F.array_join(field_names, ",").alias("field_names"),
     )
 
 

@@ -5,15 +5,14 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spokeflow.feeds import AVAILABILITY, METADATA, Feed
 from spokeflow.operators.cogroup import cogroup_by_station
-from spokeflow.operators.documents import check_documents, rejected_snapshots
+from spokeflow.operators.documents import rejected_snapshots
 from spokeflow.operators.enrich import enrich_availability
-from spokeflow.operators.extract import extract_records
+from spokeflow.operators.extract import extract_records, read_documents
 from spokeflow.operators.formats import count_misfits, to_checked_rows
-from spokeflow.session import SMALL_FILE_SETTINGS, cached, preferring
+from spokeflow.session import cached, reading_small_files
 from spokeflow.sinks.reports import MISFITS, REJECTS, Reports
 from spokeflow.sinks.text import write_cogroups, write_joined_text, write_keyed_text
 from spokeflow.sinks.warehouse import WarehouseTable, append_table
@@ -119,22 +118,16 @@ def load_time_slice(
 
 def export_keyed_text(spark: SparkSession, feed: Feed, pattern: str, path: str) -> None:
     """Write the keyed records of one feed's files as text, without joining anything."""
-    with preferring(spark, SMALL_FILE_SETTINGS):
-        documents = check_documents(scan_snapshot_lines(spark, pattern), feed)
-        write_keyed_text(extract_records(documents, feed), path)
+    with reading_small_files(spark):
+        documents = read_documents(scan_snapshot_lines(spark, pattern), feed)
+        write_keyed_text(extract_records(documents), path)
 
 
 @contextmanager
 def parsed_once(lines: DataFrame, feed: Feed) -> Iterator[DataFrame]:
-    """A feed's checked documents, read and parsed once for all uses in the block.
-
-    Only faulty lines keep their text, which the rejects report needs.
-    """
-    faulty_text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
-    with (
-        preferring(lines.sparkSession, SMALL_FILE_SETTINGS),
-        cached(check_documents(lines, feed).withColumn("line_text", faulty_text)) as documents,
-    ):
+    """A feed's documents with their records, read and parsed once for all uses in the block."""
+    documents = read_documents(lines, feed).drop("entries")
+    with reading_small_files(lines.sparkSession), cached(documents):
         yield documents
 
 
@@ -166,7 +159,7 @@ def extracted_feeds(
                 f"{fault.reason} at entry {fault.pos} in {fault.folder}/{fault.file_name}; "
                 f"all faulty lines are listed in {reports.path}/{REJECTS}"
             )
-        yield extract_records(availability, AVAILABILITY), extract_records(metadata, METADATA)
+        yield extract_records(availability), extract_records(metadata)
 
 
 @contextmanager

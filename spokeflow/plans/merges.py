@@ -43,13 +43,13 @@ class KeyedWarehouse:
         """Report the faulty metadata lines, and return the records that ``merge`` attaches."""
         with parsed_once(lines, METADATA) as documents:
             self._report(documents, METADATA)
-            return metadata_lookup(extract_records(documents, METADATA))
+            return metadata_lookup(extract_records(documents))
 
     def merge(self, lines: DataFrame, metadata: Lookup) -> None:
         """Merge a batch of availability lines. Rows without a usable time are quarantined."""
         with parsed_once(lines, AVAILABILITY) as documents:
             self._report(documents, AVAILABILITY)
-            joined = metadata.attach_to(extract_records(documents, AVAILABILITY))
+            joined = metadata.attach_to(extract_records(documents))
             with cached(to_table_rows(joined, keep=self._PRECEDENCE)) as rows:
                 undated = F.col("updated_at").isNull()
                 _add_new(self.quarantine, rows.where(undated), ["line_id", "pos"])

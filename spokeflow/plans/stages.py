@@ -85,20 +85,21 @@ def faulty_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of ``stations``, also behind a fault, with its names if it is an object."""
     checked = _checked(spark, data_dir)
-    return extract.explode_stations(checked).select("feed", *_ENTRY, _field_names())
+    return extract.explode_stations(checked, "entries").select("feed", *_ENTRY, _field_names())
 
 
 def non_null_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid metadata entries; gaps in ``pos`` are the null entries that were passed over."""
-    valid = documents.keep_valid_prefix(landed_documents(spark, data_dir, METADATA))
-    entries = extract.skip_null_stations(extract.explode_stations(valid))
+    valid = _valid(spark, data_dir, METADATA)
+    entries = extract.skip_null_stations(extract.explode_stations(valid, "entries"))
     return entries.select(*_ENTRY, _field_names())
 
 
 def station_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid entry's ``id`` as written, beside the key on which it is joined."""
-    entries = extract.valid_entries(_checked(spark, data_dir))
-    written = value_text(F.col("entry")["id"]).alias("id")
+    valid = documents.keep_valid_prefix(_checked(spark, data_dir))
+    entries = extract.extract_records(valid, "entries")
+    written = value_text(F.col("fields")["id"]).alias("id")
     return entries.select("feed", *_ENTRY, written, "station_key")
 
 
@@ -106,8 +107,8 @@ def remaining_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names that each valid entry keeps when its feed's nested fields are dropped."""
 
     def trimmed(feed: Feed) -> DataFrame:
-        entries = extract.valid_entries(landed_documents(spark, data_dir, feed))
-        return extract.drop_nested_fields(entries, feed.dropped)
+        as_written = _valid(spark, data_dir, feed).withColumn("records", F.col("entries"))
+        return extract.extract_records(extract.drop_nested_fields(as_written, feed.dropped))
 
     return for_both_feeds(trimmed).select("feed", *_ENTRY, _field_names())
 
@@ -124,10 +125,12 @@ def lifted_centers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stamped_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's own ``updated_at``, if any, beside the document's, which replaces it."""
-    entries = extract.valid_entries(landed_documents(spark, data_dir, AVAILABILITY))
-    return extract.stamp_updated_at(entries).select(
+    as_written = _valid(spark, data_dir, AVAILABILITY).withColumn("records", F.col("entries"))
+    own_times = F.transform("entries", lambda entry: entry["updated_at"])
+    stamped = extract.stamp_updated_at(as_written).withColumn("own_times", own_times)
+    return extract.extract_records(stamped).select(
         *_ENTRY,
-        value_text(F.col("entry")["updated_at"]).alias("own_updated_at"),
+        value_text(F.get("own_times", "pos")).alias("own_updated_at"),
         value_text(F.col("fields")["updated_at"]).alias("updated_at"),
     )
 
@@ -187,7 +190,14 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
-    return for_both_feeds(lambda feed: landed_documents(spark, data_dir, feed))
+    return for_both_feeds(
+        lambda feed: documents.check_documents(feed_lines(spark, data_dir, feed), feed)
+    )
+
+
+def _valid(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    checked = documents.check_documents(feed_lines(spark, data_dir, feed), feed)
+    return documents.keep_valid_prefix(checked)
 
 
 def _field_names() -> Column:
@@ -195,6 +205,6 @@ def _field_names() -> Column:
 
 
 def _lifted(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    entries = extract.valid_entries(landed_documents(spark, data_dir, feed))
+    flattened = extract.flatten_nested(_valid(spark, data_dir, feed), feed)
     texts = [value_text(F.col("fields")[name]).alias(name) for name in feed.leaves]
-    return extract.flatten_nested(entries, feed).select(*_ENTRY, *texts)
+    return extract.extract_records(flattened).select(*_ENTRY, *texts)

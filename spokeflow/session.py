@@ -3,13 +3,21 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Snapshots are a few kilobytes each. At Spark's default of 4 MB per opened file a task would get
-# only 32 of them.
-SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": str(256 * 1024)}
+_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 # Sizes at which operators change their strategy. They never change a result. Set
 # ``spark.spokeflow.<name>`` on the session to override one.
@@ -20,20 +28,26 @@ LIMITS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None):
-    """Start or reuse a session tuned for these jobs. Any other session gives the same results."""
-    builder = SparkSession.builder.appName("spokeflow").config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.sql.session.timeZone": "UTC",
-            "spark.sql.adaptive.enabled": "true",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            **SMALL_FILE_SETTINGS,
-            **(settings or {}),
-        }
-    )
-    return (builder.master(master) if master else builder).getOrCreate()
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start a session tuned for these jobs. Any other session gives the same results."""
+    builder = SparkSession.builder.appName("spokeflow")
+    builder = builder.config(map={**_SESSION_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _set_if_unset(spark, small_file_settings(spark))
+    return spark
+
+
+def small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for inputs of very many files that are a few kilobytes each.
+
+    By default Spark gives a task only 32 such files, and starts a task per path to list them.
+    """
+    return {
+        "spark.sql.files.openCostInBytes": str(256 * 1024),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark)),
+    }
 
 
 def size_limit(spark: SparkSession, name: str) -> int:
@@ -47,12 +61,17 @@ def task_count(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
-@contextmanager
-def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session leaves unset."""
+def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])
+    return unset
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those settings that the session leaves unset."""
+    unset = _set_if_unset(spark, settings)
     try:
         yield
     finally:
@@ -60,6 +79,10 @@ def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.unset(name)
 
 
+def reading_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    return preferring(spark, small_file_settings(spark))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the block. Lost partitions are recomputed."""

@@ -96,7 +96,7 @@ def _load(spark: SparkSession, pattern: str, source: str, **options) -> DataFram
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"No file matches {pattern}") from error
         raise
-    if files.isEmpty() and not files.inputFiles():
+    if not files.select(F.lit(1)).take(1) and not files.inputFiles():
         raise FileNotFoundError(f"No file matches {pattern}")
     return files
 

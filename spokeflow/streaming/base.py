@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spokeflow.functions.clock import HOUR, seconds
-from spokeflow.session import SMALL_FILE_SETTINGS, preferring
+from spokeflow.session import preferring, reading_small_files
 from spokeflow.sinks.batch_table import BatchTable
 from spokeflow.sources.tables import flat_readings, stream_table
 
@@ -41,7 +41,7 @@ class FeedStream(ABC):
     input takes effect exactly once.
     """
 
-    settings: Mapping[str, str] = SMALL_FILE_SETTINGS
+    settings: Mapping[str, str] = {}
 
     def __init__(
         self, spark: SparkSession, inbox: str, path: str, files_per_batch: int | None = None
@@ -63,13 +63,14 @@ class FeedStream(ABC):
 
     def catch_up(self) -> None:
         """Process the files that have landed since the last run, then stop."""
-        queries = self.start(availableNow=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        with reading_small_files(self.spark):
+            queries = self.start(availableNow=True)
+            try:
+                for query in queries:
+                    query.awaitTermination()
+            finally:
+                for query in queries:
+                    query.stop()
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"main": self.source().writeStream.foreachBatch(self.process)}

@@ -35,7 +35,7 @@ class SnapshotIngest(FeedStream):
         self.metadata_rejects = self._table("metadata_rejects", _REJECTS)
         with parsed_once(metadata_lines, METADATA) as documents:
             self.metadata_rejects.write(rejected_snapshots(documents, METADATA).hint("rebalance"))
-            self.metadata = metadata_lookup(extract_records(documents, METADATA))
+            self.metadata = metadata_lookup(extract_records(documents))
 
     def source(self) -> DataFrame:
         return stream_snapshot_lines(self.spark, self.inbox, self.files_per_batch)
@@ -43,7 +43,7 @@ class SnapshotIngest(FeedStream):
     def process(self, batch: DataFrame, number: int) -> None:
         with parsed_once(batch, AVAILABILITY) as documents:
             self.rejects.write(rejected_snapshots(documents, AVAILABILITY).hint("rebalance"), number)
-            joined = self.metadata.attach_to(extract_records(documents, AVAILABILITY))
+            joined = self.metadata.attach_to(extract_records(documents))
             self.rows.write(to_table_rows(joined, keep=["folder", "file_name", "pos"]), number)
 
     def read(self) -> DataFrame:

@@ -26,14 +26,8 @@ class SlidingOccupancy(FeedStream):
     therefore visible while still open. Late, future and undated readings go to ``set_aside``.
     """
 
-    settings = {
-        **FeedStream.settings,
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        # Nothing waits for the watermark in update mode, so old state can go with the next batch.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
+    # Nothing waits for the watermark in update mode, so old state can go with the next batch.
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
     @cached_property
     def windows(self) -> BatchTable:

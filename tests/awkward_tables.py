@@ -122,7 +122,9 @@ def records(rng: random.Random) -> list[dict]:
     return rows
 
 
+_RING = '[{"latitude":54.10,"longitude":-8e1},{"latitude":0,"longitude":89.2}]'
 _ODD_VALUES = [
+    f'{{"id":1,"bounds":{_RING}}}', f'[{{}},{{"id":1,"bounds":{_RING}}}]',
     "null", '""', '" "', '"12"', '" 12"', '"+5"', "12.50", "-0", "1E2", "1e-400", "true", '"TRUE"',
     "9223372036854775808", '"n/a"', '"null"', '"{}"', '"[1]"', "{}", "[]", '"a\\"b\\\\"',
     '"\\u00f8 \\ud83d\\udeb2"', '"x: 1.0, \\"y\\": [2]"', '[1.0,[null,{"k":"v"}],"s"]',
@@ -141,13 +143,15 @@ _ODD_TIMES = [
 
 def document(rng: random.Random, feed: str) -> str:
     """One line of a feed: mostly valid, with every kind of odd value and fault now and then."""
+    if feed == "availability" and rng.random() < 0.2:
+        return plain_document(rng)
 
     def usually(value: str, others: list[str] = _ODD_VALUES, chance: float = 0.15) -> str:
         return rng.choice(others) if rng.random() < chance else value
 
     def as_object(members: list[tuple[str, str]]) -> str:
-        kept = [f'"{name}"{rng.choice([":", " : "])}{value}' for name, value in members if rng.random() < 0.98]
-        return "{" + rng.choice([",", ", "]).join(kept) + "}"
+        kept = [f'"{name}"{usually(":", [" : "])}{value}' for name, value in members if rng.random() < 0.98]
+        return "{" + usually(",", [", "]).join(kept) + "}"
 
     def entry() -> str:
         members = [("id", usually(str(rng.choice([7, rng.randint(0, 40)])), _ODD_IDS, 0.05))]
@@ -158,7 +162,7 @@ def document(rng: random.Random, feed: str) -> str:
             leaves = [("latitude", f"54.{rng.randint(0, 999)}0"), ("longitude", "89.2")]
             inner = "center"
             members += [("in_service", usually("true")), ("title", usually('"Sjøbod"'))]
-            members += [("subtitle", usually('""')), ("number_of_locks", usually("12")), ("bounds", "[]")]
+            members += [("subtitle", usually('""')), ("number_of_locks", usually("12")), ("bounds", _RING)]
         nested = as_object([(name, usually(value)) for name, value in leaves])
         members.append((inner, usually(nested, chance=0.02)))
         extras = ["note", "title", "updated_at", "availability_bikes", "station_center_lat", "\\u006eote"]
@@ -176,6 +180,21 @@ def document(rng: random.Random, feed: str) -> str:
     return usually(text, [*damaged, f" \t{text}", f"\ufeff{text}", "", "null", "<html>", text + text], 0.12)
 
 
+def plain_document(rng: random.Random) -> str:
+    """An availability line as a healthy feed writes it, or very nearly so."""
+    names = ["note", "ebikes", "updated_at", "title"] * 4 + ["id", "availability_bikes", "stations"]
+    values = ["5", "-1", "0", "true", '""', '"a: b, $1 ø]"', '"2024-04-02T23:59:10.478+00:00"'] * 3
+    values += ["null", "-0", "1.50", '"}"', '"a\\"b"', "[1]"]
+
+    def entry() -> str:
+        counts = f'"bikes":{rng.randint(-1, 12)},"locks":10,"overflow_capacity":false'
+        extras = [f',"{rng.choice(names)}":{rng.choice(values)}' for _ in range(rng.randint(-2, 3))]
+        return f'{{"id":{rng.randint(1, 40)},"availability":{{{counts}}}{"".join(extras)}}}'
+
+    entries = ",".join(entry() for _ in range(rng.randint(1, 3)))
+    return f'{{"stations":[{entries}],"updated_at":{rng.choice(_TIMES)},"refresh_rate":15.0}}'
+
+
 def _file_name(rng: random.Random, feed: str) -> str:
     day = rng.choice(["2024-03-31", "2024-04-01", "2024-04-02"])
     name = f"{day}-{rng.randint(0, 23):02d}{rng.randint(0, 59):02d}00-{feed}.txt"

@@ -12,10 +12,16 @@ from pyspark.sql import functions as F
 from spokeflow.feeds import AVAILABILITY, FEEDS, METADATA
 from spokeflow.functions import json_values
 from spokeflow.functions.conversions import convert
-from spokeflow.operators.documents import check_documents, rejected_snapshots
+from spokeflow.functions.plain_lines import plain_readings
+from spokeflow.operators.documents import rejected_snapshots
 from spokeflow.operators.enrich import enrich_availability, fill_defaults, merge_records
-from spokeflow.operators.extract import extract_availability, extract_metadata, extract_records
-from spokeflow.operators.formats import format_keyed_text, format_record_text
+from spokeflow.operators.extract import (
+    extract_availability,
+    extract_metadata,
+    extract_records,
+    read_documents,
+)
+from spokeflow.operators.formats import format_joined_text, format_keyed_text, format_record_text
 from tests import awkward_tables, brute_force
 from tests.support import assert_same_rows, tuples
 
@@ -66,14 +72,14 @@ def as_lines(spark, texts):
 
 
 def assert_extracts_like_brute_force(spark, texts, feed):
-    documents = check_documents(as_lines(spark, texts), feed)
+    documents = read_documents(as_lines(spark, texts), feed)
     lines = [brute_force.Line({"line_id": n, "line_text": t}, feed) for n, t in enumerate(texts)]
     assert_same_rows(
         rejected_snapshots(documents, feed).select("line_text", "reason", "pos"),
         [(line.row["line_text"], line.reason, line.fault_pos) for line in lines if line.reason],
     )
     assert_same_rows(
-        format_keyed_text(extract_records(documents, feed)).select("line_id", "pos", "value"),
+        format_keyed_text(extract_records(documents)).select("line_id", "pos", "value"),
         [(*record.place, brute_force.keyed_text(record)) for line in lines for record in line.records],
     )
 
@@ -85,8 +91,8 @@ def mutated(rng, text):
 
 @pytest.mark.parametrize(("feed", "column"), [(AVAILABILITY, 1), (METADATA, 2)])
 def test_hand_traced_cases(spark, feed, column):
-    documents = check_documents(as_lines(spark, [case[0].replace("T", T) for case in CASES]), feed)
-    keys = sorted(tuples(extract_records(documents, feed).select("line_id", "pos", "station_key")))
+    documents = read_documents(as_lines(spark, [case[0].replace("T", T) for case in CASES]), feed)
+    keys = sorted(tuples(extract_records(documents).select("line_id", "pos", "station_key")))
     reasons = dict(tuples(rejected_snapshots(documents, feed).select("line_id", "reason")))
     for number, case in enumerate(CASES):
         found = [key for line_id, _, key in keys if line_id == number], reasons.get(number)
@@ -100,6 +106,15 @@ def test_randomly_damaged_lines(spark, feed):
     assert_extracts_like_brute_force(spark, texts, feed)
 
 
+def test_the_shortcut_for_plain_lines_changes_nothing(spark):
+    rng = random.Random(7)
+    texts = [awkward_tables.plain_document(rng) for _ in range(1000)]
+    taken = as_lines(spark, texts).where(plain_readings("line_text").isNotNull()).count()
+    assert 300 < taken < len(texts)
+    damaged = [mutated(rng, text) for text in texts * 8]
+    assert_extracts_like_brute_force(spark, texts + damaged, AVAILABILITY)
+
+
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
 @given(st.lists(_JSON, min_size=20, max_size=30), st.booleans())
 def test_any_json_value_is_printed(spark, values, escaped):
@@ -113,6 +128,9 @@ def test_very_long_and_deep_values_are_read_whole(spark):
     many = [{"id": number, "center": {"latitude": 0.5}} for number in range(20_000)]
     texts = [json.dumps({"stations": [entry, *many]}), '{"stations":"' + '\\"' * 200_000]
     assert_extracts_like_brute_force(spark, texts, METADATA)
+    plain = '{"id":1,"availability":{"bikes":1,"locks":2,"overflow_capacity":true},"note":"%s"}'
+    entries = ",".join([plain % ("é " * 100_000), *[plain % ""] * 20_000])
+    assert_extracts_like_brute_force(spark, [f'{{"stations":[{entries}],{T}}}'], AVAILABILITY)
 
 
 def test_compaction_accepts_exactly_one_value_and_is_idempotent(spark):
@@ -143,8 +161,9 @@ def test_metadata_wins_shared_fields_even_with_null(spark):
         "station_center_lon=, availability_bikes=, availability_locks=, "
         f"availability_overflow_capacity=, {time}}}",
     ]
-    lines = format_record_text(fill_defaults(merge_records(joined))).select("value")
-    assert_same_rows(lines, [(line,) for line in expected])
+    in_steps = format_record_text(fill_defaults(merge_records(joined)))
+    for lines in (in_steps, format_joined_text(joined)):
+        assert_same_rows(lines.select("value"), [(line,) for line in expected])
 
 
 @pytest.mark.parametrize(
