@@ -30,7 +30,7 @@ def load(args: argparse.Namespace) -> None:
         metadata_input=args.metadata,
         output_format=args.format,
         text_path=args.text_path,
-        table=WarehouseTable(args.dataset, args.table, args.catalog, args.provider),
+        table=WarehouseTable(args.dataset, args.table, args.catalog, args.provider, args.location),
         report_path=args.reports,
         strict=args.strict,
         availability_text_path=args.availability_text_path,
@@ -84,6 +84,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--dataset", default=WarehouseTable.dataset)
     option("--table", default=WarehouseTable.name)
     option("--provider", default=WarehouseTable.provider, help="data source of a new table")
+    option("--location", help="folder of the dataset")
     option("--availability-text-path", help="also write the readings before the join")
     option("--metadata-text-path", help="also write all metadata records")
     option("--cogroup-path", help="also write both feeds grouped by station")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spokeflow.analytics.neighbours import hourly_bikes_at_sites
 from spokeflow.functions.clock import HOUR, period_start
 from spokeflow.operators.components import connected_components
+from spokeflow.operators.joins import attach
 from spokeflow.operators.proximity import links_within
 from spokeflow.operators.stations import sites
 from spokeflow.session import checkpointed
@@ -23,7 +24,7 @@ def find_service_areas(records: DataFrame, walk_m: float = SHORT_WALK_M) -> Data
             F.greatest("number_of_locks", F.lit(0)).alias("locks"),
         )
     )
-    links = checkpointed(links_within(stations, walk_m))
+    links = links_within(stations, walk_m)
     members = _with_component(stations, links)
     clusters = members.groupBy("component").agg(
         F.min("node").alias("cluster_id"),
@@ -32,8 +33,7 @@ def find_service_areas(records: DataFrame, walk_m: float = SHORT_WALK_M) -> Data
     )
     link_counts = links.groupBy("node").agg((F.sum("in_range") - 1).alias("link_count"))
     return (
-        members.join(link_counts, "node")
-        .join(clusters, "component")
+        attach(members.join(link_counts, "node"), clusters, ["component"])
         .withColumnRenamed("node", "station_id")
         .select("station_id", "cluster_id", "cluster_size", "cluster_locks", "link_count")
     )

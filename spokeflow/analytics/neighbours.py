@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.functions.clock import HOUR, hour_of_day, period_start
-from spokeflow.functions.geo import map_tile
-from spokeflow.functions.names import comparable_title
+from spokeflow.functions.geo import grid_cell, map_tile
+from spokeflow.functions.names import comparable_title, own_pieces, pieces_of_similar
+from spokeflow.operators.joins import attach
 from spokeflow.operators.proximity import as_other, nearest_neighbours, pairs_within
 from spokeflow.operators.readings import hourly_values
 from spokeflow.operators.stations import sites
-from spokeflow.session import checkpointed
+from spokeflow.session import checkpointed, size_limit
 from spokeflow.sources.tables import dock_readings, station_records
 
 
@@ -22,22 +23,39 @@ def hourly_bikes_at_sites(readings: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def find_renumbered(records: DataFrame, radius_m: float = 50, max_edits: int = 2) -> DataFrame:
-    """Pairs of stations that stand close together and have almost the same name."""
-    named = checkpointed(
-        sites(records).select("station_id", "position", comparable_title(F.col("title")).alias("name"))
-    ).where("name <> ''")
-    # Stations that agree in both position and name are compared as one.
+    """Pairs of stations that stand close together and have almost the same name.
+
+    Stations that agree in position and name are compared as one. Where very many different ones
+    stand together, a name only meets the names with which it shares a piece.
+    """
+    name = F.col("name")
+    titled = sites(records).withColumn("name", comparable_title(F.col("title")))
+    named = checkpointed(titled.select("station_id", "position", "name")).where(name != "")
     signs = checkpointed(named.select("position", "name").distinct())
+
+    in_cells = signs.withColumn("cell", grid_cell(F.col("position"), radius_m))
+    is_crowded = F.col("count") > size_limit(records.sparkSession, "crowdRows")
+    crowds = in_cells.groupBy("cell").count().where(is_crowded)
+    anybody = F.array(F.lit(0))
+    sought = F.when(is_crowded, pieces_of_similar(name, max_edits)).otherwise(anybody)
+    offered = F.concat(anybody, own_pieces(name, max_edits))
+    seekers, others = (
+        rows.select("position", "name", F.explode(pieces).alias("piece"))
+        for rows, pieces in [(attach(in_cells, crowds, ["cell"]), sought), (signs, offered)]
+    )
     alike = (
-        pairs_within(signs, signs, radius_m)
+        pairs_within(seekers, others, radius_m, by=["piece"])
         .withColumn("name_edits", F.levenshtein("name", "other_name", max_edits))
         .where("name_edits >= 0")
+        .drop("piece")
+        .distinct()
     )
     return (
         alike.join(named, ["position", "name"])
         .join(as_other(named), ["other_position", "other_name"])
         .where("station_id < other_station_id")
-        .selectExpr("station_id AS station_a", "other_station_id AS station_b", "distance_m", "name_edits")
+        .withColumnsRenamed({"station_id": "station_a", "other_station_id": "station_b"})
+        .select("station_a", "station_b", "distance_m", "name_edits")
     )
 
 
@@ -64,7 +82,7 @@ def find_fallbacks(readings: DataFrame, records: DataFrame, radius_m: float = 10
             F.min(F.struct("distance_m", "other_station_id", "other_bikes")).alias("nearest"),
         )
     )
-    return empty.join(options, place, "left").select(
+    return attach(empty, options, place).select(
         "station_id",
         period_start("hour_no", HOUR).alias("hour_start"),
         F.coalesce("option_count", F.lit(0)).alias("option_count"),
@@ -108,28 +126,20 @@ def correlate_neighbours(
 ) -> DataFrame:
     """The Pearson correlation of the hourly bikes of every two nearby stations.
 
-    A station's values travel as one array per week, so a pair costs a row per week in the shuffle
+    A station's values travel as one array per day, so a pair costs a row per day in the shuffle
     instead of a row per hour.
     """
-    week_hours = 7 * 24
 
-    def per_week(values: DataFrame) -> DataFrame:
-        slot = (F.col("hour_no") % week_hours).cast("int")
-        known = F.map_from_entries(F.collect_list(F.struct(slot, "bikes")))
-        every_slot = F.sequence(F.lit(0), F.lit(week_hours - 1))
+    def per_day(values: DataFrame) -> DataFrame:
+        by_hour = [F.max(F.when(F.col("hour") == hour, F.col("bikes"))) for hour in range(24)]
         return (
-            values.groupBy("station_id", F.floor(F.col("hour_no") / week_hours).alias("week"))
-            .agg(known.alias("known"))
-            .select(
-                "station_id",
-                "week",
-                F.size("known").alias("hours"),
-                F.transform(every_slot, lambda at: F.col("known")[at]).alias("bikes"),
-            )
+            values.withColumn("hour", hour_of_day("hour_no"))
+            .groupBy("station_id", F.floor(F.col("hour_no") / 24).alias("day"))
+            .agg(F.count("*").alias("hours"), F.array(*by_hour).alias("bikes"))
         )
 
-    weeks = checkpointed(hourly_values(readings).transform(per_week).rows)
-    reporting = weeks.groupBy("station_id").agg(F.sum("hours").alias("hours"))
+    days = checkpointed(hourly_values(readings).transform(per_day).rows)
+    reporting = days.groupBy("station_id").agg(F.sum("hours").alias("hours"))
     located = checkpointed(
         sites(records)
         .select("station_id", "position")
@@ -140,8 +150,8 @@ def correlate_neighbours(
     return (
         pairs_within(located, located, radius_m)
         .where("station_id < other_station_id")
-        .join(weeks, "station_id")
-        .join(as_other(weeks, by=["week"]), ["other_station_id", "week"])
+        .join(days, "station_id")
+        .join(as_other(days, by=["day"]), ["other_station_id", "day"])
         .select(
             F.col("station_id").alias("station_a"),
             F.col("other_station_id").alias("station_b"),

@@ -1,25 +1,19 @@
-"""Plans for bringing every station back to half full."""
+"""Transfers between nearby stations that bring both closer to half full."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeflow.functions.geo import EARTH_RADIUS_M, in_space, z_order
+from spokeflow.functions.geo import z_order
+from spokeflow.operators.joins import attach
 from spokeflow.operators.matching import greedy_matching
 from spokeflow.operators.proximity import pairs_within
 from spokeflow.operators.ranking import running_total
-from spokeflow.operators.readings import is_spike, samples
+from spokeflow.operators.readings import samples
 from spokeflow.operators.stations import sites
 from spokeflow.operators.timeline import Timeline
-from spokeflow.session import checkpointed, task_count
+from spokeflow.session import checkpointed, size_limit
 from spokeflow.sources.tables import dock_readings, station_records
 
-_STOP_SCHEMA = (
-    "folder string, tour_no int, stop_no int, station_id bigint, latitude double, "
-    "longitude double, bikes_loaded bigint, truck_load bigint, leg_m double"
-)
-
 
 def imbalances(timeline: Timeline, located: DataFrame) -> DataFrame:
     """The sites that were not half full in their last sample, with their signed ``surplus``."""
@@ -34,7 +28,7 @@ def imbalances(timeline: Timeline, located: DataFrame) -> DataFrame:
 
 def plan_transfers(readings: DataFrame, records: DataFrame, radius_m: float = 2000) -> DataFrame:
     """Move bikes from overfull to underfull stations, by whole metres of distance and then by id."""
-    stations = imbalances(samples(readings), sites(records))
+    on_the_spot, stations = _settle_stacks(imbalances(samples(readings), sites(records)), radius_m)
     donors, receivers = (
         stations.where(side).select("station_id", "position") for side in ("surplus > 0", "surplus < 0")
     )
@@ -50,116 +44,63 @@ def plan_transfers(readings: DataFrame, records: DataFrame, radius_m: float = 20
         "station_id", F.abs("surplus").alias("stock"), z_order(F.col("position")).alias("region")
     )
     moves = greedy_matching(stocks, pairs).join(pairs, ["donor_id", "receiver_id"])
-    return moves.select("donor_id", "receiver_id", F.col("moved").alias("bikes_moved"), "distance_m")
+    transfers = moves.selectExpr("donor_id", "receiver_id", "moved AS bikes_moved", "distance_m")
+    return transfers if on_the_spot is None else transfers.unionByName(on_the_spot)
 
 
-def plan_tours(
-    readings: DataFrame, records: DataFrame, truck_bikes: int = 25, stations_per_tour: int = 50
-) -> DataFrame:
-    """Truck tours, one row per stop, after which every located station in service is half full.
+def _settle_stacks(stations: DataFrame, radius_m: float) -> tuple[DataFrame | None, DataFrame]:
+    """Deal with positions that very many stations share, without forming their pairs.
 
-    Each network is cut along a space-filling curve into equal districts of one truck's size, and
-    the districts are planned side by side. A tour starts and ends at a depot in the middle of its
-    district, shown without a ``station_id``, which also supplies or takes what the district as a
-    whole lacks or has over. ``bikes_loaded`` is negative where bikes are dropped off.
+    Returns the transfers inside such stacks, if there are any, and the stations that may still
+    move bikes, with what they have left. A stack is always served in the order of its ids. So
+    unless another position is within a metre, its n-th spare bike fills its n-th free place. And
+    a member whose turn comes after all that the other side has in range never moves anything.
     """
-    in_service = sites(records).where(~F.col("in_service").eqNullSafe(False))
-    stations = imbalances(samples(readings).where(~is_spike()), in_service)
-    sizes = stations.groupBy("folder").agg(F.count("*").alias("size"))
-    along_curve = running_total(
-        stations.withColumn("curve", z_order(F.col("position"))),
-        keys=["folder"],
-        order=["curve", "station_id"],
-        value=F.lit(1),
-        name="place",
+    is_donor, stock = F.col("surplus") > 0, F.abs("surplus")
+    spots = checkpointed(
+        stations.groupBy("position").agg(
+            F.count("*").alias("size"),
+            F.sum(F.when(is_donor, stock).otherwise(0)).alias("supply"),
+            F.sum(F.when(is_donor, 0).otherwise(stock)).alias("demand"),
+        )
     )
-    tours = F.ceil(F.col("size") / stations_per_tour)
-    districts = along_curve.join(sizes, "folder").select(
-        "folder",
-        F.ceil(F.col("place") * tours / F.col("size")).cast("int").alias("tour_no"),
-        "station_id",
-        "surplus",
-        "position.*",
-        F.array(*in_space(F.col("position"))).alias("point"),
+    stacks = spots.where(F.col("size") > size_limit(stations.sparkSession, "crowdRows"))
+    if stacks.isEmpty():
+        return None, stations
+
+    is_alone = F.count_if(F.col("distance_m") < 1) == 1
+    limits = pairs_within(stacks, spots, radius_m).groupBy("position", "supply", "demand").agg(
+        F.when(is_alone, F.least("supply", "demand")).otherwise(0).alias("internal"),
+        F.sum("other_supply").alias("supply_in_range"),
+        F.sum("other_demand").alias("demand_in_range"),
     )
-    return (
-        districts.repartition(task_count(readings.sparkSession), "folder", "tour_no")
-        .groupBy("folder", "tour_no")
-        .applyInPandas(lambda district: _tour_stops(district, truck_bikes), _STOP_SCHEMA)
+    stations = attach(stations.withColumn("is_donor", is_donor), limits, ["position"])
+    members = checkpointed(
+        stations.where("internal IS NOT NULL")
+        .transform(running_total, ["position", "is_donor"], ["station_id"], stock, "until")
+        .withColumn("before", F.col("until") - stock)
     )
-
-
-def _tour_stops(district: pd.DataFrame, truck_bikes: int) -> pd.DataFrame:
-    district = district.sort_values("station_id", ignore_index=True)
-    points = np.stack(district["point"].to_list())
-    chords = np.linalg.norm(points[:, None] - points, axis=2)
-    metres = 2 * EARTH_RADIUS_M * np.arcsin(np.minimum(chords / (2 * EARTH_RADIUS_M), 1))
-    # The depot stands beside the most central station and is the last row and column.
-    sources = np.append(np.arange(len(district)), metres.sum(axis=1).argmin())
-    metres = metres[np.ix_(sources, sources)]
-
-    places, loaded = _greedy_tour(metres, district["surplus"].to_numpy(), truck_bikes)
-    _shorten_tour(metres, places, loaded, truck_bikes)
-    stops = district.iloc[sources[places]].drop(columns=["surplus", "point"])
-    return stops.assign(
-        stop_no=np.arange(1, len(places) + 1),
-        station_id=stops["station_id"].astype("Int64").mask(places == len(district)),
-        bikes_loaded=loaded,
-        truck_load=loaded.cumsum(),
-        leg_m=np.append(0.0, metres[places[:-1], places[1:]]),
+    own_bikes = F.sequence(F.col("before") + 1, F.least("until", "internal"))
+    transfers = (
+        members.where("before < internal")
+        .withColumn("bike", F.explode(own_bikes))
+        .groupBy("position", "bike")
+        .agg(
+            F.max_by("station_id", "surplus").alias("donor_id"),
+            F.min_by("station_id", "surplus").alias("receiver_id"),
+        )
+        .groupBy("donor_id", "receiver_id")
+        .agg(F.count("*").alias("bikes_moved"), F.lit(0.0).alias("distance_m"))
     )
-
-
-def _greedy_tour(
-    metres: np.ndarray, surplus: np.ndarray, truck_bikes: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Always drive to a near station that the truck can serve, or else to the depot."""
-    left, depot = surplus.copy(), len(surplus)
-    place, load, stops = depot, 0, []
-    while True:
-        if place == depot:
-            amount = np.clip(-left.sum(), 0, truck_bikes) - load
-        else:
-            amount = np.clip(left[place], -load, truck_bikes - load)
-            left[place] -= amount
-        load += amount
-        stops.append((place, amount))
-        if place == depot and not left.any():
-            return tuple(np.array(stops).T)
-        possible = np.clip(left, -load, truck_bikes - load)
-        (useful,) = possible.nonzero()
-        # A station that can only be served in part needs another visit, so it counts as farther.
-        cost = metres[place, useful] * left[useful] / possible[useful]
-        place = useful[cost.argmin()] if len(useful) else depot
-
-
-def _shorten_tour(metres: np.ndarray, places: np.ndarray, loaded: np.ndarray, truck_bikes: int) -> None:
-    """Reverse stretches of the tour in place while that saves driving and the load allows it."""
-    improved = True
-    while improved:
-        improved = False
-        for first in range(1, len(places) - 2):
-            before, start = places[first - 1], places[first]
-            ends, afters = places[first:-1], places[first + 1 :]
-            saved = metres[before, start] + metres[ends, afters]
-            saved -= metres[before, ends] + metres[start, afters]
-            loads = loaded.cumsum()[first - 1 : -1]
-            # Driven backwards, a stretch has its loads mirrored around the mean of its two ends.
-            mirror = loads[0] + loads[1:]
-            fits = mirror >= np.maximum.accumulate(loads)[1:]
-            fits &= mirror - np.minimum.accumulate(loads)[1:] <= truck_bikes
-            best = (saved * fits).argmax()
-            if fits[best] and saved[best] > 1:
-                stretch = slice(first, first + best + 1)
-                places[stretch], loaded[stretch] = places[stretch][::-1], loaded[stretch][::-1]
-                improved = True
+    in_range = F.when(is_donor, F.col("demand_in_range")).otherwise(F.col("supply_in_range"))
+    left = F.least(stock, F.col("until") - F.col("internal"))
+    still_open = members.where((left > 0) & (F.col("before") < in_range)).select(
+        "station_id", "position", F.when(is_donor, left).otherwise(-left).alias("surplus")
+    )
+    unstacked = stations.where("internal IS NULL").select(*still_open.columns)
+    return transfers, checkpointed(unstacked.unionByName(still_open))
 
 
 def rebalancing_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed transfers from overfull to underfull stations, shortest distances first."""
     return plan_transfers(dock_readings(spark, data_dir), station_records(spark, data_dir))
-
-
-def rebalancing_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Service truck tours that restore every network's balance with little driving."""
-    return plan_tours(dock_readings(spark, data_dir), station_records(spark, data_dir))

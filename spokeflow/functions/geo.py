@@ -1,6 +1,7 @@
 """Geometry on positions, which are ``struct<latitude: double, longitude: double>`` in degrees."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +32,11 @@ def in_space(position: Column) -> list[Column]:
     ]
 
 
+def grid_cell(position: Column, edge_m: float) -> Column:
+    """The cube of a grid in space that holds the position."""
+    return F.array(*(F.floor(axis / edge_m) for axis in in_space(position)))
+
+
 def z_order(position: Column) -> Column:
     """The place on a Z-shaped curve through the map. Sorting by it keeps neighbours together."""
 
@@ -83,7 +89,7 @@ def ring_contains(ring: Column, latitude: Column, longitude: Column) -> Column:
     return F.when(is_known, _sum_over_edges(ring, crossing) % 2 == 1)
 
 
-def _sum_over_edges(ring: Column, term) -> Column:
+def _sum_over_edges(ring: Column, term: Callable[[Column, Column], Column]) -> Column:
     edges = F.size(ring) - 1
     terms = F.zip_with(F.slice(ring, 1, edges), F.slice(ring, 2, edges), term)
     return F.aggregate(terms, F.lit(0.0), lambda total, value: total + value)

@@ -1,6 +1,7 @@
 """Rules for the names of snapshot files and of stations."""
 
 from collections.abc import Collection
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -59,3 +60,30 @@ def comparable_title(title: Column) -> Column:
     """A station title without differences of case, spacing or Unicode form."""
     folded = F.lower(normalize_unicode(title, "NFKC"))
     return F.trim(F.regexp_replace(folded, r"[\p{IsWhite_Space}\p{javaWhitespace}]+", " "))
+
+
+def own_pieces(name: Column, max_edits: int) -> Column:
+    """Keys for a name cut into ``max_edits + 1`` pieces, of which that many edits leave one whole."""
+    numbers = F.sequence(F.lit(0), F.lit(max_edits))
+    return F.transform(numbers, lambda n: _piece(name, F.length(name), n, F.lit(0), max_edits))
+
+
+def pieces_of_similar(name: Column, max_edits: int) -> Column:
+    """Keys that include one of the ``own_pieces`` of every name within ``max_edits`` of this one."""
+    changes = range(-max_edits, max_edits + 1)
+    guesses = [
+        [longer, number, shift]
+        for longer, number, shift in product(changes, range(max_edits + 1), changes)
+        if abs(shift) + abs(longer + shift) <= max_edits
+    ]
+
+    def piece(guess: Column) -> Column:
+        return _piece(name, F.length(name) + guess[0], guess[1], guess[2], max_edits)
+
+    return F.array_distinct(F.transform(F.lit(guesses), piece))
+
+
+def _piece(text: Column, length: Column, number: Column, shift: Column, max_edits: int) -> Column:
+    """The key of what ``text`` has, ``shift`` places on, where a name of ``length`` has a piece."""
+    start, end = (F.floor(length * n / (max_edits + 1)).cast("int") for n in (number, number + 1))
+    return F.xxhash64(length, number, F.substr(text, start + shift + 1, end - start))

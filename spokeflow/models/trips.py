@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from spokeflow.analytics.flows import is_truck_visit
 from spokeflow.functions.clock import DAY, HOUR, period_no, period_start
-from spokeflow.operators.joins import Lookup
+from spokeflow.functions.geo import grid_cell
+from spokeflow.operators.joins import Lookup, attach
 from spokeflow.operators.proximity import pairs_within
+from spokeflow.operators.ranking import least_per_key
 from spokeflow.operators.readings import is_spike, samples, steps
 from spokeflow.operators.stations import sites
 from spokeflow.session import checkpointed
@@ -35,12 +37,32 @@ def hourly_turnover(readings: DataFrame) -> DataFrame:
     return timed.transform(per_day).rows
 
 
+def pool_by_square(
+    turnover: DataFrame, located: DataFrame, square_m: float = 50
+) -> tuple[DataFrame, DataFrame]:
+    """Both inputs with the stations of one network and square merged into the one of least id.
+
+    Counts cannot tell such stations apart as ends of a ride. Merging them also bounds how many
+    others are within riding distance of a station, however many ids a feed puts on one spot.
+    """
+    square = ["folder", "square"]
+    in_squares = located.withColumn("square", grid_cell(F.col("position"), square_m))
+    leads = checkpointed(least_per_key(in_squares, square, ["station_id"]))
+    lead_of = attach(in_squares, leads.select(*square, F.col("station_id").alias("lead")), square)
+    totals = [
+        F.array(*(F.sum(F.col(margin)[hour]) for hour in _HOURS)).alias(margin)
+        for margin in ("taken", "returned")
+    ]
+    pooled = turnover.join(lead_of, "station_id").groupBy(F.col("lead").alias("station_id"), "day_no")
+    return checkpointed(pooled.agg(*totals)), leads.drop("square")
+
+
 def expected_trips(
     turnover: DataFrame,
     located: DataFrame,
     longest_ride_m: float = 3000,
     typical_ride_m: float = 1000,
-    sweeps: int = 5,
+    sweeps: int = 3,
 ) -> DataFrame:
     """The expected ``rides`` per hour of a day from each station to others in its network.
 
@@ -70,7 +92,7 @@ def expected_trips(
     for _ in range(sweeps):
         destinations = fit("returned", fit("taken", destinations))
     destinations = checkpointed(destinations)
-    rides = F.array(*(F.col("factor")[hour] * weighted[hour] for hour in _HOURS))
+    rides = F.zip_with("factor", "other_factor", lambda a, b: a * b * F.col("weight"))
     return (
         seen_from_neighbours(destinations)
         .join(fit("taken", destinations), _STATION_DAY)
@@ -112,4 +134,4 @@ def inferred_trip_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated rides per hour from each station to each other station of its network."""
     located = sites(station_records(spark, data_dir)).select("station_id", "folder", "position")
     turnover = hourly_turnover(dock_readings(spark, data_dir))
-    return whole_trips(expected_trips(checkpointed(turnover), checkpointed(located)))
+    return whole_trips(expected_trips(*pool_by_square(turnover, located)))

@@ -1,10 +1,11 @@
 """From snapshot lines to one flat record per station entry, without a shuffle.
 
 The steps work on a line's array of ``records``, which is only split into rows at the very end.
-Their values are marked JSON until ``print_values`` turns them into text.
+Their values are marked JSON until ``print_values`` turns them into text. The expressions are
+large and needed again for every batch, so each is built only once.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -19,10 +20,6 @@ from spokeflow.operators.documents import check_documents, keep_valid_prefix
 _NO_STATIONS = '{"stations":[]}'
 
 
-def _each_record(documents: DataFrame, step: Callable[[Column], Column]) -> DataFrame:
-    return documents.withColumn("records", F.transform("records", step))
-
-
 def flatten_nested(documents: DataFrame, feed: Feed) -> DataFrame:
     """Start ``records`` from ``entries``, with the leaves of the feed's inner object as fields.
 
@@ -43,15 +40,23 @@ def _flattened(feed: Feed) -> Column:
 
 def drop_nested_fields(documents: DataFrame, names: Collection[str]) -> DataFrame:
     """Remove the named fields from the records. All others stay, known or not."""
-    return _each_record(
-        documents, lambda record: F.map_filter(record, lambda name, _: ~name.isin(*names))
-    )
+    return documents.withColumn("records", _without(tuple(names)))
+
+
+@cache
+def _without(names: tuple[str, ...]) -> Column:
+    return F.transform("records", lambda record: F.map_filter(record, lambda n, _: ~n.isin(*names)))
 
 
 def stamp_updated_at(documents: DataFrame) -> DataFrame:
     """Give each record its document's first ``updated_at``, in place of any of its own."""
+    return documents.withColumn("records", _stamped())
+
+
+@cache
+def _stamped() -> Column:
     stamp = record_of({"updated_at": F.get("updated_at", 0)})
-    return _each_record(documents, lambda record: overlay(record, stamp))
+    return F.transform("records", lambda record: overlay(record, stamp))
 
 
 def print_values(documents: DataFrame) -> DataFrame:

@@ -9,16 +9,27 @@ from spokeflow.session import checkpointed, size_limit, task_count
 
 BLOCK = ("left_block", "right_block")
 
-_SALTS = 32
+_MOST_BUSY_KEYS = 10_000
 _ROW_OVERHEAD_BYTES = 64
 
 
+def busy_values(rows: DataFrame, column: Column | str) -> list:
+    """The values of ``column`` that have more than ``busyKeyRows`` rows.
+
+    Only the largest are listed, which keeps the list short for any input: a value left off it
+    holds less than a ten-thousandth of the rows. The list steers balance, never results.
+    """
+    threshold = size_limit(rows.sparkSession, "busyKeyRows")
+    counts = rows.groupBy(column).count().where(F.col("count") > threshold)
+    return [row[0] for row in counts.orderBy(F.desc("count")).head(_MOST_BUSY_KEYS)]
+
+
 class Lookup:
     """A table with few rows per key, computed and measured once, to be joined to larger ones.
 
     If it is within ``broadcastBytes`` it is broadcast, and the large side is not shuffled at all.
-    Otherwise it is repeated under a number of salts, which spreads every key of the large side
-    over as many partitions; adaptive execution splits those further where needed.
+    Otherwise both sides are shuffled. The busy keys of the large side are then salted, and their
+    rows in this table repeated under every salt.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -32,8 +43,12 @@ class Lookup:
         """Join ``facts`` to this table; ``how`` is ``left``, ``inner``, ``semi`` or ``anti``."""
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        copies = self.rows.withColumn("salt", _each_below(F.lit(_SALTS)))
-        salted = facts.withColumn("salt", F.spark_partition_id() % _SALTS)
+        key = F.xxhash64(*self.keys)
+        is_busy = key.isin(busy_values(facts, key))
+        salts = F.when(is_busy, task_count(self.rows.sparkSession)).otherwise(1)
+        copies = self.rows.withColumn("salt", _each_below(salts))
+        # Unlike a random salt this survives task retries, and unlike a hash it spreads copies.
+        salted = facts.withColumn("salt", F.spark_partition_id() % salts)
         return salted.join(copies.hint("merge"), [*self.keys, "salt"], how).drop("salt")
 
 
@@ -45,7 +60,7 @@ def attach(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
 def block_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join for keys that may have many rows on both sides; see ``split_into_blocks``."""
     left, right = split_into_blocks(left, right, keys)
-    return left.join(right, [*keys, *BLOCK]).drop(*BLOCK)
+    return left.join(right.hint("merge"), [*keys, *BLOCK]).drop(*BLOCK)
 
 
 def split_into_blocks(
@@ -62,20 +77,18 @@ def split_into_blocks(
     sides = left.select(*keys, F.lit(True).alias("is_left")).unionByName(
         right.select(*keys, F.lit(False).alias("is_left"))
     )
-    block_counts = (
-        sides.groupBy(*keys)
-        .agg(
-            F.ceil(F.count_if("is_left") / block_rows).alias("left_blocks"),
-            F.ceil(F.count_if(~F.col("is_left")) / block_rows).alias("right_blocks"),
-        )
-        .where("left_blocks > 0 AND right_blocks > 0")
+    block_counts = sides.groupBy(*keys).agg(
+        F.ceil(F.count_if("is_left") / block_rows).alias("left_blocks"),
+        F.ceil(F.count_if(~F.col("is_left")) / block_rows).alias("right_blocks"),
     )
+    crowded = Lookup(block_counts.where("left_blocks * right_blocks > 1"), keys)
 
     def in_blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_count, other_count = (F.coalesce(f"{side}_blocks", F.lit(1)) for side in (own, other))
         return (
-            rows.join(block_counts, list(keys))
-            .withColumn(f"{own}_block", F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}_blocks")))
-            .withColumn(f"{other}_block", _each_below(F.col(f"{other}_blocks")))
+            crowded.attach_to(rows)
+            .withColumn(f"{own}_block", F.pmod(F.xxhash64(*rows.columns), own_count))
+            .withColumn(f"{other}_block", _each_below(other_count))
             .drop("left_blocks", "right_blocks")
             .repartition(task_count(spark), *keys, *BLOCK)
         )

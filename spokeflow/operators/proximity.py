@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeflow.functions.geo import HALF_EQUATOR_M, distance_m, in_space, z_order
-from spokeflow.operators.joins import block_join
+from spokeflow.functions.geo import HALF_EQUATOR_M, distance_m, grid_cell, in_space, z_order
+from spokeflow.operators.joins import attach, block_join
 from spokeflow.operators.ranking import cut_into_stretches, top_per_key
 from spokeflow.session import checkpointed
 
@@ -87,7 +87,7 @@ def nearest_neighbours(sites: DataFrame, count: int) -> DataFrame:
     )
     nearest_first = ["distance_m", "neighbour_id"]
     per_station = (
-        sites.join(top_per_key(found, ["position"], nearest_first, count + 1), "position")
+        attach(sites, top_per_key(found, ["position"], nearest_first, count + 1), ["position"])
         .where(F.col("neighbour_id") != F.col("station_id"))
         .transform(top_per_key, ["station_id"], nearest_first, count)
     )
@@ -103,11 +103,10 @@ def links_within(points: DataFrame, radius_m: float, by: Sequence[str] = ()) ->
     Members are compared one by one only for patches that the radius cuts through.
     """
     axes = in_space(F.col("position"))
-    patch = F.array(*(F.floor(axis / (radius_m / 2)) for axis in axes))
     spots = checkpointed(
         points.groupBy(*by, "position")
         .agg(F.min("node").alias("node"), F.count("*").alias("size"))
-        .withColumn("patch", patch)
+        .withColumn("patch", grid_cell(F.col("position"), radius_m / 2))
     )
     diagonal = F.sqrt(sum(F.pow(F.max(axis) - F.min(axis), 2) for axis in axes))
     patches = spots.groupBy(*by, "patch").agg(
@@ -133,5 +132,5 @@ def links_within(points: DataFrame, radius_m: float, by: Sequence[str] = ()) ->
         .groupBy(*link)
         .agg(F.sum("other_size").alias("in_range"))
     )
-    links = points.join(covered.unionByName(cut), [*by, "position"])
+    links = attach(points, covered.unionByName(cut), [*by, "position"])
     return links.select("node", "other_node", "in_range")

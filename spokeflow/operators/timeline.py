@@ -7,26 +7,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spokeflow.functions.clock import MINUTE, period_no, seconds
+from spokeflow.operators.joins import attach, busy_values
 from spokeflow.operators.ranking import greatest_per_key
-from spokeflow.session import size_limit
 
-_MOST_BUSY_KEYS = 10_000
 _SLICE = "time_slice"
 
 Step = Callable[[DataFrame], DataFrame]
 
 
-def busy_values(rows: DataFrame, column: str) -> list:
-    """The values of ``column`` that have more than ``busyKeyRows`` rows.
-
-    Only the largest are listed, which keeps the list short for any input: a value left off it
-    holds less than a ten-thousandth of the rows. The list steers balance, never results.
-    """
-    threshold = size_limit(rows.sparkSession, "busyKeyRows")
-    counts = rows.groupBy(column).count().where(F.col("count") > threshold)
-    return [row[0] for row in counts.orderBy(F.desc("count")).head(_MOST_BUSY_KEYS)]
-
-
 @dataclass(frozen=True)
 class Timeline:
     """Rows in order of ``time`` within non-null ``keys``, held in two parts.
@@ -158,7 +146,7 @@ class Timeline:
             results = instants.unionByName(carried, allowMissingColumns=True).select(
                 *instant, aggregate(column).over(self._window(_SLICE)).alias(column)
             )
-            return rows.drop(column).join(results, instant, "left")
+            return attach(rows.drop(column), results.dropna(subset=self.time), instant)
 
         return self.transform(whole, in_slices)
 

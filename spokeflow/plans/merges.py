@@ -159,10 +159,10 @@ class HourlySummary:
         self.readings.write(dated.hint("rebalance", "day"), number)
         batch = self.readings.read_latest()
         days = days_in(batch, "day")
-        touched = batch.select(*self._HOUR).distinct()
+        touched = Lookup(batch.select(*self._HOUR).distinct(), self._HOUR)
         earlier = self.readings.read_days(days, before=number)
-        affected = batch.unionByName(earlier.join(touched, list(self._HOUR), "semi"))
-        unaffected = self.hours.read_latest_days(days).join(touched, list(self._HOUR), "anti")
+        affected = batch.unionByName(touched.attach_to(earlier, "semi"))
+        unaffected = touched.attach_to(self.hours.read_latest_days(days), "anti")
         revised = settled_readings(affected).transform(self._summarize).rows
         self.hours.write(revised.unionByName(unaffected).hint("rebalance", "day"))
 

@@ -4,6 +4,8 @@ Every function runs the real operators over a whole stored table and shows the r
 one in plain columns. Rows name the line, and entries also the place, that they come from.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from spokeflow.plans.extracts import (
     landed_documents,
     landed_records,
 )
+from spokeflow.session import scratch_path
+from spokeflow.sinks import text
+from spokeflow.sinks.warehouse import append_table, scratch_table
 from spokeflow.sources.tables import feed_lines, read_table
 
 _ENTRY = ("line_id", "pos")
@@ -185,6 +190,34 @@ def table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return formats.to_table_rows(landed_and_joined(spark, data_dir))
 
 
+def written_joined_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The joined readings as they come back from the text sink."""
+    return _through_files(text.write_joined_text, landed_and_joined(spark, data_dir))
+
+
+def written_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings before the join as they come back from the keyed text sink."""
+    return _through_files(text.write_keyed_text, landed_records(spark, data_dir, AVAILABILITY))
+
+
+def written_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All metadata records as they come back from the keyed text sink."""
+    return _through_files(text.write_keyed_text, landed_records(spark, data_dir, METADATA))
+
+
+def appended_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed rows as they come back from a new warehouse table."""
+    table = scratch_table(spark)
+    append_table(table_rows(spark, data_dir), table)
+    return table.read(spark)
+
+
+def _through_files(write: Callable[[DataFrame, str], None], records: DataFrame) -> DataFrame:
+    path = scratch_path(records.sparkSession, "text")
+    write(records, path)
+    return text.read_record_text(records.sparkSession, path)
+
+
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_both_feeds(lambda feed: documents.parse_snapshots(feed_lines(spark, data_dir, feed)))
 

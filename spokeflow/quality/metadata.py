@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.clock import date_of
 from spokeflow.functions.geo import is_on_earth, ring_area_m2, ring_contains
+from spokeflow.operators.joins import attach
 from spokeflow.operators.readings import is_usable
 from spokeflow.operators.stations import first_records, with_record_as_of
 from spokeflow.operators.timeline import Timeline
@@ -28,7 +29,7 @@ def count_stale_readings(readings: DataFrame, records: DataFrame) -> DataFrame:
         "station_id", *(F.struct(*columns).alias(name) for name, columns in _STALENESS.items())
     )
     # Records are compared once each; only the flags travel with the far more numerous readings.
-    flagged = records.join(first, "station_id").withColumns(
+    flagged = attach(records, first, ["station_id"]).withColumns(
         {name: F.struct(*columns) != F.col(name) for name, columns in _STALENESS.items()}
     )
     flags = {name: F.col("record")[name] for name in _STALENESS}
@@ -98,7 +99,7 @@ def find_roster_changes(records: DataFrame) -> DataFrame:
         Timeline.of(records, ["station_id", "folder"], "fetched_at")
         .keep_last(["fetched_at"])
         .with_neighbours()
-        .rows.join(snapshots, ["folder", "fetched_at"])
+        .rows.transform(attach, snapshots, ["folder", "fetched_at"])
     )
     # A station came or went wherever its own neighbouring listing is not the folder's.
     seen_before = F.col("previous_fetched_at")

@@ -77,7 +77,7 @@ def measure_lags(readings: DataFrame, late_after: int = HOUR) -> DataFrame:
     )
     percentiles = (
         running_total(histogram.where(lag >= 0), day, ["lag"], count, "up_to")
-        .join(totals.select(*day, "ranked"), day)
+        .transform(attach, totals.select(*day, "ranked"), day)
         .groupBy(day)
         .agg(
             percentile(50).alias("median_lag"),

@@ -25,6 +25,7 @@ LIMITS = {
     "broadcastBytes": 64 * 1024 * 1024,
     "busyKeyRows": 200_000,
     "blockRows": 2_000,
+    "crowdRows": 50,
 }
 
 

@@ -79,10 +79,11 @@ class BatchTable:
         self, days: Collection[date] | None, before: int | None = None
     ) -> list[tuple[str, str]]:
         wanted = None if days is None else {day.isoformat() for day in days}
+        complete = set(self.batches(before).values())
         found = [
             (folder.rpartition("=")[2], folder)
-            for batch in self.batches(before).values()
-            for folder in matching_paths(self.spark, f"{literal(batch)}/{self.day_column}=*")
+            for folder in matching_paths(self.spark, f"{literal(self.path)}/*/{self.day_column}=*")
+            if folder.rpartition("/")[0] in complete
         ]
         return [(day, folder) for day, folder in found if wanted is None or day in wanted]
 

@@ -41,7 +41,7 @@ def write_named_files(pieces: DataFrame, root: str) -> int:
 
 def stored_name(name: str) -> str:
     """Percent-encode a name so that it is one path segment and Spark reads it as plain text."""
-    return _MISREAD_BY_SPARK.sub(lambda found: f"%{ord(found[0]):02X}", quote(name, safe=""))
+    return _MISREAD_BY_SPARK.sub(lambda found: f"%{ord(found[0]):02X}", quote(name or "\0", safe=""))
 
 
 def _write_file(store: fs.FileSystem, folder: str, name: str, texts: Iterable[str]) -> bool:

@@ -110,11 +110,12 @@ def _line_text() -> Column:
 def _origin() -> list[Column]:
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     file_name = F.substring_index("_metadata.file_path", "/", -1)
-    # Spark reports the path as a URI, which encodes the stored name once more.
-    return [
-        _unquote(_unquote(folder)).alias("folder"),
-        _unquote(_unquote(file_name)).alias("file_name"),
-    ]
+    return [_plain_name(folder).alias("folder"), _plain_name(file_name).alias("file_name")]
+
+
+def _plain_name(segment: Column) -> Column:
+    # Spark reports a URI, which encodes the stored name once more. NUL stands for an empty name.
+    return F.replace(_unquote(_unquote(segment)), F.lit("\0"))
 
 
 def _unquote(name: Column) -> Column:

@@ -126,7 +126,7 @@ _RING = '[{"latitude":54.10,"longitude":-8e1},{"latitude":0,"longitude":89.2}]'
 _ODD_VALUES = [
     f'{{"id":1,"bounds":{_RING}}}', f'[{{}},{{"id":1,"bounds":{_RING}}}]',
     "null", '""', '" "', '"12"', '" 12"', '"+5"', "12.50", "-0", "1E2", "1e-400", "true", '"TRUE"',
-    "9223372036854775808", '"n/a"', '"null"', '"{}"', '"[1]"', "{}", "[]", '"a\\"b\\\\"',
+    "9223372036854775808", '"n/a"', '"two\\nlines"', '"null"', '"{}"', '"[1]"', "{}", "[]", '"a\\"b\\\\"',
     '"\\u00f8 \\ud83d\\udeb2"', '"x: 1.0, \\"y\\": [2]"', '[1.0,[null,{"k":"v"}],"s"]',
     '{"a":1,"b":{"c":[],"c":{"d":null}},"a":2.50}',
 ]

@@ -41,6 +41,7 @@ def at_scale(spark):
         "spark.spokeflow.busyKeyRows": "400",
         "spark.spokeflow.broadcastBytes": "0",
         "spark.spokeflow.blockRows": "10",
+        "spark.spokeflow.crowdRows": "3",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }

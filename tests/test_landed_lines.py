@@ -6,7 +6,6 @@ from functools import cache
 import pytest
 
 from spokeflow.feeds import AVAILABILITY, METADATA, TABLE_COLUMNS
-from spokeflow.operators.formats import format_joined_text
 from spokeflow.plans import extracts, stages
 from spokeflow.quality import landed_lines
 from tests.brute_force import FATAL, Load, converted, grouped, keyed_text, printed, text_of, type_of
@@ -239,6 +238,22 @@ def keyed(load):
     return [(feed.name, *r.place, keyed_text(r)) for feed, r in all_records(load)]
 
 
+@expected_of(stages.written_joined_text)
+def written_text(load):
+    return load.text_lines()
+
+
+@expected_of(stages.written_readings)
+def written_readings(load):
+    return [(keyed_text(reading),) for reading in load.readings]
+
+
+@expected_of(stages.written_metadata)
+def written_metadata(load):
+    return [(keyed_text(record),) for record in load.records]
+
+
+@expected_of(stages.appended_rows)
 @expected_of(stages.table_rows)
 def table(load):
     return load.table()
@@ -251,11 +266,6 @@ def test_query_matches_brute_force(spark, data_dir, query):
     assert_same_rows(query(spark, data_dir), expected)
 
 
-def test_the_text_sink_prints_what_the_single_steps_give(spark, data_dir):
-    lines = format_joined_text(extracts.landed_and_joined(spark, data_dir)).select("value")
-    assert_same_rows(lines, load_of(data_dir).text_lines())
-
-
 def test_groups_hold_every_record_in_bounded_pages(spark, sample_dir):
     load, pages = load_of(sample_dir), tuples(stages.station_groups(spark, sample_dir))
     for column, feed in [(3, load.readings), (4, load.records)]:

@@ -6,12 +6,12 @@ import unicodedata
 from collections import Counter
 from datetime import timedelta
 from functools import cache
-from itertools import pairwise
+from itertools import combinations, pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
 
-from spokeflow.analytics import areas, neighbours, rebalancing
+from spokeflow.analytics import areas, neighbours, rebalancing, tours
 from spokeflow.operators.components import connected_components
 from spokeflow.operators.matching import greedy_matching
 from spokeflow.operators.proximity import links_within, nearest_neighbours
@@ -60,6 +60,15 @@ def scan_in_order(stocks, pairs):
             yield *pair, moved
 
 
+def both_feeds(spark, stations):
+    """Rows that can serve both as readings and as metadata records."""
+    columns = ["station_id", "latitude", "longitude", "bikes", "locks", "title"]
+    time, station = F.lit("2024-03-04").cast("timestamp_ntz"), F.col("station_id")
+    return spark.createDataFrame(stations, columns).withColumns(
+        {"updated_at": time, "fetched_at": time, "reading_id": station, "record_id": station}
+    )
+
+
 def uneven_positions(rng):
     """A stack, clusters from centimetres to kilometres wide, and lonely points anywhere."""
     clusters = [
@@ -135,13 +144,38 @@ def test_transfers_go_by_distance_and_then_by_id(spark, data_dir):
     )
 
 
+def test_stacks_of_stations_get_the_same_transfers_as_single_ones(spark):
+    rng = random.Random(6)
+    spots = [(50.0, 10.0)] * 150 + [(50.004, 10.0)] * 90 + [(50.008, 10.0)] * 70 + [(50.008004, 10.0)]
+    spots += [(50 + rng.uniform(-0.02, 0.02), 10 + rng.uniform(-0.02, 0.02)) for _ in range(30)]
+    rng.shuffle(spots)
+    surplus = {n: rng.randint(-3, 5) if spot[0] < 50.006 else rng.randint(-5, 3) for n, spot in enumerate(spots)}
+    pairs = [
+        (math.floor(distance), a, b, distance)
+        for a, b in product(surplus, repeat=2)
+        if surplus[a] > 0 > surplus[b] and (distance := metres(spots[a], spots[b])) <= 2000
+    ]
+    moves = scan_in_order({station: abs(n) for station, n in surplus.items()}, pairs)
+    rows = both_feeds(spark, [(n, *spot, 5 + surplus[n], 5 - surplus[n], "") for n, spot in enumerate(spots)])
+    expected = [(a, b, moved, distance) for _, a, b, distance, moved in moves]
+    assert_same_rows(rebalancing.plan_transfers(rows, rows), expected)
+
+
+def test_similar_names_are_all_found_in_a_crowd(spark):
+    rng = random.Random(7)
+    names = ["".join(rng.choices("ab🚲", k=rng.randint(1, 9))) for _ in range(250)]
+    rows = both_feeds(spark, [(n, 50.0, 10.0, 0, 0, name) for n, name in enumerate(names)])
+    pairs = [(a, b, 0.0, edits(names[a], names[b])) for a, b in combinations(range(len(names)), 2)]
+    assert_same_rows(neighbours.find_renumbered(rows), [pair for pair in pairs if pair[3] <= 2])
+
+
 def test_tours_balance_every_station_with_little_driving(spark, data_dir):
     needs = select(
         data_dir,
         f"""station_id, {SURPLUS} AS surplus FROM samples JOIN sites USING (station_id)
             WHERE bikes <> 255 AND in_service IS NOT FALSE GROUP BY station_id HAVING surplus <> 0""",
     )
-    stops = rebalancing.rebalancing_routes(spark, data_dir).orderBy("stop_no").collect()
+    stops = tours.rebalancing_routes(spark, data_dir).orderBy("stop_no").collect()
     visits = grouped((stop for stop in stops if stop.station_id), lambda stop: stop.station_id)
     assert {s: sum(stop.bikes_loaded for stop in at) for s, at in visits.items()} == dict(needs)
 
