@@ -50,7 +50,9 @@ def backfill(args: argparse.Namespace) -> None:
 def ingest(args: argparse.Namespace) -> None:
     """Load the availability files that have landed since the last run."""
     spark = _session()
-    ingest_new_snapshots(spark, args.availability, scan_snapshot_lines(spark, args.metadata), args.path)
+    ingest_new_snapshots(
+        spark, args.availability, scan_snapshot_lines(spark, args.metadata), args.path
+    )
 
 
 def compact(args: argparse.Namespace) -> None:
@@ -69,7 +71,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     for job in (load, backfill, ingest):
         for feed in ("availability", "metadata"):
-            jobs[job].add_argument(f"--{feed}", required=True, help=f"path or pattern of {feed} files")
+            jobs[job].add_argument(
+                f"--{feed}", required=True, help=f"path or pattern of {feed} files"
+            )
     jobs[compact].add_argument("--files", required=True, help="pattern of the stored snapshots")
     for job in (backfill, ingest, compact):
         jobs[job].add_argument("--path", required=True, help="folder for the job's output")

@@ -57,7 +57,11 @@ def trace_shortages(
     per_station = (
         _with_component(cells, in_time.unionByName(in_space))
         .groupBy("component", "station_id")
-        .agg(F.min("hour_no").alias("first"), F.max("hour_no").alias("last"), F.count("*").alias("cells"))
+        .agg(
+            F.min("hour_no").alias("first"),
+            F.max("hour_no").alias("last"),
+            F.count("*").alias("cells"),
+        )
     )
     zones = per_station.groupBy("component").agg(
         period_start(F.min("first"), HOUR).alias("first_hour"),

@@ -30,12 +30,13 @@ def daily_flows(readings: DataFrame) -> DataFrame:
             F.sum(F.greatest("change", F.lit(0))).alias("returned"),
         )
         turnover = F.col("taken") + F.col("returned")
+        busiest_first = F.when(turnover > 0, F.struct(-turnover, "hour"))
         return hours.groupBy(day).agg(
             F.sum("steps").alias("step_count"),
             F.sum("taken").alias("bikes_taken"),
             F.sum("returned").alias("bikes_returned"),
             (F.sum("returned") - F.sum("taken")).alias("net_change"),
-            F.min_by("hour", F.when(turnover > 0, F.struct(-turnover, "hour"))).alias("busiest_hour"),
+            F.min_by("hour", busiest_first).alias("busiest_hour"),
         )
 
     dated = steps(samples(readings), HOUR).with_columns(service_date=date_of("updated_at"))
@@ -59,7 +60,7 @@ def find_truck_visits(readings: DataFrame) -> DataFrame:
 
 
 def docked_fleet(readings: DataFrame) -> DataFrame:
-    """Docked bikes per folder and hour. The most docked within 24 hours counts as the whole fleet."""
+    """Docked bikes per folder and hour. The most docked within 24 hours counts as the fleet."""
     last_day = Window.partitionBy("folder").orderBy("hour_no").rangeBetween(-23, 0)
     fleet_size = F.max("docked_bikes").over(last_day)
     hours = hourly_values(readings).rows.groupBy("folder", "hour_no")

@@ -31,7 +31,8 @@ def occupancy_cube(readings: DataFrame, records: DataFrame) -> DataFrame:
     """Occupancy by folder, day and station size and by every subset of the three."""
 
     def per_station_day(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("station_id", "folder", date_of("updated_at").alias("service_date")).agg(
+        service_date = date_of("updated_at").alias("service_date")
+        return rows.groupBy("station_id", "folder", service_date).agg(
             F.count("*").alias("samples"),
             F.count_if(F.col("bikes") == 0).alias("empty"),
             F.count_if(F.col("locks") == 0).alias("full"),
@@ -99,7 +100,7 @@ def resample(readings: DataFrame, step: int = 30 * MINUTE, max_gap: int = 2 * HO
 
 
 def find_unusual_hours(readings: DataFrame, threshold: float = 5, min_peers: int = 5) -> DataFrame:
-    """Hourly values over ``threshold`` median deviations from those at the same time of like days."""
+    """Hourly values over ``threshold`` median deviations from the same hour of like days."""
     # A group of peers has at most one value per day, however often its station reports.
     peers = Window.partitionBy("station_id", "hour_of_day", "is_weekend")
     surplus = F.col("bikes") - F.col("usual_bikes")

@@ -23,14 +23,17 @@ def imbalances(timeline: Timeline, located: DataFrame) -> DataFrame:
         return rows.groupBy("station_id").agg(F.max_by(surplus, "updated_at").alias("surplus"))
 
     uneven = timeline.transform(last_surplus).rows.where("surplus <> 0")
-    return checkpointed(uneven.join(located.select("station_id", "folder", "position"), "station_id"))
+    return checkpointed(
+        uneven.join(located.select("station_id", "folder", "position"), "station_id")
+    )
 
 
 def plan_transfers(readings: DataFrame, records: DataFrame, radius_m: float = 2000) -> DataFrame:
-    """Move bikes from overfull to underfull stations, by whole metres of distance and then by id."""
+    """Move bikes from overfull to underfull stations, by whole metres of distance, then by id."""
     on_the_spot, stations = _settle_stacks(imbalances(samples(readings), sites(records)), radius_m)
     donors, receivers = (
-        stations.where(side).select("station_id", "position") for side in ("surplus > 0", "surplus < 0")
+        stations.where(side).select("station_id", "position")
+        for side in ("surplus > 0", "surplus < 0")
     )
     pairs = checkpointed(
         pairs_within(donors, receivers, radius_m).select(

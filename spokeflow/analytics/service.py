@@ -71,10 +71,11 @@ def rank_by_emptiness(
         )
 
     shares = samples(readings).with_columns(week_start=monday_of(date_of("updated_at")))
+    described = latest_records(records).select("station_id", "title", "in_service")
     eligible = (
         shares.transform(per_week)
         .rows.where(F.col("sample_count") >= min_samples)
-        .join(latest_records(records).select("station_id", "title", "in_service"), "station_id", "left")
+        .join(described, "station_id", "left")
         .where(~F.col("in_service").eqNullSafe(False))
     )
     ranked = top_per_key(eligible, week, [F.desc("empty_share"), "station_id"], count)

@@ -74,7 +74,9 @@ def find_heavy_stations(readings: DataFrame, one_in: int = 50) -> DataFrame:
     )
 
 
-def approx_distinct_counts(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def approx_distinct_counts(
+    spark: SparkSession, data_dir: str, path: str | None = None
+) -> DataFrame:
     """Add the readings' daily sketches to ``path``, and estimate all days and weeks kept there."""
     path = path or scratch_path(spark, "daily-sketches")
     sketch_days(dock_readings(spark, data_dir)).write.mode("append").parquet(path)

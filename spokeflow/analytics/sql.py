@@ -21,7 +21,8 @@ marked AS (
 ),
 numbered AS (SELECT *, count_if(continues IS NOT TRUE) OVER w AS run FROM marked {_BY_STATION})
 SELECT station_id, min(updated_at) AS started_at, state, max(updated_at) AS last_at,
-       last(if(next_at <= updated_at + INTERVAL 1 HOUR, next_at, NULL) ORDER BY updated_at) AS ended_at,
+       last(if(next_at <= updated_at + INTERVAL 1 HOUR, next_at, NULL) ORDER BY updated_at)
+           AS ended_at,
        count(*) AS reading_count
 FROM numbered
 WHERE state <> 'normal'
@@ -61,7 +62,8 @@ weeks AS (
 )
 SELECT weeks.folder, week_start,
        row_number() OVER (
-           PARTITION BY weeks.folder, week_start ORDER BY empty_share DESC, station_id)::INT AS place,
+           PARTITION BY weeks.folder, week_start ORDER BY empty_share DESC, station_id
+       )::INT AS place,
        station_id, title, sample_count, empty_share
 FROM weeks LEFT JOIN latest USING (station_id)
 WHERE sample_count >= 24 AND in_service IS NOT FALSE

@@ -100,7 +100,9 @@ def _greedy_tour(
         place = useful[cost.argmin()] if len(useful) else depot
 
 
-def _shorten_tour(metres: np.ndarray, places: np.ndarray, loaded: np.ndarray, truck_bikes: int) -> None:
+def _shorten_tour(
+    metres: np.ndarray, places: np.ndarray, loaded: np.ndarray, truck_bikes: int
+) -> None:
     """Reverse stretches of the tour in place while that saves driving and the load allows it."""
     improved = True
     while improved:

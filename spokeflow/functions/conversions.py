@@ -1,6 +1,6 @@
 """Strict conversions from feed text to column types. Text that does not fit gives null.
 
-A plain cast is too forgiving here: it trims white space and accepts ``yes``, ``NaN`` or a bare date.
+A plain cast is too forgiving: it trims white space and accepts ``yes``, ``NaN`` or a bare date.
 """
 
 from pyspark.sql import Column

@@ -63,13 +63,13 @@ def comparable_title(title: Column) -> Column:
 
 
 def own_pieces(name: Column, max_edits: int) -> Column:
-    """Keys for a name cut into ``max_edits + 1`` pieces, of which that many edits leave one whole."""
+    """Keys for a name cut into ``max_edits + 1`` pieces; that many edits leave one whole."""
     numbers = F.sequence(F.lit(0), F.lit(max_edits))
     return F.transform(numbers, lambda n: _piece(name, F.length(name), n, F.lit(0), max_edits))
 
 
 def pieces_of_similar(name: Column, max_edits: int) -> Column:
-    """Keys that include one of the ``own_pieces`` of every name within ``max_edits`` of this one."""
+    """Keys that include one of the ``own_pieces`` of every name within ``max_edits`` of it."""
     changes = range(-max_edits, max_edits + 1)
     guesses = [
         [longer, number, shift]

@@ -35,7 +35,7 @@ _LIFTED = "".join(f',"{name}":"${group}"' for group, name in enumerate(AVAILABIL
 
 _POINT = rf'\{{"latitude":{NUMBER},"longitude":{NUMBER}\}}'
 _OUTLINE = rf'(?<=,"bounds":)\[{_POINT}(?:,{_POINT})*+\]'
-# Stays at the depth of the entries' own fields: over tokens, flat containers and into the next entry.
+# Stays at the depth of the entries' fields: passes tokens, flat containers and entry borders.
 _ALONG_ENTRIES = rf'(?:"\w++":|,|\}},\{{|[^"\[\]{{}}]++|{STRING}|{INNERMOST})*+'
 _NEXT_OUTLINE = rf'\G((?:\A\{{"stations":\[\{{|(?!\A)){_ALONG_ENTRIES}){_OUTLINE}'
 
@@ -49,7 +49,9 @@ def plain_readings(column: str) -> Column:
     """
     line = F.col(column)
     after_time_name = F.substring_index(line, f']{_TIME_NAME}"', -1)
-    stamp = F.concat(F.lit(f'{_TIME_NAME}"'), F.substring_index(after_time_name, '"', 1), F.lit('"'))
+    stamp = F.concat(
+        F.lit(f'{_TIME_NAME}"'), F.substring_index(after_time_name, '"', 1), F.lit('"')
+    )
 
     def rewrite(text: Column, rest: str, before_stamp: str, after_stamp: str) -> Column:
         template = F.concat(F.lit('{"id":"$1"' + before_stamp), stamp, F.lit(after_stamp))
@@ -58,12 +60,14 @@ def plain_readings(column: str) -> Column:
     # An entry's own time keeps its place but takes the document's value; others get it at the end.
     own_times = F.substring_index(line, f"]{_TIME_NAME}", 1).contains(_TIME_NAME)
     with_own_time = rf"([^}}]*?){_TIME_NAME}(?:{_TEXT}|{_BARE})([^}}]*+)"
-    restamped = F.when(own_times, rewrite(line, with_own_time, "$5", f"$6{_LIFTED}")).otherwise(line)
+    restamped = F.when(
+        own_times, rewrite(line, with_own_time, "$5", f"$6{_LIFTED}")
+    ).otherwise(line)
     flat = rewrite(restamped, "([^}]*+)", f"$5{_LIFTED}", "")
     parsed = F.from_json(flat, "stations array<map<string,string>>")
     return F.when(line.rlike(_PLAIN_LINE), parsed["stations"])
 
 
 def without_outlines(column: str) -> Column:
-    """A metadata line with valid ``bounds`` emptied. They are most of its text and are not loaded."""
+    """A metadata line with valid ``bounds`` emptied. They are most of it, and are not loaded."""
     return F.regexp_replace(column, _NEXT_OUTLINE, "$1[]")

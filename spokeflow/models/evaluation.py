@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 
 from spokeflow.functions.clock import HOUR, moment, period_no
 
-# Models learn from the time before this and are tested on the time from it on, unless told otherwise.
+# By default, models learn from the time before this and are tested on the time from it on.
 DEFAULT_TEST_START = datetime(2024, 3, 18)
 
 log = logging.getLogger(__name__)

@@ -12,7 +12,7 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spokeflow.functions.clock import HOUR, hour_of_day, is_weekend, period_start
@@ -28,7 +28,7 @@ _DECIMALS = 4
 def forecast_bikes(
     readings: DataFrame, path: str, test_start: datetime = DEFAULT_TEST_START, hours_ahead: int = 3
 ) -> DataFrame:
-    """Fit a linear model of the change in bikes, store it under ``path``, and score the test period.
+    """Fit a linear model of the change in bikes, store it, and score the test period.
 
     The test errors of the model and of predicting no change are stored beside it.
     """
@@ -54,7 +54,10 @@ def forecast_bikes(
         scored = _score(
             LinearRegressionModel.load(f"{path}/model").transform(cases),
             test_start,
-            {"actual_bikes": F.col("actual_bikes"), "predicted_bikes": F.round(predicted, _DECIMALS)},
+            {
+                "actual_bikes": F.col("actual_bikes"),
+                "predicted_bikes": F.round(predicted, _DECIMALS),
+            },
         )
 
     def error(column: str) -> Column:
@@ -78,7 +81,9 @@ def forecast_stockouts(
     the best constant.
     """
     level = F.col("level")
-    ahead = _hours(readings).withColumns({"first": _later("bikes", 1), "second": _later("bikes", 2)})
+    ahead = _hours(readings).withColumns(
+        {"first": _later("bikes", 1), "second": _later("bikes", 2)}
+    )
     lowest = F.least("first", "second")
     ran_empty = (lowest == 0).cast("double")
     usual_low = F.greatest(level + _usual(F.least(lowest, "docks") - level), F.lit(0))
@@ -114,7 +119,7 @@ def forecast_stockouts(
     return scored
 
 
-def _by_hour():
+def _by_hour() -> WindowSpec:
     # A station has at most one value per hour, so these windows are bounded by the calendar.
     return Window.partitionBy("station_id").orderBy("hour_no")
 
@@ -150,7 +155,7 @@ def _later(column: str, hours: int) -> Column:
 
 
 def _usual(value: Column, fallback: Column | float = 0.0) -> Column:
-    """The mean at the same hour of earlier like days, drawn towards ``fallback`` while they are few."""
+    """The mean at this hour of earlier like days, drawn towards ``fallback`` while they are few."""
     earlier_days = (
         Window.partitionBy("station_id", "slot")
         .orderBy("hour_no")
@@ -187,7 +192,9 @@ def _training_cases(
     return known.select("label", "features").unionByName(neutral)
 
 
-def _score(predictions: DataFrame, test_start: datetime, results: Mapping[str, Column]) -> DataFrame:
+def _score(
+    predictions: DataFrame, test_start: datetime, results: Mapping[str, Column]
+) -> DataFrame:
     tested = predictions.where(F.col("hour_no") >= hour_no_of(test_start)).select(
         "station_id",
         period_start("hour_no", HOUR).alias("hour_start"),

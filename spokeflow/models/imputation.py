@@ -40,7 +40,9 @@ def impute_bikes(readings: DataFrame, test_start: datetime = DEFAULT_TEST_START)
     by_hour = settled_readings(readings).with_columns(hour_no=period_no("updated_at", HOUR))
     kind = F.when(F.col("actual_bikes").isNull(), "offline").when(is_hidden, "hidden")
     last_shown = F.last(F.when(~is_hidden, F.col("actual_bikes")), ignorenulls=True)
-    carried = F.coalesce(last_shown.over(Window.partitionBy("station_id").orderBy("hour_no")), F.lit(0))
+    carried = F.coalesce(
+        last_shown.over(Window.partitionBy("station_id").orderBy("hour_no")), F.lit(0)
+    )
     hours = by_hour.transform(per_hour).rows.withColumns({"kind": kind, "carried_bikes": carried})
     return _with_estimates(hours).where("kind IS NOT NULL").select(
         "station_id",

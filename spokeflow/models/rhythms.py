@@ -27,7 +27,9 @@ def cluster_profiles(profiles: DataFrame, path: str, count: int = 5) -> DataFram
         mean_profile.alias("mean_profile"),
     )
     # There are at most ``count`` clusters to number and to broadcast.
-    numbered = clusters.withColumn("cluster_no", F.row_number().over(Window.orderBy("least_station")))
+    numbered = clusters.withColumn(
+        "cluster_no", F.row_number().over(Window.orderBy("least_station"))
+    )
     numbered.write.parquet(path)
     stored = F.broadcast(profiles.sparkSession.read.parquet(path))
     squares = F.zip_with("profile", "mean_profile", lambda own, mean: F.pow(own - mean, 2))
@@ -44,7 +46,8 @@ def _label(profiles: DataFrame, count: int) -> DataFrame:
         return profiles.withColumn("label", F.xxhash64("profile"))
     features = profiles.withColumn("features", array_to_vector("profile"))
     for seed in _SEEDS:
-        model = KMeans(k=count, seed=seed, maxIter=100, tol=1e-3, predictionCol="label").fit(features)
+        k_means = KMeans(k=count, seed=seed, maxIter=100, tol=1e-3, predictionCol="label")
+        model = k_means.fit(features)
         sizes = model.summary.clusterSizes
         if len(sizes) == count and all(sizes):
             return model.transform(features).drop("features")
@@ -63,7 +66,9 @@ def similar_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def usage_pattern_clusters(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def usage_pattern_clusters(
+    spark: SparkSession, data_dir: str, path: str | None = None
+) -> DataFrame:
     """Five types of station, such as those that empty in the morning and those that fill."""
     profiles = daily_profiles(dock_readings(spark, data_dir))
     return cluster_profiles(profiles, path or scratch_path(spark, "usage-patterns"))

@@ -53,7 +53,9 @@ def pool_by_square(
         F.array(*(F.sum(F.col(margin)[hour]) for hour in _HOURS)).alias(margin)
         for margin in ("taken", "returned")
     ]
-    pooled = turnover.join(lead_of, "station_id").groupBy(F.col("lead").alias("station_id"), "day_no")
+    pooled = turnover.join(lead_of, "station_id").groupBy(
+        F.col("lead").alias("station_id"), "day_no"
+    )
     return checkpointed(pooled.agg(*totals)), leads.drop("square")
 
 
@@ -85,7 +87,9 @@ def expected_trips(
 
     def fit(margin: str, other_side: DataFrame) -> DataFrame:
         totals = seen_from_neighbours(other_side).groupBy(_STATION_DAY).agg(attraction)
-        factor = F.zip_with(margin, "attraction", lambda a, b: F.nvl(F.try_divide(a, b), F.lit(0.0)))
+        factor = F.zip_with(
+            margin, "attraction", lambda a, b: F.nvl(F.try_divide(a, b), F.lit(0.0))
+        )
         return totals.join(turnover, _STATION_DAY).select(*_STATION_DAY, factor.alias("factor"))
 
     destinations = turnover.select(*_STATION_DAY, F.col("returned").cast("array<double>"))

@@ -109,7 +109,7 @@ def is_fatal(reason: Column) -> Column:
 
 
 def rejected_snapshots(documents: DataFrame, feed: Feed) -> DataFrame:
-    """The faulty lines among checked documents, with ``feed``, ``reason``, ``pos`` and ``fatal``."""
+    """The faulty lines among checked documents, with ``feed, reason, pos, fatal``."""
     reason = F.col("reason")
     fault = F.struct(reason, F.col("fault_pos").alias("pos"), is_fatal(reason).alias("fatal"))
     origin = [name for name in documents.columns if name not in _PARSED_COLUMNS]

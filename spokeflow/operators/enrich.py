@@ -28,9 +28,13 @@ def metadata_lookup(metadata: DataFrame, within: Sequence[str] = ()) -> Lookup:
     """
     keys = [*within, "station_key"]
     names = F.map_keys("fields")
-    slots = F.struct(*(F.array_position(names, name).cast("int").alias(name) for name in TABLE_COLUMNS))
+    slots = F.struct(
+        *(F.array_position(names, name).cast("int").alias(name) for name in TABLE_COLUMNS)
+    )
     first = first_metadata_per_station(metadata, within)
-    return Lookup(first.select(*keys, F.col("fields").alias("metadata"), slots.alias("slots")), keys)
+    return Lookup(
+        first.select(*keys, F.col("fields").alias("metadata"), slots.alias("slots")), keys
+    )
 
 
 def enrich_availability(readings: DataFrame, metadata: DataFrame) -> DataFrame:

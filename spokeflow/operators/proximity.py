@@ -127,7 +127,9 @@ def links_within(points: DataFrame, radius_m: float, by: Sequence[str] = ()) ->
     covered = near.where(is_covered).select(*link, F.col("other_size").alias("in_range"))
     members = as_other(spots.drop("node"), by)
     cut = (
-        block_join(near.where(~is_covered).select(*link, "other_patch"), members, [*by, "other_patch"])
+        block_join(
+            near.where(~is_covered).select(*link, "other_patch"), members, [*by, "other_patch"]
+        )
         .where(distance_m(F.col("position"), F.col("other_position")) <= radius_m)
         .groupBy(*link)
         .agg(F.sum("other_size").alias("in_range"))

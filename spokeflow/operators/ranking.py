@@ -48,7 +48,9 @@ def running_total(
     rows = cut_into_stretches(rows, [*keys, *order])
     part = [*keys, "stretch"]
     inside = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy(*keys).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy("stretch").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     carried = (
         rows.groupBy(*part)
         .agg(F.sum(value).alias("total"))

@@ -57,7 +57,7 @@ def hourly_values(readings: DataFrame) -> Timeline:
 
 
 def steps(timeline: Timeline, max_gap: int) -> Timeline:
-    """The samples at most ``max_gap`` seconds after the previous one, with the ``change`` in bikes."""
+    """The samples at most ``max_gap`` seconds after another, with the ``change`` in bikes."""
     follows_closely = F.col("updated_at") - F.col("previous_updated_at") <= seconds(max_gap)
     return (
         timeline.with_neighbours("bikes", "locks")

@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours among vectors, with a search width that is measured, not guessed."""
+"""Approximate nearest neighbours among vectors, with a search width found by trial."""
 
 import math
 from collections.abc import Iterator
@@ -68,7 +68,9 @@ def _width_for(
     def match_trial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return (_best_matches(trial, batch, count) for batch in batches)
 
-    exact = top_per_key(targets.mapInPandas(match_trial, _MATCH_SCHEMA), ["id"], _NEAREST_FIRST, count)
+    exact = top_per_key(
+        targets.mapInPandas(match_trial, _MATCH_SCHEMA), ["id"], _NEAREST_FIRST, count
+    )
     found = exact.join(targets.selectExpr("id AS other_id", "vector"), "other_id").collect()
     if not found:
         return 1

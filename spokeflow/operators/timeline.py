@@ -44,7 +44,7 @@ class Timeline:
         return self.calm if self.busy is None else self.calm.unionByName(self.busy)
 
     def transform(self, step: Step, busy_step: Step | None = None) -> "Timeline":
-        """Apply a step that never mixes keys. Aggregates per key need no shuffle in the calm part."""
+        """Apply a step that never mixes keys. In the calm part, aggregates need no shuffle."""
         busy = None if self.busy is None else (busy_step or step)(self.busy)
         return replace(self, calm=step(self.calm), busy=busy)
 
@@ -100,7 +100,7 @@ class Timeline:
         return self.transform(inside, in_slices)
 
     def runs(self, values: Sequence[str], max_gap: int | None = None) -> "Timeline":
-        """One row per maximal run of equal ``values`` with at most ``max_gap`` seconds between rows.
+        """One row per maximal run of equal ``values`` whose gaps are at most ``max_gap`` seconds.
 
         A run has the keys, the values, ``started_at``, ``last_at``, ``row_count`` and ``next_at``,
         the time of the key's next row. Null equals null. Times must be unique within a key.

@@ -14,7 +14,7 @@ from spokeflow.sources.tables import dock_readings, station_records
 
 
 def join_first_record(readings: DataFrame, records: DataFrame) -> DataFrame:
-    """A warehouse row for every stored reading, repeats included, with its station's first record."""
+    """A warehouse row per stored reading, repeats included, with its station's first record."""
     first = first_records(records).select("station_id", *ATTRIBUTES)
     table_names = {leaf: name for feed in FEEDS for name, leaf in feed.leaves.items()}
     joined = attach(readings, first, ["station_id"])

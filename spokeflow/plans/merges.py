@@ -171,7 +171,9 @@ class HourlySummary:
 
     def _summarize(self, readings: DataFrame) -> DataFrame:
         # Hours without samples are stored too, so that an emptied day replaces its older version.
-        bikes, locks, time = (F.when(is_usable(), F.col(c)) for c in ("bikes", "locks", "updated_at"))
+        bikes, locks, time = (
+            F.when(is_usable(), F.col(c)) for c in ("bikes", "locks", "updated_at")
+        )
         return readings.groupBy(*self._HOUR, "day").agg(
             F.count(bikes).alias("sample_count"),
             F.min(bikes).alias("min_bikes"),

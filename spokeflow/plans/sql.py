@@ -22,8 +22,10 @@ ASOF LEFT JOIN versions v ON r.station_id = v.station_id AND r.updated_at >= v.f
 STATION_VERSIONS = f"""
 WITH {FIRST_AND_VERSIONS},
 marked AS (
-    SELECT *, struct_pack(in_service, title, subtitle, number_of_locks, latitude, longitude) AS kept,
-           kept IS DISTINCT FROM lag(kept) OVER (PARTITION BY station_id ORDER BY fetched_at) AS opens
+    SELECT *,
+           struct_pack(in_service, title, subtitle, number_of_locks, latitude, longitude) AS kept,
+           kept IS DISTINCT FROM lag(kept) OVER (PARTITION BY station_id ORDER BY fetched_at)
+               AS opens
     FROM versions
 ),
 numbered AS (
@@ -41,7 +43,8 @@ UNCHANGED_STRETCHES = f"""
 WITH {SETTLED},
 numbered AS (
     SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY updated_at) - row_number() OVER (
-                  PARTITION BY station_id, bikes, locks, overflow_capacity ORDER BY updated_at) AS run
+                  PARTITION BY station_id, bikes, locks, overflow_capacity ORDER BY updated_at
+              ) AS run
     FROM settled
 )
 SELECT station_id, min(updated_at) AS valid_from, max(updated_at) AS last_seen,

@@ -30,7 +30,9 @@ _ENTRY = ("line_id", "pos")
 
 def extension_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the extension of each fetched file is accepted."""
-    accepted, refused = landing.filter_allowed_files(read_table(spark, data_dir, "fetched_payloads"))
+    accepted, refused = landing.filter_allowed_files(
+        read_table(spark, data_dir, "fetched_payloads")
+    )
     both = accepted.unionByName(refused, allowMissingColumns=True)
     return both.select("fetch_id", "filename", F.col("reason").isNull().alias("accepted"))
 
@@ -81,7 +83,8 @@ def valid_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
 def faulty_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faulty lines of both feeds, with their full text."""
     availability, metadata = (
-        documents.rejected_snapshots(landed_documents(spark, data_dir, feed), feed) for feed in FEEDS
+        documents.rejected_snapshots(landed_documents(spark, data_dir, feed), feed)
+        for feed in FEEDS
     )
     rejects = availability.unionByName(metadata)
     return rejects.select("feed", "line_id", "reason", "pos", "fatal", "line_text")

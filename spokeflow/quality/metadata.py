@@ -119,12 +119,14 @@ def find_roster_changes(records: DataFrame) -> DataFrame:
             F.lit("removed").alias("change_kind"),
         ),
     )
-    changes = listings.select("folder", "station_id", F.inline(F.array_compact(F.array(came, went))))
+    changes = listings.select(
+        "folder", "station_id", F.inline(F.array_compact(F.array(came, went)))
+    )
     return changes.select("folder", "fetched_at", "station_id", "previous_at", "change_kind")
 
 
 def check_outlines(records: DataFrame) -> DataFrame:
-    """Whether each record's ``bounds`` is a closed ring, its area, and whether it holds the centre."""
+    """Whether ``bounds`` is a closed ring, its area, and whether it holds the centre."""
     ring = F.col("bounds")
     status = (
         F.when(ring.isNull() | (F.size(ring) == 0), "missing")

@@ -84,7 +84,8 @@ marked AS (
     WINDOW w AS (PARTITION BY station_id ORDER BY updated_at)
 ),
 numbered AS (
-    SELECT *, count_if(continues IS NOT TRUE) OVER (PARTITION BY station_id ORDER BY updated_at) AS run
+    SELECT *, count_if(continues IS NOT TRUE)
+                  OVER (PARTITION BY station_id ORDER BY updated_at) AS run
     FROM marked
 )
 SELECT station_id, min(updated_at) AS started_at, max(updated_at) AS last_at, bikes, locks,
@@ -102,7 +103,8 @@ compared AS (
            v.in_service IS DISTINCT FROM e.in_service AS service,
            v.title IS DISTINCT FROM e.title AS renamed,
            v.number_of_locks IS DISTINCT FROM e.number_of_locks AS resized,
-           v.latitude IS DISTINCT FROM e.latitude OR v.longitude IS DISTINCT FROM e.longitude AS moved,
+           v.latitude IS DISTINCT FROM e.latitude
+               OR v.longitude IS DISTINCT FROM e.longitude AS moved,
            service OR renamed OR resized OR moved AS stale
     FROM (SELECT DISTINCT * FROM readings) r
     ASOF JOIN versions v ON r.station_id = v.station_id AND r.updated_at >= v.fetched_at
@@ -135,7 +137,8 @@ SHORTFALLS = f"""
 WITH {SAMPLES}, {FIRST_AND_VERSIONS},
 compared AS (
     SELECT s.*, number_of_locks - bikes - locks AS shortfall
-    FROM samples s ASOF JOIN versions v ON s.station_id = v.station_id AND s.updated_at >= v.fetched_at
+    FROM samples s
+    ASOF JOIN versions v ON s.station_id = v.station_id AND s.updated_at >= v.fetched_at
     WHERE number_of_locks > 0
 )
 SELECT station_id, updated_at::DATE AS service_date, count(*) AS sample_count,

@@ -35,13 +35,17 @@ def write_named_files(pieces: DataFrame, root: str) -> int:
             written += _write_file(store, f"{base}/{stored_name(folder)}", stored_name(name), texts)
         yield pa.record_batch({"written": [written]})
 
-    counts = pieces.select("folder", "file_name", "text").mapInArrow(write_partition, "written long")
+    counts = pieces.select("folder", "file_name", "text").mapInArrow(
+        write_partition, "written long"
+    )
     return counts.agg(F.sum("written")).first()[0] or 0
 
 
 def stored_name(name: str) -> str:
     """Percent-encode a name so that it is one path segment and Spark reads it as plain text."""
-    return _MISREAD_BY_SPARK.sub(lambda found: f"%{ord(found[0]):02X}", quote(name or "\0", safe=""))
+    return _MISREAD_BY_SPARK.sub(
+        lambda found: f"%{ord(found[0]):02X}", quote(name or "\0", safe="")
+    )
 
 
 def _write_file(store: fs.FileSystem, folder: str, name: str, texts: Iterable[str]) -> bool:

@@ -136,10 +136,13 @@ class SilentStations(FeedStream):
             .groupBy("station_id", period_no("last_heard", self.limit))
             .agg(F.min("last_heard").alias("first_heard"), F.max("last_heard").alias("last_heard"))
         )
-        following = F.lead("first_heard").over(Window.partitionBy("station_id").orderBy("last_heard"))
-        with cached(periods.select("station_id", "last_heard", following.alias("resumed_at"))) as gaps:
+        in_order = Window.partitionBy("station_id").orderBy("last_heard")
+        resumed_at = F.lead("first_heard").over(in_order).alias("resumed_at")
+        with cached(periods.select("station_id", "last_heard", resumed_at)) as gaps:
             until = F.coalesce("resumed_at", moment(latest_time(gaps, "last_heard")))
-            silences = gaps.withColumn("silent_seconds", elapsed("last_heard", until).cast("double"))
+            silences = gaps.withColumn(
+                "silent_seconds", elapsed("last_heard", until).cast("double")
+            )
             silences = silences.where(F.col("silent_seconds") > self.limit)
             is_ongoing = F.col("resumed_at").isNull()
             self.closed.write(silences.where(~is_ongoing), number)

@@ -43,7 +43,9 @@ class TwoFeedJoin(FeedStream):
 
     def source(self) -> DataFrame:
         readings = super().source().select(*_READING, "fetched_at")
-        records = stream_table(self.spark, self.records_inbox, "station_records", self.files_per_batch)
+        records = stream_table(
+            self.spark, self.records_inbox, "station_records", self.files_per_batch
+        )
         records = records.select("station_id", "record_id", *_ATTRIBUTES, "fetched_at")
         return readings.unionByName(records, allowMissingColumns=True)
 
@@ -80,4 +82,6 @@ def _join(rows: DataFrame) -> DataFrame:
     joined = with_record_as_of(readings, records, _ATTRIBUTES, time="fetched_at").rows
     is_fresh = F.col("fetched_at") - F.col("record.fetched_at") <= seconds(MAX_RECORD_AGE)
     record = F.when(is_fresh, F.col("record"))
-    return joined.select(*_READING, *(record[name].alias(name) for name in ("record_id", *_ATTRIBUTES)))
+    return joined.select(
+        *_READING, *(record[name].alias(name) for name in ("record_id", *_ATTRIBUTES))
+    )

@@ -11,7 +11,9 @@ from spokeflow.plans.load import parsed_once
 from spokeflow.sources.snapshot_files import stream_snapshot_lines
 from spokeflow.streaming.base import FeedStream
 
-_REJECTS = "folder string, file_name string, line_text string, reason string, pos int, fatal boolean"
+_REJECTS = (
+    "folder string, file_name string, line_text string, reason string, pos int, fatal boolean"
+)
 
 
 class SnapshotIngest(FeedStream):
@@ -42,7 +44,9 @@ class SnapshotIngest(FeedStream):
 
     def process(self, batch: DataFrame, number: int) -> None:
         with parsed_once(batch, AVAILABILITY) as documents:
-            self.rejects.write(rejected_snapshots(documents, AVAILABILITY).hint("rebalance"), number)
+            self.rejects.write(
+                rejected_snapshots(documents, AVAILABILITY).hint("rebalance"), number
+            )
             joined = self.metadata.attach_to(extract_records(documents))
             self.rows.write(to_table_rows(joined, keep=["folder", "file_name", "pos"]), number)
 

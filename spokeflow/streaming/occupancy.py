@@ -44,9 +44,10 @@ class SlidingOccupancy(FeedStream):
     def writers(self) -> dict[str, DataStreamWriter]:
         readings = self.source()
         windows = _count_windows(readings.where(is_on_time()))
+        others = readings.where(~is_on_time())
         return {
             "windows": windows.writeStream.outputMode("update").foreachBatch(self.process),
-            "set_aside": readings.where(~is_on_time()).writeStream.foreachBatch(self.set_aside.write),
+            "set_aside": others.writeStream.foreachBatch(self.set_aside.write),
         }
 
     def process(self, batch: DataFrame, number: int) -> None:
@@ -58,7 +59,9 @@ class SlidingOccupancy(FeedStream):
 
     def read(self) -> DataFrame:
         # Counts only grow, so a window's greatest count marks its newest version.
-        return greatest_per_key(self.windows.read_all(), ["folder", "window_start"], ["reading_count"])
+        return greatest_per_key(
+            self.windows.read_all(), ["folder", "window_start"], ["reading_count"]
+        )
 
 
 def _count_windows(readings: DataFrame) -> DataFrame:

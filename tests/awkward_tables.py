@@ -1,4 +1,4 @@
-"""Small tables full of edge cases. Everything in them, damage included, is made up for the tests."""
+"""Small tables full of edge cases. All of it, damage included, is made up for the tests."""
 
 import json
 import random
@@ -43,7 +43,7 @@ def write_all(folder: Path, seed: int = 1) -> None:
 
 
 def readings(rng: random.Random) -> list[dict]:
-    """Times fall on, just before and just after every limit, and the hub has a third of the rows."""
+    """Times fall on, just before and just after every limit, and the hub has the most rows."""
     gaps = [600, 1200, 1200, 1800, 1800, 3600, 3600, 3600.000001, 3599.999999, 7200, 10800, 10801]
     delays = [0, 0, 0, 0, 5, 60, 61, 1800, 3600, 7200, 7200.000001, 90_000, -1]
     odd_counts = [(-1, -1), (None, 3), (3, None), (0, 0), (255, 4), (0, -1), None]
@@ -73,7 +73,9 @@ def readings(rng: random.Random) -> list[dict]:
             counts = rng.choice(odd_counts) if rng.random() < 0.03 else (bikes, 12 - bikes)
             add(station, time, time + timedelta(seconds=rng.choice(delays)), counts)
             if rng.random() < 0.05:
-                again = rng.choice([time] * 4 + [None, datetime(1970, 1, 1), datetime(1969, 12, 31, 23, 59, 59, 5)])
+                again = rng.choice(
+                    [time] * 4 + [None, datetime(1970, 1, 1), datetime(1969, 12, 31, 23, 59, 59, 5)]
+                )
                 corrected = rng.choice([counts, (0, 12), (7, 5), (-1, -1)])
                 add(station, again, time + timedelta(seconds=rng.choice(delays)), corrected)
     return rows
@@ -95,10 +97,23 @@ def records(rng: random.Random) -> list[dict]:
         return 54.4 + rng.uniform(-spread, spread), 89.2 + rng.uniform(-spread, spread)
 
     def outline() -> list | None:
-        ring = [(54.4 + rng.uniform(-1, 1), 89.2 + rng.uniform(-1, 1)) for _ in range(rng.randint(2, 7))]
-        return rng.choice([[*ring, ring[0]]] * 5 + [ring, [], None, [*ring, None], [(95.0, 1.0)], [(1.0, None)]])
+        ring = [
+            (54.4 + rng.uniform(-1, 1), 89.2 + rng.uniform(-1, 1)) for _ in range(rng.randint(2, 7))
+        ]
+        return rng.choice(
+            [[*ring, ring[0]]] * 5 + [ring, [], None, [*ring, None], [(95.0, 1.0)], [(1.0, None)]]
+        )
 
-    titles = ["Mill Quay", " mill  QUAY", "Mill Quays", "Ｍill\u00a0Quay", "Mill 🚲uay", "Old Gate", " ", None]
+    titles = [
+        "Mill Quay",
+        " mill  QUAY",
+        "Mill Quays",
+        "Ｍill\u00a0Quay",
+        "Mill 🚲uay",
+        "Old Gate",
+        " ",
+        None,
+    ]
     rows, ids = [], count(1)
     for station in range(4, 66):
         fetch_times = [START + timedelta(hours=12 * n) for n in range(1, 16) if rng.random() < 0.6]
@@ -126,11 +141,21 @@ _RING = '[{"latitude":54.10,"longitude":-8e1},{"latitude":0,"longitude":89.2}]'
 _ODD_VALUES = [
     f'{{"id":1,"bounds":{_RING}}}', f'[{{}},{{"id":1,"bounds":{_RING}}}]',
     "null", '""', '" "', '"12"', '" 12"', '"+5"', "12.50", "-0", "1E2", "1e-400", "true", '"TRUE"',
-    "9223372036854775808", '"n/a"', '"two\\nlines"', '"null"', '"{}"', '"[1]"', "{}", "[]", '"a\\"b\\\\"',
+    "9223372036854775808",
+    '"n/a"',
+    '"two\\nlines"',
+    '"null"',
+    '"{}"',
+    '"[1]"',
+    "{}",
+    "[]",
+    '"a\\"b\\\\"',
     '"\\u00f8 \\ud83d\\udeb2"', '"x: 1.0, \\"y\\": [2]"', '[1.0,[null,{"k":"v"}],"s"]',
     '{"a":1,"b":{"c":[],"c":{"d":null}},"a":2.50}',
 ]
-_ODD_IDS = ['"007"', '"+7"', "-0", '"-3"', "null", "7.0", '" 7"', '"7\\n"', "2147483648", "[7]", "true"]
+_ODD_IDS = [
+    '"007"', '"+7"', "-0", '"-3"', "null", "7.0", '" 7"', '"7\\n"', "2147483648", "[7]", "true"
+]
 _TIMES = [
     '"2024-04-01T00:00:00+00:00"', '"2024-04-01T02:00:00+02:00"', '"2024-03-10T02:30:00.5Z"',
     '"2024-03-31T23:30:00-00:30"', '"2024-04-02T10:00:00.123456+05:45"',
@@ -150,22 +175,32 @@ def document(rng: random.Random, feed: str) -> str:
         return rng.choice(others) if rng.random() < chance else value
 
     def as_object(members: list[tuple[str, str]]) -> str:
-        kept = [f'"{name}"{usually(":", [" : "])}{value}' for name, value in members if rng.random() < 0.98]
+        kept = [
+            f'"{name}"{usually(":", [" : "])}{value}'
+            for name, value in members
+            if rng.random() < 0.98
+        ]
         return "{" + usually(",", [", "]).join(kept) + "}"
 
     def entry() -> str:
         members = [("id", usually(str(rng.choice([7, rng.randint(0, 40)])), _ODD_IDS, 0.05))]
         if feed == "availability":
-            leaves = [("bikes", str(rng.randint(-1, 9))), ("locks", "4"), ("overflow_capacity", "false")]
+            leaves = [
+                ("bikes", str(rng.randint(-1, 9))), ("locks", "4"), ("overflow_capacity", "false")
+            ]
             inner = "availability"
         else:
             leaves = [("latitude", f"54.{rng.randint(0, 999)}0"), ("longitude", "89.2")]
             inner = "center"
             members += [("in_service", usually("true")), ("title", usually('"Sjøbod"'))]
-            members += [("subtitle", usually('""')), ("number_of_locks", usually("12")), ("bounds", _RING)]
+            members += [
+                ("subtitle", usually('""')), ("number_of_locks", usually("12")), ("bounds", _RING)
+            ]
         nested = as_object([(name, usually(value)) for name, value in leaves])
         members.append((inner, usually(nested, chance=0.02)))
-        extras = ["note", "title", "updated_at", "availability_bikes", "station_center_lat", "\\u006eote"]
+        extras = [
+            "note", "title", "updated_at", "availability_bikes", "station_center_lat", "\\u006eote"
+        ]
         for _ in range(rng.choice([0, 0, 1, 3])):
             name = rng.choice([*extras, f"{inner}.{leaves[0][0]}", "bounds", "Note", ""])
             members.insert(rng.randint(0, len(members)), (name, rng.choice(_ODD_VALUES)))
@@ -175,9 +210,15 @@ def document(rng: random.Random, feed: str) -> str:
     stations = usually(entries, [entry(), "null", "3", '"[]"'], 0.08)
     time = usually(rng.choice(_TIMES), _ODD_TIMES)
     first = [("stations", "[1]")] if rng.random() < 0.05 else []
-    text = as_object([*first, ("stations", stations), ("updated_at", time), ("refresh_rate", "10.0")])
-    damaged = [text[: rng.randint(0, len(text))], f"{text} junk", f"[{text}]", text.replace('"', "'")]
-    return usually(text, [*damaged, f" \t{text}", f"\ufeff{text}", "", "null", "<html>", text + text], 0.12)
+    text = as_object(
+        [*first, ("stations", stations), ("updated_at", time), ("refresh_rate", "10.0")]
+    )
+    damaged = [
+        text[: rng.randint(0, len(text))], f"{text} junk", f"[{text}]", text.replace('"', "'")
+    ]
+    return usually(
+        text, [*damaged, f" \t{text}", f"\ufeff{text}", "", "null", "<html>", text + text], 0.12
+    )
 
 
 def plain_document(rng: random.Random) -> str:
@@ -219,7 +260,17 @@ def lines(rng: random.Random, feed: str) -> list[dict]:
 
 def _laid_out(rng: random.Random, feed: str) -> str:
     text = document(rng, feed)
-    odd = ["12", "1 2", '"a b" ', "[1,]", " \n", "NaN", "01", '1,"x"', json.dumps({"a": " b "}, indent=2)]
+    odd = [
+        "12",
+        "1 2",
+        '"a b" ',
+        "[1,]",
+        " \n",
+        "NaN",
+        "01",
+        '1,"x"',
+        json.dumps({"a": " b "}, indent=2),
+    ]
     return rng.choice(odd) if rng.random() < 0.1 else text.replace('{"', '{\r\n\t"') + "\n"
 
 
@@ -234,7 +285,9 @@ def stored_files(rng: random.Random) -> list[dict]:
 
 
 def fetches(rng: random.Random) -> list[dict]:
-    odd_names = [None, "", "txt", ".txt", "a.txt.gz", "a.txt ", "my feed.v2.JSON", "ø.json", "x.TXT"]
+    odd_names = [
+        None, "", "txt", ".txt", "a.txt.gz", "a.txt ", "my feed.v2.JSON", "ø.json", "x.TXT"
+    ]
     odd_names += ["../a/b.txt", "a \t/ b.txt", "på kafé.txt", "ﬁrst-availability.txt", "a ø b.txt"]
     rows = []
     for number in range(160):
@@ -245,7 +298,9 @@ def fetches(rng: random.Random) -> list[dict]:
                 "folder": rng.choice("ab"),
                 "filename": rng.choice(odd_names) if rng.random() < 0.3 else f"{feed}.txt",
                 "content_type": rng.choice(["application/json", None]),
-                "fetched_at": datetime(2024, 3, rng.choice([9, 10]), 2, 30, rng.randint(0, 20), rng.choice([0, 5])),
+                "fetched_at": datetime(
+                    2024, 3, rng.choice([9, 10]), 2, 30, rng.randint(0, 20), rng.choice([0, 5])
+                ),
                 "payload": None if rng.random() < 0.05 else _laid_out(rng, feed),
             }
         )

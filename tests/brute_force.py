@@ -57,7 +57,9 @@ def as_list(value) -> list | None:
 
 
 def as_integer(text: str, bits: int) -> int | None:
-    fits = re.fullmatch("[+-]?[0-9]+", text) and int(text) in range(-(2 ** (bits - 1)), 2 ** (bits - 1))
+    fits = re.fullmatch("[+-]?[0-9]+", text) and int(text) in range(
+        -(2 ** (bits - 1)), 2 ** (bits - 1)
+    )
     return int(text) if fits else None
 
 
@@ -106,12 +108,16 @@ class Line:
         self.document = value if self.well_formed else {}
         self.entries = as_list(self.document.get("stations"))
         self.times = as_list(self.document.get("updated_at"))
-        faults = [(reason, pos) for pos, e in enumerate(self.entries or []) for reason in self._faults(e)]
+        faults = [
+            (reason, pos) for pos, e in enumerate(self.entries or []) for reason in self._faults(e)
+        ]
         if self.entries is None:
             faults = [("no_stations" if self.well_formed else "bad_json", None)]
         self.reason, self.fault_pos = faults[0] if faults else (None, None)
         self.kept = (self.entries or [])[: self.fault_pos]
-        self.records = [Record(row, pos, e, self._fields(e)) for pos, e in enumerate(self.kept) if e]
+        self.records = [
+            Record(row, pos, e, self._fields(e)) for pos, e in enumerate(self.kept) if e
+        ]
 
     def _faults(self, entry) -> list[str]:
         if entry is None:
@@ -147,7 +153,10 @@ class Load:
         self.readings = [record for line in self.availability for record in line.records]
         self.records = [record for line in self.metadata for record in line.records]
         self.first = {
-            key: min(group, key=lambda r: (r.line["file_name"], r.line["folder"], r.line["line_no"], r.pos))
+            key: min(
+                group,
+                key=lambda r: (r.line["file_name"], r.line["folder"], r.line["line_no"], r.pos),
+            )
             for key, group in grouped(self.records, lambda record: record.key).items()
         }
 
@@ -163,10 +172,14 @@ class Load:
             for folder, name, text in files
             if compacted(text) is not None
         ]
-        return cls(*([r for r in rows if r["file_name"].endswith(f"-{f.name}{suffix}")] for f in FEEDS))
+        return cls(
+            *([r for r in rows if r["file_name"].endswith(f"-{f.name}{suffix}")] for f in FEEDS)
+        )
 
     def merged(self, reading: Record) -> dict:
-        return reading.fields | (self.first[reading.key].fields if reading.key in self.first else {})
+        return reading.fields | (
+            self.first[reading.key].fields if reading.key in self.first else {}
+        )
 
     def completed(self, reading: Record) -> dict:
         return dict.fromkeys(TABLE_COLUMNS, "") | self.merged(reading)

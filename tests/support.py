@@ -49,7 +49,9 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, query: str) -> None:
     for name in wanted.schema.names:
         if name in floats:
             assert found[name].is_null().equals(wanted[name].is_null()), name
-            np.testing.assert_allclose(found[name], wanted[name], rtol=1e-9, atol=1e-9, err_msg=name)
+            np.testing.assert_allclose(
+                found[name], wanted[name], rtol=1e-9, atol=1e-9, err_msg=name
+            )
         else:
             assert found[name].equals(wanted[name]), name
 

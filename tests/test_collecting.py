@@ -24,7 +24,11 @@ def test_every_fetch_is_refused_or_archived(spark, data_dir):
     fetches = table_rows(data_dir, "fetched_payloads")
     assert_same_rows(
         archive.refused_uploads(spark, data_dir),
-        [(f["fetch_id"], f["folder"], f["filename"], f["fetched_at"], refusal(f)) for f in fetches if refusal(f)],
+        [
+            (f["fetch_id"], f["folder"], f["filename"], f["fetched_at"], refusal(f))
+            for f in fetches
+            if refusal(f)
+        ],
     )
     current = current_objects(fetches)
 
@@ -34,7 +38,9 @@ def test_every_fetch_is_refused_or_archived(spark, data_dir):
         return fetch["fetch_id"], *name, fetch["content_type"], *digest, current[name] is fetch
 
     manifest = archive.archive_snapshots(spark, data_dir)
-    assert_same_rows(manifest.drop("location"), [manifest_row(f) for f in fetches if not refusal(f)])
+    assert_same_rows(
+        manifest.drop("location"), [manifest_row(f) for f in fetches if not refusal(f)]
+    )
 
     stored = manifest.first()
     path, fetch_id = stored.location.split("#")
@@ -51,16 +57,23 @@ def test_names_are_checked_and_made_safe(spark, data_dir):
     )
     assert_same_rows(
         stages.object_names(spark, data_dir),
-        [(f["fetch_id"], f["filename"], None if refusal(f) == "unsafe_name" else object_name(f)) for f in allowed],
+        [
+            (f["fetch_id"], f["filename"], None if refusal(f) == "unsafe_name" else object_name(f))
+            for f in allowed
+        ],
     )
 
 
 def test_the_archive_keeps_what_it_holds_and_stores_nothing_twice(spark, awkward_dir, tmp_path):
-    fetches, rows = read_table(spark, awkward_dir, "fetched_payloads"), table_rows(awkward_dir, "fetched_payloads")
+    fetches, rows = read_table(spark, awkward_dir, "fetched_payloads"), table_rows(
+        awkward_dir, "fetched_payloads"
+    )
     store, reports = archive.Archive(spark, str(tmp_path)), Reports(spark)
     store.add(fetches.where("fetch_id < 700"), Reports(spark))
     store.add(fetches.where("fetch_id > 300"), reports)
-    assert_same_rows(store.manifest().select("fetch_id"), [(f["fetch_id"],) for f in rows if not refusal(f)])
+    assert_same_rows(
+        store.manifest().select("fetch_id"), [(f["fetch_id"],) for f in rows if not refusal(f)]
+    )
     assert_same_rows(
         store.current_files().drop("fetch_date"),
         [(*name, fetch["payload"]) for name, fetch in current_objects(rows).items()],
@@ -78,14 +91,22 @@ def test_the_chain_from_fetches_to_the_table(spark, data_dir):
 
 def test_valid_snapshots_are_written_as_one_line(spark, data_dir, tmp_path):
     expected = [
-        (file["file_id"], file["folder"], file["file_name"][:-4] + "-out.txt", value is not None, value)
+        (
+            file["file_id"],
+            file["folder"],
+            file["file_name"][:-4] + "-out.txt",
+            value is not None,
+            value,
+        )
         for file in table_rows(data_dir, "snapshot_files")
         if file["file_name"].endswith(("-availability.txt", "-stations.txt"))
         for value in [compacted(file["file_text"])]
     ]
     assert_same_rows(compaction.compact_snapshot_files(spark, data_dir, str(tmp_path)), expected)
     written = {(p.parent.name, unquote(p.name)): p.read_text("utf-8") for p in tmp_path.glob("*/*")}
-    assert written == {(folder, name): f"{value}\n" for _, folder, name, ok, value in expected if ok}
+    assert written == {
+        (folder, name): f"{value}\n" for _, folder, name, ok, value in expected if ok
+    }
 
 
 def test_pretty_files_are_compacted_and_loaded(spark, tmp_path):

@@ -1,4 +1,4 @@
-"""Sketches and models: within their error bounds, better than a baseline, and blind to the future."""
+"""Sketches and models: within error bounds, better than a baseline, and blind to the future."""
 
 import math
 from collections import Counter
@@ -13,7 +13,8 @@ from spokeflow.functions.clock import moment
 from spokeflow.models import forecasts, imputation, outlook, rhythms, trips
 from spokeflow.operators.similarity import similar_vectors
 from spokeflow.operators.sql import HOURLY
-from spokeflow.sources.tables import dock_readings
+from spokeflow.operators.stations import sites
+from spokeflow.sources.tables import dock_readings, station_records
 from tests.brute_force import grouped
 from tests.support import assert_same_rows, run_sql, tuples
 
@@ -30,7 +31,7 @@ def later(alias, hours):
 
 
 def profiles_of(data_dir):
-    hours = f"(SELECT station_id, hour(updated_at) AS h, avg(fill) AS fill FROM {FILLS} GROUP BY ALL)"
+    hours = f"(SELECT station_id, hour(updated_at) h, avg(fill) AS fill FROM {FILLS} GROUP BY ALL)"
     query = f"station_id, list(fill ORDER BY h) FROM {hours} GROUP BY ALL HAVING count(*) = 24"
     return {station: np.array(profile) for station, profile in select(data_dir, query)}
 
@@ -51,7 +52,9 @@ def recall_of(matches, vectors):
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
-    estimates = {row[:2]: row[2:] for row in tuples(sketches.approx_distinct_counts(spark, data_dir))}
+    estimates = {
+        row[:2]: row[2:] for row in tuples(sketches.approx_distinct_counts(spark, data_dir))
+    }
     exact = select(
         data_dir,
         """grain, date_trunc(grain, fetched_at)::DATE, count(*), count(DISTINCT station_id),
@@ -65,7 +68,9 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
 
 
 def test_fill_quantiles_have_a_small_rank_error(spark, data_dir):
-    estimates = {row[:2]: row[2:] for row in tuples(sketches.approx_fill_quantiles(spark, data_dir))}
+    estimates = {
+        row[:2]: row[2:] for row in tuples(sketches.approx_fill_quantiles(spark, data_dir))
+    }
     exact = select(data_dir, f"folder, hour(updated_at), list(fill) FROM {FILLS} GROUP BY ALL")
     assert len(estimates) == len(exact)
     for folder, hour, fills in exact:
@@ -77,7 +82,9 @@ def test_fill_quantiles_have_a_small_rank_error(spark, data_dir):
 
 
 def test_similar_stations_are_nearly_all_true_neighbours(spark, sample_dir):
-    assert recall_of(tuples(rhythms.similar_stations(spark, sample_dir)), profiles_of(sample_dir)) >= 0.9
+    assert recall_of(
+        tuples(rhythms.similar_stations(spark, sample_dir)), profiles_of(sample_dir)
+    ) >= 0.9
 
 
 def test_the_search_widens_for_vectors_without_structure(spark):
@@ -92,25 +99,39 @@ def test_clusters_explain_most_of_the_variation(spark, sample_dir, tmp_path):
     rows = sorted(tuples(rhythms.usage_pattern_clusters(spark, sample_dir, path)))
     members = grouped(rows, lambda row: row[1])
     assert [row[0] for row in rows] == sorted(profiles) and list(members) == [1, 2, 3, 4, 5]
-    means = np.stack([np.mean([profiles[r[0]] for r in group], axis=0) for group in members.values()])
-    distances = {station: np.linalg.norm(means - profile, axis=1) for station, profile in profiles.items()}
+    means = np.stack(
+        [np.mean([profiles[r[0]] for r in group], axis=0) for group in members.values()]
+    )
+    distances = {
+        station: np.linalg.norm(means - profile, axis=1) for station, profile in profiles.items()
+    }
     for station, cluster, mean_fill, distance in rows:
-        assert (mean_fill, distance) == pytest.approx((profiles[station].mean(), distances[station][cluster - 1]))
+        assert (mean_fill, distance) == pytest.approx(
+            (profiles[station].mean(), distances[station][cluster - 1])
+        )
     assert np.mean([distances[row[0]].argmin() + 1 == row[1] for row in rows]) >= 0.95
-    assert np.mean([row[3] ** 2 for row in rows]) <= np.var(list(profiles.values()), axis=0).sum() / 2
+    assert np.mean([row[3] ** 2 for row in rows]) <= np.var(
+        list(profiles.values()), axis=0
+    ).sum() / 2
     sizes = spark.read.parquet(path).select("cluster_no", "size")
     assert_same_rows(sizes, [(cluster, len(group)) for cluster, group in members.items()])
 
 
 def test_few_distinct_profiles_give_few_clusters(spark, tmp_path):
     rows = [(station, [station % 2 / 2] * 24) for station in range(1, 9)]
-    clusters = rhythms.cluster_profiles(spark.createDataFrame(rows, ["station_id", "profile"]), f"{tmp_path}/c")
-    assert_same_rows(clusters, [(station, 2 - station % 2, station % 2 / 2, 0.0) for station, _ in rows])
+    clusters = rhythms.cluster_profiles(
+        spark.createDataFrame(rows, ["station_id", "profile"]), f"{tmp_path}/c"
+    )
+    assert_same_rows(
+        clusters, [(station, 2 - station % 2, station % 2 / 2, 0.0) for station, _ in rows]
+    )
 
 
 def test_the_outlook_equals_powers_of_the_transition_matrix(spark, data_dir):
     level = "if({0}.bikes = 0, 0, ceil(4 * {0}.bikes / ({0}.bikes + {0}.locks)))::INT".format
-    moves = select(data_dir, f"now.station_id, {level('now')}, {level('a')} FROM hourly now {later('a', 1)}")
+    moves = select(
+        data_dir, f"now.station_id, {level('now')}, {level('a')} FROM hourly now {later('a', 1)}"
+    )
     expected = []
     for station, own in grouped(moves, lambda move: move[0]).items():
         counts, chain = np.zeros((5, 5), int), np.eye(5)
@@ -143,9 +164,13 @@ def test_stockout_risks_rank_and_are_calibrated(spark, sample_dir, tmp_path):
                 WHERE now.hour_start >= '2024-03-18' AND now.bikes > 0"""
     assert_same_rows(risks.drop("risk"), select(sample_dir, cases))
     outcome, risk = np.array([row[3:] for row in tuples(risks)]).T
-    area = np.searchsorted(np.sort(risk[outcome == 0]), risk[outcome == 1]).mean() / (outcome == 0).sum()
+    area = np.searchsorted(np.sort(risk[outcome == 0]), risk[outcome == 1]).mean() / (
+        outcome == 0
+    ).sum()
     assert area >= 0.85 and np.mean((risk - outcome) ** 2) < outcome.var()
-    assert spark.read.json(f"{tmp_path}/scores").first().area_under_roc == pytest.approx(area, abs=0.01)
+    assert spark.read.json(f"{tmp_path}/scores").first().area_under_roc == pytest.approx(
+        area, abs=0.01
+    )
 
 
 @pytest.mark.parametrize("model", [forecasts.forecast_bikes, forecasts.forecast_stockouts])
@@ -156,7 +181,9 @@ def test_predictions_do_not_depend_on_later_counts(spark, awkward_dir, tmp_path,
     is_later = (F.col("updated_at") >= end) & (F.col("bikes") >= 0)
     altered = readings.withColumn("bikes", F.when(is_later, 0).otherwise(F.col("bikes")))
     original, changed = (
-        model(rows, f"{tmp_path}/{n}", start).where(F.col("hour_start") < end).drop("actual_bikes", "ran_empty")
+        model(rows, f"{tmp_path}/{n}", start).where(F.col("hour_start") < end).drop(
+            "actual_bikes", "ran_empty"
+        )
         for n, rows in enumerate([readings, altered])
     )
     assert not original.isEmpty()
@@ -178,11 +205,15 @@ def test_imputation_beats_carrying_forward_without_seeing_hidden_hours(spark, sa
     assert_same_rows(estimates.drop("estimated_bikes"), [row[:4] for row in hours])
     rows = tuples(estimates)
     assert all(0 <= row[4] < math.inf for row in rows)
-    error, carried = (sum(abs(r[4] - r[3]) for r in table if r[2] == "hidden") for table in (rows, hours))
+    error, carried = (
+        sum(abs(r[4] - r[3]) for r in table if r[2] == "hidden") for table in (rows, hours)
+    )
     assert error <= 0.7 * carried
 
     hidden = "hour(updated_at) BETWEEN 6 AND 9 AND date(updated_at) >= '2024-03-18' AND bikes >= 0"
-    altered = dock_readings(spark, sample_dir).withColumn("bikes", F.expr(f"if({hidden}, 99, bikes)"))
+    altered = dock_readings(spark, sample_dir).withColumn(
+        "bikes", F.expr(f"if({hidden}, 99, bikes)")
+    )
     blind = imputation.impute_bikes(altered).select("station_id", "hour_start", "estimated_bikes")
     assert_same_rows(blind, [(*row[:2], row[4]) for row in rows])
 
@@ -204,19 +235,27 @@ def test_expected_trips_fit_both_margins_and_prefer_near_stations(spark):
     rides = {(row.station_id, row.other_station_id): row.rides[8] for row in rows}
     for station, (taken, returned) in counts.items():
         assert sum(n for (a, _), n in rides.items() if a == station) == pytest.approx(taken)
-        assert sum(n for (_, b), n in rides.items() if b == station) == pytest.approx(returned, rel=0.01)
+        assert sum(n for (_, b), n in rides.items() if b == station) == pytest.approx(
+            returned, rel=0.01
+        )
     assert rides[1, 2] > rides[1, 8] and rides[9, 8] > rides[9, 2]
 
 
 def test_whole_trips_account_for_the_bikes_taken(spark, sample_dir):
-    turnover = trips.hourly_turnover(dock_readings(spark, sample_dir)).collect()
+    located = sites(station_records(spark, sample_dir)).select("station_id", "folder", "position")
+    per_station = trips.hourly_turnover(dock_readings(spark, sample_dir))
+    turnover = trips.pool_by_square(per_station, located)[0].collect()
+    all_taken = per_station.join(located, "station_id", "semi").select(F.explode("taken"))
+    assert sum(sum(row.taken) for row in turnover) == all_taken.agg(F.sum("col")).first()[0]
     taken = {
         (row.station_id, datetime.min + timedelta(days=row.day_no, hours=hour)): count
         for row in turnover
         for hour, count in enumerate(row.taken)
     }
     departures = Counter()
-    for _, hour_start, origin, destination, _, rides in tuples(trips.inferred_trip_matrix(spark, sample_dir)):
+    for _, hour_start, origin, destination, _, rides in tuples(
+        trips.inferred_trip_matrix(spark, sample_dir)
+    ):
         assert origin != destination and rides > 0
         departures[origin, hour_start] += rides
     assert all(taken[key] == rides for key, rides in departures.items())

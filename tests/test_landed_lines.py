@@ -61,7 +61,9 @@ def records(load):
 def first_records(load):
     by_key = grouped(load.records, lambda record: record.key)
     for key, r in load.first.items():
-        yield key, r.line["file_name"], *r.place, *map(r.fields.get, RECORD_FIELDS), len(by_key[key])
+        yield key, r.line["file_name"], *r.place, *map(r.fields.get, RECORD_FIELDS), len(
+            by_key[key]
+        )
 
 
 @expected_of(extracts.availability_rejects)
@@ -86,7 +88,9 @@ def group_sizes(load):
 
 @expected_of(landed_lines.load_reconciliation)
 def reconciliation(load):
-    for key, lines in grouped(load.lines, lambda line: (line.feed.name, line.row["folder"])).items():
+    for key, lines in grouped(
+        load.lines, lambda line: (line.feed.name, line.row["folder"])
+    ).items():
         counts = [
             (
                 1,
@@ -269,7 +273,9 @@ def test_query_matches_brute_force(spark, data_dir, query):
 def test_groups_hold_every_record_in_bounded_pages(spark, sample_dir):
     load, pages = load_of(sample_dir), tuples(stages.station_groups(spark, sample_dir))
     for column, feed in [(3, load.readings), (4, load.records)]:
-        found = [(page[0], printed(fields)) for page in pages for fields in json.loads(page[column])]
+        found = [
+            (page[0], printed(fields)) for page in pages for fields in json.loads(page[column])
+        ]
         assert sorted(found) == sorted((record.key, printed(record.fields)) for record in feed)
     assert max(page[2] for page in pages) > 1
     assert max(len(json.loads(page[3])) for page in pages) < 1200

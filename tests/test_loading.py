@@ -1,4 +1,4 @@
-"""The file readers and load jobs. The snapshots, damaged ones included, are made up for the tests."""
+"""The file readers and load jobs. The snapshots, damaged ones too, are made up for the tests."""
 
 from dataclasses import replace
 from datetime import datetime
@@ -64,7 +64,9 @@ def test_lines_keep_their_order_when_a_file_is_split(spark, tmp_path):
 
 def test_any_name_survives_writing_and_reading(spark, tmp_path):
     names = ["_a", ".b", "c d+e", "100%20", "ø:[1]", "../f", "g.gz", "h=1"]
-    files = spark.createDataFrame([(n, n, n) for n in names], "folder string, file_name string, text string")
+    files = spark.createDataFrame(
+        [(n, n, n) for n in names], "folder string, file_name string, text string"
+    )
     root = str(tmp_path / "a root")
     assert write_named_files(files, root) == len(names)
     assert write_named_files(files.withColumn("text", F.lit("other")), root) == 0
@@ -119,7 +121,9 @@ def test_a_strict_load_fails_only_on_fatal_faults(spark, options, root, tmp_path
     with pytest.raises(FatalFaultError, match="bad_id at entry 1 in b/"):
         run_load(spark, replace(options, strict=True))
     assert not (tmp_path / "text").exists()
-    run_load(spark, replace(options, strict=True, availability_input=f"{root}/a/*-availability.txt"))
+    run_load(
+        spark, replace(options, strict=True, availability_input=f"{root}/a/*-availability.txt")
+    )
     assert spark.read.text(options.text_path).count() == 4
 
 

@@ -67,9 +67,13 @@ def test_the_hourly_summary_equals_one_built_at_once(spark, awkward_dir, tmp_pat
 
 def test_a_correction_can_empty_a_day_and_leaves_others_alone(spark, tmp_path):
     def deliver(*readings):
-        schema = "reading_id long, updated_at timestamp_ntz, bikes long, locks long, station_id long"
+        schema = (
+            "reading_id long, updated_at timestamp_ntz, bikes long, locks long, station_id long"
+        )
         rows = [(number, datetime(2024, 3, day), bikes, 1, 7) for number, day, bikes in readings]
-        summary.refresh(spark.createDataFrame(rows, schema).withColumn("fetched_at", F.col("updated_at")))
+        summary.refresh(
+            spark.createDataFrame(rows, schema).withColumn("fetched_at", F.col("updated_at"))
+        )
 
     summary = HourlySummary(spark, str(tmp_path))
     deliver((1, 1, 5), (2, 2, 6))

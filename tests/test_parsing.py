@@ -1,4 +1,4 @@
-"""Parsing, faults and flattening. All lines here, the damaged ones too, are made up for the tests."""
+"""Parsing, faults and flattening. All lines, the damaged ones too, are made up for the tests."""
 
 import json
 import random
@@ -35,7 +35,11 @@ CASES = [
     ("{T}", ([], "no_stations"), ([], "no_stations")),
     ('{"stations":[{"id":1},null,{"id":3}],T}', ([1], "null_station"), ([1, 3], None)),
     ('{"stations":[{"id":1},{},{"id":"x"}],T}', ([1], "no_id"), ([1], "no_id")),
-    ('{"stations":[{"id":1},{"id":2,"availability":null}],T}', ([1], "null_nested"), ([1, 2], None)),
+    (
+        '{"stations":[{"id":1},{"id":2,"availability":null}],T}',
+        ([1], "null_nested"),
+        ([1, 2], None),
+    ),
     ('{"stations":[{"id":1},{"id":2,"center":null}],T}', ([1, 2], None), ([1], "null_nested")),
     ('{"stations":[{"id":1,"center":"{}"}],T}', ([1], None), ([], "not_object")),
     ('{"stations":[{"id":1}]}', ([], "no_updated_at"), ([1], None)),
@@ -60,7 +64,9 @@ CASES = [
 
 _JSON = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats(-1e9, 1e9) | st.text(max_size=8),
-    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=3), inner, max_size=3),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(
+        st.text(max_size=3), inner, max_size=3
+    ),
     max_leaves=8,
 )
 
@@ -80,13 +86,19 @@ def assert_extracts_like_brute_force(spark, texts, feed):
     )
     assert_same_rows(
         format_keyed_text(extract_records(documents)).select("line_id", "pos", "value"),
-        [(*record.place, brute_force.keyed_text(record)) for line in lines for record in line.records],
+        [
+            (*record.place, brute_force.keyed_text(record))
+            for line in lines
+            for record in line.records
+        ],
     )
 
 
 def mutated(rng, text):
     place = rng.randrange(len(text) + 1)
-    return text[:place] + rng.choice(['"', "\\", ",", ":", "0", ".", "e", "-", "}", "]", "\t", ""]) + text[place + rng.randint(0, 1) :]
+    return text[:place] + rng.choice(
+        ['"', "\\", ",", ":", "0", ".", "e", "-", "}", "]", "\t", ""]
+    ) + text[place + rng.randint(0, 1) :]
 
 
 @pytest.mark.parametrize(("feed", "column"), [(AVAILABILITY, 1), (METADATA, 2)])
@@ -136,7 +148,9 @@ def test_very_long_and_deep_values_are_read_whole(spark):
 def test_compaction_accepts_exactly_one_value_and_is_idempotent(spark):
     rng = random.Random(6)
     texts = [mutated(rng, awkward_tables.document(rng, "stations")) for _ in range(2000)]
-    texts += ["", " ", "null", ' "a b"\n', "1 2", "1,2", '1,"x"] ', "[1]]", "1e999", "{}\x0b", "[\n]"]
+    texts += [
+        "", " ", "null", ' "a b"\n', "1 2", "1,2", '1,"x"] ', "[1]]", "1e999", "{}\x0b", "[\n]"
+    ]
     text = F.col("line_text")
     once = F.when(json_values.is_one_json_value(text), json_values.without_layout(text))
     assert_same_rows(
@@ -146,8 +160,12 @@ def test_compaction_accepts_exactly_one_value_and_is_idempotent(spark):
 
 
 def test_metadata_wins_shared_fields_even_with_null(spark):
-    readings = '{"stations":[{"id":"007","note":"a","availability":{"bikes":3,"locks":null}},{"id":8}],T}'
-    records = '{"stations":[{"id":7,"title":"Sjøbod","note":null,"center":{"latitude":60.50}},{"id":9}]}'
+    readings = (
+        '{"stations":[{"id":"007","note":"a","availability":{"bikes":3,"locks":null}},{"id":8}],T}'
+    )
+    records = (
+        '{"stations":[{"id":7,"title":"Sjøbod","note":null,"center":{"latitude":60.50}},{"id":9}]}'
+    )
     joined = enrich_availability(
         extract_availability(as_lines(spark, [readings.replace("T", T)])),
         extract_metadata(as_lines(spark, [records, records.replace("Sjøbod", "later")])),
@@ -169,7 +187,11 @@ def test_metadata_wins_shared_fields_even_with_null(spark):
 @pytest.mark.parametrize(
     ("kind", "fitting", "unfit"),
     [
-        ("bigint", {"+007": 7, "-9223372036854775808": -(2**63)}, [" 1", "1\n", "1.0", "١", str(2**63)]),
+        (
+            "bigint",
+            {"+007": 7, "-9223372036854775808": -(2**63)},
+            [" 1", "1\n", "1.0", "١", str(2**63)],
+        ),
         ("double", {"-0.50": -0.5, "1E2": 100.0, "3": 3.0}, ["NaN", "+1", ".5", "1.", "01", "1d"]),
         ("boolean", {"TRUE": True, "faLse": False}, ["1", "yes", " true", "falſe"]),
         (

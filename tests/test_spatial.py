@@ -64,7 +64,8 @@ def both_feeds(spark, stations):
     """Rows that can serve both as readings and as metadata records."""
     columns = ["station_id", "latitude", "longitude", "bikes", "locks", "title"]
     time, station = F.lit("2024-03-04").cast("timestamp_ntz"), F.col("station_id")
-    return spark.createDataFrame(stations, columns).withColumns(
+    rows = spark.createDataFrame(stations, columns).withColumn("folder", F.lit("net"))
+    return rows.withColumns(
         {"updated_at": time, "fetched_at": time, "reading_id": station, "record_id": station}
     )
 
@@ -108,7 +109,9 @@ def test_components_of_a_long_chain_a_star_and_random_edges(spark):
     rng = random.Random(4)
     edges = [*pairwise(range(-300, 0)), *((2**62, leaf) for leaf in range(1000, 2000))]
     edges += [tuple(rng.sample(range(900), 2)) for _ in range(500)]
-    labels = tuples(connected_components(spark.createDataFrame(edges, "node long, other_node long")))
+    labels = tuples(
+        connected_components(spark.createDataFrame(edges, "node long, other_node long"))
+    )
     found = {frozenset(n for n, _ in group) for group in grouped(labels, lambda r: r[1]).values()}
     assert found == components({node for edge in edges for node in edge}, edges)
 
@@ -123,7 +126,9 @@ def test_parallel_matching_equals_one_ordered_scan(spark):
         for receiver in range(max(donor - 15, 1), min(donor + 15, 300), 2)
     ]
     moves = greedy_matching(
-        spark.createDataFrame([(*item, item[0]) for item in stocks.items()], ["station_id", "stock", "region"]),
+        spark.createDataFrame(
+            [(*item, item[0]) for item in stocks.items()], ["station_id", "stock", "region"]
+        ),
         spark.createDataFrame(pairs, ["rank", "donor_id", "receiver_id"]),
     )
     assert_same_rows(moves, scan_in_order(stocks, pairs))
@@ -146,17 +151,24 @@ def test_transfers_go_by_distance_and_then_by_id(spark, data_dir):
 
 def test_stacks_of_stations_get_the_same_transfers_as_single_ones(spark):
     rng = random.Random(6)
-    spots = [(50.0, 10.0)] * 150 + [(50.004, 10.0)] * 90 + [(50.008, 10.0)] * 70 + [(50.008004, 10.0)]
+    spots = [(50.0, 10.0)] * 150 + [(50.004, 10.0)] * 90 + [(50.008, 10.0)] * 70 + [
+        (50.008004, 10.0)
+    ]
     spots += [(50 + rng.uniform(-0.02, 0.02), 10 + rng.uniform(-0.02, 0.02)) for _ in range(30)]
     rng.shuffle(spots)
-    surplus = {n: rng.randint(-3, 5) if spot[0] < 50.006 else rng.randint(-5, 3) for n, spot in enumerate(spots)}
+    surplus = {
+        n: rng.randint(-3, 5) if spot[0] < 50.006 else rng.randint(-5, 3)
+        for n, spot in enumerate(spots)
+    }
     pairs = [
         (math.floor(distance), a, b, distance)
         for a, b in product(surplus, repeat=2)
         if surplus[a] > 0 > surplus[b] and (distance := metres(spots[a], spots[b])) <= 2000
     ]
     moves = scan_in_order({station: abs(n) for station, n in surplus.items()}, pairs)
-    rows = both_feeds(spark, [(n, *spot, 5 + surplus[n], 5 - surplus[n], "") for n, spot in enumerate(spots)])
+    rows = both_feeds(
+        spark, [(n, *spot, 5 + surplus[n], 5 - surplus[n], "") for n, spot in enumerate(spots)]
+    )
     expected = [(a, b, moved, distance) for _, a, b, distance, moved in moves]
     assert_same_rows(rebalancing.plan_transfers(rows, rows), expected)
 
@@ -173,7 +185,8 @@ def test_tours_balance_every_station_with_little_driving(spark, data_dir):
     needs = select(
         data_dir,
         f"""station_id, {SURPLUS} AS surplus FROM samples JOIN sites USING (station_id)
-            WHERE bikes <> 255 AND in_service IS NOT FALSE GROUP BY station_id HAVING surplus <> 0""",
+            WHERE bikes <> 255 AND in_service IS NOT FALSE
+            GROUP BY station_id HAVING surplus <> 0""",
     )
     stops = tours.rebalancing_routes(spark, data_dir).orderBy("stop_no").collect()
     visits = grouped((stop for stop in stops if stop.station_id), lambda stop: stop.station_id)
@@ -194,7 +207,9 @@ def test_tours_balance_every_station_with_little_driving(spark, data_dir):
 
 def test_renumbered_stations_are_close_and_named_alike(spark, data_dir):
     titles = select(data_dir, "station_id, coalesce(title, '') FROM sites")
-    names = {s: " ".join(unicodedata.normalize("NFKC", title).lower().split()) for s, title in titles}
+    names = {
+        s: " ".join(unicodedata.normalize("NFKC", title).lower().split()) for s, title in titles
+    }
     expected = [
         (a, b, distance, edits(names[a], names[b]))
         for a, b, distance in select(data_dir, "* FROM distances WHERE a < b AND distance_m <= 50")
@@ -205,8 +220,15 @@ def test_renumbered_stations_are_close_and_named_alike(spark, data_dir):
 
 
 def test_shortage_zones_spread_in_space_and_time(spark, data_dir):
-    cells = set(select(data_dir, "hour_start, station_id FROM hourly SEMI JOIN sites USING (station_id) WHERE bikes = 0"))
-    near = grouped(select(data_dir, "a, b FROM distances WHERE distance_m <= 400"), lambda pair: pair[0])
+    cells = set(
+        select(
+            data_dir,
+            "hour_start, station_id FROM hourly SEMI JOIN sites USING (station_id) WHERE bikes = 0",
+        )
+    )
+    near = grouped(
+        select(data_dir, "a, b FROM distances WHERE distance_m <= 400"), lambda pair: pair[0]
+    )
     edges = [
         ((hour, station), other)
         for hour, station in cells

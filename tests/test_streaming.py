@@ -25,13 +25,21 @@ from tests.support import (
     write_files,
 )
 
-CUTS = [datetime.min, datetime(2024, 3, 6), datetime(2024, 3, 6, 1), datetime(2024, 3, 10, 3), datetime.max]
+CUTS = [
+    datetime.min,
+    datetime(2024, 3, 6),
+    datetime(2024, 3, 6, 1),
+    datetime(2024, 3, 10, 3),
+    datetime.max,
+]
 
 
 def deliveries(spark, data_dir, table="dock_readings"):
     """Successive parts of a table. Rows fetched exactly at a cut come in both parts."""
     rows = read_table(spark, data_dir, table)
-    return [rows.where(F.col("fetched_at").between(moment(a), moment(b))) for a, b in pairwise(CUTS)]
+    return [
+        rows.where(F.col("fetched_at").between(moment(a), moment(b))) for a, b in pairwise(CUTS)
+    ]
 
 
 def catch_up_after_a_crash(job):
@@ -106,7 +114,9 @@ def test_the_feeds_join_whichever_runs_ahead(spark, awkward_dir, tmp_path, ahead
     for inbox in inboxes:
         inbox.mkdir()
     job = TwoFeedJoin(spark, *map(str, inboxes), str(tmp_path / "job"))
-    parts = [deliveries(spark, awkward_dir, table) for table in ("dock_readings", "station_records")]
+    parts = [
+        deliveries(spark, awkward_dir, table) for table in ("dock_readings", "station_records")
+    ]
     for side, count in [(ahead, 3), (1 - ahead, 1), (ahead, 1), (1 - ahead, 3)]:
         for _ in range(count):
             parts[side].pop(0).write.mode("append").parquet(str(inboxes[side]))
@@ -121,9 +131,14 @@ def test_the_feeds_join_whichever_runs_ahead(spark, awkward_dir, tmp_path, ahead
 
 def test_landed_files_are_loaded_once_however_late(spark, tmp_path):
     # The broken line is made up for the test.
-    files = {"a/2-availability.txt": availability_line(1) * 2 + "{\n", "a/1-stations.txt": metadata_line("Quay", 1)}
+    files = {
+        "a/2-availability.txt": availability_line(1) * 2 + "{\n",
+        "a/1-stations.txt": metadata_line("Quay", 1),
+    }
     root, path = write_files(tmp_path / "landed", files), str(tmp_path / "job")
-    arguments = f"{root}/*/*-availability.txt", scan_snapshot_lines(spark, f"{root}/*/*-stations.txt"), path
+    arguments = f"{root}/*/*-availability.txt", scan_snapshot_lines(
+        spark, f"{root}/*/*-stations.txt"
+    ), path
     job = SnapshotIngest(spark, *arguments)
     catch_up_after_a_crash(job)
     write_files(tmp_path / "landed", {"b/1-availability.txt": availability_line(2)})
