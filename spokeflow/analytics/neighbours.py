@@ -12,7 +12,7 @@ from spokeflow.operators.joins import attach
 from spokeflow.operators.proximity import as_other, nearest_neighbours, pairs_within
 from spokeflow.operators.readings import hourly_values
 from spokeflow.operators.stations import sites
-from spokeflow.session import checkpointed, size_limit
+from spokeflow.session import checkpointed, size_limit, task_count
 from spokeflow.sources.tables import dock_readings, station_records
 
 
@@ -150,6 +150,7 @@ def correlate_neighbours(
     return (
         pairs_within(located, located, radius_m)
         .where("station_id < other_station_id")
+        .repartition(task_count(records.sparkSession), "station_id", "other_station_id")
         .join(days, "station_id")
         .join(as_other(days, by=["day"]), ["other_station_id", "day"])
         .select(
