@@ -40,13 +40,17 @@ _ALONG_ENTRIES = rf'(?:"\w++":|,|\}},\{{|[^"\[\]{{}}]++|{STRING}|{INNERMOST})*+'
 _NEXT_OUTLINE = rf'\G((?:\A\{{"stations":\[\{{|(?!\A)){_ALONG_ENTRIES}){_OUTLINE}'
 
 
-@cache
-def plain_readings(column: str) -> Column:
-    """The finished records of a plain availability line; null for any other line.
+def is_plain(column: str) -> Column:
+    """Whether an availability line is valid JSON that needs no care.
 
-    One pattern proves that the line is valid JSON without a fault, a repeated name, an escape or a
-    number that could be respelled. It is then flattened as text and parsed in a single pass.
+    It then has no fault, no repeated name, no escape and no number that could be respelled.
     """
+    return F.col(column).rlike(_PLAIN_LINE)
+
+
+@cache
+def plain_readings(column: str) -> Column:
+    """The finished records of a plain line, which is flattened as text and parsed in one pass."""
     line = F.col(column)
     after_time_name = F.substring_index(line, f']{_TIME_NAME}"', -1)
     stamp = F.concat(
@@ -64,8 +68,7 @@ def plain_readings(column: str) -> Column:
         own_times, rewrite(line, with_own_time, "$5", f"$6{_LIFTED}")
     ).otherwise(line)
     flat = rewrite(restamped, "([^}]*+)", f"$5{_LIFTED}", "")
-    parsed = F.from_json(flat, "stations array<map<string,string>>")
-    return F.when(line.rlike(_PLAIN_LINE), parsed["stations"])
+    return F.from_json(flat, "stations array<map<string,string>>")["stations"]
 
 
 def without_outlines(column: str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.feeds import AVAILABILITY, METADATA, Feed
 from spokeflow.functions import json_values
-from spokeflow.functions.plain_lines import plain_readings, without_outlines
+from spokeflow.functions.plain_lines import is_plain, plain_readings, without_outlines
 from spokeflow.functions.records import field_or, overlay, record_of
 from spokeflow.operators.documents import check_documents, keep_valid_prefix
 
@@ -78,14 +78,15 @@ def read_documents(lines: DataFrame, feed: Feed) -> DataFrame:
     Shortcuts take most of the text off the general steps, so ``entries`` may be incomplete here;
     ``check_documents`` gives them whole. Only faulty lines keep their ``line_text``.
     """
+    lines = lines.withColumn("full_text", F.col("line_text"))
     if feed is AVAILABILITY:
-        ready = plain_readings("line_text")
-        rest = F.when(F.col("ready").isNull(), F.col("line_text")).otherwise(_NO_STATIONS)
+        lines = lines.withColumn("is_plain", is_plain("full_text"))
+        rest = F.when(F.col("is_plain"), _NO_STATIONS).otherwise(F.col("full_text"))
+        records = F.when(F.col("is_plain"), plain_readings("full_text")).otherwise(F.col("records"))
     else:
-        ready, rest = F.lit(None), without_outlines("line_text")
+        rest, records = without_outlines("full_text"), F.col("records")
     documents = (
-        lines.withColumns({"ready": ready, "full_text": F.col("line_text")})
-        .withColumn("line_text", rest)
+        lines.withColumn("line_text", rest)
         .transform(check_documents, feed)
         .transform(keep_valid_prefix)
         .transform(flatten_nested, feed)
@@ -93,11 +94,9 @@ def read_documents(lines: DataFrame, feed: Feed) -> DataFrame:
     )
     if feed.timed:
         documents = stamp_updated_at(documents)
-    finished = {
-        "records": F.coalesce("ready", "records"),
-        "line_text": F.when(F.col("reason").isNotNull(), F.col("full_text")),
-    }
-    return print_values(documents).withColumns(finished).drop("ready", "full_text")
+    faulty_text = F.when(F.col("reason").isNotNull(), F.col("full_text"))
+    finished = print_values(documents).withColumns({"records": records, "line_text": faulty_text})
+    return finished.drop("is_plain", "full_text")
 
 
 def explode_stations(documents: DataFrame, array: str = "records") -> DataFrame:

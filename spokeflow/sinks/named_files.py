@@ -11,7 +11,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.sources.listing import qualified
+from spokeflow.sources.listing import arrow_uri, qualified
 
 # Spark skips names with these beginnings, and skips or decompresses names with these endings.
 _MISREAD_BY_SPARK = re.compile(r"^[._]|\.(?=(_COPYING_|bz2|deflate|gz|gzip|lz4|snappy|zstd?)$)")
@@ -24,7 +24,7 @@ def write_named_files(pieces: DataFrame, root: str) -> int:
     file. A file gets its name only when it is complete and an existing file is kept, so retried
     tasks and repeated runs are harmless.
     """
-    root_uri = re.sub(r"^s3[an]:", "s3:", quote(qualified(pieces.sparkSession, root), safe="/:@"))
+    root_uri = arrow_uri(qualified(pieces.sparkSession, root))
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(root_uri)

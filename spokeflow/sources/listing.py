@@ -1,8 +1,12 @@
 """Looking up paths on any file system that the session can read."""
 
 import re
+from collections.abc import Iterator, Sequence
+from urllib.parse import quote
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 
 _GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
 
@@ -27,6 +31,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def arrow_uri(qualified_path: str) -> str:
+    """The address under which PyArrow, inside a task, reaches a path."""
+    return re.sub(r"^s3[an]:", "s3:", quote(qualified_path, safe="/:@"))
+
+
 def matching_paths(spark: SparkSession, pattern: str, folders_only: bool = False) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     file_system, location = _resolve(spark, pattern)
@@ -35,3 +44,20 @@ def matching_paths(spark: SparkSession, pattern: str, folders_only: bool = False
         for status in file_system.globStatus(location) or ()
         if not folders_only or status.isDirectory()
     )
+
+
+def empty_files(spark: SparkSession, folders: Sequence[str], names: str) -> DataFrame:
+    """The ``uri`` of each matching empty file in the folders. Spark's readers skip such files."""
+    schema = pa.schema({"uri": pa.string(), "name": pa.string()})
+
+    def list_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in (uri for batch in batches for uri in batch["uri"].to_pylist()):
+            store, path = fs.FileSystem.from_uri(folder)
+            listed = store.get_file_info(fs.FileSelector(path))
+            found = [file.base_name for file in listed if file.is_file and not file.size]
+            yield pa.record_batch([[f"{folder}/{quote(name)}" for name in found], found], schema)
+
+    name_regex = spark._jvm.org.apache.hadoop.fs.GlobPattern.compile(names).pattern()
+    uris = spark.createDataFrame(pa.table({"uri": pa.array(map(arrow_uri, folders), pa.string())}))
+    files = uris.mapInArrow(list_partition, "uri string, name string")
+    return files.where(files["name"].rlike(rf"\A(?:{name_regex})\z")).select("uri")

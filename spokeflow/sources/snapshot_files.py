@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.feeds import Feed
 from spokeflow.functions.names import COMPACTED_SUFFIX, SNAPSHOT_SUFFIX
-from spokeflow.sources.listing import is_pattern, literal, matching_paths
+from spokeflow.sources.listing import empty_files, is_pattern, literal, matching_paths
 
 _SLICE_PREFIX = re.compile(r"[0-9]{4}(-[0-9]{2}){0,3}-?")
 
@@ -58,9 +58,17 @@ def scan_time_slice(
 
 
 def scan_whole_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """One row per matching file that is not empty: ``folder, file_name, file_text``."""
+    """One row per file that the pattern matches: ``folder, file_name, file_text``.
+
+    A pattern for file names also finds the empty files, so that they can be reported.
+    """
     texts = _load(spark, pattern, "text", wholetext=True)
-    return texts.select(*_origin(), F.col("value").alias("file_text"))
+    files = texts.select(*_origin(), F.col("value").alias("file_text"))
+    folders, names = _split(pattern)
+    if not names:
+        return files
+    empty = empty_files(spark, matching_paths(spark, folders, folders_only=True), names)
+    return files.unionByName(empty.select(*_origin("uri"), F.lit("").alias("file_text")))
 
 
 def stream_snapshot_lines(
@@ -107,9 +115,9 @@ def _line_text() -> Column:
     return F.when(line.endswith("\r"), without_return).otherwise(line).alias("line_text")
 
 
-def _origin() -> list[Column]:
-    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    file_name = F.substring_index("_metadata.file_path", "/", -1)
+def _origin(uri: str = "_metadata.file_path") -> list[Column]:
+    folder = F.substring_index(F.substring_index(uri, "/", -2), "/", 1)
+    file_name = F.substring_index(uri, "/", -1)
     return [_plain_name(folder).alias("folder"), _plain_name(file_name).alias("file_name")]
 
 

@@ -40,7 +40,15 @@ class DistinctReadings(FeedStream):
             "station_id", "updated_at", *COUNTS, date_of("updated_at").alias("day")
         )
         known = self.readings.read_days(days_in(dated, "day"), before=number)
-        self.readings.write(dated.subtract(known).hint("rebalance", "day"), number)
+        # Unlike an anti-join, grouping thins out a flood of copies before the shuffle.
+        unseen = (
+            known.withColumn("is_new", F.lit(False))
+            .unionByName(dated.withColumn("is_new", F.lit(True)))
+            .groupBy(dated.columns)
+            .agg(F.bool_and("is_new").alias("is_new"))
+            .where("is_new")
+        )
+        self.readings.write(unseen.hint("rebalance", "day"), number)
 
     def read(self) -> DataFrame:
         return self.readings.read_all().drop("day")

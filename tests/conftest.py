@@ -16,6 +16,9 @@ def spark(tmp_path_factory):
         # A half-hour offset and a daylight-saving change in March: no result may depend on either.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs finish sooner without the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")

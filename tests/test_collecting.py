@@ -114,11 +114,15 @@ def test_pretty_files_are_compacted_and_loaded(spark, tmp_path):
     texts = {
         "a/1-availability.txt": json.dumps(json.loads(availability_line(1, 2)), indent=2),
         "a/2-availability.txt": availability_line(3)[:-5],
+        "a/4-availability.txt": "",
+        "a/5-stations.txt.bak": "",
         "a/3-availability-out.txt": availability_line(4),
         "a/1-stations.txt": json.dumps(json.loads(metadata_line("Mill  Quay", 1)), indent="\t"),
     }
     root, table = write_files(tmp_path / "stored", texts), scratch_table(spark)
-    reports = compaction.compact_and_load(spark, f"{root}/*/*", str(tmp_path / "out"), table)
+    reports = compaction.compact_and_load(
+        spark, f"{root}/*/*.{{txt,json}}", str(tmp_path / "out"), table
+    )
     assert_same_rows(table.read(spark).select("id", "title"), [(1, "Mill  Quay"), (2, None)])
-    assert_same_rows(reports.read(INVALID_FILES), [("a", "2-availability.txt")])
+    assert_same_rows(reports.read(INVALID_FILES), [("a", f"{n}-availability.txt") for n in (2, 4)])
     assert all((tmp_path / "stored" / name).read_text() == text for name, text in texts.items())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spokeflow.feeds import AVAILABILITY, FEEDS, METADATA
 from spokeflow.functions import json_values
 from spokeflow.functions.conversions import convert
-from spokeflow.functions.plain_lines import plain_readings
+from spokeflow.functions.plain_lines import is_plain
 from spokeflow.operators.documents import rejected_snapshots
 from spokeflow.operators.enrich import enrich_availability, fill_defaults, merge_records
 from spokeflow.operators.extract import (
@@ -121,7 +121,7 @@ def test_randomly_damaged_lines(spark, feed):
 def test_the_shortcut_for_plain_lines_changes_nothing(spark):
     rng = random.Random(7)
     texts = [awkward_tables.plain_document(rng) for _ in range(1000)]
-    taken = as_lines(spark, texts).where(plain_readings("line_text").isNotNull()).count()
+    taken = as_lines(spark, texts).where(is_plain("line_text")).count()
     assert 300 < taken < len(texts)
     damaged = [mutated(rng, text) for text in texts * 8]
     assert_extracts_like_brute_force(spark, texts + damaged, AVAILABILITY)
