@@ -1,16 +1,29 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from spokeflow.session import build_session, preferring
 from tests import awkward_tables
 
+# Makes small inputs take the paths meant for large ones: slices, salts, blocks and many tasks.
+AT_SCALE = {
+    "spark.spokeflow.busyKeyRows": "400",
+    "spark.spokeflow.broadcastBytes": "0",
+    "spark.spokeflow.blockRows": "10",
+    "spark.spokeflow.crowdRows": "3",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         # A half-hour offset and a daylight-saving change in March: no result may depend on either.
@@ -20,7 +33,7 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.codegen.cache.maxEntries": "2000",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -39,16 +52,7 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def at_scale(spark):
-    """Make small inputs take the paths meant for large ones: slices, salts, blocks, many tasks."""
-    settings = {
-        "spark.spokeflow.busyKeyRows": "400",
-        "spark.spokeflow.broadcastBytes": "0",
-        "spark.spokeflow.blockRows": "10",
-        "spark.spokeflow.crowdRows": "3",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with preferring(spark, settings):
+    with preferring(spark, AT_SCALE):
         yield
 
 
@@ -58,3 +62,29 @@ def data_dir(request) -> str:
         return request.getfixturevalue("sample_dir")
     request.getfixturevalue("at_scale")
     return request.getfixturevalue("awkward_dir")
+
+
+@pytest.fixture
+def result(request, spark, data_dir, query, finished_queries) -> pa.Table:
+    """The rows of the test's ``query`` on ``data_dir``.
+
+    Small jobs mostly wait. So the first case of a test runs the queries of all its selected cases
+    on that data side by side; each case still reports its own failure.
+    """
+    if (query, data_dir) not in finished_queries:
+        cases = [
+            item.callspec.params
+            for item in request.session.items
+            if item.function is request.function
+            and item.callspec.params["data_dir"] == request.node.callspec.params["data_dir"]
+        ]
+        with ThreadPoolExecutor(4) as pool:
+            for case in cases:
+                future = pool.submit(lambda run: run(spark, data_dir).toArrow(), case["query"])
+                finished_queries[case["query"], data_dir] = future
+    return finished_queries.pop((query, data_dir)).result()
+
+
+@pytest.fixture(scope="session")
+def finished_queries() -> dict:
+    return {}

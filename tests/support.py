@@ -26,8 +26,7 @@ def run_sql(data_dir: str, query: str) -> pa.Table:
 
 
 def tuples(table: DataFrame | pa.Table) -> list[tuple]:
-    table = table.toArrow() if isinstance(table, DataFrame) else table
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in _as_arrow(table).columns)))
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
@@ -38,9 +37,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) ->
     assert len(found) == len(wanted)
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str, query: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, data_dir: str, query: str) -> None:
     """The same columns, types and rows as the SQL gives, and at least one row."""
-    found, wanted = actual.toArrow(), run_sql(data_dir, query)
+    found, wanted = _as_arrow(actual), run_sql(data_dir, query)
     assert (found.schema.names, found.schema.types) == (wanted.schema.names, wanted.schema.types)
     assert found.num_rows == wanted.num_rows > 0
     floats = [field.name for field in wanted.schema if pa.types.is_floating(field.type)]
@@ -72,6 +71,10 @@ def metadata_line(title: str, *ids) -> str:
     return json.dumps({"stations": [{"id": value, "title": title} for value in ids]}) + "\n"
 
 
+def _as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [value for value in row if not isinstance(value, float)]
     return repr(exact), [f"{value:.6e}" for value in row if isinstance(value, float)]

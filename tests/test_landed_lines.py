@@ -264,10 +264,10 @@ def table(load):
 
 
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_query_matches_brute_force(spark, data_dir, query):
+def test_query_matches_brute_force(result, data_dir, query):
     expected = list(EXPECTED[query](load_of(data_dir)))
     assert expected
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 def test_groups_hold_every_record_in_bounded_pages(spark, sample_dir):
