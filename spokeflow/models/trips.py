@@ -11,7 +11,7 @@ from spokeflow.operators.proximity import pairs_within
 from spokeflow.operators.ranking import least_per_key
 from spokeflow.operators.readings import is_spike, samples, steps
 from spokeflow.operators.stations import sites
-from spokeflow.session import checkpointed
+from spokeflow.session import checkpointed, task_count
 from spokeflow.sources.tables import dock_readings, station_records
 
 # A station's day is one row with a value per hour, which makes every join 24 times smaller.
@@ -75,31 +75,34 @@ def expected_trips(
     links = Lookup(
         pairs_within(located, located, longest_ride_m, by=["folder"])
         .where("station_id <> other_station_id")
-        .select("folder", "station_id", "other_station_id", "distance_m")
+        .select("station_id", "other_station_id", "distance_m")
         .withColumn("weight", F.exp(-F.col("distance_m") / typical_ride_m)),
         ["other_station_id"],
     )
-    weighted = [F.col("weight") * F.col("other_factor")[hour] for hour in _HOURS]
+    weighted = [F.col("weight") * F.get("other_factor", hour) for hour in _HOURS]
     attraction = F.array(*map(F.sum, weighted)).alias("attraction")
 
     def seen_from_neighbours(factors: DataFrame) -> DataFrame:
-        return links.attach_to(factors.toDF("other_station_id", "day_no", "other_factor"), "inner")
+        # Each row fans out to all its links, so there is far more work than its bytes suggest.
+        spread = factors.repartition(task_count(factors.sparkSession), "station_id")
+        return links.attach_to(spread.toDF("other_station_id", "day_no", "other_factor"), "inner")
 
     def fit(margin: str, other_side: DataFrame) -> DataFrame:
         totals = seen_from_neighbours(other_side).groupBy(_STATION_DAY).agg(attraction)
         factor = F.zip_with(
             margin, "attraction", lambda a, b: F.nvl(F.try_divide(a, b), F.lit(0.0))
         )
-        return totals.join(turnover, _STATION_DAY).select(*_STATION_DAY, factor.alias("factor"))
+        fitted = totals.join(turnover, _STATION_DAY).select(*_STATION_DAY, factor.alias("factor"))
+        return checkpointed(fitted)
 
     destinations = turnover.select(*_STATION_DAY, F.col("returned").cast("array<double>"))
     for _ in range(sweeps):
         destinations = fit("returned", fit("taken", destinations))
-    destinations = checkpointed(destinations)
-    rides = F.zip_with("factor", "other_factor", lambda a, b: a * b * F.col("weight"))
+    origins = fit("taken", destinations).join(located.select("station_id", "folder"), "station_id")
+    rides = F.array(*(F.get("factor", hour) * weighted[hour] for hour in _HOURS))
     return (
         seen_from_neighbours(destinations)
-        .join(fit("taken", destinations), _STATION_DAY)
+        .join(origins, _STATION_DAY)
         .select("folder", *_STATION_DAY, "other_station_id", "distance_m", rides.alias("rides"))
     )
 

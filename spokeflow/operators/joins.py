@@ -4,13 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from spokeflow.session import checkpointed, size_limit, task_count
 
 BLOCK = ("left_block", "right_block")
 
 _MOST_BUSY_KEYS = 10_000
-_ROW_OVERHEAD_BYTES = 64
+_ROW_OVERHEAD_BYTES = 32
 
 
 def busy_values(rows: DataFrame, column: Column | str) -> list:
@@ -35,8 +36,7 @@ class Lookup:
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self.rows = checkpointed(rows)
         self.keys = list(keys)
-        row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-        size = self.rows.agg(F.sum(row_bytes)).first()[0] or 0
+        size = self.rows.agg(F.sum(_row_bytes(self.rows))).first()[0] or 0
         self.is_small = size <= size_limit(rows.sparkSession, "broadcastBytes")
 
     def attach_to(self, facts: DataFrame, how: str = "left") -> DataFrame:
@@ -96,5 +96,12 @@ def split_into_blocks(
     return in_blocks(left, "left", "right"), in_blocks(right, "right", "left")
 
 
+def _row_bytes(rows: DataFrame) -> Column:
+    """About the size of a row in a hash table. Values other than numbers count as their JSON."""
+    others = [field.name for field in rows.schema if not isinstance(field.dataType, NumericType)]
+    fixed = _ROW_OVERHEAD_BYTES + 8 * len(rows.columns)
+    return fixed + F.octet_length(F.to_json(F.struct(*others)))
+
+
 def _each_below(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), count - 1))

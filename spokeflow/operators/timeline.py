@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from spokeflow.functions.clock import MINUTE, period_no, seconds
 from spokeflow.operators.joins import attach, busy_values
 from spokeflow.operators.ranking import greatest_per_key
+from spokeflow.session import checkpointed
 
 _SLICE = "time_slice"
 
@@ -134,7 +135,8 @@ class Timeline:
             return rows.withColumn(column, aggregate(column).over(self._window()))
 
         def in_slices(rows: DataFrame) -> DataFrame:
-            instant = [*self.keys, self.time]
+            # Even one instant may hold too many rows for a task, so rows only join the results.
+            rows, instant = checkpointed(rows), [*self.keys, self.time]
             instants = self._sliced(rows.groupBy(instant).agg(aggregate(column).alias(column)))
             earlier = self._window().orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
             # Each slice gets a row without a time, which sorts first and stands for all before it.
