@@ -71,9 +71,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     for job in (load, backfill, ingest):
         for feed in ("availability", "metadata"):
-            jobs[job].add_argument(
-                f"--{feed}", required=True, help=f"path or pattern of {feed} files"
-            )
+            default = getattr(LoadOptions, f"{feed}_input")
+            jobs[job].add_argument(f"--{feed}", default=default, help=f"pattern of {feed} files")
     jobs[compact].add_argument("--files", required=True, help="pattern of the stored snapshots")
     for job in (backfill, ingest, compact):
         jobs[job].add_argument("--path", required=True, help="folder for the job's output")

@@ -1,11 +1,14 @@
 """Transfers between nearby stations that bring both closer to half full."""
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeflow.functions.geo import z_order
+from spokeflow.functions.geo import grid_cell, z_order
 from spokeflow.operators.joins import attach
-from spokeflow.operators.matching import greedy_matching
+from spokeflow.operators.matching import greedy_matching, stocks_after
 from spokeflow.operators.proximity import pairs_within
 from spokeflow.operators.ranking import running_total
 from spokeflow.operators.readings import samples
@@ -29,29 +32,59 @@ def imbalances(timeline: Timeline, located: DataFrame) -> DataFrame:
 
 
 def plan_transfers(readings: DataFrame, records: DataFrame, radius_m: float = 2000) -> DataFrame:
-    """Move bikes from overfull to underfull stations, by whole metres of distance, then by id."""
-    on_the_spot, stations = _settle_stacks(imbalances(samples(readings), sites(records)), radius_m)
+    """Move bikes from overfull to underfull stations, by whole metres of distance, then by id.
+
+    Where stations are dense, short distances are settled first. That exhausts most stations, so
+    their many longer pairs are never formed.
+    """
+    transfers, stations = _settle_stacks(imbalances(samples(readings), sites(records)), radius_m)
+    stocks = stations.select(
+        "station_id",
+        "position",
+        (F.col("surplus") > 0).alias("is_donor"),
+        F.abs("surplus").alias("stock"),
+        z_order(F.col("position")).alias("region"),
+    )
+    for reach_m in _growing_reaches(stocks, radius_m):
+        moves = _moves_within(stocks, reach_m)
+        transfers.append(
+            moves.selectExpr("donor_id", "receiver_id", "moved AS bikes_moved", "distance_m")
+        )
+        if reach_m < radius_m:
+            stocks = stocks_after(stocks, moves)
+    return reduce(DataFrame.unionByName, transfers)
+
+
+def _growing_reaches(stocks: DataFrame, radius_m: float) -> list[float]:
+    """Distances up to ``radius_m``, from one within which the average station has few others."""
+    crowd = size_limit(stocks.sparkSession, "crowdRows")
+    reaches = [radius_m]
+    while reaches[0] >= 4:
+        cells = stocks.groupBy(grid_cell(F.col("position"), reaches[0])).count()
+        company = cells.agg(F.sum(F.pow("count", 2)) / F.sum("count")).first()[0]
+        if (company or 0) <= crowd:
+            break
+        # Just short of a whole metre, so that pairs which tie are always settled together.
+        reaches.insert(0, math.nextafter(reaches[0] // 4, 0))
+    return reaches
+
+
+def _moves_within(stocks: DataFrame, reach_m: float) -> DataFrame:
     donors, receivers = (
-        stations.where(side).select("station_id", "position")
-        for side in ("surplus > 0", "surplus < 0")
+        stocks.where(side).select("station_id", "position") for side in ("is_donor", "NOT is_donor")
     )
     pairs = checkpointed(
-        pairs_within(donors, receivers, radius_m).select(
+        pairs_within(donors, receivers, reach_m).select(
             F.floor("distance_m").alias("rank"),
             F.col("station_id").alias("donor_id"),
             F.col("other_station_id").alias("receiver_id"),
             "distance_m",
         )
     )
-    stocks = stations.select(
-        "station_id", F.abs("surplus").alias("stock"), z_order(F.col("position")).alias("region")
-    )
-    moves = greedy_matching(stocks, pairs).join(pairs, ["donor_id", "receiver_id"])
-    transfers = moves.selectExpr("donor_id", "receiver_id", "moved AS bikes_moved", "distance_m")
-    return transfers if on_the_spot is None else transfers.unionByName(on_the_spot)
+    return greedy_matching(stocks, pairs).join(pairs, ["rank", "donor_id", "receiver_id"])
 
 
-def _settle_stacks(stations: DataFrame, radius_m: float) -> tuple[DataFrame | None, DataFrame]:
+def _settle_stacks(stations: DataFrame, radius_m: float) -> tuple[list[DataFrame], DataFrame]:
     """Deal with positions that very many stations share, without forming their pairs.
 
     Returns the transfers inside such stacks, if there are any, and the stations that may still
@@ -69,7 +102,7 @@ def _settle_stacks(stations: DataFrame, radius_m: float) -> tuple[DataFrame | No
     )
     stacks = spots.where(F.col("size") > size_limit(stations.sparkSession, "crowdRows"))
     if stacks.isEmpty():
-        return None, stations
+        return [], stations
 
     is_alone = F.count_if(F.col("distance_m") < 1) == 1
     limits = pairs_within(stacks, spots, radius_m).groupBy("position", "supply", "demand").agg(
@@ -101,7 +134,7 @@ def _settle_stacks(stations: DataFrame, radius_m: float) -> tuple[DataFrame | No
         "station_id", "position", F.when(is_donor, left).otherwise(-left).alias("surplus")
     )
     unstacked = stations.where("internal IS NULL").select(*still_open.columns)
-    return transfers, checkpointed(unstacked.unionByName(still_open))
+    return [transfers], checkpointed(unstacked.unionByName(still_open))
 
 
 def rebalancing_transfers(spark: SparkSession, data_dir: str) -> DataFrame:

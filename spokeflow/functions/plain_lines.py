@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from spokeflow.feeds import AVAILABILITY
 from spokeflow.functions.json_values import INNERMOST, NUMBER, STRING
 
+# A plain line, where extra fields with simple values may follow an entry's availability:
+#   {"stations":[{"id":7,"availability":{"bikes":3,"locks":9,"overflow_capacity":false}}],
+#    "updated_at":"2024-04-01T00:00:00+00:00","refresh_rate":10.0}
 _BARE = r"[1-9]\d{0,17}+|false|0|true|-[1-9]\d{0,17}+"
 _TEXT = r'"(?:[\w :.+-]++|[^"\\{}\x00-\x1f])*+"'
 _TIME_NAME = ',"updated_at":'
@@ -64,10 +67,8 @@ def plain_readings(column: str) -> Column:
     # An entry's own time keeps its place but takes the document's value; others get it at the end.
     own_times = F.substring_index(line, f"]{_TIME_NAME}", 1).contains(_TIME_NAME)
     with_own_time = rf"([^}}]*?){_TIME_NAME}(?:{_TEXT}|{_BARE})([^}}]*+)"
-    restamped = F.when(
-        own_times, rewrite(line, with_own_time, "$5", f"$6{_LIFTED}")
-    ).otherwise(line)
-    flat = rewrite(restamped, "([^}]*+)", f"$5{_LIFTED}", "")
+    restamped = F.when(own_times, rewrite(line, with_own_time, "$5", f"$6{_LIFTED}"))
+    flat = rewrite(restamped.otherwise(line), "([^}]*+)", f"$5{_LIFTED}", "")
     return F.from_json(flat, "stations array<map<string,string>>")["stations"]
 
 

@@ -34,22 +34,27 @@ def greedy_matching(stocks: DataFrame, pairs: DataFrame) -> DataFrame:
     while True:
         moves = checkpointed(_certain_moves(open_pairs))
         booked.append(moves)
-        used = (
-            moves.select(F.explode(F.array("donor_id", "receiver_id")).alias("station_id"), "moved")
-            .groupBy("station_id")
-            .agg(F.sum("moved").alias("moved"))
-        )
-        stocks = checkpointed(
-            stocks.join(used, "station_id", "left")
-            .withColumn("stock", F.col("stock") - F.coalesce("moved", F.lit(0)))
-            .where("stock > 0")
-            .drop("moved")
-        )
+        stocks = stocks_after(stocks, moves)
         open_pairs = _with_stocks(open_pairs, stocks)
         if open_pairs.isEmpty():
             return reduce(DataFrame.unionByName, booked)
 
 
+def stocks_after(stocks: DataFrame, moves: DataFrame) -> DataFrame:
+    """The stations that have something left after the moves, with that as their ``stock``."""
+    used = (
+        moves.select(F.explode(F.array("donor_id", "receiver_id")).alias("station_id"), "moved")
+        .groupBy("station_id")
+        .agg(F.sum("moved").alias("moved"))
+    )
+    return checkpointed(
+        stocks.join(used, "station_id", "left")
+        .withColumn("stock", F.col("stock") - F.coalesce("moved", F.lit(0)))
+        .where("stock > 0")
+        .drop("moved")
+    )
+
+
 def _with_stocks(pairs: DataFrame, stocks: DataFrame) -> DataFrame:
     pairs = pairs.select(*_PAIR)
     for side in _SIDES:

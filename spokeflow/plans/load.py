@@ -43,8 +43,8 @@ class LoadOptions:
         cogroup_path: if given, also write both feeds grouped by station.
     """
 
-    availability_input: str
-    metadata_input: str
+    availability_input: str = "landed/*/*-availability.txt"
+    metadata_input: str = "landed/*/*-stations.txt"
     output_format: str = "files"
     text_path: str = "stations-and-availability"
     table: WarehouseTable = WarehouseTable()

@@ -7,6 +7,8 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokeflow.sources.listing import qualified
+
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -103,11 +105,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and context.master.split("[")[0] != "local":
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured:
+        if not (current or "").startswith(qualified(spark, configured)):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if context.master.split("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="spokeflow-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="spokeflow-"))
     return context.getCheckpointDir()
 
 

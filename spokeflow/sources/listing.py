@@ -31,6 +31,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it exists, and return its qualified path."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+    return qualified(spark, path)
+
+
 def arrow_uri(qualified_path: str) -> str:
     """The address under which PyArrow, inside a task, reaches a path."""
     return re.sub(r"^s3[an]:", "s3:", quote(qualified_path, safe="/:@"))

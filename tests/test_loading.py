@@ -142,6 +142,14 @@ def test_the_table_refuses_a_null_id(spark):
     assert table.read(spark).count() == 1
 
 
+def test_a_table_with_a_location_outlives_its_catalog_entry(spark):
+    table, rows = scratch_table(spark), spark.createDataFrame([{"id": 1}], TABLE_SCHEMA)
+    append_table(rows, table)
+    spark.sql(f"DROP TABLE {table.identifier}")
+    append_table(rows, table)
+    assert table.read(spark).count() == 2
+
+
 def test_a_time_slice_uses_only_its_own_metadata(spark, root, tmp_path):
     load_time_slice(spark, root, root, "2024-04-", str(tmp_path / "slice"))
     rows = spark.read.parquet(str(tmp_path / "slice")).select("folder", "id", "title")

@@ -14,7 +14,7 @@ from spokeflow.operators.extract import extract_availability, extract_metadata
 from spokeflow.operators.formats import format_joined_text, to_checked_rows
 from spokeflow.operators.joins import Lookup, block_join
 from spokeflow.operators.timeline import Timeline
-from spokeflow.session import preferring
+from spokeflow.session import checkpointed, preferring, scratch_path
 from spokeflow.sources.tables import dock_readings, feed_lines, read_table
 
 # The JVM leaves methods of more bytes than this to its interpreter.
@@ -83,6 +83,15 @@ def test_a_busy_key_is_spread_over_tasks(spark):
     assert largest_task_share(pairs) < 0.4
 
 
+def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    assert checkpointed(session.range(3)).count() == 3
+    assert list(tmp_path.glob("*/rdd-*/part-*"))
+    assert scratch_path(session, "text").startswith(f"file:{tmp_path}/")
+
+
 def test_settings_of_the_session_are_respected_and_restored(spark):
     with preferring(
         spark, {"spark.sql.shuffle.partitions": "99", "spark.spokeflow.blockRows": "1"}

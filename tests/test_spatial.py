@@ -149,12 +149,13 @@ def test_transfers_go_by_distance_and_then_by_id(spark, data_dir):
     )
 
 
-def test_stacks_of_stations_get_the_same_transfers_as_single_ones(spark):
+def test_stacked_and_dense_stations_get_the_transfers_of_one_ordered_scan(spark):
     rng = random.Random(6)
     spots = [(50.0, 10.0)] * 150 + [(50.004, 10.0)] * 90 + [(50.008, 10.0)] * 70 + [
         (50.008004, 10.0)
     ]
     spots += [(50 + rng.uniform(-0.02, 0.02), 10 + rng.uniform(-0.02, 0.02)) for _ in range(30)]
+    spots += [(49.995 + rng.gauss(0, 5e-4), 10 + rng.gauss(0, 5e-4)) for _ in range(250)]
     rng.shuffle(spots)
     surplus = {
         n: rng.randint(-3, 5) if spot[0] < 50.006 else rng.randint(-5, 3)
