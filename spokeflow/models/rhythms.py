@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.operators.readings import daily_profiles
 from spokeflow.operators.similarity import similar_vectors
-from spokeflow.session import checkpointed, scratch_path
+from spokeflow.session import checkpointed, scratch_path, stored
 from spokeflow.sources.tables import dock_readings
 
 _SEEDS = range(10)
@@ -30,10 +30,8 @@ def cluster_profiles(profiles: DataFrame, path: str, count: int = 5) -> DataFram
     numbered = clusters.withColumn(
         "cluster_no", F.row_number().over(Window.orderBy("least_station"))
     )
-    numbered.write.parquet(path)
-    stored = F.broadcast(profiles.sparkSession.read.parquet(path))
     squares = F.zip_with("profile", "mean_profile", lambda own, mean: F.pow(own - mean, 2))
-    return labelled.join(stored, "label").select(
+    return labelled.join(F.broadcast(stored(numbered, path)), "label").select(
         "station_id",
         "cluster_no",
         (_total(F.col("profile")) / 24).alias("mean_fill"),

@@ -11,7 +11,7 @@ from spokeflow.operators.proximity import pairs_within
 from spokeflow.operators.ranking import least_per_key
 from spokeflow.operators.readings import is_spike, samples, steps
 from spokeflow.operators.stations import sites
-from spokeflow.session import checkpointed, task_count
+from spokeflow.session import checkpointed, stored, task_count
 from spokeflow.sources.tables import dock_readings, station_records
 
 # A station's day is one row with a value per hour, which makes every join 24 times smaller.
@@ -93,7 +93,7 @@ def expected_trips(
             margin, "attraction", lambda a, b: F.nvl(F.try_divide(a, b), F.lit(0.0))
         )
         fitted = totals.join(turnover, _STATION_DAY).select(*_STATION_DAY, factor.alias("factor"))
-        return checkpointed(fitted)
+        return stored(fitted)
 
     destinations = turnover.select(*_STATION_DAY, F.col("returned").cast("array<double>"))
     for _ in range(sweeps):

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.session import checkpointed
+from spokeflow.session import stored
 
 # A task contracts this many Arrow batches of edges at a time, which bounds its memory.
 _BATCHES_AT_ONCE = 200
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in count():
         proper = edges.select("node", "other_node").where("node <> other_node").distinct()
         into_stars = partial(_contract_partition, seed=seed)
-        stars = checkpointed(proper.mapInArrow(into_stars, "node bigint, centre bigint"))
+        stars = stored(proper.mapInArrow(into_stars, "node bigint, centre bigint"))
         chosen = stars.groupBy("node").agg(
             F.min("centre").alias("component"), F.max("centre").alias("last_centre")
         )

@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.session import checkpointed
+from spokeflow.session import stored
 
 _PAIR = ("rank", "donor_id", "receiver_id")
 _SIDES = ("donor", "receiver")
@@ -32,7 +32,7 @@ def greedy_matching(stocks: DataFrame, pairs: DataFrame) -> DataFrame:
     booked = []
     open_pairs = _with_stocks(pairs, stocks)
     while True:
-        moves = checkpointed(_certain_moves(open_pairs))
+        moves = stored(_certain_moves(open_pairs))
         booked.append(moves)
         stocks = stocks_after(stocks, moves)
         open_pairs = _with_stocks(open_pairs, stocks)
@@ -47,7 +47,7 @@ def stocks_after(stocks: DataFrame, moves: DataFrame) -> DataFrame:
         .groupBy("station_id")
         .agg(F.sum("moved").alias("moved"))
     )
-    return checkpointed(
+    return stored(
         stocks.join(used, "station_id", "left")
         .withColumn("stock", F.col("stock") - F.coalesce("moved", F.lit(0)))
         .where("stock > 0")
@@ -60,7 +60,7 @@ def _with_stocks(pairs: DataFrame, stocks: DataFrame) -> DataFrame:
     for side in _SIDES:
         names = (f"{side}_id", f"{side}_stock", f"{side}_region")
         pairs = pairs.join(stocks.select("station_id", "stock", "region").toDF(*names), names[0])
-    return checkpointed(pairs)
+    return stored(pairs)
 
 
 def _certain_moves(pairs: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from spokeflow.operators.joins import attach
 from spokeflow.operators.readings import COUNTS, settled_readings
 from spokeflow.operators.stations import ATTRIBUTES, first_records, with_record_as_of
 from spokeflow.operators.timeline import Timeline
-from spokeflow.session import scratch_path
+from spokeflow.session import scratch_path, stored
 from spokeflow.sinks.warehouse import WarehouseTable, append_table, scratch_table
 from spokeflow.sources.tables import dock_readings, station_records
 
@@ -81,15 +81,10 @@ def station_version_history(
 ) -> DataFrame:
     """Write the stations' versions, with their periods of validity, to ``path`` and read them."""
     versions = station_versions(station_records(spark, data_dir))
-    return _stored(versions, path or scratch_path(spark, "station-versions"))
+    return stored(versions, path or scratch_path(spark, "station-versions"))
 
 
 def change_only_log(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the reading history without its unchanged repeats to ``path``, and read it."""
     stretches = unchanged_stretches(dock_readings(spark, data_dir))
-    return _stored(stretches, path or scratch_path(spark, "change-log"))
-
-
-def _stored(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored(stretches, path or scratch_path(spark, "change-log"))
