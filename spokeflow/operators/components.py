@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.session import stored
 
-# A task contracts this many Arrow batches of edges at a time, which bounds its memory.
+# A task merges this many Arrow batches of edges at a time, which bounds its memory.
 _BATCHES_AT_ONCE = 200
 
 
@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for each node that an edge ``node, other_node`` links to another.
 
     Nodes are bigints, and a component is named after an arbitrary one of its own. In each pass
-    every task contracts the edges it happens to hold into stars. Nodes that came out under several
+    every task merges the edges it happens to hold into stars. Nodes that came out under several
     centres link those centres, and these links are the far smaller graph of the next pass. No task
     ever needs a whole component, and long chains cost a logarithmic number of passes.
     """
