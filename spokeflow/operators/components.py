@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeflow.operators.joins import attach
 from spokeflow.session import stored
 
 # A task merges this many Arrow batches of edges at a time, which bounds its memory.
@@ -41,7 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = passes.pop()
     for earlier in reversed(passes):
         merged = labels.selectExpr("node AS component", "component AS merged")
-        labels = earlier.join(merged, "component", "left").select(
+        labels = attach(earlier, merged, ["component"]).select(
             "node", F.coalesce("merged", "component").alias("component")
         )
     return labels
@@ -55,11 +56,11 @@ def _contract_partition(batches: Iterator[pa.RecordBatch], seed: int) -> Iterato
         by_preference = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + seed))
         first, second = np.argsort(by_preference)[indexes.reshape(2, -1)]
         nodes = nodes[by_preference]
-        centres = nodes[_least_connected(first, second, len(nodes))]
+        centres = nodes[least_connected(first, second, len(nodes))]
         yield pa.record_batch({"node": nodes, "centre": centres})
 
 
-def _least_connected(first: np.ndarray, second: np.ndarray, size: int) -> np.ndarray:
+def least_connected(first: np.ndarray, second: np.ndarray, size: int) -> np.ndarray:
     """For each index below ``size``, the least index that the edges connect it to."""
     root = np.arange(size)
     while (root[first] != root[second]).any():

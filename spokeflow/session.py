@@ -41,7 +41,7 @@ def build_session(
     builder = SparkSession.builder.appName("spokeflow")
     builder = builder.config(map={**_SESSION_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    _set_if_unset(spark, small_file_settings(spark))
+    set_if_unset(spark, small_file_settings(spark))
     return spark
 
 
@@ -67,7 +67,8 @@ def task_count(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
-def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those settings that the session leaves unset, and return their names."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])
@@ -77,7 +78,7 @@ def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the session leaves unset."""
-    unset = _set_if_unset(spark, settings)
+    unset = set_if_unset(spark, settings)
     try:
         yield
     finally:
