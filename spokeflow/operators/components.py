@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.operators.joins import attach
-from spokeflow.session import stored
+from spokeflow.session import size_limit, stored
 
 # A task merges this many Arrow batches of edges at a time, which bounds its memory.
 _BATCHES_AT_ONCE = 200
@@ -27,9 +27,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     passes = []
     for seed in count():
-        proper = edges.select("node", "other_node").where("node <> other_node").distinct()
+        proper = stored(edges.select("node", "other_node").where("node <> other_node").distinct())
+        # The more edges a task sees, the more it merges; spread thinly, they take many passes.
+        tasks = proper.count() // size_limit(edges.sparkSession, "busyKeyRows") + 1
         into_stars = partial(_contract_partition, seed=seed)
-        stars = stored(proper.mapInArrow(into_stars, "node bigint, centre bigint"))
+        stars = stored(proper.coalesce(tasks).mapInArrow(into_stars, "node bigint, centre bigint"))
         chosen = stars.groupBy("node").agg(
             F.min("centre").alias("component"), F.max("centre").alias("last_centre")
         )

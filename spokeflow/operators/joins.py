@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,10 +31,18 @@ class Lookup:
     If it is within ``broadcastBytes`` it is broadcast, and the large side is not shuffled at all.
     Otherwise both sides are shuffled. The busy keys of the large side are then salted, and their
     rows in this table repeated under every salt.
+
+    ``keep`` computes the table. A checkpoint is cleaned up with the lookup; a ``stored`` table
+    stays, but is read back in as few tasks as its size needs.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        self.rows = checkpointed(rows)
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        keep: Callable[[DataFrame], DataFrame] = checkpointed,
+    ) -> None:
+        self.rows = keep(rows)
         self.keys = list(keys)
         size = self.rows.agg(F.sum(_row_bytes(self.rows))).first()[0] or 0
         self.is_small = size <= size_limit(rows.sparkSession, "broadcastBytes")
