@@ -51,7 +51,7 @@ def near_links(fingerprints: DataFrame, distance: int, cell_rows: int = 512) ->
     while True:
         members = crowd.mapInArrow(partial(_split_cells, distance=distance), _MEMBER)
         sizes = members.where(F.bit_count("free") >= distance + 2).groupBy("cell").count()
-        crowded = Lookup(sizes.where(F.col("count") > cell_rows).select("cell"), ["cell"])
+        crowded = Lookup(sizes.where(F.col("count") > cell_rows).select("cell"), ["cell"], stored)
         if crowded.rows.isEmpty():
             break
         settled.append(crowded.attach_to(members, "anti"))

@@ -60,8 +60,8 @@ class NearDuplicates:
             .select("fingerprint", F.coalesce("root", "fingerprint").alias("root"), "first_id")
         )
         names = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-        named = attach(grouped, names, ["root"]).drop("first_id")
-        self._groups = Lookup(named, ["fingerprint"])
+        named = Lookup(names, ["root"], stored).attach_to(grouped).drop("first_id")
+        self._groups = Lookup(named, ["fingerprint"], stored)
 
     def components(self) -> DataFrame:
         """``doc_id, fingerprint, component_id`` per input row; the last is its group's least id."""
@@ -78,6 +78,7 @@ class NearDuplicates:
             .agg(F.bool_or(leads).alias("leads"), F.count("*").alias("uses"))
             .where("uses > 1 OR NOT leads"),
             ["key"],
+            stored,
         )
         rows = self._documents.select(F.struct("*").alias("row"), key)
         kept = doubtful.attach_to(rows, "anti").select("row")
