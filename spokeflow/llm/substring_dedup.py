@@ -45,10 +45,12 @@ def remove_repeated_passages(
     if min(window, block_words) < 1:
         raise ValueError("window and block_words must be positive.")
     blocking = Blocking(window, block_words)
-    rows = documents.select(
-        F.col("doc_id").cast("bigint"), worker_text(documents.sparkSession).alias("text")
-    )
-    # All three joins to the texts are by id and in one plan, so they share a single shuffle.
+    # All three joins to the texts are by id and in one plan, so they share a single shuffle. A
+    # cast that changes nothing would leave an alias in only one of them, and so prevent that.
+    doc_id = F.col("doc_id")
+    if documents.select(doc_id).dtypes[0][1] != "bigint":
+        doc_id = doc_id.cast("bigint")
+    rows = documents.select(doc_id, worker_text(documents.sparkSession).alias("text"))
     texts = rows.where("doc_id IS NOT NULL")
     requests = (
         block_pairs(texts, blocking)
