@@ -26,8 +26,12 @@ def brute_force(rows):
 
 
 def test_each_of_three_speakers_becomes_the_assistant(spark):
-    rows = [(1, 0, "system", "Be kind"), (1, 1, "Ada", "Hi 😀"), (1, 2, "Bo", "Yo"), (1, 3, "Cy", "Hm")]
-    examples = rotate_perspectives(spark.createDataFrame(rows, TURNS)).orderBy("participant").collect()
+    rows = [
+        (1, 0, "system", "Be kind"), (1, 1, "Ada", "Hi 😀"), (1, 2, "Bo", "Yo"), (1, 3, "Cy", "Hm")
+    ]
+    examples = rotate_perspectives(
+        spark.createDataFrame(rows, TURNS)
+    ).orderBy("participant").collect()
     assert examples[1].text == (
         "<|im_start|>system\nBe kind<|im_end|>\n<|im_start|>user name=Ada\nHi 😀<|im_end|>\n"
         "<|im_start|>assistant\nYo<|im_end|>\n<|im_start|>user name=Cy\nHm<|im_end|>\n"

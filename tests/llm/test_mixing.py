@@ -31,7 +31,9 @@ def test_sources_fill_their_quotas_with_whole_epochs_and_a_prefix_of_blocks(spar
     random = Random(0)
     sources = random.choices(["hot", "warm", None, ""], [30, 6, 3, 2], k=4_000)
     rows = [(doc_id, source, random.randint(1, 40)) for doc_id, source in enumerate(sources)]
-    frame = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS mix", "2 AS epoch", "3 AS origin")
+    frame = spark.createDataFrame(rows, SCHEMA).selectExpr(
+        "*", "1 AS mix", "2 AS epoch", "3 AS origin"
+    )
     target = MixTarget(entropy=0.95, max_repeats=10, budget=70_000)
     mixed = mix_sources(frame, F.col("size"), target).collect()
 

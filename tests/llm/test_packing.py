@@ -52,7 +52,9 @@ def test_it_packs_what_best_fit_decreasing_cannot():
 
 def test_shards_pack_nearly_as_tightly_however_the_input_is_partitioned(spark, at_scale):
     random = Random(0)
-    lengths = [min(512, 1 + int(random.lognormvariate(4.5, 0.8))) for _ in range(4000)] + [77] * 2000
+    lengths = [
+        min(512, 1 + int(random.lognormvariate(4.5, 0.8))) for _ in range(4000)
+    ] + [77] * 2000
     frame = spark.createDataFrame(list(enumerate(lengths)), "shard bigint, length int")
     frame = frame.selectExpr("*", "'old' AS offset", "'extra' AS slots")
     packed = pack_pieces(frame, 512, shard_pieces=1000).toArrow()

@@ -21,7 +21,9 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark):
     texts = [*good, good[5], good[6].replace(" the ", " The\n"), good[7].upper(), *ODD_TEXTS]
     rows = [(n, text, "en", "hot" if n % 3 else None, 0) for n, text in enumerate(texts)]
     docs = spark.createDataFrame([*rows, rows[8]], COLUMNS)
-    docs = docs.selectExpr("*", *(f"'extra' AS {name}" for name in ("quality", "pii", "mix", "row")))
+    docs = docs.selectExpr(
+        "*", *(f"'extra' AS {name}" for name in ("quality", "pii", "mix", "row"))
+    )
 
     results, schema = [], docs.dtypes
     for _, stage in corpus_pipeline.STAGES:

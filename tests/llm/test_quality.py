@@ -15,7 +15,9 @@ def base_figures(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     uses = Counter(windows)
-    repeated = len({s + n for s, window in enumerate(windows) if uses[window] > 1 for n in range(8)})
+    repeated = len(
+        {s + n for s, window in enumerate(windows) if uses[window] > 1 for n in range(8)}
+    )
     symbols = sum(char in "#*$%&|<>" for char in text or "")
     failed = len(words) < 20 or 100 * repeated > 30 * len(words)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed

@@ -61,7 +61,8 @@ def test_groups_and_survivors_with_near_copies_and_odd_rows(spark, at_scale):
     base = prose(random, 900)
     edits = [base[:n] + ["changed"] + base[n + 1 :] for n in range(0, 900, 30)]
     texts = [*ODD_TEXTS, *map(" ".join, edits), " ".join(prose(random, 70_000)), "two words"]
-    rows = [*enumerate(texts), (3, "one"), (20, "same id but other words"), (None, "one"), (None, "no id")]
+    rows = [*enumerate(texts), (3, "one"), (20, "same id but other words")]
+    rows += [(None, "one"), (None, "no id")]
     frame = documents(spark, rows, "fingerprint", "component_id", "row", "key", "root")
     groups, expected = NearDuplicates(frame), list(brute_force(rows))
     found = [(i, value % 2**64, group) for i, value, group in tuples(groups.components())]

@@ -39,7 +39,9 @@ def test_factors_and_their_boundaries_cover_exactly_the_shared_windows(block, wo
     shared = set(windows(block, size))
     starts = [start for start, window in enumerate(windows(words, size)) if window in shared]
     spans = ReferenceBlock(block).duplicate_spans(words, size)
-    assert {p for span in spans for p in range(*span)} == {s + n for s in starts for n in range(size)}
+    assert {p for span in spans for p in range(*span)} == {
+        s + n for s in starts for n in range(size)
+    }
 
 
 def test_a_match_that_the_greedy_parse_cuts_in_two_is_found():
@@ -48,7 +50,9 @@ def test_a_match_that_the_greedy_parse_cuts_in_two_is_found():
 
 
 @pytest.mark.parametrize("size, block_words, vocabulary", [(50, 256, 5_000), (7, 5, 4)])
-def test_matches_brute_force_on_patchwork_and_odd_rows(spark, at_scale, size, block_words, vocabulary):
+def test_matches_brute_force_on_patchwork_and_odd_rows(
+    spark, at_scale, size, block_words, vocabulary
+):
     random = Random(size)
     texts = [prose(random, 300, vocabulary), ["loop"] * 400, ["loop"] * size, ["tick", "tock"] * 90]
     for _ in range(120):
@@ -72,7 +76,9 @@ def test_matches_brute_force_on_patchwork_and_odd_rows(spark, at_scale, size, bl
 def test_spans_are_word_positions_and_the_first_holder_keeps_its_text(spark):
     rows = [(2, "x a b c y a b c"), (1, "a b c a b c")]
     result = remove_repeated_passages(documents(spark, rows), 3).orderBy("doc_id").collect()
-    assert [(row.spans, row.text) for row in result] == [([], rows[1][1]), ([(1, 4), (5, 8)], "x y")]
+    assert [(row.spans, row.text) for row in result] == [
+        ([], rows[1][1]), ([(1, 4), (5, 8)], "x y")
+    ]
 
 
 def test_a_passage_in_every_document_makes_no_popular_block(spark):

@@ -22,7 +22,9 @@ from tests.support import assert_same_rows, table_rows
 
 PIECES, WORDS, BYTES = "piece_bpe_32k.model", "word_bpe_49k.json", "byte_bpe_50k.json"
 
-fragments = st.sampled_from([*"     \n\n\r\t▁'-1", *MARKS, "the", "Ing", "aaa", "'s", "\u0301", "Σ"])
+fragments = st.sampled_from(
+    [*"     \n\n\r\t▁'-1", *MARKS, "the", "Ing", "aaa", "'s", "\u0301", "Σ"]
+)
 tricky_texts = st.lists(fragments | st.sampled_from(LETTERS) | st.text(max_size=2)).map("".join)
 
 

@@ -20,7 +20,9 @@ def brute_force(asking, offered, k):
         return [(i, v) for i, v in rows if i is not None and v is not None and None not in v]
 
     for query_id, query in usable(asking):
-        scores = [(-sum(a * b for a, b in zip(query, v)), i) for i, v in usable(offered) if i != query_id]
+        scores = [
+            (-sum(a * b for a, b in zip(query, v)), i) for i, v in usable(offered) if i != query_id
+        ]
         for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1):
             yield query_id, rank, vec_id, -score
 
@@ -31,7 +33,9 @@ def test_matches_brute_force_with_ties_and_odd_rows(spark, largest, k):
     values = [[random.randint(-largest, largest) for _ in range(4)] for _ in range(200)]
     values += [[largest] * 4] * 100
     rows = list(zip(random.sample(range(1_000), 300), values))
-    odd = [(-1, None), (-2, [1, None]), (None, [1]), (-3, []), (-4, [0] * 4), (-5, [1] * 6), rows[0]]
+    odd = [
+        (-1, None), (-2, [1, None]), (None, [1]), (-3, []), (-4, [0] * 4), (-5, [1] * 6), rows[0]
+    ]
     asking, offered = rows[::9] + odd, rows + odd
     found = search_top_k(vectors(spark, asking), vectors(spark, offered), k, block_rows=32)
     assert_same_rows(found, brute_force(asking, offered, k))

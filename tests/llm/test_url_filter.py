@@ -55,7 +55,9 @@ def test_a_long_list_gives_what_trying_every_rule_gives(spark):
     random = Random(0)
 
     def place(labels, steps):
-        host = ".".join(random.choices(["a", "bb", "c", "dd", "e", "f"], k=random.randint(1, labels)))
+        host = ".".join(
+            random.choices(["a", "bb", "c", "dd", "e", "f"], k=random.randint(1, labels))
+        )
         return host, "".join(random.choices(["/x", "/xy", "/z/"], k=random.randint(0, steps)))
 
     rules = [(*place(3, 2), random.choice(["allow", "block"])) for _ in range(150)]
