@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spokeflow.functions.clock import HOUR, hour_of_day, period_start
 from spokeflow.functions.geo import grid_cell, map_tile
 from spokeflow.functions.names import comparable_title, own_pieces, pieces_of_similar
-from spokeflow.operators.joins import attach
+from spokeflow.operators.joins import attach, block_join
 from spokeflow.operators.proximity import as_other, nearest_neighbours, pairs_within
 from spokeflow.operators.readings import hourly_values
 from spokeflow.operators.stations import sites
@@ -50,9 +50,9 @@ def find_renumbered(records: DataFrame, radius_m: float = 50, max_edits: int = 2
         .drop("piece")
         .distinct()
     )
+    firsts = block_join(checkpointed(alike), named, ["position", "name"])
     return (
-        alike.join(named, ["position", "name"])
-        .join(as_other(named), ["other_position", "other_name"])
+        block_join(firsts, as_other(named), ["other_position", "other_name"])
         .where("station_id < other_station_id")
         .withColumnsRenamed({"station_id": "station_a", "other_station_id": "station_b"})
         .select("station_a", "station_b", "distance_m", "name_edits")

@@ -10,7 +10,7 @@ from spokeflow.functions.geo import grid_cell, z_order
 from spokeflow.operators.joins import attach
 from spokeflow.operators.matching import greedy_matching, stocks_after
 from spokeflow.operators.proximity import pairs_within
-from spokeflow.operators.ranking import running_total
+from spokeflow.operators.ranking import running_max, running_total
 from spokeflow.operators.readings import samples
 from spokeflow.operators.stations import sites
 from spokeflow.operators.timeline import Timeline
@@ -116,18 +116,7 @@ def _settle_stacks(stations: DataFrame, radius_m: float) -> tuple[list[DataFrame
         .transform(running_total, ["position", "is_donor"], ["station_id"], stock, "until")
         .withColumn("before", F.col("until") - stock)
     )
-    own_bikes = F.sequence(F.col("before") + 1, F.least("until", "internal"))
-    transfers = (
-        members.where("before < internal")
-        .withColumn("bike", F.explode(own_bikes))
-        .groupBy("position", "bike")
-        .agg(
-            F.max_by("station_id", "surplus").alias("donor_id"),
-            F.min_by("station_id", "surplus").alias("receiver_id"),
-        )
-        .groupBy("donor_id", "receiver_id")
-        .agg(F.count("*").alias("bikes_moved"), F.lit(0.0).alias("distance_m"))
-    )
+    transfers = _inside_stacks(members)
     in_range = F.when(is_donor, F.col("demand_in_range")).otherwise(F.col("supply_in_range"))
     left = F.least(stock, F.col("until") - F.col("internal"))
     still_open = members.where((left > 0) & (F.col("before") < in_range)).select(
@@ -137,6 +126,22 @@ def _settle_stacks(stations: DataFrame, radius_m: float) -> tuple[list[DataFrame
     return [transfers], checkpointed(unstacked.unionByName(still_open))
 
 
+def _inside_stacks(members: DataFrame) -> DataFrame:
+    """Intersect the donors' ranges of spare bikes with the receivers' ranges of free places."""
+    turn, sides = F.struct("station_id", "until"), {"donor": True, "receiver": False}
+    starts = (
+        members.where("before < internal")
+        .groupBy("position", "before")
+        .agg(*(F.max(F.when(F.col("is_donor") == s, turn)).alias(n) for n, s in sides.items()))
+    )
+    return running_max(starts, ["position"], ["before"], list(sides)).select(
+        F.col("donor.station_id").alias("donor_id"),
+        F.col("receiver.station_id").alias("receiver_id"),
+        (F.least("donor.until", "receiver.until") - F.col("before")).alias("bikes_moved"),
+        F.lit(0.0).alias("distance_m"),
+    )
+
+
 def rebalancing_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed transfers from overfull to underfull stations, shortest distances first."""
     return plan_transfers(dock_readings(spark, data_dir), station_records(spark, data_dir))

@@ -2,9 +2,9 @@
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import groupby, islice
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,19 +24,20 @@ def greedy_matching(stocks: DataFrame, pairs: DataFrame) -> DataFrame:
 
     Returns ``rank, donor_id, receiver_id, moved`` for the pairs that move something.
 
-    Stations are dealt to tasks by region, each with all its pairs. A task scans them in order and
-    keeps bounds on what its own stations have left; of the others it knows only the stock. A move
+    Stations are dealt to tasks by region, each with all its pairs. A task works out bounds on what
+    its own stations have left before each pair; of the others it knows only the stock. A move
     whose bounds meet is certain. Certain moves are booked, which exhausts at least one station
-    each, and the scan is repeated on the pairs that are still open, mostly those along borders.
+    each, and the pass is repeated on the pairs that are still open, mostly those along borders.
     """
-    booked = []
-    open_pairs = _with_stocks(pairs, stocks)
+    pairs = pairs.select(*_PAIR)
+    for side in _SIDES:
+        names = (f"{side}_id", f"{side}_stock", f"{side}_region")
+        pairs = pairs.join(stocks.select("station_id", "stock", "region").toDF(*names), names[0])
+    booked, pairs = [], stored(pairs)
     while True:
-        moves = stored(_certain_moves(open_pairs))
-        booked.append(moves)
-        stocks = stocks_after(stocks, moves)
-        open_pairs = _with_stocks(open_pairs, stocks)
-        if open_pairs.isEmpty():
+        booked.append(stored(_certain_moves(pairs)))
+        pairs = stored(_still_open(pairs, booked[-1]))
+        if pairs.isEmpty():
             return reduce(DataFrame.unionByName, booked)
 
 
@@ -55,12 +56,16 @@ def stocks_after(stocks: DataFrame, moves: DataFrame) -> DataFrame:
     )
 
 
-def _with_stocks(pairs: DataFrame, stocks: DataFrame) -> DataFrame:
-    pairs = pairs.select(*_PAIR)
+def _still_open(pairs: DataFrame, moves: DataFrame) -> DataFrame:
     for side in _SIDES:
-        names = (f"{side}_id", f"{side}_stock", f"{side}_region")
-        pairs = pairs.join(stocks.select("station_id", "stock", "region").toDF(*names), names[0])
-    return stored(pairs)
+        used = moves.groupBy(f"{side}_id").agg(F.sum("moved").alias("used"))
+        pairs = (
+            pairs.join(used, f"{side}_id", "left")
+            .withColumn(f"{side}_stock", F.col(f"{side}_stock") - F.zeroifnull("used"))
+            .where(f"{side}_stock > 0")
+            .drop("used")
+        )
+    return pairs
 
 
 def _certain_moves(pairs: DataFrame) -> DataFrame:
@@ -72,7 +77,7 @@ def _certain_moves(pairs: DataFrame) -> DataFrame:
         pairs.select(*_PAIR, "donor_stock", "receiver_stock", F.inline(F.array(*ends)))
         .repartitionByRange("region", "owner")
         .sortWithinPartitions(*_PAIR)
-        .mapInPandas(_scan_partition, ", ".join(f"{c} bigint" for c in (*_PAIR, "least", "most")))
+        .mapInArrow(_scan_partition, ", ".join(f"{c} bigint" for c in (*_PAIR, "least", "most")))
     )
     return (
         bounds.groupBy(*_PAIR)
@@ -82,26 +87,34 @@ def _certain_moves(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _scan_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    bounds = _bounds_before_pairs(row for batch in batches for row in batch.itertuples(index=False))
-    while chunk := list(islice(bounds, 10_000)):
-        yield pd.DataFrame(chunk, columns=[*_PAIR, "least", "most"])
-
-
-def _bounds_before_pairs(ends: Iterator[tuple]) -> Iterator[tuple]:
-    """For each end of a pair that may move something, the least and most its owner has left."""
-    left = {}
-    for pair, group in groupby(ends, lambda end: end[:5]):
-        rank, donor, receiver, *stocks = pair
-        owners = {end.owner for end in group}
-        before = {
-            station: left.get(station, (stock, stock)) if station in owners else (0, stock)
-            for station, stock in zip((donor, receiver), stocks)
-        }
-        if any(most == 0 for _, most in before.values()):
-            continue
-        for owner in owners:
-            least, most = before[owner]
-            other_least, other_most = before[receiver if owner == donor else donor]
-            left[owner] = (max(least - other_most, 0), max(most - other_least, 0))
-            yield rank, donor, receiver, least, most
+def _scan_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each end of a pair that may move something, the least and most its owner has left.
+
+    A station loses at least the least, and at most the most, of its earlier partners. Both bounds
+    of all ends are tightened by that rule at once, until none changes.
+    """
+    if not (batches := list(batches)):
+        return
+    table = pa.concat_batches(batches)
+    owner, donor, receiver = (table[c].to_numpy() for c in ("owner", "donor_id", "receiver_id"))
+    stocks = np.stack([table[f"{side}_stock"].to_numpy() for side in _SIDES])
+    stock, partner_stock = np.where(owner == donor, stocks, stocks[::-1])
+
+    # Ends that other tasks hold get fixed bounds, stored behind those of this task's ends.
+    bounds = np.stack([np.zeros(2 * len(owner), np.int64), np.append(stock, partner_stock)])
+    partner = len(owner) + np.arange(len(owner))
+    both = np.flatnonzero((donor[1:] == donor[:-1]) & (receiver[1:] == receiver[:-1]))
+    partner[both], partner[both + 1] = both + 1, both
+
+    ends = np.argsort(owner, kind="stable")
+    while True:
+        offers = bounds[::-1, partner[ends]]
+        earlier = offers.cumsum(axis=1) - offers
+        earlier -= earlier[:, np.searchsorted(owner[ends], owner[ends])]
+        tighter = np.maximum(stock[ends] - earlier, 0)
+        if (tighter == bounds[:, ends]).all():
+            break
+        bounds[:, ends] = tighter
+        ends = ends[(tighter[1] > 0) & (bounds[1, partner[ends]] > 0)]
+    pairs = table.select(_PAIR).take(ends)
+    yield pa.record_batch([*pairs.columns, *bounds[:, ends]], [*_PAIR, "least", "most"])

@@ -1,6 +1,6 @@
 """Order within groups, without ever sorting a whole group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,19 +45,39 @@ def running_total(
     Every stretch adds up its own rows and then the totals of the stretches before it, so a large
     key is shared by many tasks. Keys must not be null, and ``order`` must have no ties in a key.
     """
+    totals = {name: F.sum(value)}
+    return _running(rows, keys, order, totals, F.sum, lambda own, past: own + F.zeroifnull(past))
+
+
+def running_max(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """Replace each of ``columns`` by its greatest value so far; see ``running_total``."""
+    return _running(rows, keys, order, {name: F.max(name) for name in columns}, F.max, F.greatest)
+
+
+def _running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    aggregates: Mapping[str, Column],
+    merge: Callable[[str], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
     rows = cut_into_stretches(rows, [*keys, *order])
     part = [*keys, "stretch"]
     inside = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     earlier = Window.partitionBy(*keys).orderBy("stretch").rowsBetween(
         Window.unboundedPreceding, -1
     )
+    before = F.struct(*(merge(name).over(earlier).alias(name) for name in aggregates))
     carried = (
         rows.groupBy(*part)
-        .agg(F.sum(value).alias("total"))
-        .select(*part, F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("carried"))
-    )
-    return (
-        rows.join(carried, part)
-        .withColumn(name, F.sum(value).over(inside) + F.col("carried"))
-        .drop("stretch", "carried")
+        .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+        .select(*part, before.alias("carried"))
     )
+    results = {
+        name: combine(aggregate.over(inside), F.col("carried")[name])
+        for name, aggregate in aggregates.items()
+    }
+    return rows.join(carried, part).withColumns(results).drop("stretch", "carried")
