@@ -2,92 +2,165 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.analytics.rebalancing import imbalances
-from spokeflow.functions.geo import EARTH_RADIUS_M, in_space, z_order
+from spokeflow.functions.geo import distance_m, distance_matrix, in_space, is_believable
 from spokeflow.operators.joins import attach
-from spokeflow.operators.ranking import running_total
-from spokeflow.operators.readings import is_spike, samples
+from spokeflow.operators.proximity import along_curve
+from spokeflow.operators.ranking import greatest_per_key, least_per_key
+from spokeflow.operators.readings import SPIKE_FACTOR, docks, hourly_values, is_spike
 from spokeflow.operators.stations import sites
-from spokeflow.session import task_count
-from spokeflow.sources.tables import dock_readings, station_records
+from spokeflow.session import stored, task_count
+from spokeflow.sources.tables import dock_readings, read_table, station_records
 
 _STOP_SCHEMA = (
-    "folder string, tour_no int, stop_no int, station_id bigint, latitude double, "
-    "longitude double, bikes_loaded bigint, truck_load bigint, leg_m double"
+    "folder string, tour_no bigint, stop_no int, station_id bigint, latitude double, "
+    "longitude double, bikes_loaded bigint, truck_load bigint, leg_m double, runs bigint"
 )
 
 
 def plan_tours(
-    readings: DataFrame, records: DataFrame, truck_bikes: int = 25, stations_per_tour: int = 50
+    readings: DataFrame,
+    records: DataFrame,
+    depots: DataFrame,
+    truck_bikes: int = 25,
+    stations_per_tour: int = 50,
+    attempts: int = 32,
+    spike_factor: float = SPIKE_FACTOR,
 ) -> DataFrame:
     """Truck tours, one row per stop, after which every located station in service is half full.
 
-    Each network is cut along a space-filling curve into equal districts of one truck's size, and
-    the districts are planned side by side. A tour starts and ends at a depot in the middle of its
-    district, shown without a ``station_id``, which also supplies or takes what the district as a
-    whole lacks or has over. ``bikes_loaded`` is negative where bikes are dropped off.
+    Every tour starts and ends at its network's one depot, shown without a ``station_id``, which
+    also supplies or takes what the stations lack or have over. That is the newest of ``depots``
+    with a believable position, or else the place of the most central station. ``truck_bikes``
+    applies where the depot states no capacity. ``bikes_loaded`` is negative for a drop-off.
+
+    A network is cut along a space-filling curve into districts of one tour each, which are planned
+    side by side; each keeps the shortest of ``attempts`` searches. What a station has beyond two
+    truckloads goes in full loads straight to or from the depot: a tour that is driven ``runs``
+    times. So all driving is the sum of ``leg_m`` times ``runs``.
     """
+
+    def believable(hours: DataFrame) -> DataFrame:
+        return hours.withColumn("is_spike", is_spike(docks(), spike_factor)).where("NOT is_spike")
+
     in_service = sites(records).where(~F.col("in_service").eqNullSafe(False))
-    stations = imbalances(samples(readings).where(~is_spike()), in_service)
-    sizes = stations.groupBy("folder").agg(F.count("*").alias("size"))
-    along_curve = running_total(
-        stations.withColumn("curve", z_order(F.col("position"))),
-        keys=["folder"],
-        order=["curve", "station_id"],
-        value=F.lit(1),
-        name="place",
+    uneven = imbalances(hourly_values(readings).transform(believable), in_service)
+    runs = F.greatest(F.expr("(abs(surplus) - 1) DIV capacity") - 1, F.lit(0))
+    stations = stored(
+        attach(along_curve(uneven, "folder"), _home_depots(uneven, depots, truck_bikes), ["folder"])
+        .withColumn("runs", runs)
+        .withColumn("full_load", F.signum("surplus").cast("bigint") * F.col("capacity"))
+        .withColumn("districts", F.ceil(F.col("size") / stations_per_tour))
     )
-    tours = F.ceil(F.col("size") / stations_per_tour)
-    districts = attach(along_curve, sizes, ["folder"]).select(
+    districts = stations.select(
         "folder",
-        F.ceil(F.col("place") * tours / F.col("size")).cast("int").alias("tour_no"),
+        F.ceil(F.col("place") * F.col("districts") / F.col("size")).alias("tour_no"),
         "station_id",
-        "surplus",
-        "position.*",
-        F.array(*in_space(F.col("position"))).alias("point"),
+        (F.col("surplus") - F.col("runs") * F.col("full_load")).alias("surplus"),
+        "capacity",
+        *(_coordinates(F.col(place)).alias(place) for place in ("position", "depot")),
     )
     return (
         districts.repartition(task_count(readings.sparkSession), "folder", "tour_no")
         .groupBy("folder", "tour_no")
-        .applyInPandas(lambda district: _tour_stops(district, truck_bikes), _STOP_SCHEMA)
+        .applyInPandas(lambda district: _tour_stops(district, attempts), _STOP_SCHEMA)
+        .unionByName(_shuttles(stations))
     )
 
 
-def _tour_stops(district: pd.DataFrame, truck_bikes: int) -> pd.DataFrame:
+def _home_depots(stations: DataFrame, depots: DataFrame, truck_bikes: int) -> DataFrame:
+    axes = in_space(F.col("position"))
+    middles = stations.groupBy("folder").agg(F.array(*map(F.avg, axes)).alias("middle"))
+    off_centre = F.round(sum(F.pow(axis - F.col("middle")[n], 2) for n, axis in enumerate(axes)))
+    placed = attach(stations, middles, ["folder"])
+    central = least_per_key(placed, ["folder"], [off_centre, "station_id"])
+    listed = greatest_per_key(depots.where(is_believable(depots.center)), ["folder"], ["depot_id"])
+    capacity = F.when(F.col("truck_capacity") > 0, F.col("truck_capacity")).otherwise(truck_bikes)
+    return central.join(listed, "folder", "left").select(
+        "folder", F.coalesce("center", "position").alias("depot"), capacity.alias("capacity")
+    )
+
+
+def _coordinates(position: Column) -> Column:
+    return F.array(position["latitude"], position["longitude"], *in_space(position))
+
+
+def _shuttles(stations: DataFrame) -> DataFrame:
+    stop_no, load = F.col("stop_no"), F.col("full_load")
+    outward, homeward = F.greatest(-load, F.lit(0)), F.greatest(load, F.lit(0))
+    place = F.when(stop_no == 2, F.col("position")).otherwise(F.col("depot"))
+    leg = F.when(stop_no == 1, 0.0).otherwise(distance_m(F.col("position"), F.col("depot")))
+    stops = stations.where("runs > 0").withColumn("stop_no", F.explode(F.lit([1, 2, 3])))
+    return stops.select(
+        "folder",
+        (F.col("districts") + F.col("place")).alias("tour_no"),
+        stop_no,
+        F.when(stop_no == 2, F.col("station_id")).alias("station_id"),
+        *(place[axis].alias(axis) for axis in ("latitude", "longitude")),
+        F.element_at(F.array(outward, load, -homeward), stop_no).alias("bikes_loaded"),
+        F.element_at(F.array(outward, homeward, F.lit(0)), stop_no).alias("truck_load"),
+        leg.alias("leg_m"),
+        "runs",
+    )
+
+
+def _tour_stops(district: pd.DataFrame, attempts: int) -> pd.DataFrame:
     district = district.sort_values("station_id", ignore_index=True)
-    points = np.stack(district["point"].to_list())
-    chords = np.linalg.norm(points[:, None] - points, axis=2)
-    metres = 2 * EARTH_RADIUS_M * np.arcsin(np.minimum(chords / (2 * EARTH_RADIUS_M), 1))
-    # The depot stands beside the most central station and is the last row and column.
-    sources = np.append(np.arange(len(district)), metres.sum(axis=1).argmin())
-    metres = metres[np.ix_(sources, sources)]
-
-    places, loaded = _greedy_tour(metres, district["surplus"].to_numpy(), truck_bikes)
-    _shorten_tour(metres, places, loaded, truck_bikes)
-    stops = district.iloc[sources[places]].drop(columns=["surplus", "point"])
-    return stops.assign(
-        stop_no=np.arange(1, len(places) + 1),
-        station_id=stops["station_id"].astype("Int64").mask(places == len(district)),
-        bikes_loaded=loaded,
-        truck_load=loaded.cumsum(),
-        leg_m=np.append(0.0, metres[places[:-1], places[1:]]),
+    shared = district.iloc[0]
+    coordinates = np.stack([*district["position"], shared["depot"]])
+    metres = distance_matrix(coordinates[:, 2:], coordinates[:, 2:])
+    surplus = district["surplus"].to_numpy()
+    places, loaded = short_tour(metres, surplus, shared["capacity"], attempts)
+    return pd.DataFrame(
+        {
+            "folder": shared["folder"],
+            "tour_no": shared["tour_no"],
+            "stop_no": np.arange(1, len(places) + 1),
+            "station_id": district["station_id"].astype("Int64").reindex(places).array,
+            "latitude": coordinates[places, 0],
+            "longitude": coordinates[places, 1],
+            "bikes_loaded": loaded,
+            "truck_load": loaded.cumsum(),
+            "leg_m": np.append(0.0, metres[places[:-1], places[1:]]),
+            "runs": 1,
+        }
     )
 
 
+def short_tour(
+    metres: np.ndarray, surplus: np.ndarray, truck_bikes: int, attempts: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places of a tour and the bikes loaded at each. The last of ``metres`` is the depot."""
+    random, tours = np.random.default_rng(0), []
+    for daring in 3 * np.linspace(0, 1, attempts) ** 2:
+        tours.append(_greedy_tour(metres, surplus, truck_bikes, random, daring))
+        _shorten_tour(metres, *tours[-1], truck_bikes)
+    return min(tours, key=lambda tour: metres[tour[0][:-1], tour[0][1:]].sum())
+
+
 def _greedy_tour(
-    metres: np.ndarray, surplus: np.ndarray, truck_bikes: int
+    metres: np.ndarray,
+    surplus: np.ndarray,
+    truck_bikes: int,
+    random: np.random.Generator,
+    daring: float,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Always drive to a near station that the truck can serve, or else to the depot."""
+    """Always drive to a near station that the truck can serve, or else to the depot.
+
+    With ``daring`` above 0, the load taken from the depot and the choice of station vary.
+    """
     left, depot = surplus.copy(), len(surplus)
     place, load, stops = depot, 0, []
     while True:
         if place == depot:
-            amount = np.clip(-left.sum(), 0, truck_bikes) - load
+            least, most = np.clip([-left.sum(), -left[left < 0].sum()], 0, truck_bikes)
+            choices = [least, most, random.integers(least, most + 1)] if daring else [least]
+            amount = random.choice(choices) - load
         else:
-            amount = np.clip(left[place], -load, truck_bikes - load)
+            amount = min(max(left[place], -load), truck_bikes - load)
             left[place] -= amount
         load += amount
         stops.append((place, amount))
@@ -97,6 +170,7 @@ def _greedy_tour(
         (useful,) = possible.nonzero()
         # A station that can only be served in part needs another visit, so it counts as farther.
         cost = metres[place, useful] * left[useful] / possible[useful]
+        cost *= random.lognormal(0, daring, len(useful))
         place = useful[cost.argmin()] if len(useful) else depot
 
 
@@ -126,4 +200,5 @@ def _shorten_tour(
 
 def rebalancing_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service truck tours that restore every network's balance with little driving."""
-    return plan_tours(dock_readings(spark, data_dir), station_records(spark, data_dir))
+    depots = read_table(spark, data_dir, "truck_depots")
+    return plan_tours(dock_readings(spark, data_dir), station_records(spark, data_dir), depots)

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +33,12 @@ def in_space(position: Column) -> list[Column]:
     ]
 
 
+def distance_matrix(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The great-circle distances between two small sets of points ``in_space``."""
+    chords = np.linalg.norm(points[:, None] - others, axis=2)
+    return 2 * EARTH_RADIUS_M * np.arcsin(np.minimum(chords / (2 * EARTH_RADIUS_M), 1))
+
+
 def grid_cell(position: Column, edge_m: float) -> Column:
     """The cube of a grid in space that holds the position."""
     return F.array(*(F.floor(axis / edge_m) for axis in in_space(position)))
@@ -62,6 +69,11 @@ def is_on_earth(position: Column) -> Column:
     return F.coalesce(in_range, F.lit(False))
 
 
+def is_believable(position: Column) -> Column:
+    """Whether a position is on Earth, and not the placeholder (0, 0)."""
+    return is_on_earth(position) & ((position["latitude"] != 0) | (position["longitude"] != 0))
+
+
 def ring_area_m2(ring: Column) -> Column:
     """The shoelace area of a small closed ring, on the plane that touches its first point."""
     origin = ring[0]

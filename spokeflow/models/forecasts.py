@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.clock import HOUR, hour_of_day, is_weekend, period_start
 from spokeflow.models.evaluation import DEFAULT_TEST_START, hour_no_of, report_scores
-from spokeflow.operators.readings import hourly_values, is_spike
+from spokeflow.operators.readings import SPIKE_FACTOR, docks, hourly_values, is_spike
 from spokeflow.session import cached, checkpointed, scratch_path
 from spokeflow.sources.tables import dock_readings
 
@@ -26,14 +26,18 @@ _DECIMALS = 4
 
 
 def forecast_bikes(
-    readings: DataFrame, path: str, test_start: datetime = DEFAULT_TEST_START, hours_ahead: int = 3
+    readings: DataFrame,
+    path: str,
+    test_start: datetime = DEFAULT_TEST_START,
+    hours_ahead: int = 3,
+    spike_factor: float = SPIKE_FACTOR,
 ) -> DataFrame:
     """Fit a linear model of the change in bikes, store it, and score the test period.
 
     The test errors of the model and of predicting no change are stored beside it.
     """
     level, docks = F.col("level"), F.col("docks")
-    known = _hours(readings).withColumns(
+    known = _hours(readings, spike_factor).withColumns(
         {"actual_bikes": _later("bikes", hours_ahead), "target": _later("trusted", hours_ahead)}
     )
     change = F.col("target") - level
@@ -73,7 +77,10 @@ def forecast_bikes(
 
 
 def forecast_stockouts(
-    readings: DataFrame, path: str, test_start: datetime = DEFAULT_TEST_START
+    readings: DataFrame,
+    path: str,
+    test_start: datetime = DEFAULT_TEST_START,
+    spike_factor: float = SPIKE_FACTOR,
 ) -> DataFrame:
     """Fit a logistic model of running empty within two hours, store it, and score the test period.
 
@@ -81,7 +88,7 @@ def forecast_stockouts(
     the best constant.
     """
     level = F.col("level")
-    ahead = _hours(readings).withColumns(
+    ahead = _hours(readings, spike_factor).withColumns(
         {"first": _later("bikes", 1), "second": _later("bikes", 2)}
     )
     lowest = F.least("first", "second")
@@ -124,11 +131,10 @@ def _by_hour() -> WindowSpec:
     return Window.partitionBy("station_id").orderBy("hour_no")
 
 
-def _hours(readings: DataFrame) -> DataFrame:
+def _hours(readings: DataFrame, spike_factor: float) -> DataFrame:
     """Hourly values with the last believable ``level`` of bikes and summaries of the past."""
     so_far = _by_hour().rowsBetween(Window.unboundedPreceding, 0)
-    docks = F.col("bikes").cast("double") + F.col("locks")
-    is_trusted = ~is_spike() & (docks > 0)
+    is_trusted = F.col("is_trusted")
 
     def last_trusted(value: Column) -> Column:
         return F.coalesce(F.last(F.when(is_trusted, value), True).over(so_far), F.lit(0.0))
@@ -136,8 +142,9 @@ def _hours(readings: DataFrame) -> DataFrame:
     return (
         hourly_values(readings)
         .rows.select("station_id", "hour_no", "bikes", "locks")
+        .withColumn("is_trusted", ~is_spike(docks(), spike_factor) & (docks() > 0))
         .withColumn("trusted", F.when(is_trusted, F.col("bikes")))
-        .withColumns({"level": last_trusted(F.col("bikes")), "docks": last_trusted(docks)})
+        .withColumns({"level": last_trusted(F.col("bikes")), "docks": last_trusted(docks())})
         .withColumn("trend", F.coalesce(F.col("level") - _later("level", -1), F.lit(0.0)))
         .withColumns(
             {

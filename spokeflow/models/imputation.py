@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.clock import HOUR, hour_of_day, is_weekend, period_no, period_start
 from spokeflow.models.evaluation import DEFAULT_TEST_START, hour_no_of, report_scores
-from spokeflow.operators.readings import is_spike, is_usable, settled_readings
+from spokeflow.operators.readings import SPIKE_FACTOR, docks, is_spike, is_usable, settled_readings
 from spokeflow.session import checkpointed, scratch_path
 from spokeflow.sources.tables import dock_readings
 
@@ -18,7 +18,11 @@ HIDDEN_HOURS = (6, 7, 8, 9)
 _MEMORY = 0.9
 
 
-def impute_bikes(readings: DataFrame, test_start: datetime = DEFAULT_TEST_START) -> DataFrame:
+def impute_bikes(
+    readings: DataFrame,
+    test_start: datetime = DEFAULT_TEST_START,
+    spike_factor: float = SPIKE_FACTOR,
+) -> DataFrame:
     """Estimates for ``offline`` hours, and for ``hidden`` hours whose true value is known.
 
     An estimate is the station's usual level at that hour, plus its departures from the usual at
@@ -29,12 +33,13 @@ def impute_bikes(readings: DataFrame, test_start: datetime = DEFAULT_TEST_START)
     is_hidden = hour_of_day("hour_no").isin(*HIDDEN_HOURS) & (
         F.col("hour_no") >= hour_no_of(test_start)
     )
-    is_trusted = is_usable() & ~is_hidden & ~is_spike() & (F.greatest("bikes", "locks") > 0)
+    shown_at = F.when(is_usable() & ~is_hidden & (docks() > 0), F.col("updated_at"))
 
     def per_hour(rows: DataFrame) -> DataFrame:
         return rows.groupBy("station_id", "hour_no").agg(
             F.max_by("bikes", F.when(is_usable(), F.col("updated_at"))).alias("actual_bikes"),
-            F.max_by("bikes", F.when(is_trusted, F.col("updated_at"))).alias("known"),
+            F.max_by("bikes", shown_at).alias("known"),
+            F.max_by(docks(), shown_at).alias("docks"),
         )
 
     by_hour = settled_readings(readings).with_columns(hour_no=period_no("updated_at", HOUR))
@@ -43,7 +48,10 @@ def impute_bikes(readings: DataFrame, test_start: datetime = DEFAULT_TEST_START)
     carried = F.coalesce(
         last_shown.over(Window.partitionBy("station_id").orderBy("hour_no")), F.lit(0)
     )
-    hours = by_hour.transform(per_hour).rows.withColumns({"kind": kind, "carried_bikes": carried})
+    known = F.when(~is_spike(F.col("docks"), spike_factor), F.col("known"))
+    hours = by_hour.transform(per_hour).rows.withColumns(
+        {"kind": kind, "carried_bikes": carried, "known": known}
+    )
     return _with_estimates(hours).where("kind IS NOT NULL").select(
         "station_id",
         period_start("hour_no", HOUR).alias("hour_start"),

@@ -1,144 +1,192 @@
-"""Rides between stations, estimated from their counts alone with a gravity model."""
+"""Rides between stations, estimated from their counts alone with a gravity model.
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+The model is fitted between the zones of a network, at any distance. In a network of ordinary size
+every station is a zone. A very large one has zones of neighbouring stations, whose rides are
+split back to their members in proportion to the counts.
+"""
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokeflow.analytics.flows import is_truck_visit
-from spokeflow.functions.clock import DAY, HOUR, period_no, period_start
-from spokeflow.functions.geo import grid_cell
-from spokeflow.operators.joins import Lookup, attach
-from spokeflow.operators.proximity import pairs_within
-from spokeflow.operators.ranking import least_per_key
-from spokeflow.operators.readings import is_spike, samples, steps
+from spokeflow.functions.clock import HOUR, period_no, period_start
+from spokeflow.functions.geo import distance_m, distance_matrix, in_space
+from spokeflow.operators.proximity import along_curve
+from spokeflow.operators.readings import SPIKE_FACTOR, docks, samples, steps
 from spokeflow.operators.stations import sites
-from spokeflow.session import checkpointed, stored, task_count
+from spokeflow.session import stored, task_count
 from spokeflow.sources.tables import dock_readings, station_records
 
-# A station's day is one row with a value per hour, which makes every join 24 times smaller.
-_HOURS = range(24)
-_STATION_DAY = ["station_id", "day_no"]
-
+_FLOWS = (
+    "folder string, hour_no bigint, origin_zone bigint, origin_offset bigint, origin_total bigint, "
+    "destination_zone bigint, destination_offset bigint, destination_total bigint, rides bigint, "
+    "fit_residual double"
+)
+_MARGINS = {"origin": "taken", "destination": "returned"}
 
-def hourly_turnover(readings: DataFrame) -> DataFrame:
-    """The bikes ``taken`` and ``returned`` by riders in each hour of each station's days."""
+# The weight of the longest rides, and of a pick-up that no other station's returns explain.
+_LEAST_WEIGHT = 1e-3
 
-    def by_hour(bikes: Column) -> Column:
-        return F.array(*(F.sum(F.when(F.col("hour") == h, bikes).otherwise(0)) for h in _HOURS))
-
-    def per_day(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(_STATION_DAY).agg(
-            by_hour(F.greatest(-F.col("change"), F.lit(0))).alias("taken"),
-            by_hour(F.greatest("change", F.lit(0))).alias("returned"),
-        )
 
-    trusted = samples(readings).where(~is_spike() & (F.greatest("bikes", "locks") > 0))
-    rides = steps(trusted, HOUR).where((F.col("change") != 0) & ~is_truck_visit())
-    timed = rides.with_columns(day_no=period_no("updated_at", DAY), hour=F.hour("updated_at"))
-    return timed.transform(per_day).rows
+def hourly_turnover(readings: DataFrame, spike_factor: float = SPIKE_FACTOR) -> DataFrame:
+    """The bikes ``taken`` and ``returned`` by riders per station and hour, with its ``folder``.
 
+    Truck visits are no rides, nor are steps in which the docks change by over ``spike_factor``.
+    """
 
-def pool_by_square(
-    turnover: DataFrame, located: DataFrame, square_m: float = 50
-) -> tuple[DataFrame, DataFrame]:
-    """Both inputs with the stations of one network and square merged into the one of least id.
+    def per_hour(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("station_id", period_no("updated_at", HOUR).alias("hour_no")).agg(
+            F.max("folder").alias("folder"),
+            F.sum(F.greatest(-F.col("change"), F.lit(0))).alias("taken"),
+            F.sum(F.greatest("change", F.lit(0))).alias("returned"),
+        )
 
-    Counts cannot tell such stations apart as ends of a ride. Merging them also bounds how many
-    others are within riding distance of a station, however many ids a feed puts on one spot.
-    """
-    square = ["folder", "square"]
-    in_squares = located.withColumn("square", grid_cell(F.col("position"), square_m))
-    leads = checkpointed(least_per_key(in_squares, square, ["station_id"]))
-    lead_of = attach(in_squares, leads.select(*square, F.col("station_id").alias("lead")), square)
-    totals = [
-        F.array(*(F.sum(F.col(margin)[hour]) for hour in _HOURS)).alias(margin)
-        for margin in ("taken", "returned")
-    ]
-    pooled = turnover.join(lead_of, "station_id").groupBy(
-        F.col("lead").alias("station_id"), "day_no"
-    )
-    return checkpointed(pooled.agg(*totals)), leads.drop("square")
+    is_steady = F.try_divide(docks(), docks("previous_")).between(1 / spike_factor, spike_factor)
+    changes = steps(samples(readings).where(docks() > 0), HOUR).where(F.col("change") != 0)
+    return changes.where(is_steady & ~is_truck_visit()).transform(per_hour).rows
 
 
-def expected_trips(
+def estimate_trips(
     turnover: DataFrame,
     located: DataFrame,
-    longest_ride_m: float = 3000,
-    typical_ride_m: float = 1000,
-    sweeps: int = 3,
+    typical_ride_m: float = 700,
+    tolerance: float = 0.001,
+    zones: int = 256,
 ) -> DataFrame:
-    """The expected ``rides`` per hour of a day from each station to others in its network.
+    """Whole ``rides`` per hour and pair of stations that add up to exactly the bikes taken.
 
     Rides from a to b are a factor of a, times a factor of b, times a weight that decays with the
-    distance. Iterative proportional fitting sets the factors so that the rides from a station add
-    up to the bikes taken there, and those to a station come close to the bikes returned.
+    distance. The factors are fitted until the share of an hour's rides that end elsewhere than
+    the returns say, its ``fit_residual``, is within ``tolerance``. Rides have no destination if
+    their station has no position, or if no other station's returns account for them.
+
+    A network of n stations has ``zones`` zones, or the square root of n if that is more.
     """
-    links = Lookup(
-        pairs_within(located, located, longest_ride_m, by=["folder"])
-        .where("station_id <> other_station_id")
-        .select("station_id", "other_station_id", "distance_m")
-        .withColumn("weight", F.exp(-F.col("distance_m") / typical_ride_m)),
-        ["other_station_id"],
+    zone_count = F.least("size", F.greatest(F.lit(zones), F.ceil(F.sqrt("size"))))
+    zoned = along_curve(located.select("station_id", "folder", "position"), "folder").select(
+        "station_id",
+        F.col("folder").alias("network"),
+        "position",
+        F.ceil(F.col("place") * zone_count / F.col("size")).alias("zone"),
     )
-    weighted = [F.col("weight") * F.get("other_factor", hour) for hour in _HOURS]
-    attraction = F.array(*map(F.sum, weighted)).alias("attraction")
-
-    def seen_from_neighbours(factors: DataFrame) -> DataFrame:
-        # Each row fans out to all its links, so there is far more work than its bytes suggest.
-        spread = factors.repartition(task_count(factors.sparkSession), "station_id")
-        return links.attach_to(spread.toDF("other_station_id", "day_no", "other_factor"), "inner")
-
-    def fit(margin: str, other_side: DataFrame) -> DataFrame:
-        totals = seen_from_neighbours(other_side).groupBy(_STATION_DAY).agg(attraction)
-        factor = F.zip_with(
-            margin, "attraction", lambda a, b: F.nvl(F.try_divide(a, b), F.lit(0.0))
+    hours = stored(
+        turnover.join(zoned, "station_id", "left").withColumn("folder", F.nvl("network", "folder"))
+    )
+    members = hours.where("zone IS NOT NULL")
+    flows = (
+        members.groupBy("folder", "hour_no", "zone")
+        .agg(
+            *(F.sum(margin).alias(margin) for margin in _MARGINS.values()),
+            *(F.round(F.avg(axis)).alias(n) for n, axis in zip("xyz", in_space(F.col("position")))),
+            F.count("*").alias("stations"),
         )
-        fitted = totals.join(turnover, _STATION_DAY).select(*_STATION_DAY, factor.alias("factor"))
-        return stored(fitted)
-
-    destinations = turnover.select(*_STATION_DAY, F.col("returned").cast("array<double>"))
-    for _ in range(sweeps):
-        destinations = fit("returned", fit("taken", destinations))
-    origins = fit("taken", destinations).join(located.select("station_id", "folder"), "station_id")
-    rides = F.array(*(F.get("factor", hour) * weighted[hour] for hour in _HOURS))
-    return (
-        seen_from_neighbours(destinations)
-        .join(origins, _STATION_DAY)
-        .select("folder", *_STATION_DAY, "other_station_id", "distance_m", rides.alias("rides"))
+        .withColumn("day_no", F.floor(F.col("hour_no") / 24))
+        .withColumn("lot", F.pmod(F.xxhash64("folder", "hour_no", "zone"), F.lit(1000)) / 1000)
+        .repartition(task_count(turnover.sparkSession), "folder", "day_no")
+        .groupBy("folder", "day_no")
+        .applyInPandas(lambda day: _day_flows(day, typical_ride_m, tolerance), _FLOWS)
+    )
+    pairs = _to_stations(_to_stations(flows, members, "origin"), members, "destination")
+    elsewhere = F.col("destination_id") != F.col("origin_id")
+    length = distance_m(F.col("origin_position"), F.col("destination_position"))
+    unlocated = hours.where("zone IS NULL AND taken > 0").selectExpr(
+        "folder", "hour_no", "station_id AS origin_id", "taken AS rides"
+    )
+    return pairs.unionByName(unlocated, allowMissingColumns=True).select(
+        "folder",
+        period_start("hour_no", HOUR).alias("hour_start"),
+        "origin_id",
+        F.when(elsewhere, F.col("destination_id")).alias("destination_id"),
+        F.when(elsewhere, length).alias("distance_m"),
+        "rides",
+        "fit_residual",
     )
 
 
-def whole_trips(expected: DataFrame) -> DataFrame:
-    """Expected rides as whole ones, one row per hour and pair that has any.
+def fit_gravity(
+    weights: np.ndarray, taken: np.ndarray, returned: np.ndarray, tolerance: float
+) -> tuple[np.ndarray, float]:
+    """Each origin's shares of the destinations by iterative proportional fitting, and the residual.
 
-    Each origin's running total is cut at whole numbers after a pseudo-random offset. Its total is
-    kept, every pair is right on average, and the result grows with the rides and not the pairs.
+    All weights and counts must be positive, which guarantees convergence.
     """
-    so_far = (
-        Window.partitionBy(_STATION_DAY)
-        .orderBy("distance_m", "other_station_id")
-        .rowsBetween(Window.unboundedPreceding, 0)
+    leaving, wanted = taken / taken.sum(), returned / returned.sum()
+    pull = wanted.copy()
+    while True:
+        arriving = pull * (leaving / (weights @ pull) @ weights)
+        if (residual := np.abs(arriving - wanted).sum() / 2) <= tolerance:
+            return weights * pull / (weights @ pull)[:, None], residual
+        pull *= wanted / arriving
+
+
+def _day_flows(day: pd.DataFrame, decay_m: float, tolerance: float) -> pd.DataFrame:
+    columns = {name: values.to_numpy() for name, values in day.sort_values("zone").items()}
+    hours = []
+    for hour_no in np.unique(columns["hour_no"][columns["taken"] > 0]):
+        hour = {name: values[columns["hour_no"] == hour_no] for name, values in columns.items()}
+        hours.append(pd.DataFrame({"hour_no": hour_no, **_hour_flows(hour, decay_m, tolerance)}))
+    return pd.concat(hours).assign(folder=columns["folder"][0]) if hours else pd.DataFrame()
+
+
+def _hour_flows(hour: dict[str, np.ndarray], decay_m: float, tolerance: float) -> dict:
+    """The whole rides between zones, each flow with its place among the rides of its two zones."""
+    origins, targets = (np.flatnonzero(hour[margin]) for margin in _MARGINS.values())
+    taken, target_zones = hour["taken"][origins], hour["zone"][targets]
+    if len(targets):
+        points = np.stack([hour[axis] for axis in "xyz"], axis=1)
+        weights = np.exp(-distance_matrix(points[origins], points[targets]) / decay_m)
+        weights[(origins[:, None] == targets) & (hour["stations"][targets] == 1)] = 0
+        returned = hour["returned"][targets]
+        shares, residual = fit_gravity(weights + _LEAST_WEIGHT, taken, returned, tolerance)
+    else:
+        shares, residual, target_zones = np.ones((len(origins), 1)), np.nan, np.array([-1])
+    # Cutting an origin's running total at whole numbers, after a pseudo-random offset, keeps its
+    # total exactly and every pair on average.
+    running = shares.cumsum(axis=1) * taken[:, None] + hour["lot"][origins, None]
+    running = np.minimum(running.astype(np.int64), taken[:, None])
+    running[:, -1] = taken
+    rides = np.diff(running, axis=1, prepend=0)
+    row, column = np.nonzero(rides)
+    return {
+        "origin_zone": hour["zone"][origins][row],
+        "origin_offset": (running - rides)[row, column],
+        "origin_total": taken[row],
+        "destination_zone": target_zones[column],
+        "destination_offset": (rides.cumsum(axis=0) - rides)[row, column],
+        "destination_total": rides.sum(axis=0)[column],
+        "rides": rides[row, column],
+        "fit_residual": residual,
+    }
+
+
+def _to_stations(flows: DataFrame, members: DataFrame, end: str) -> DataFrame:
+    """Split flows among the stations at one end, each of which owns a range of the zone's rides."""
+    margin, keys = F.col(_MARGINS[end]), ["folder", "hour_no", f"{end}_zone"]
+    zone = Window.partitionBy(keys)
+    so_far, whole = F.sum(margin).over(zone.orderBy("station_id")), F.sum(margin).over(zone)
+    owners = members.where(margin > 0).withColumnRenamed("zone", keys[-1])
+    owners = owners.select(
+        *keys,
+        F.col("station_id").alias(f"{end}_id"),
+        F.col("position").alias(f"{end}_position"),
+        ((so_far - margin) / whole).alias("share_before"),
+        (so_far / whole).alias("share_until"),
     )
-    running = F.array(*(F.sum(F.col("rides")[hour]).over(so_far) for hour in _HOURS))
-    offset = (F.pmod(F.xxhash64(*_STATION_DAY, "hour"), F.lit(1000)) + 0.5) / 1000
-    upper = F.col("running")[F.col("hour")] + offset
+    offset, total = F.col(f"{end}_offset"), F.col(f"{end}_total")
+    first = F.greatest(offset, F.round(F.col("share_before") * total).cast("bigint"))
+    until = F.least(offset + F.col("rides"), F.round(F.col("share_until") * total).cast("bigint"))
+    offsets = {f"{side}_offset": F.col(f"{side}_offset") + first - offset for side in _MARGINS}
     return (
-        expected.withColumn("running", running)
-        .select("*", F.posexplode_outer("rides").alias("hour", "expected"))
-        .where("expected > 0")
-        .select(
-            "folder",
-            period_start(F.col("day_no") * 24 + F.col("hour"), HOUR).alias("hour_start"),
-            F.col("station_id").alias("origin_id"),
-            F.col("other_station_id").alias("destination_id"),
-            "distance_m",
-            (F.floor(upper) - F.floor(upper - F.col("expected"))).alias("rides"),
-        )
+        flows.join(owners, keys, "left")
+        .withColumns({"rides": until - first, **offsets})
         .where("rides > 0")
+        .drop("share_before", "share_until")
     )
 
 
 def inferred_trip_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated rides per hour from each station to each other station of its network."""
-    located = sites(station_records(spark, data_dir)).select("station_id", "folder", "position")
     turnover = hourly_turnover(dock_readings(spark, data_dir))
-    return whole_trips(expected_trips(*pool_by_square(turnover, located)))
+    return estimate_trips(turnover, sites(station_records(spark, data_dir)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.geo import HALF_EQUATOR_M, distance_m, grid_cell, in_space, z_order
 from spokeflow.operators.joins import attach, block_join
-from spokeflow.operators.ranking import cut_into_stretches, top_per_key
+from spokeflow.operators.ranking import cut_into_stretches, running_total, top_per_key
 from spokeflow.session import checkpointed
 
 _CELL = ("cell_x", "cell_y", "cell_z")
@@ -24,6 +24,14 @@ def as_other(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return points.withColumnsRenamed({c: f"other_{c}" for c in points.columns if c not in by})
 
 
+def along_curve(stations: DataFrame, key: str) -> DataFrame:
+    """Add each station's ``place``, from 1 to the ``size`` of its key, keeping neighbours close."""
+    sizes = stations.groupBy(key).agg(F.count("*").alias("size"))
+    curved = stations.withColumn("curve", z_order(F.col("position")))
+    numbered = running_total(curved, [key], ["curve", "station_id"], F.lit(1), "place")
+    return attach(numbered.drop("curve"), sizes, [key])
+
+
 def pairs_within(
     points: DataFrame,
     others: DataFrame,

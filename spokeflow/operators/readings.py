@@ -5,7 +5,7 @@ corrections win. A *sample* is a settled reading with usable counts. An *hourly
 station's last sample in a clock hour.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeflow.functions.clock import HOUR, period_no, seconds
@@ -13,20 +13,35 @@ from spokeflow.operators.timeline import Timeline
 
 COUNTS = ("bikes", "locks", "overflow_capacity")
 
+# A station does not grow to this many times its size at once; its counter has failed. Only
+# estimates set such spikes aside, and each takes the factor as a parameter.
+SPIKE_FACTOR = 3.0
+
 
 def is_usable() -> Column:
     """Whether both counts are known. A station that gives no answer reports -1."""
     return (F.col("bikes") >= 0) & (F.col("locks") >= 0)
 
 
-def is_spike() -> Column:
-    """Whether the bikes are a failed counter's all-ones byte. Only estimates set these aside."""
-    return F.col("bikes") == 255
+def docks(prefix: str = "") -> Column:
+    """The bikes and free locks of a sample together."""
+    return F.col(f"{prefix}bikes").cast("double") + F.col(f"{prefix}locks")
+
+
+def is_spike(hourly_docks: Column, factor: float = SPIKE_FACTOR) -> Column:
+    """Whether an hour has over ``factor`` times the docks of its station's hours before it.
+
+    This is a window function over rows of ``station_id, hour_no``. It compares with the geometric
+    mean of up to 24 earlier rows, so it never looks ahead and one spike does not excuse the next.
+    """
+    earlier = Window.partitionBy("station_id").orderBy("hour_no").rowsBetween(-24, -1)
+    usual = F.exp(F.avg(F.log(hourly_docks)).over(earlier))
+    return F.coalesce(hourly_docks > factor * usual, F.lit(False))
 
 
 def fill() -> Column:
     """The share of a sample's docks that hold a bike; null if it reports no docks."""
-    return F.try_divide("bikes", F.col("bikes").cast("double") + F.col("locks"))
+    return F.try_divide("bikes", docks())
 
 
 def station_state() -> Column:

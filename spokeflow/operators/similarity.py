@@ -15,30 +15,30 @@ from spokeflow.session import checkpointed
 _MATCH_SCHEMA = "id bigint, other_id bigint, distance double"
 _NEAREST_FIRST = ("distance", "other_id")
 
-# These bound what is sent to every task: a few megabytes, whatever the number of vectors.
-_MOST_PIVOTS = 8192
-_TRIAL_QUERIES = 500
-
-_ROWS_AT_ONCE = 1000
+# Bounds a task's memory; results do not depend on it.
+_DISTANCES_AT_ONCE = 4_000_000
 
 
 def similar_vectors(vectors: DataFrame, count: int, recall: float = 0.98) -> DataFrame:
     """For each ``id, vector``, the ``count`` nearest others: ``id, other_id, distance, place``.
 
     Vectors are filed under the nearest of about sqrt(n) pivots, and each is compared only with
-    those filed under its own nearest few pivots. How many is found by trial: a fixed number of
-    queries is answered exactly, and the width is the one that finds ``recall`` of their neighbours.
+    those filed under its own nearest few pivots. How many is found by trial: some queries are
+    answered exactly, and the width is the one that finds ``recall`` of their neighbours. There are
+    enough of them that two standard errors of this measurement are half the allowed misses.
     Distances are Euclidean and exact.
     """
+    if not 0 < recall < 1:
+        raise ValueError("recall must lie between 0 and 1.")
     vectors = checkpointed(vectors.select("id", "vector"))
     # Of many equal vectors only the lowest ids can be anybody's nearest.
     targets = checkpointed(top_per_key(vectors, ["vector"], ["id"], count + 1))
     distinct = targets.where("place = 1")
-    pivot_count = min(math.isqrt(distinct.count()), _MOST_PIVOTS)
+    pivot_count = math.isqrt(distinct.count())
     if not pivot_count:
         return vectors.sparkSession.createDataFrame([], f"{_MATCH_SCHEMA}, place int")
     pivots = np.stack(_draw(distinct, pivot_count, seed=1)["vector"])
-    trial = _draw(vectors, _TRIAL_QUERIES, seed=2)
+    trial = _draw(vectors, math.ceil(16 * recall / (1 - recall)), seed=2)
     # No cell is empty, so this many cells always hold enough other vectors.
     width = max(_width_for(recall, trial, targets, pivots, count), count + 1)
 
@@ -84,9 +84,9 @@ def _width_for(
 def _nearest_cells(pivots: np.ndarray, width: int) -> Column:
     @F.pandas_udf("array<bigint>")
     def nearest_cells(vectors: pd.Series) -> pd.Series:
-        cells = []
-        for start in range(0, len(vectors), _ROWS_AT_ONCE):
-            part = np.stack(vectors.iloc[start : start + _ROWS_AT_ONCE].to_list())
+        cells, step = [], _DISTANCES_AT_ONCE // len(pivots) + 1
+        for start in range(0, len(vectors), step):
+            part = np.stack(vectors.iloc[start : start + step].to_list())
             cells.extend(_squared_distances(part, pivots).argsort(axis=1)[:, :width].copy())
         return pd.Series(cells)
 

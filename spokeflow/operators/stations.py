@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.geo import is_on_earth
+from spokeflow.functions.geo import is_believable
 from spokeflow.operators.ranking import greatest_per_key, least_per_key
 from spokeflow.operators.timeline import Timeline
 
@@ -24,8 +24,7 @@ def latest_records(records: DataFrame) -> DataFrame:
 def sites(records: DataFrame) -> DataFrame:
     """The latest records that have a believable centre, with that centre as ``position``."""
     located = latest_records(records).withColumn("position", F.struct("latitude", "longitude"))
-    is_placeholder = (F.col("latitude") == 0) & (F.col("longitude") == 0)
-    return located.where(is_on_earth(F.col("position")) & ~is_placeholder)
+    return located.where(is_believable(F.col("position")))
 
 
 def with_record_as_of(

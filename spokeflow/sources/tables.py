@@ -28,6 +28,7 @@ SCHEMAS = {
         f"number_of_locks bigint, center {_POINT}, bounds array<{_POINT}>, folder string, "
         "fetched_at timestamp_ntz"
     ),
+    "truck_depots": f"depot_id bigint, folder string, center {_POINT}, truck_capacity bigint",
 }
 
 LINE_TABLES = {AVAILABILITY.name: "availability_lines", METADATA.name: "station_lines"}

@@ -35,6 +35,7 @@ def write_all(folder: Path, seed: int = 1) -> None:
         "fetched_payloads": fetches(rng),
         "dock_readings": readings(rng),
         "station_records": records(rng),
+        "truck_depots": depots(),
     }
     for name, rows in tables.items():
         rng.shuffle(rows)
@@ -137,6 +138,16 @@ def records(rng: random.Random) -> list[dict]:
     return rows
 
 
+def depots() -> list[dict]:
+    """A network with several entries, of which the newest are unusable, and one with no usable."""
+    entries = [
+        ("net-0", (54.3, 89.1), 40), ("net-0", (54.41, 89.21), 2), ("net-0", (0.0, 0.0), 30),
+        ("net-1", None, 9), ("net-1", (None, 89.2), -1), ("no stations", (1.0, 1.0), None),
+    ]
+    names = ("depot_id", "folder", "center", "truck_capacity")
+    return [dict(zip(names, (number, *entry))) for number, entry in enumerate(entries)]
+
+
 _RING = '[{"latitude":54.10,"longitude":-8e1},{"latitude":0,"longitude":89.2}]'
 _ODD_VALUES = [
     f'{{"id":1,"bounds":{_RING}}}', f'[{{}},{{"id":1,"bounds":{_RING}}}]',

@@ -6,8 +6,9 @@ import unicodedata
 from collections import Counter
 from datetime import timedelta
 from functools import cache
-from itertools import combinations, pairwise, product
+from itertools import accumulate, combinations, pairwise, permutations, product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from spokeflow.operators.components import connected_components
 from spokeflow.operators.matching import greedy_matching
 from spokeflow.operators.proximity import links_within, nearest_neighbours
 from spokeflow.operators.sql import HOURLY, SITES
+from spokeflow.sources.tables import SCHEMAS
 from tests.brute_force import grouped
 from tests.support import assert_same_rows, run_sql, tuples
 
@@ -182,28 +184,94 @@ def test_similar_names_are_all_found_in_a_crowd(spark):
     assert_same_rows(neighbours.find_renumbered(rows), [pair for pair in pairs if pair[3] <= 2])
 
 
-def test_tours_balance_every_station_with_little_driving(spark, data_dir):
-    needs = select(
-        data_dir,
-        f"""station_id, {SURPLUS} AS surplus FROM samples JOIN sites USING (station_id)
-            WHERE bikes <> 255 AND in_service IS NOT FALSE
-            GROUP BY station_id HAVING surplus <> 0""",
-    )
-    stops = tours.rebalancing_routes(spark, data_dir).orderBy("stop_no").collect()
-    visits = grouped((stop for stop in stops if stop.station_id), lambda stop: stop.station_id)
-    assert {s: sum(stop.bikes_loaded for stop in at) for s, at in visits.items()} == dict(needs)
-
-    in_id_order = 0
-    for tour in grouped(stops, lambda stop: (stop.folder, stop.tour_no)).values():
+def checked_driving(stops, needs, capacity_of):
+    """The metres driven, once the tours are shown to be possible and to meet all needs."""
+    visits = grouped((s for s in stops if s.station_id is not None), lambda stop: stop.station_id)
+    assert {s: sum(v.bikes_loaded * v.runs for v in at) for s, at in visits.items()} == needs
+    depots = {(stop.folder, *stop[4:6]) for stop in stops if stop.station_id is None}
+    assert len(depots) == len({stop.folder for stop in stops})
+    in_order = sorted(stops, key=lambda stop: stop.stop_no)
+    for (folder, _), tour in grouped(in_order, lambda stop: (stop.folder, stop.tour_no)).items():
         assert [stop.stop_no for stop in tour] == list(range(1, len(tour) + 1))
         assert tour[0].station_id is tour[-1].station_id is None
         assert (tour[0].truck_load, tour[-1].truck_load) == (tour[0].bikes_loaded, 0)
         for before, stop in pairwise(tour):
-            assert 0 <= stop.truck_load == before.truck_load + stop.bikes_loaded <= 25
+            assert stop.truck_load == before.truck_load + stop.bikes_loaded
+            assert 0 <= before.truck_load <= capacity_of(folder)
             assert stop.leg_m == pytest.approx(metres(before[4:6], stop[4:6]), abs=0.01)
-        places = sorted({(stop.station_id or 0, stop[4:6]) for stop in tour})
-        in_id_order += sum(metres(a[1], b[1]) for a, b in pairwise([*places, places[0]]))
-    assert sum(stop.leg_m for stop in stops) < 1.01 * in_id_order
+    return sum(stop.leg_m * stop.runs for stop in stops)
+
+
+def test_tours_balance_every_station_from_one_depot_per_network(spark, data_dir):
+    needs = select(
+        data_dir,
+        f"""station_id, {SURPLUS} AS surplus
+            FROM (FROM hourly
+                  QUALIFY (bikes + locks > 3 * exp(avg(ln(nullif(bikes + locks, 0))) OVER (
+                      PARTITION BY station_id ORDER BY hour_start
+                      ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING))) IS NOT TRUE)
+            JOIN sites USING (station_id) WHERE in_service IS NOT FALSE
+            GROUP BY station_id HAVING surplus <> 0""",
+    )
+    depots = select(
+        data_dir,
+        """folder, center.latitude, center.longitude, if(truck_capacity > 0, truck_capacity, 25)
+           FROM truck_depots WHERE abs(center.latitude) <= 90 AND abs(center.longitude) <= 180
+           AND (center.latitude, center.longitude) <> (0, 0) ORDER BY depot_id""",
+    )
+    depots = {folder: rest for folder, *rest in depots}
+    stops = tours.rebalancing_routes(spark, data_dir).collect()
+    checked_driving(stops, dict(needs), lambda folder: depots.get(folder, [25])[-1])
+    homes = {s.folder: list(s[4:6]) for s in stops if s.station_id is None and s.folder in depots}
+    assert homes and all(place == depots[folder][:2] for folder, place in homes.items())
+
+
+def test_smaller_districts_hide_no_driving_and_huge_counts_make_few_stops(spark):
+    rng = random.Random(8)
+    needs = {n: rng.choice([-4, -2, 1, 5]) for n in range(40)}
+    places = [(50 + rng.uniform(0, 0.03), 10 + rng.uniform(0, 0.03)) for _ in range(42)]
+
+    def plan(needs, **how):
+        stations = [(n, *places[n], max(2 * s, 0), max(-2 * s, 0), "") for n, s in needs.items()]
+        rows = both_feeds(spark, stations).withColumn("in_service", F.lit(True))
+        no_depots = spark.createDataFrame([], SCHEMAS["truck_depots"])
+        stops = tours.plan_tours(rows, rows, no_depots, **how).collect()
+        return checked_driving(stops, needs, lambda _: 25), len(stops)
+
+    assert plan(needs, stations_per_tour=5)[0] > plan(needs)[0]
+    assert plan(needs | {40: 10**9, 41: -200_003})[1] < 70
+
+
+def test_small_tours_come_close_to_the_best_order():
+    def best_order(distances, surplus):
+        """The shortest way to serve each station in one stop, with any returns to the depot."""
+        best = math.inf
+        for order in permutations(range(6)):
+            costs = [0.0] + [math.inf] * 6
+            for start, end in combinations(range(7), 2):
+                loads = [0, *accumulate(surplus[s] for s in order[start:end])]
+                if max(loads) - min(loads) <= 10:
+                    legs = sum(distances[leg] for leg in pairwise([6, *order[start:end], 6]))
+                    costs[end] = min(costs[end], costs[start] + legs)
+            best = min(best, costs[-1])
+        return best
+
+    rng, ratios = np.random.default_rng(0), []
+    for _ in range(30):
+        points, surplus = rng.uniform(0, 3000, (7, 2)), rng.choice([-7, -4, -2, 1, 3, 8], 6)
+        distances = np.linalg.norm(points[:, None] - points, axis=2)
+        places, _ = tours.short_tour(distances, surplus, 10, attempts=32)
+        ratios.append(distances[places[:-1], places[1:]].sum() / best_order(distances, surplus))
+    assert np.mean(ratios) < 1.03 and max(ratios) < 1.2
+
+
+def test_stacked_stations_with_huge_counts_are_settled_by_ranges(spark):
+    surplus = {n: (10**9 + n) * (1 if n % 3 else -2) for n in range(60)}
+    stations = [(n, 50.0, 10.0, max(2 * s, 0), max(-2 * s, 0), "") for n, s in surplus.items()]
+    pairs = [(0, a, b) for a, b in product(surplus, repeat=2) if surplus[a] > 0 > surplus[b]]
+    moves = scan_in_order({station: abs(n) for station, n in surplus.items()}, pairs)
+    rows = both_feeds(spark, stations)
+    assert_same_rows(rebalancing.plan_transfers(rows, rows), [(*move[1:], 0.0) for move in moves])
 
 
 def test_renumbered_stations_are_close_and_named_alike(spark, data_dir):
