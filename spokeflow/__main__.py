@@ -7,13 +7,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from spokeflow.plans.archive import Archive
 from spokeflow.plans.backfill import DailyBackfill
 from spokeflow.plans.compaction import compact_files
-from spokeflow.plans.load import SINKS, FatalFaultError, LoadOptions, run_load
+from spokeflow.plans.export import export_new_files
+from spokeflow.plans.load import SINKS, FatalFaultError, LoadOptions, load_time_slice, run_load
 from spokeflow.session import build_session
 from spokeflow.sinks.reports import Reports
 from spokeflow.sinks.warehouse import WarehouseTable
 from spokeflow.sources.snapshot_files import scan_snapshot_lines, scan_whole_files
+from spokeflow.sources.tables import SCHEMAS
 from spokeflow.streaming.ingest import ingest_new_snapshots
 
 log = logging.getLogger("spokeflow")
@@ -25,12 +28,13 @@ def _session() -> SparkSession:
 
 def load(args: argparse.Namespace) -> None:
     """Attach station metadata to every reading, and write text files or table rows."""
+    names = args.dataset, args.table, args.catalog, args.provider, args.location
     options = LoadOptions(
         availability_input=args.availability,
         metadata_input=args.metadata,
         output_format=args.format,
         text_path=args.text_path,
-        table=WarehouseTable(args.dataset, args.table, args.catalog, args.provider, args.location),
+        table=WarehouseTable(*names, dict(args.table_property), dict(args.write_option)),
         report_path=args.reports,
         strict=args.strict,
         availability_text_path=args.availability_text_path,
@@ -61,12 +65,33 @@ def compact(args: argparse.Namespace) -> None:
     compact_files(scan_whole_files(spark, args.files), args.path, Reports(spark, args.reports))
 
 
+def time_slice(args: argparse.Namespace) -> None:
+    """Load one hour, day, month or year of both feeds, chosen by file name, into Parquet files."""
+    how = {"compacted": args.compacted, "report_path": args.reports}
+    load_time_slice(_session(), args.root, args.root, args.prefix, args.path, **how)
+
+
+def archive(args: argparse.Namespace) -> None:
+    """Check, name and store fetched payloads, and optionally publish them as snapshot files."""
+    spark = _session()
+    store, reports = Archive(spark, args.path), Reports(spark, args.reports)
+    store.add(spark.read.schema(SCHEMAS["fetched_payloads"]).parquet(args.fetches), reports)
+    if args.export_root:
+        export_new_files(store, args.export_root, reports)
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="spokeflow")
     subparsers = parser.add_subparsers(required=True)
     jobs = {}
-    for job in (load, backfill, ingest, compact):
-        jobs[job] = subparsers.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
+    for job in (load, time_slice, backfill, ingest, compact, archive):
+        name = "slice" if job is time_slice else job.__name__
+        jobs[job] = subparsers.add_parser(name, help=job.__doc__, description=job.__doc__)
         jobs[job].set_defaults(job=job)
 
     for job in (load, backfill, ingest):
@@ -74,9 +99,14 @@ def build_parser() -> argparse.ArgumentParser:
             default = getattr(LoadOptions, f"{feed}_input")
             jobs[job].add_argument(f"--{feed}", default=default, help=f"pattern of {feed} files")
     jobs[compact].add_argument("--files", required=True, help="pattern of the stored snapshots")
-    for job in (backfill, ingest, compact):
+    jobs[archive].add_argument("--fetches", required=True, help="Parquet files of fetched payloads")
+    jobs[archive].add_argument("--export-root", help="folder in which to keep the files current")
+    jobs[time_slice].add_argument("--root", required=True, help="folder of snapshots or networks")
+    jobs[time_slice].add_argument("--prefix", required=True, help="YYYY[-MM[-DD[-HH]]]")
+    jobs[time_slice].add_argument("--compacted", action="store_true", help="read compacted files")
+    for job in (time_slice, backfill, ingest, compact, archive):
         jobs[job].add_argument("--path", required=True, help="folder for the job's output")
-    for job in (load, compact):
+    for job in (load, time_slice, compact, archive):
         jobs[job].add_argument("--reports", help="folder for the reports on faulty input")
 
     option = jobs[load].add_argument
@@ -88,6 +118,9 @@ def build_parser() -> argparse.ArgumentParser:
     option("--table", default=WarehouseTable.name)
     option("--provider", default=WarehouseTable.provider, help="data source of a new table")
     option("--location", help="folder of the dataset")
+    repeated = {"action": "append", "default": [], "type": _setting, "metavar": "NAME=VALUE"}
+    option("--table-property", help="a property of a new table", **repeated)
+    option("--write-option", help="an option for the table's writer", **repeated)
     option("--availability-text-path", help="also write the readings before the join")
     option("--metadata-text-path", help="also write all metadata records")
     option("--cogroup-path", help="also write both feeds grouped by station")
@@ -100,7 +133,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.job(args)
-    except (ValueError, FileNotFoundError, FatalFaultError) as error:
+    except (ValueError, FileExistsError, FileNotFoundError, FatalFaultError) as error:
         log.error("%s", error)
         return 1
     return 0

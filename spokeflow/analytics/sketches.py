@@ -7,6 +7,7 @@ from spokeflow.functions.clock import date_of, monday_of
 from spokeflow.operators.ranking import top_per_key
 from spokeflow.operators.readings import fill, samples
 from spokeflow.session import scratch_path
+from spokeflow.sinks.batch_table import BatchTable
 from spokeflow.sources.tables import dock_readings
 
 # 2^14 registers take 16 KB and give a standard error of 0.8%.
@@ -77,10 +78,14 @@ def find_heavy_stations(readings: DataFrame, one_in: int = 50) -> DataFrame:
 def approx_distinct_counts(
     spark: SparkSession, data_dir: str, path: str | None = None
 ) -> DataFrame:
-    """Add the readings' daily sketches to ``path``, and estimate all days and weeks kept there."""
-    path = path or scratch_path(spark, "daily-sketches")
-    sketch_days(dock_readings(spark, data_dir)).write.mode("append").parquet(path)
-    return estimate_periods(spark.read.parquet(path))
+    """Keep the readings' daily sketches at ``path``, and estimate all days and weeks kept there.
+
+    A day's new sketches replace its old ones, so the readings must hold their days whole.
+    """
+    schema = "row_count bigint, stations binary, readings binary, fetch_date date"
+    kept = BatchTable(spark, path or scratch_path(spark, "daily-sketches"), schema, "fetch_date")
+    kept.replace_days(sketch_days(dock_readings(spark, data_dir)))
+    return estimate_periods(kept.read_days())
 
 
 def approx_fill_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Rules for the names of snapshot files and of stations."""
 
+import re
 from collections.abc import Collection
 from itertools import product
 
@@ -14,6 +15,27 @@ ALLOWED_EXTENSIONS = ("txt", "json")
 SNAPSHOT_SUFFIX = ".txt"
 COMPACTED_SUFFIX = "-out.txt"
 
+# No Hadoop path segment can hold the first three characters. Spark skips names that start with one
+# of the other two, and skips or decompresses names with these endings.
+_RESERVED = "/:\0._"
+_UNSTORABLE = re.compile(r"[/:\0]|\A[._]|\.(?=(_COPYING_|bz2|deflate|gz|gzip|lz4|snappy|zstd?)\Z)")
+_STAND_INS = {char: chr(0xF000 + ord(char)) for char in _RESERVED}
+_NO_NAME = "\uf0ff"
+
+
+def stored_name(name: str) -> str:
+    """The name under which a file or folder is written; nearly always the name itself.
+
+    Only a character that would keep Spark from reading the file is replaced, by a stand-in from
+    Unicode's private use area. Unlike an escape sequence, that cannot be mistaken for a real name.
+    """
+    return _UNSTORABLE.sub(lambda found: _STAND_INS[found[0]], name) or _NO_NAME
+
+
+def original_name(stored: Column) -> Column:
+    """The inverse of ``stored_name``."""
+    return F.translate(stored, "".join(_STAND_INS.values()) + _NO_NAME, _RESERVED)
+
 
 def normalize_unicode(text: Column, form: str) -> Column:
     """``text`` in a Unicode normal form, for which Spark has no built-in function."""
@@ -56,6 +78,11 @@ def compacted_name(file_name: Column) -> Column:
     return F.concat(stem, F.lit(COMPACTED_SUFFIX))
 
 
+def uncompacted_name(out_name: Column) -> Column:
+    stem = F.left(out_name, F.length(out_name) - len(COMPACTED_SUFFIX))
+    return F.concat(stem, F.lit(SNAPSHOT_SUFFIX))
+
+
 def comparable_title(title: Column) -> Column:
     """A station title without differences of case, spacing or Unicode form."""
     folded = F.lower(normalize_unicode(title, "NFKC"))

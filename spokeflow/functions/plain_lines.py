@@ -5,11 +5,13 @@ which would give the same records for all of it.
 """
 
 from functools import cache
+from itertools import cycle
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spokeflow.feeds import AVAILABILITY
+from spokeflow.functions.conversions import to_utc_time
 from spokeflow.functions.json_values import INNERMOST, NUMBER, STRING
 
 # A plain line, where extra fields with simple values may follow an entry's availability:
@@ -18,18 +20,28 @@ from spokeflow.functions.json_values import INNERMOST, NUMBER, STRING
 _BARE = r"[1-9]\d{0,17}+|false|0|true|-[1-9]\d{0,17}+"
 _TEXT = r'"(?:[\w :.+-]++|[^"\\{}\x00-\x1f])*+"'
 _TIME_NAME = ',"updated_at":'
-_EXTRA = rf',"(?!id"|availability)(\w++)":(?:{_TEXT}|{_BARE})(?![^}}]*"\1":)'
+_COUNT = r"0|-?[1-9]\d{0,17}+"
 
 
-def _inner_object(value: str) -> str:
-    leaves = ",".join(f'"{leaf}":{value}' for leaf in AVAILABILITY.leaves.values())
-    return rf'"{AVAILABILITY.nested}":\{{{leaves}\}}'
+def _inner_object(*values: str) -> str:
+    leaves = zip(AVAILABILITY.leaves.values(), cycle(values))
+    members = ",".join(f'"{leaf}":(?>{value})' for leaf, value in leaves)
+    return rf'"{AVAILABILITY.nested}":\{{{members}\}}'
 
 
-_ENTRY = rf'\{{"id":[1-9]\d{{0,8}}+,{_inner_object(f"(?>{_BARE})")}(?:{_EXTRA})*+\}}'
-_PLAIN_LINE = (
-    rf'\A\{{"stations":\[(?:{_ENTRY}(?:,(?=\{{)|(?=\])))++\]'
-    rf'{_TIME_NAME}"[\w:.+-]++"(?:,"refresh_rate":{NUMBER})?\}}\z'
+def _line_pattern(inner_object: str, barred_extras: str) -> str:
+    extra = rf',"(?!{barred_extras})(\w++)":(?:{_TEXT}|{_BARE})(?![^}}]*"\1":)'
+    entry = rf'\{{"id":[1-9]\d{{0,8}}+,{inner_object}(?:{extra})*+\}}'
+    return (
+        rf'\A\{{"stations":\[(?:{entry}(?:,(?=\{{)|(?=\])))++\]'
+        rf'{_TIME_NAME}"[\w:.+-]++"(?:,"refresh_rate":{NUMBER})?\}}\z'
+    )
+
+
+_PLAIN_LINE = _line_pattern(_inner_object(_BARE), 'id"|availability')
+_WELL_TYPED_LINE = _line_pattern(
+    _inner_object(_COUNT, _COUNT, "false|true"),
+    'id"|availability|in_service|number_of_locks|station_center',
 )
 
 # Groups 1 to 4 are the id and the three leaves.
@@ -51,14 +63,26 @@ def is_plain(column: str) -> Column:
     return F.col(column).rlike(_PLAIN_LINE)
 
 
+def is_well_typed(column: str) -> Column:
+    """Whether an availability line is plain, and each of its values fits its table column."""
+    has_real_time = to_utc_time(_document_time(F.col(column))).isNotNull()
+    return F.when(F.col(column).rlike(_WELL_TYPED_LINE), has_real_time).otherwise(False)
+
+
+def plain_ids(column: str) -> Column:
+    """The ids of a plain line's entries."""
+    return F.regexp_extract_all(column, F.lit(r'\{"id":(\d++)'))
+
+
+def _document_time(line: Column) -> Column:
+    return F.substring_index(F.substring_index(line, f']{_TIME_NAME}"', -1), '"', 1)
+
+
 @cache
 def plain_readings(column: str) -> Column:
     """The finished records of a plain line, which is flattened as text and parsed in one pass."""
     line = F.col(column)
-    after_time_name = F.substring_index(line, f']{_TIME_NAME}"', -1)
-    stamp = F.concat(
-        F.lit(f'{_TIME_NAME}"'), F.substring_index(after_time_name, '"', 1), F.lit('"')
-    )
+    stamp = F.concat(F.lit(f'{_TIME_NAME}"'), _document_time(line), F.lit('"'))
 
     def rewrite(text: Column, rest: str, before_stamp: str, after_stamp: str) -> Column:
         template = F.concat(F.lit('{"id":"$1"' + before_stamp), stamp, F.lit(after_stamp))

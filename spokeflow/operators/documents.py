@@ -53,7 +53,7 @@ def skip_malformed_lines(documents: DataFrame) -> DataFrame:
 
 
 def find_faults(documents: DataFrame, feed: Feed) -> DataFrame:
-    """Replace ``stations`` by parsed ``entries`` and describe each line's first fault.
+    """Replace ``stations`` by parsed ``entries`` with their ``faults``, and describe the first.
 
     ``reason`` is null for a clean line. ``fault_pos`` is the place of the faulty entry, from 0,
     and null if the line is clean or wrong as a whole.
@@ -68,7 +68,7 @@ def find_faults(documents: DataFrame, feed: Feed) -> DataFrame:
         .withColumn("faults", _entry_faults(feed))
         .withColumn("reason", reason)
         .withColumn("fault_pos", (F.array_position("faults", F.col("reason")) - 1).cast("int"))
-        .drop("stations", "faults")
+        .drop("stations")
     )
 
 
@@ -92,12 +92,17 @@ def _entry_fault(raw: Column, entry: Column, feed: Feed) -> Column:
     return fault.when(to_int(json_values.scalar_text(entry["id"])).isNull(), "bad_id")
 
 
-def check_documents(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Parse a feed's lines and find their faults."""
+def check_entries(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Parse a feed's lines and find the fault, or null, of every entry."""
     documents = coerce_to_array(coerce_to_array(parse_snapshots(lines), "stations"), "updated_at")
     return find_faults(documents, feed)
 
 
+def check_documents(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Parse a feed's lines and find the first fault of each."""
+    return check_entries(lines, feed).drop("faults")
+
+
 def keep_valid_prefix(documents: DataFrame) -> DataFrame:
     """Cut off the faulty entry of each checked document and all that follow it."""
     kept = F.coalesce("fault_pos", F.array_size("entries"))

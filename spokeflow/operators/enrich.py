@@ -1,11 +1,13 @@
 """Attaching station metadata to availability readings."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.feeds import TABLE_COLUMNS
+from spokeflow.functions.conversions import convert
 from spokeflow.functions.records import field_or, overlay, record_of
 from spokeflow.operators.joins import Lookup
 from spokeflow.operators.ranking import least_per_key
@@ -16,25 +18,45 @@ def first_metadata_per_station(metadata: DataFrame, within: Sequence[str] = ())
 
     With ``within``, every combination of those columns makes its own choice.
     """
+    return least_per_key(metadata, [*within, "station_key"], record_order(metadata))
+
+
+def record_order(metadata: DataFrame) -> list[str]:
+    """The columns by which one record comes before another."""
     tie_break = ["line_id"] if "line_id" in metadata.columns else []
-    order = ["file_name", "folder", "line_no", "pos", *tie_break]
-    return least_per_key(metadata, [*within, "station_key"], order)
+    return ["file_name", "folder", "line_no", "pos", *tie_break]
 
 
 def metadata_lookup(metadata: DataFrame, within: Sequence[str] = ()) -> Lookup:
     """Each station's first record as the column ``metadata``, ready to be joined many times.
 
     ``slots`` says where the table's fields stand in it, so that no reading has to search for them.
+    ``has_misfits`` says that one of them does not fit its column.
     """
     keys = [*within, "station_key"]
     names = F.map_keys("fields")
     slots = F.struct(
         *(F.array_position(names, name).cast("int").alias(name) for name in TABLE_COLUMNS)
     )
-    first = first_metadata_per_station(metadata, within)
-    return Lookup(
-        first.select(*keys, F.col("fields").alias("metadata"), slots.alias("slots")), keys
+    first = first_metadata_per_station(metadata, within).select(
+        *keys,
+        F.col("fields").alias("metadata"),
+        slots.alias("slots"),
+        _has_misfits().alias("has_misfits"),
     )
+    return Lookup(first, keys)
+
+
+@cache
+def _has_misfits() -> Column:
+    def misfit(name: Column, text: Column) -> Column:
+        def unfit_as(kind: str) -> Column:
+            columns = [column for column, own in TABLE_COLUMNS.items() if own == kind]
+            return F.when(name.isin(columns), convert(text, kind).isNull())
+
+        return (text != "") & F.coalesce(*map(unfit_as, sorted(set(TABLE_COLUMNS.values()))))
+
+    return F.size(F.map_filter("fields", misfit)) > 0
 
 
 def enrich_availability(readings: DataFrame, metadata: DataFrame) -> DataFrame:

@@ -13,9 +13,15 @@ from pyspark.sql import functions as F
 
 from spokeflow.feeds import AVAILABILITY, METADATA, Feed
 from spokeflow.functions import json_values
-from spokeflow.functions.plain_lines import is_plain, plain_readings, without_outlines
+from spokeflow.functions.plain_lines import (
+    is_plain,
+    is_well_typed,
+    plain_ids,
+    plain_readings,
+    without_outlines,
+)
 from spokeflow.functions.records import field_or, overlay, record_of
-from spokeflow.operators.documents import check_documents, keep_valid_prefix
+from spokeflow.operators.documents import check_documents, keep_valid_prefix, rejected_snapshots
 
 _NO_STATIONS = '{"stations":[]}'
 
@@ -72,6 +78,12 @@ def _printed() -> Column:
     return F.transform("records", print_record)
 
 
+def build_records(documents: DataFrame, feed: Feed) -> DataFrame:
+    """Add the finished ``records`` of the documents' ``entries``; a null entry gives a null."""
+    documents = drop_nested_fields(flatten_nested(documents, feed), feed.dropped)
+    return print_values(stamp_updated_at(documents) if feed.timed else documents)
+
+
 def read_documents(lines: DataFrame, feed: Feed) -> DataFrame:
     """Checked documents with the finished ``records`` of the entries before the first fault.
 
@@ -85,18 +97,23 @@ def read_documents(lines: DataFrame, feed: Feed) -> DataFrame:
         records = F.when(F.col("is_plain"), plain_readings("full_text")).otherwise(F.col("records"))
     else:
         rest, records = without_outlines("full_text"), F.col("records")
-    documents = (
-        lines.withColumn("line_text", rest)
-        .transform(check_documents, feed)
-        .transform(keep_valid_prefix)
-        .transform(flatten_nested, feed)
-        .transform(drop_nested_fields, feed.dropped)
-    )
-    if feed.timed:
-        documents = stamp_updated_at(documents)
+    checked = check_documents(lines.withColumn("line_text", rest), feed)
     faulty_text = F.when(F.col("reason").isNotNull(), F.col("full_text"))
-    finished = print_values(documents).withColumns({"records": records, "line_text": faulty_text})
-    return finished.drop("is_plain", "full_text")
+    return (
+        build_records(keep_valid_prefix(checked), feed)
+        .withColumns({"records": records, "line_text": faulty_text})
+        .drop("is_plain", "full_text")
+    )
+
+
+def find_rejects(lines: DataFrame, feed: Feed) -> DataFrame:
+    """The ``rejected_snapshots`` among a feed's lines. Plain lines are passed over unparsed."""
+    if feed is AVAILABILITY:
+        return rejected_snapshots(check_documents(lines.where(~is_plain("line_text")), feed), feed)
+    texts = {"full_text": F.col("line_text"), "line_text": without_outlines("line_text")}
+    checked = check_documents(lines.withColumns(texts), feed)
+    restored = checked.withColumn("line_text", F.col("full_text")).drop("full_text")
+    return rejected_snapshots(restored, feed)
 
 
 def explode_stations(documents: DataFrame, array: str = "records") -> DataFrame:
@@ -129,3 +146,20 @@ def extract_availability(lines: DataFrame) -> DataFrame:
 def extract_metadata(lines: DataFrame) -> DataFrame:
     """One flat, keyed record per valid entry of station metadata lines."""
     return extract_records(read_documents(lines, METADATA))
+
+
+def skim_availability(lines: DataFrame) -> DataFrame:
+    """The rows of ``extract_availability`` for counting: well-typed lines are not parsed.
+
+    Their readings are marked ``is_well_typed``, and have no field but ``id``.
+    """
+    skimmed = F.col("is_well_typed")
+    lines = lines.withColumn("is_well_typed", is_well_typed("line_text")).withColumns(
+        {
+            "ids": F.when(skimmed, plain_ids("line_text")),
+            "line_text": F.when(skimmed, _NO_STATIONS).otherwise(F.col("line_text")),
+        }
+    )
+    documents = build_records(keep_valid_prefix(check_documents(lines, AVAILABILITY)), AVAILABILITY)
+    bare = F.transform("ids", lambda station_id: record_of({"id": station_id}))
+    return extract_records(documents.withColumn("records", F.coalesce(bare, "records")).drop("ids"))

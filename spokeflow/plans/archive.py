@@ -1,17 +1,22 @@
 """The collector's side: keep fetched responses unchanged, and load the table from them."""
 
+import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.feeds import FEEDS
 from spokeflow.functions.clock import date_of
 from spokeflow.functions.names import is_feed_file
-from spokeflow.operators.enrich import enrich_availability
+from spokeflow.operators.enrich import first_metadata_per_station, metadata_lookup
+from spokeflow.operators.extract import extract_metadata
 from spokeflow.operators.joins import attach
 from spokeflow.operators.landing import compact_json_files, screen_fetches
 from spokeflow.operators.ranking import greatest_per_key
-from spokeflow.plans.load import extracted_feeds, typed_rows
-from spokeflow.session import cached, scratch_path
+from spokeflow.plans.load import report_faults, typed_rows
+from spokeflow.session import scratch_path, stored
 from spokeflow.sinks.batch_table import BatchTable, days_in
 from spokeflow.sinks.reports import INVALID_FILES, REFUSED_FETCHES, Reports
 from spokeflow.sinks.warehouse import WarehouseTable, append_table, scratch_table
@@ -22,6 +27,10 @@ _SCHEMA = (
     "fetched_at timestamp_ntz, payload_bytes bigint, payload_sha256 string, payload string, "
     "fetch_date date"
 )
+_RECORD = (
+    "station_key int, file_name string, folder string, line_no int, pos int, "
+    "fields map<string, string>"
+)
 
 
 class Archive:
@@ -39,9 +48,9 @@ class Archive:
         fetches = fetches.withColumn("fetch_date", date_of("fetched_at"))
         accepted, refused = screen_fetches(fetches)
         reports.add(REFUSED_FETCHES, refused.drop("fetch_date"))
-        if self.table.batches():
-            stored = self.table.read_days(days_in(fetches, "fetch_date")).select("fetch_id")
-            accepted = accepted.join(stored, "fetch_id", "anti")
+        if self.table.has(0):
+            known = self.table.read_days(days_in(fetches, "fetch_date")).select("fetch_id")
+            accepted = accepted.join(known, "fetch_id", "anti")
         digests = {
             "payload_bytes": F.octet_length("payload").cast("bigint"),
             "payload_sha256": F.sha2("payload", 256),
@@ -50,11 +59,10 @@ class Archive:
 
     def manifest(self) -> DataFrame:
         """Every stored fetch, with its digest, its ``location`` and whether it ``is_current``."""
-        stored = self.table.read_all().withColumn(
-            "location", F.concat_ws("#", F.input_file_name(), "fetch_id")
-        )
-        current = self._current_ids().withColumn("is_current", F.lit(True))
-        return stored.join(current, "fetch_id", "left").select(
+        fetches = self.table.read_all()
+        located = fetches.withColumn("location", F.concat_ws("#", F.input_file_name(), "fetch_id"))
+        current = _current_ids(fetches).withColumn("is_current", F.lit(True))
+        return located.join(current, "fetch_id", "left").select(
             "fetch_id",
             "folder",
             "object_name",
@@ -67,34 +75,57 @@ class Archive:
 
     def current_files(self) -> DataFrame:
         """What each name resolves to: ``folder, file_name, file_text, fetch_date``."""
-        stored = self.table.read_all()
-        # Superseded fetches are rare. Looking them up spares the payloads a shuffle.
-        superseded = stored.select("fetch_id").join(self._current_ids(), "fetch_id", "anti")
-        return attach(stored, superseded, ["fetch_id"], "anti").select(
-            "folder",
-            F.col("object_name").alias("file_name"),
-            F.col("payload").alias("file_text"),
-            "fetch_date",
-        )
+        fetches = self.table.read_all()
+        return _current_files(fetches, among=fetches)
+
+    @contextmanager
+    def new_files(self, reader: str) -> Iterator[DataFrame]:
+        """The current files that were added since ``reader`` last finished such a block."""
+        marks = self.notes_of(reader, "marks", "next_batch int")
+        (first,), end = marks.read_latest().first() or (0,), self.table.next_number()
+        added = self.table.read(range(first, end))
+        yield _current_files(added, among=self.table.read_days(days_in(added, "fetch_date")))
+        marks.write(self.table.spark.sql(f"SELECT {end:d} AS next_batch"))
 
-    def _current_ids(self) -> DataFrame:
-        name, order = ["folder", "object_name"], ["fetched_at", "fetch_id"]
-        return greatest_per_key(self.table.read_all(), name, order).select("fetch_id")
+    def notes_of(self, reader: str, name: str, schema: str) -> BatchTable:
+        """A table that one reader of the archive keeps inside it."""
+        folder = hashlib.sha256(reader.encode()).hexdigest()[:16]
+        return BatchTable(self.table.spark, f"{self.table.path}/readers/{folder}/{name}", schema)
 
 
-def load_archived_files(files: DataFrame, table: WarehouseTable, reports: Reports) -> None:
-    """Compact, parse and join files from ``Archive.current_files``, and append the rows."""
-    with cached(compact_json_files(files)) as compacted:
+def _current_ids(fetches: DataFrame) -> DataFrame:
+    name, order = ["folder", "object_name"], ["fetched_at", "fetch_id"]
+    return greatest_per_key(fetches, name, order).select("fetch_id")
+
+
+def _current_files(fetches: DataFrame, among: DataFrame) -> DataFrame:
+    # Superseded fetches are rare. Looking them up spares the payloads a shuffle.
+    superseded = fetches.select("fetch_id").join(_current_ids(among), "fetch_id", "anti")
+    return attach(fetches, superseded, ["fetch_id"], "anti").selectExpr(
+        "folder", "object_name AS file_name", "payload AS file_text", "fetch_date"
+    )
+
+
+def load_new_files(archive: Archive, table: WarehouseTable, reports: Reports) -> None:
+    """Compact, parse and join the files that this table has not got yet, and append the rows.
+
+    Each station's first metadata record is carried from load to load, so no file is read twice.
+    """
+    reader = f"load {table.identifier} {table.location}"
+    first_records = archive.notes_of(reader, "first_records", _RECORD)
+    with archive.new_files(reader) as files:
+        compacted = stored(compact_json_files(files))
         reports.add(INVALID_FILES, compacted.where("NOT ok").select("folder", "file_name"))
-        lines = compacted.where("ok").select(
-            "folder", "file_name", F.lit(1).alias("line_no"), F.col("value").alias("line_text")
+        valid = compacted.where("ok").selectExpr(
+            "folder", "file_name", "1 AS line_no", "value AS line_text"
         )
-        by_feed = [lines.where(is_feed_file(F.col("file_name"), feed)) for feed in FEEDS]
-        with (
-            extracted_feeds(*by_feed, reports) as feeds,
-            typed_rows(enrich_availability(*feeds), reports) as rows,
-        ):
-            append_table(rows, table)
+        lines, metadata_lines = (valid.where(is_feed_file(valid.file_name, feed)) for feed in FEEDS)
+        report_faults(lines, metadata_lines, reports)
+        known = first_records.read_latest()
+        records = extract_metadata(metadata_lines).select(known.columns).union(known)
+        first_records.write(first_metadata_per_station(records))
+        metadata = metadata_lookup(first_records.read_latest())
+        append_table(typed_rows(lines, metadata, reports), table)
 
 
 def archive_snapshots(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -121,5 +152,5 @@ def collect_to_warehouse(
     table = table or scratch_table(spark)
     archive = Archive(spark, archive_path or scratch_path(spark, "archive"))
     archive.add(read_texts(spark, data_dir, "fetched_payloads"), reports)
-    load_archived_files(archive.current_files(), table, reports)
+    load_new_files(archive, table, reports)
     return table.read(spark)

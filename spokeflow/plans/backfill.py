@@ -1,21 +1,22 @@
 """A restartable backfill under the strict fault rule, one network and day at a time."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeflow.feeds import AVAILABILITY, METADATA, TABLE_SCHEMA
+from spokeflow.feeds import FEEDS, TABLE_SCHEMA
 from spokeflow.functions.names import name_day
-from spokeflow.operators.documents import is_fatal
 from spokeflow.operators.enrich import metadata_lookup
-from spokeflow.operators.extract import extract_records
-from spokeflow.operators.joins import Lookup
+from spokeflow.operators.extract import extract_metadata
+from spokeflow.operators.joins import attach
 from spokeflow.operators.ranking import greatest_per_key
-from spokeflow.plans.load import parsed_once, report_rejects, typed_rows
+from spokeflow.plans.load import rejects_of_both, typed_rows
+from spokeflow.session import reading_small_files, stored
 from spokeflow.sinks.batch_table import BatchTable
-from spokeflow.sinks.reports import Reports
-from spokeflow.sources.snapshot_files import list_snapshot_files, scan_snapshot_lines
+from spokeflow.sinks.reports import REJECTS, Reports
+from spokeflow.sources.snapshot_files import list_snapshot_files, scan_listed_lines
 
 SLICE = ["folder", "slice_day"]
 _SLICE_SCHEMA = "folder string, slice_day string"
@@ -31,6 +32,9 @@ class DailyBackfill:
 
     An attempt stores its statuses first and its rows last, under one number. Statuses count only
     when the rows are there too, so a stop at any moment leaves both or neither.
+
+    The inputs are listed once, in tasks, and an attempt opens only the files of its open slices.
+    Create the job again to see files that have landed since.
     """
 
     def __init__(
@@ -50,39 +54,27 @@ class DailyBackfill:
 
     def open_days(self) -> list[str]:
         """The days that have a slice which is not loaded yet, found from file names alone."""
-        availability, metadata = (list_snapshot_files(self.spark, glob) for glob in self.inputs)
-        slices = (
-            availability.unionByName(metadata)
-            .select("folder", name_day(F.col("file_name")).alias("slice_day"))
-            .dropna()
-            .distinct()
-        )
-        days = slices.join(self._loaded(), SLICE, "anti").select("slice_day").distinct()
+        days = self._open_files().select("slice_day").distinct()
         return sorted(row.slice_day for row in days.collect())
 
     def load_days(self, days: Sequence[str]) -> None:
         """Make one attempt at the open slices of the given days, in all folders at once."""
-        day = name_day(F.col("file_name"))
-        done = Lookup(self._loaded().where(F.col("slice_day").isin(*days)), SLICE)
-        availability_lines, metadata_lines = (
-            scan_snapshot_lines(self.spark, glob, only=day.isin(*days))
-            .withColumn("slice_day", day)
-            .transform(done.attach_to, "anti")
-            for glob in self.inputs
-        )
+        in_attempt = F.col("slice_day").isin(*days)
+        files = stored(self._open_files().where(in_attempt))
+        paths = dict(files.groupBy("feed").agg(F.collect_list("path")).collect())
         number = self.ledger.next_number()
-        with (
-            parsed_once(availability_lines, AVAILABILITY) as availability,
-            parsed_once(metadata_lines, METADATA) as metadata,
-        ):
-            report_rejects(availability, metadata, self.reports)
-            statuses = _judge_slices(availability, metadata)
-            self.ledger.write(statuses.withColumn("attempt", F.lit(number)), number)
-            good = Lookup(self.ledger.read_latest().where("status = 'loaded'").select(SLICE), SLICE)
-            readings = extract_records(good.attach_to(availability, "semi"))
-            first_records = metadata_lookup(extract_records(metadata), within=SLICE)
-            with typed_rows(first_records.attach_to(readings), self.reports, keep=SLICE) as rows:
-                self.table.write(rows, number)
+        with reading_small_files(self.spark):
+            lines, metadata_lines = (
+                _with_day(scan_listed_lines(self.spark, paths.get(feed.name, []))) for feed in FEEDS
+            )
+            rejects = stored(rejects_of_both(lines, metadata_lines))
+            self.reports.add_new(REJECTS, rejects, among=in_attempt)
+            statuses = _judge_slices(files, rejects).withColumn("attempt", F.lit(number))
+            self.ledger.write(statuses, number)
+            good = self.ledger.read([number]).where("status = 'loaded'").select(SLICE)
+            metadata = metadata_lookup(extract_metadata(metadata_lines), within=SLICE)
+            rows = typed_rows(attach(lines, good, SLICE, "semi"), metadata, self.reports, SLICE)
+            self.table.write(rows, number)
 
     def rows(self) -> DataFrame:
         """The loaded rows, each with its slice."""
@@ -94,24 +86,40 @@ class DailyBackfill:
         return self._statuses().join(counts, SLICE, "left").fillna({"rows_loaded": 0})
 
     def _statuses(self) -> DataFrame:
-        finished = self.ledger.read_all().where(F.col("attempt").isin(list(self.table.batches())))
+        finished = self.ledger.read_all().where(F.col("attempt").isin(self.table.batches()))
         return greatest_per_key(finished, SLICE, ["attempt"]).drop("attempt")
 
-    def _loaded(self) -> DataFrame:
-        return self._statuses().where("status = 'loaded'").select(SLICE)
+    def _open_files(self) -> DataFrame:
+        loaded = self._statuses().where("status = 'loaded'").select(SLICE)
+        return self._files.join(loaded, SLICE, "anti")
+
+    @cached_property
+    def _files(self) -> DataFrame:
+        availability, metadata = (
+            list_snapshot_files(self.spark, pattern).withColumn("feed", F.lit(feed.name))
+            for feed, pattern in zip(FEEDS, self.inputs)
+        )
+        files = stored(_with_day(availability.unionByName(metadata)))
+        found = files.agg(F.collect_set("feed")).first()[0]
+        for feed, pattern in zip(FEEDS, self.inputs):
+            if feed.name not in found:
+                raise FileNotFoundError(f"No file matches {pattern}")
+        return files.where("size > 0 AND slice_day IS NOT NULL")
 
 
-def _judge_slices(availability: DataFrame, metadata: DataFrame) -> DataFrame:
-    lines = availability.select(*SLICE, "reason", F.lit(True).alias("is_reading")).unionByName(
-        metadata.select(*SLICE, "reason", F.lit(False).alias("is_reading"))
-    )
-    fatal = is_fatal(F.col("reason"))
+def _with_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("slice_day", name_day(F.col("file_name")))
+
+
+def _judge_slices(files: DataFrame, rejects: DataFrame) -> DataFrame:
+    fatal = F.col("fatal")
     status = (
-        F.when(F.min("is_reading") == F.max("is_reading"), "no_input")
+        F.when(F.min("feed") == F.max("feed"), "no_input")
         .when(F.count_if(fatal) > 0, "failed")
         .otherwise("loaded")
     )
-    return lines.groupBy(SLICE).agg(
+    evidence = files.unionByName(rejects, allowMissingColumns=True)
+    return evidence.groupBy(SLICE).agg(
         status.alias("status"),
         F.count_if(fatal).alias("fatal_lines"),
         F.count_if(~fatal).alias("soft_lines"),

@@ -4,32 +4,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.feeds import FEEDS
-from spokeflow.functions.names import COMPACTED_SUFFIX
+from spokeflow.functions.names import COMPACTED_SUFFIX, uncompacted_name
 from spokeflow.operators.landing import compact_json_files
 from spokeflow.plans.load import LoadOptions, run_load
-from spokeflow.session import cached, reading_small_files, scratch_path
+from spokeflow.session import reading_small_files, scratch_path, stored
 from spokeflow.sinks.named_files import write_named_files
-from spokeflow.sinks.reports import INVALID_FILES, Reports
+from spokeflow.sinks.reports import INVALID_FILES, UNWRITTEN_FILES, Reports
 from spokeflow.sinks.warehouse import WarehouseTable
 from spokeflow.sources.snapshot_files import scan_whole_files
 from spokeflow.sources.tables import read_texts
 
 
-def compact_files(files: DataFrame, out_root: str, reports: Reports) -> DataFrame:
+def compact_files(files: DataFrame, out_root: str, reports: Reports) -> None:
     """Write each valid snapshot as one line to ``out_root/folder/out_name`` and report the rest.
 
-    ``files`` has ``folder``, ``file_name`` and ``file_text``. The sources are left as they are.
-    Returns the outcome for every snapshot, as ``compact_json_files`` gives it.
+    ``files`` has ``folder``, ``file_name`` and ``file_text``, and is read once. The sources are
+    left as they are, and an output is replaced only if its source has changed.
     """
-    with reading_small_files(files.sparkSession), cached(compact_json_files(files)) as outcome:
-        lines = outcome.where("ok").select(
-            "folder",
-            F.col("out_name").alias("file_name"),
-            F.concat("value", F.lit("\n")).alias("text"),
-        )
-        write_named_files(lines, out_root)
-        reports.add(INVALID_FILES, outcome.where("NOT ok").select("folder", "file_name"))
-    return outcome
+    with reading_small_files(files.sparkSession):
+        _write_compacted(compact_json_files(files), out_root, reports)
+
+
+def _write_compacted(compacted: DataFrame, out_root: str, reports: Reports) -> None:
+    lines = compacted.select(
+        "folder", F.col("out_name").alias("file_name"), F.concat("value", F.lit("\n")).alias("text")
+    )
+    written = write_named_files(lines, out_root)
+    invalid = written.where("outcome = 'no_text'")
+    source = uncompacted_name(F.col("file_name")).alias("file_name")
+    reports.add(INVALID_FILES, invalid.select("folder", source))
+    reports.add(UNWRITTEN_FILES, written.where("outcome = 'name_too_long'"))
 
 
 def compact_and_load(
@@ -54,6 +58,6 @@ def compact_snapshot_files(
     spark: SparkSession, data_dir: str, out_root: str | None = None
 ) -> DataFrame:
     """Write the stored snapshots as one-line files under ``out_root``, and list the outcomes."""
-    files = read_texts(spark, data_dir, "snapshot_files")
-    outcome = compact_files(files, out_root or scratch_path(spark, "compacted"), Reports(spark))
+    outcome = stored(compact_json_files(read_texts(spark, data_dir, "snapshot_files")))
+    _write_compacted(outcome, out_root or scratch_path(spark, "compacted"), Reports(spark))
     return outcome.drop("file_name")

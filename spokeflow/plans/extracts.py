@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from spokeflow.feeds import AVAILABILITY, FEEDS, METADATA, Feed
 from spokeflow.operators.cogroup import cogroup_by_station, describe_cogroups
-from spokeflow.operators.documents import rejected_snapshots
-from spokeflow.operators.enrich import enrich_availability, first_metadata_per_station
-from spokeflow.operators.extract import extract_records, read_documents
-from spokeflow.plans.load import parsed_once
+from spokeflow.operators.enrich import enrich_availability, record_order
+from spokeflow.operators.extract import extract_records, find_rejects, read_documents
 from spokeflow.session import scratch_path
 from spokeflow.sinks.reports import REJECTS, Reports
 from spokeflow.sinks.text import read_cogroups, write_cogroups
@@ -56,11 +54,12 @@ def metadata_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_metadata_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record that the join uses for each station, and how many it was chosen from."""
     records = landed_records(spark, data_dir, METADATA)
-    counts = records.groupBy("station_key").agg(F.count("*").alias("record_count"))
-    first = first_metadata_per_station(records).select(
-        "station_key", "file_name", "line_id", "pos", *field_columns(_METADATA_FIELDS)
+    record = F.struct("file_name", "line_id", "pos", *field_columns(_METADATA_FIELDS))
+    stations = records.groupBy("station_key").agg(
+        F.min_by(record, F.struct(*record_order(records))).alias("first"),
+        F.count("*").alias("record_count"),
     )
-    return first.join(counts, "station_key")
+    return stations.select("station_key", "first.*", "record_count")
 
 
 def availability_rejects(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -76,12 +75,7 @@ def metadata_rejects(spark: SparkSession, data_dir: str, path: str | None = None
 def cogroup_dump(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write every station's readings and records to ``path``, and describe what was written."""
     path = path or scratch_path(spark, "cogroups")
-    with (
-        parsed_once(feed_lines(spark, data_dir, AVAILABILITY), AVAILABILITY) as availability,
-        parsed_once(feed_lines(spark, data_dir, METADATA), METADATA) as metadata,
-    ):
-        groups = cogroup_by_station(extract_records(availability), extract_records(metadata))
-        write_cogroups(groups, path)
+    write_cogroups(cogroup_by_station(*(feed_lines(spark, data_dir, feed) for feed in FEEDS)), path)
     return describe_cogroups(read_cogroups(spark, path))
 
 
@@ -105,6 +99,6 @@ def _listed(documents: DataFrame, feed: Feed, names: tuple[str, ...]) -> DataFra
 
 def _quarantine(spark: SparkSession, data_dir: str, feed: Feed, path: str | None) -> DataFrame:
     reports = Reports(spark, path)
-    reports.add(REJECTS, rejected_snapshots(landed_documents(spark, data_dir, feed), feed))
+    reports.add(REJECTS, find_rejects(feed_lines(spark, data_dir, feed), feed))
     rejects = reports.read(REJECTS).where(F.col("feed") == feed.name)
     return rejects.select("line_id", "folder", "file_name", "reason", "pos", "fatal")

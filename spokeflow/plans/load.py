@@ -1,21 +1,32 @@
-"""The main job: read both feeds, attach metadata to every reading, and write text or table rows."""
+"""The main job: read both feeds, attach metadata to every reading, and write text or table rows.
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+Readings stream from the files to the sink and are never cached. The reports come from passes of
+their own, which parse only the lines that are not exactly as a healthy feed writes them.
+"""
+
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.feeds import AVAILABILITY, METADATA, Feed
 from spokeflow.operators.cogroup import cogroup_by_station
-from spokeflow.operators.documents import rejected_snapshots
-from spokeflow.operators.enrich import enrich_availability
-from spokeflow.operators.extract import extract_records, read_documents
-from spokeflow.operators.formats import count_misfits, to_checked_rows
-from spokeflow.session import cached, reading_small_files
+from spokeflow.operators.enrich import enrich_availability, metadata_lookup
+from spokeflow.operators.extract import (
+    extract_availability,
+    extract_metadata,
+    extract_records,
+    find_rejects,
+    read_documents,
+    skim_availability,
+)
+from spokeflow.operators.formats import count_misfits, to_checked_rows, to_table_rows
+from spokeflow.operators.joins import Lookup
+from spokeflow.session import reading_small_files
 from spokeflow.sinks.reports import MISFITS, REJECTS, Reports
 from spokeflow.sinks.text import write_cogroups, write_joined_text, write_keyed_text
 from spokeflow.sinks.warehouse import WarehouseTable, append_table
+from spokeflow.sources.listing import exists
 from spokeflow.sources.snapshot_files import scan_snapshot_lines, scan_time_slice
 
 # The accepted output formats and the sinks they choose.
@@ -67,26 +78,38 @@ class LoadOptions:
     def sink(self) -> str:
         return SINKS[self.output_format.lower()]
 
+    @property
+    def new_folders(self) -> list[str]:
+        """The folders that the load creates."""
+        extras = [self.availability_text_path, self.metadata_text_path, self.cogroup_path]
+        return [path for path in [self.sink == "text" and self.text_path, *extras] if path]
+
 
 def run_load(spark: SparkSession, options: LoadOptions) -> Reports:
-    """Join the two feeds and write one record per reading to the chosen sink."""
+    """Join the two feeds and write one record per reading to the chosen sink.
+
+    Raises:
+        FileExistsError: before anything is read, if one of the new folders exists.
+    """
+    _require_new(spark, options.new_folders)
     reports = Reports(spark, options.report_path)
-    availability_lines = scan_snapshot_lines(spark, options.availability_input)
-    metadata_lines = scan_snapshot_lines(spark, options.metadata_input)
-    with extracted_feeds(availability_lines, metadata_lines, reports, options.strict) as feeds:
-        readings, metadata = feeds
-        joined = enrich_availability(readings, metadata)
+    with reading_small_files(spark):
+        availability_lines = scan_snapshot_lines(spark, options.availability_input)
+        metadata_lines = scan_snapshot_lines(spark, options.metadata_input)
+        report_faults(availability_lines, metadata_lines, reports, options.strict)
+        metadata = extract_metadata(metadata_lines)
         if options.sink == "text":
+            joined = enrich_availability(extract_availability(availability_lines), metadata)
             write_joined_text(joined, options.text_path)
         else:
-            with typed_rows(joined, reports) as rows:
-                append_table(rows, options.table)
-        if options.availability_text_path:
-            write_keyed_text(readings, options.availability_text_path)
-        if options.metadata_text_path:
-            write_keyed_text(metadata, options.metadata_text_path)
-        if options.cogroup_path:
-            write_cogroups(cogroup_by_station(readings, metadata), options.cogroup_path)
+            rows = typed_rows(availability_lines, metadata_lookup(metadata), reports)
+            append_table(rows, options.table)
+        if path := options.availability_text_path:
+            write_keyed_text(extract_availability(availability_lines), path)
+        if path := options.metadata_text_path:
+            write_keyed_text(metadata, path)
+        if path := options.cogroup_path:
+            write_cogroups(cogroup_by_station(availability_lines, metadata_lines), path)
     return reports
 
 
@@ -105,14 +128,14 @@ def load_time_slice(
     The slice stands alone: stations that are only described outside it count as unmatched. Every
     row names the ``folder`` and ``file_name`` of its reading.
     """
+    _require_new(spark, [path])
     reports = Reports(spark, report_path)
-    availability_lines = scan_time_slice(spark, availability_root, AVAILABILITY, prefix, compacted)
-    metadata_lines = scan_time_slice(spark, metadata_root, METADATA, prefix, compacted)
-    with (
-        extracted_feeds(availability_lines, metadata_lines, reports) as feeds,
-        typed_rows(enrich_availability(*feeds), reports, keep=["folder", "file_name"]) as rows,
-    ):
-        rows.write.parquet(path)
+    with reading_small_files(spark):
+        lines = scan_time_slice(spark, availability_root, AVAILABILITY, prefix, compacted)
+        metadata_lines = scan_time_slice(spark, metadata_root, METADATA, prefix, compacted)
+        report_faults(lines, metadata_lines, reports)
+        metadata = metadata_lookup(extract_metadata(metadata_lines))
+        typed_rows(lines, metadata, reports, keep=["folder", "file_name"]).write.parquet(path)
     return reports
 
 
@@ -123,50 +146,39 @@ def export_keyed_text(spark: SparkSession, feed: Feed, pattern: str, path: str)
         write_keyed_text(extract_records(documents), path)
 
 
-@contextmanager
-def parsed_once(lines: DataFrame, feed: Feed) -> Iterator[DataFrame]:
-    """A feed's documents with their records, read and parsed once for all uses in the block."""
-    documents = read_documents(lines, feed).drop("entries")
-    with reading_small_files(lines.sparkSession), cached(documents):
-        yield documents
-
+def rejects_of_both(availability_lines: DataFrame, metadata_lines: DataFrame) -> DataFrame:
+    """The faulty lines of both feeds, as they are reported."""
+    rejects = find_rejects(availability_lines, AVAILABILITY)
+    return rejects.unionByName(find_rejects(metadata_lines, METADATA)).drop("line_no")
 
-def report_rejects(availability: DataFrame, metadata: DataFrame, reports: Reports) -> DataFrame:
-    """Report the faulty lines among the checked documents of both feeds, and return them."""
-    rejects = rejected_snapshots(availability, AVAILABILITY).unionByName(
-        rejected_snapshots(metadata, METADATA)
-    )
-    reports.add(REJECTS, rejects.drop("line_no"))
-    return rejects
 
-
-@contextmanager
-def extracted_feeds(
+def report_faults(
     availability_lines: DataFrame, metadata_lines: DataFrame, reports: Reports, strict: bool = False
-) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The readings and the metadata records of the given lines, once their faults are reported.
+) -> None:
+    """Report the faulty lines of both feeds.
 
     Raises:
         FatalFaultError: if ``strict`` is set and a line of either feed has a fatal fault.
     """
-    with (
-        parsed_once(availability_lines, AVAILABILITY) as availability,
-        parsed_once(metadata_lines, METADATA) as metadata,
-    ):
-        rejects = report_rejects(availability, metadata, reports)
-        if strict and (fault := rejects.where("fatal").drop("line_text").first()):
-            raise FatalFaultError(
-                f"{fault.reason} at entry {fault.pos} in {fault.folder}/{fault.file_name}; "
-                f"all faulty lines are listed in {reports.path}/{REJECTS}"
-            )
-        yield extract_records(availability), extract_records(metadata)
+    rejects = rejects_of_both(availability_lines, metadata_lines)
+    reports.add(REJECTS, rejects)
+    if strict and (fault := rejects.where("fatal").drop("line_text").first()):
+        raise FatalFaultError(
+            f"{fault.reason} at entry {fault.pos} in {fault.folder}/{fault.file_name}; "
+            f"all faulty lines are listed in {reports.path}/{REJECTS}"
+        )
 
 
-@contextmanager
 def typed_rows(
-    joined: DataFrame, reports: Reports, keep: Sequence[str] = ()
-) -> Iterator[DataFrame]:
-    """Table rows for joined readings, once the values that do not fit are reported."""
-    with cached(to_checked_rows(joined, keep)) as rows:
-        reports.add(MISFITS, count_misfits(rows))
-        yield rows.drop("misfits")
+    lines: DataFrame, metadata: Lookup, reports: Reports, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The table rows of availability lines, once the values that do not fit are reported."""
+    skimmed = metadata.attach_to(skim_availability(lines))
+    doubtful = skimmed.where("has_misfits OR NOT is_well_typed")
+    reports.add(MISFITS, count_misfits(to_checked_rows(doubtful)))
+    return to_table_rows(metadata.attach_to(extract_availability(lines)), keep)
+
+
+def _require_new(spark: SparkSession, paths: Sequence[str]) -> None:
+    if taken := [path for path in paths if exists(spark, path)]:
+        raise FileExistsError(f"The output {taken[0]} exists already.")

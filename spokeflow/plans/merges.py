@@ -5,16 +5,14 @@ from pyspark.sql import functions as F
 
 from spokeflow.feeds import AVAILABILITY, METADATA, TABLE_COLUMNS, TABLE_SCHEMA, Feed
 from spokeflow.functions.clock import HOUR, date_of, period_no, period_start
-from spokeflow.operators.documents import rejected_snapshots
 from spokeflow.operators.enrich import metadata_lookup
-from spokeflow.operators.extract import extract_records
+from spokeflow.operators.extract import extract_availability, extract_metadata, find_rejects
 from spokeflow.operators.formats import to_table_rows
 from spokeflow.operators.joins import Lookup
 from spokeflow.operators.ranking import greatest_per_key
 from spokeflow.operators.readings import is_usable, settled_readings
 from spokeflow.operators.stations import ATTRIBUTES
-from spokeflow.plans.load import parsed_once
-from spokeflow.session import cached
+from spokeflow.session import stored
 from spokeflow.sinks.batch_table import BatchTable, days_in
 
 
@@ -31,51 +29,54 @@ class KeyedWarehouse:
     def __init__(self, spark: SparkSession, path: str) -> None:
         traced = f"{TABLE_SCHEMA}, landed_at timestamp_ntz, line_id bigint, pos int"
         self.table = BatchTable(spark, f"{path}/rows", f"{traced}, day date", day_column="day")
-        self.quarantine = BatchTable(spark, f"{path}/quarantine", traced)
+        self.quarantine = BatchTable(
+            spark, f"{path}/quarantine", f"{traced}, landed_on date", day_column="landed_on"
+        )
         self.rejects = BatchTable(
             spark,
             f"{path}/rejects",
             "feed string, line_id bigint, folder string, file_name string, line_text string, "
-            "reason string, pos int, fatal boolean",
+            "reason string, pos int, fatal boolean, landed_on date",
+            day_column="landed_on",
         )
 
     def prepare_metadata(self, lines: DataFrame) -> Lookup:
         """Report the faulty metadata lines, and return the records that ``merge`` attaches."""
-        with parsed_once(lines, METADATA) as documents:
-            self._report(documents, METADATA)
-            return metadata_lookup(extract_records(documents))
+        self._report(lines, METADATA)
+        return metadata_lookup(extract_metadata(lines))
 
     def merge(self, lines: DataFrame, metadata: Lookup) -> None:
         """Merge a batch of availability lines. Rows without a usable time are quarantined."""
-        with parsed_once(lines, AVAILABILITY) as documents:
-            self._report(documents, AVAILABILITY)
-            joined = metadata.attach_to(extract_records(documents))
-            with cached(to_table_rows(joined, keep=self._PRECEDENCE)) as rows:
-                undated = F.col("updated_at").isNull()
-                _add_new(self.quarantine, rows.where(undated), ["line_id", "pos"])
-                self._merge_rows(rows.where(~undated).withColumn("day", date_of("updated_at")))
+        self._report(lines, AVAILABILITY)
+        joined = metadata.attach_to(extract_availability(lines))
+        rows = stored(to_table_rows(joined, keep=self._PRECEDENCE))
+        undated = F.col("updated_at").isNull()
+        _add_new(self.quarantine, rows.where(undated), ["line_id", "pos"], lines)
+        self._merge_rows(rows.where(~undated).withColumn("day", date_of("updated_at")))
 
     def read(self) -> DataFrame:
         """The table, with the ``line_id`` of each row's reading."""
-        return self.table.read_latest_days().select(*TABLE_COLUMNS, "line_id")
+        return self.table.read_days().select(*TABLE_COLUMNS, "line_id")
 
-    def _report(self, documents: DataFrame, feed: Feed) -> None:
-        _add_new(self.rejects, rejected_snapshots(documents, feed), ["feed", "line_id"])
+    def _report(self, lines: DataFrame, feed: Feed) -> None:
+        _add_new(self.rejects, find_rejects(lines, feed), ["feed", "line_id"], lines)
 
     def _merge_rows(self, rows: DataFrame) -> None:
-        stored = self.table.read_latest_days(days_in(rows, "day"))
-        candidates = stored.withColumn("is_stored", F.lit(True)).unionByName(
+        known = self.table.read_days(days_in(rows, "day"))
+        candidates = known.withColumn("is_stored", F.lit(True)).unionByName(
             rows.withColumn("is_stored", F.lit(False))
         )
-        with cached(
-            greatest_per_key(candidates, self._KEY, [*self._PRECEDENCE, "is_stored"])
-        ) as winners:
-            if changed := days_in(winners.where("NOT is_stored"), "day"):
-                self.table.write(winners.where(F.col("day").isin(changed)).hint("rebalance", "day"))
+        winners = greatest_per_key(candidates, self._KEY, [*self._PRECEDENCE, "is_stored"])
+        if changed := days_in(winners.where("NOT is_stored"), "day"):
+            revised = winners.where(F.col("day").isin(changed))
+            self.table.replace_days(revised.hint("rebalance", "day"))
 
 
-def _add_new(table: BatchTable, rows: DataFrame, keys: list[str]) -> None:
-    table.write(rows.join(table.read_all(), keys, "anti").hint("rebalance"))
+def _add_new(table: BatchTable, rows: DataFrame, keys: list[str], lines: DataFrame) -> None:
+    """Add the rows that the table lacks, looking only at the days on which their lines landed."""
+    landed_on = date_of("landed_at").alias("landed_on")
+    known = table.read_days(days_in(lines.select(landed_on), "landed_on"))
+    table.write(rows.select("*", landed_on).join(known, keys, "anti").hint("rebalance"))
 
 
 class StationDimension:
@@ -155,19 +156,17 @@ class HourlySummary:
                 "day": date_of("updated_at"),
             }
         )
-        number = self.readings.next_number()
-        self.readings.write(dated.hint("rebalance", "day"), number)
+        self.readings.write(dated.hint("rebalance", "day"))
         batch = self.readings.read_latest()
         days = days_in(batch, "day")
         touched = Lookup(batch.select(*self._HOUR).distinct(), self._HOUR)
-        earlier = self.readings.read_days(days, before=number)
-        affected = batch.unionByName(touched.attach_to(earlier, "semi"))
-        unaffected = touched.attach_to(self.hours.read_latest_days(days), "anti")
+        affected = touched.attach_to(self.readings.read_days(days), "semi")
+        unaffected = touched.attach_to(self.hours.read_days(days), "anti")
         revised = settled_readings(affected).transform(self._summarize).rows
-        self.hours.write(revised.unionByName(unaffected).hint("rebalance", "day"))
+        self.hours.replace_days(revised.unionByName(unaffected).hint("rebalance", "day"))
 
     def read(self) -> DataFrame:
-        return self.hours.read_latest_days().where("sample_count > 0").drop("day")
+        return self.hours.read_days().where("sample_count > 0").drop("day")
 
     def _summarize(self, readings: DataFrame) -> DataFrame:
         # Hours without samples are stored too, so that an emptied day replaces its older version.

@@ -145,7 +145,7 @@ def stamped_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both feeds grouped by station: each page of a group with its two bags as JSON."""
-    pages = cogroup_by_station(*(landed_records(spark, data_dir, feed) for feed in FEEDS))
+    pages = cogroup_by_station(*(feed_lines(spark, data_dir, feed) for feed in FEEDS))
 
     def as_sorted_json(bag: str) -> Column:
         texts = F.sort_array(F.transform(bag, lambda record: F.to_json(record)))

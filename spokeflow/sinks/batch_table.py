@@ -1,27 +1,29 @@
 """Parquet tables that are written in numbered, all-or-nothing batches."""
 
-import re
 import uuid
-from collections.abc import Collection
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeflow.sources.listing import literal, matching_paths
+from spokeflow.sources.listing import literal, make_folders, matching_paths
 
-_BATCH_NUMBER = re.compile(r"/batch=(\d+)_\w+$")
+_REPLACING = "_replacing"
 
 
 @dataclass(frozen=True)
 class BatchTable:
     """A folder of batches, each a plain Parquet write to ``batch=<number>_<attempt>``.
 
-    Readers see a batch only once Spark has left its success marker, and a number that is already
-    complete is not written again. A job that dies at any point can therefore simply run again,
-    and a job may read the table that it is adding to. Nothing is overwritten, so the same batches
-    serve as appends (``read_all``), as snapshots (``read_latest``) or as replacements of single
-    days (``read_latest_days``).
+    Readers see a batch only once it is entered in ``_done``, and a number that is already there
+    is not written again. A job that dies at any point can therefore simply run again, and a job
+    may read the table that it is adding to. Nothing is overwritten.
+
+    ``_done`` is arranged by number and ``_days`` by day. So only ``batches``, ``read_all`` and a
+    read of all days look at the whole history; everything else opens just what it is asked for.
 
     Attributes:
         schema: the columns in DDL form, which also lets an empty table be read.
@@ -33,65 +35,79 @@ class BatchTable:
     schema: str
     day_column: str | None = None
 
-    def batches(self, before: int | None = None) -> dict[int, str]:
-        """The folders of the complete batches by ascending number."""
-        folders = {}
-        for marker in matching_paths(self.spark, f"{literal(self.path)}/batch=*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            number = int(_BATCH_NUMBER.search(folder)[1])
-            if before is None or number < before:
-                folders.setdefault(number, folder)
-        return folders
+    def batches(self) -> list[int]:
+        """The numbers of all complete batches, ascending."""
+        return [int(number) for number, _ in self._entries("_done", ["*"])]
+
+    def has(self, number: int) -> bool:
+        return bool(self._complete([number]))
 
     def next_number(self) -> int:
-        return max(self.batches(), default=-1) + 1
+        """The first free number of a table that is numbered without gaps, found by bisection."""
+        bound = 1
+        while self.has(bound - 1):
+            bound *= 2
+        return bisect_left(range(bound - 1), True, bound // 2, key=lambda n: not self.has(n))
 
     def write(self, rows: DataFrame, number: int | None = None) -> None:
         """Store ``rows`` as batch ``number``, by default the next, unless that batch exists."""
         if number is None:
-            number = self.next_number()
-        elif number in self.batches():
-            return
-        writer = rows.select(*self._read([]).columns).write
-        if self.day_column:
-            writer = writer.partitionBy(self.day_column)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
-            f"{self.path}/batch={number:010d}_{uuid.uuid4().hex[:8]}"
-        )
-
-    def read_all(self, before: int | None = None) -> DataFrame:
-        """The rows of every batch, or of those numbered below ``before``."""
-        return self._read(self.batches(before).values())
-
-    def read_latest(self, before: int | None = None) -> DataFrame:
-        """The rows of the last batch, or of the last one numbered below ``before``."""
-        return self._read(list(self.batches(before).values())[-1:])
-
-    def read_days(self, days: Collection[date], before: int | None = None) -> DataFrame:
-        """The rows of every batch for the given days. Other days' files are not even listed."""
-        return self._read([folder for _, folder in self._day_folders(days, before)])
-
-    def read_latest_days(self, days: Collection[date] | None = None) -> DataFrame:
-        """Each day, or each of the given days, as the last batch that holds it has it."""
-        return self._read(dict(self._day_folders(days)).values())
-
-    def _day_folders(
-        self, days: Collection[date] | None, before: int | None = None
-    ) -> list[tuple[str, str]]:
-        wanted = None if days is None else {day.isoformat() for day in days}
-        complete = set(self.batches(before).values())
-        found = [
-            (folder.rpartition("=")[2], folder)
-            for folder in matching_paths(self.spark, f"{literal(self.path)}/*/{self.day_column}=*")
-            if folder.rpartition("/")[0] in complete
-        ]
-        return [(day, folder) for day, folder in found if wanted is None or day in wanted]
-
-    def _read(self, folders: Collection[str]) -> DataFrame:
-        if not folders:
+            self._write(rows, self.next_number())
+        elif not self.has(number):
+            self._write(rows, number)
+
+    def replace_days(self, rows: DataFrame, **options) -> None:
+        """Store a batch that supersedes all earlier rows of the days that it has rows for."""
+        self._write(rows, self.next_number(), _REPLACING, **options)
+
+    def read(self, numbers: Iterable[int]) -> DataFrame:
+        """The rows of those of the given batches that are complete."""
+        return self._read(self._complete(numbers))
+
+    def read_all(self) -> DataFrame:
+        """The rows of every batch."""
+        return self._read([name for _, name in self._entries("_done", ["*"])])
+
+    def read_latest(self) -> DataFrame:
+        """The rows of the last batch of a table that is numbered without gaps."""
+        return self.read([self.next_number() - 1])
+
+    def read_days(self, days: Collection[date] | None = None) -> DataFrame:
+        """The rows of all days, or of the given ones, that have not been replaced."""
+        entries = self._entries("_days", ["*"] if days is None else map(date.isoformat, days))
+        complete = set(self._complete({int(name.partition("_")[0]) for _, name in entries}))
+        current = defaultdict(list)
+        for day, name in entries:
+            if name in complete:
+                if name.endswith(_REPLACING):
+                    current[day].clear()
+                current[day].append(f"{name}/{self.day_column}={day}")
+        return self._read([folder for folders in current.values() for folder in folders])
+
+    def _write(self, rows: DataFrame, number: int, suffix: str = "", **options) -> None:
+        name = f"{number:010d}_{uuid.uuid4().hex[:8]}{suffix}"
+        folder = f"{self.path}/batch={name}"
+        writer = rows.select(*self._read([]).columns).write.options(**options)
+        writer.parquet(folder, partitionBy=self.day_column)
+        written = matching_paths(self.spark, f"{literal(folder)}/*=*") if self.day_column else []
+        keys = [*(f"_days/{path.rpartition('=')[2]}" for path in written), f"_done/{number:010d}"]
+        make_folders(self.spark, [f"{self.path}/{key}/{name}" for key in keys])
+
+    def _complete(self, numbers: Iterable[int]) -> list[str]:
+        return [name for _, name in self._entries("_done", (f"{n:010d}" for n in numbers))]
+
+    def _entries(self, index: str, keys: Iterable[str]) -> list[list[str]]:
+        """Key and batch name of everything that an index has under the given keys, sorted."""
+        if not (wanted := ",".join(f"{key}/*" for key in keys)):
+            return []
+        paths = matching_paths(self.spark, f"{literal(self.path)}/{index}/{{{wanted}}}")
+        return [path.split("/")[-2:] for path in paths]
+
+    def _read(self, names: Collection[str]) -> DataFrame:
+        if not names:
             return self.spark.createDataFrame([], self.schema).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*map(literal, folders)).drop("batch")
+        return reader.parquet(*(f"{literal(self.path)}/batch={n}" for n in names)).drop("batch")
 
 
 def days_in(rows: DataFrame, day_column: str) -> list[date]:

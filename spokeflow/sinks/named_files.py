@@ -1,61 +1,68 @@
 """Files whose names come from the data. Spark's own writers always choose the name themselves."""
 
-import re
+import hashlib
 import uuid
 from collections.abc import Iterable, Iterator
-from itertools import groupby
-from urllib.parse import quote
+from itertools import chain, groupby
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from spokeflow.functions.names import stored_name
+from spokeflow.session import stored
 from spokeflow.sources.listing import arrow_uri, qualified
 
-# Spark skips names with these beginnings, and skips or decompresses names with these endings.
-_MISREAD_BY_SPARK = re.compile(r"^[._]|\.(?=(_COPYING_|bz2|deflate|gz|gzip|lz4|snappy|zstd?)$)")
+_LONGEST_NAME_BYTES = 255
+_OUTCOME = pa.schema({"folder": pa.string(), "file_name": pa.string(), "outcome": pa.string()})
 
 
-def write_named_files(pieces: DataFrame, root: str) -> int:
-    """Write ``text`` as UTF-8 to ``root/folder/file_name`` and return how many files are new.
+def write_named_files(pieces: DataFrame, root: str) -> DataFrame:
+    """Write ``text`` as UTF-8 to ``root/folder/file_name``; see ``stored_name`` for odd names.
 
     The tasks write side by side. Neighbouring rows of a partition with the same name become one
-    file. A file gets its name only when it is complete and an existing file is kept, so retried
-    tasks and repeated runs are harmless.
+    file. A file gets its name only when it is complete, and one that already has this content is
+    not touched, so retried tasks and repeated runs are harmless.
+
+    Returns ``folder, file_name, outcome``: ``created``, ``replaced``, ``unchanged``, or else
+    ``no_text`` or ``name_too_long`` for a file that is left out.
     """
     root_uri = arrow_uri(qualified(pieces.sparkSession, root))
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(root_uri)
-        rows = (row for batch in batches for row in batch.to_pylist())
-        written = 0
-        for (folder, name), group in groupby(rows, lambda row: (row["folder"], row["file_name"])):
+        rows, outcomes = (row for batch in batches for row in batch.to_pylist()), []
+        for names, group in groupby(rows, lambda row: (row["folder"], row["file_name"])):
+            folder, name = map(stored_name, names)
             texts = (row["text"] for row in group)
-            written += _write_file(store, f"{base}/{stored_name(folder)}", stored_name(name), texts)
-        yield pa.record_batch({"written": [written]})
-
-    counts = pieces.select("folder", "file_name", "text").mapInArrow(
-        write_partition, "written long"
-    )
-    return counts.agg(F.sum("written")).first()[0] or 0
-
+            if (first := next(texts)) is None:
+                outcome = "no_text"
+            elif max(len(folder.encode()), len(name.encode())) > _LONGEST_NAME_BYTES:
+                outcome = "name_too_long"
+            else:
+                outcome = _write_file(store, f"{base}/{folder}", name, chain([first], texts))
+            outcomes.append(dict(zip(_OUTCOME.names, (*names, outcome))))
+        yield pa.RecordBatch.from_pylist(outcomes, _OUTCOME)
 
-def stored_name(name: str) -> str:
-    """Percent-encode a name so that it is one path segment and Spark reads it as plain text."""
-    return _MISREAD_BY_SPARK.sub(
-        lambda found: f"%{ord(found[0]):02X}", quote(name or "\0", safe="")
-    )
+    files = pieces.select("folder", "file_name", "text")
+    return stored(files.mapInArrow(write_partition, from_arrow_schema(_OUTCOME)))
 
 
-def _write_file(store: fs.FileSystem, folder: str, name: str, texts: Iterable[str]) -> bool:
-    target = f"{folder}/{name}"
-    if store.get_file_info(target).type != fs.FileType.NotFound:
-        return False
+def _write_file(store: fs.FileSystem, folder: str, name: str, texts: Iterable[str]) -> str:
+    target, draft = f"{folder}/{name}", f"{folder}/.draft-{uuid.uuid4().hex}"
     store.create_dir(folder)
-    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
     with store.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
         for text in texts:
             stream.write(text.encode())
+    existed = store.get_file_info(target).is_file
+    if existed and _digest(store, target) == _digest(store, draft):
+        store.delete_file(draft)
+        return "unchanged"
     store.move(draft, target)
-    return True
+    return "replaced" if existed else "created"
+
+
+def _digest(store: fs.FileSystem, path: str) -> bytes:
+    with store.open_input_stream(path, compression=None) as stream:
+        return hashlib.file_digest(stream, "sha256").digest()

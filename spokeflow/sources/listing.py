@@ -6,7 +6,9 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 _GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
 
@@ -31,11 +33,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def make_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder unless it exists, and return its qualified path."""
+def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
-    file_system.mkdirs(location)
-    return qualified(spark, path)
+    return file_system.exists(location)
+
+
+def make_folders(spark: SparkSession, paths: Sequence[str]) -> None:
+    """Create folders of one file system, in the given order, unless they exist."""
+    file_system, as_path = _resolve(spark, paths[0])[0], spark._jvm.org.apache.hadoop.fs.Path
+    for path in paths:
+        if not file_system.mkdirs(as_path(path)):
+            raise OSError(f"Could not create {path}")
 
 
 def arrow_uri(qualified_path: str) -> str:
@@ -53,18 +61,33 @@ def matching_paths(spark: SparkSession, pattern: str, folders_only: bool = False
     )
 
 
-def empty_files(spark: SparkSession, folders: Sequence[str], names: str) -> DataFrame:
-    """The ``uri`` of each matching empty file in the folders. Spark's readers skip such files."""
-    schema = pa.schema({"uri": pa.string(), "name": pa.string()})
+def list_folders(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """``path, name, size, is_folder`` of what lies in these qualified folders, listed in tasks.
+
+    Like Spark's readers, this passes over names that start with a dot or an underscore.
+    """
+    schema = pa.schema(
+        {"path": pa.string(), "name": pa.string(), "size": pa.int64(), "is_folder": pa.bool_()}
+    )
 
     def list_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for folder in (uri for batch in batches for uri in batch["uri"].to_pylist()):
-            store, path = fs.FileSystem.from_uri(folder)
-            listed = store.get_file_info(fs.FileSelector(path))
-            found = [file.base_name for file in listed if file.is_file and not file.size]
-            yield pa.record_batch([[f"{folder}/{quote(name)}" for name in found], found], schema)
-
-    name_regex = spark._jvm.org.apache.hadoop.fs.GlobPattern.compile(names).pattern()
-    uris = spark.createDataFrame(pa.table({"uri": pa.array(map(arrow_uri, folders), pa.string())}))
-    files = uris.mapInArrow(list_partition, "uri string, name string")
-    return files.where(files["name"].rlike(rf"\A(?:{name_regex})\z")).select("uri")
+        for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+            store, inner_path = fs.FileSystem.from_uri(arrow_uri(folder))
+            entries = [
+                (f"{folder}/{entry.base_name}", entry.base_name, entry.size, not entry.is_file)
+                for entry in store.get_file_info(fs.FileSelector(inner_path))
+                if not entry.base_name.startswith((".", "_"))
+            ]
+            yield pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(schema)))
+
+    return path_table(spark, folders).mapInArrow(list_partition, from_arrow_schema(schema))
+
+
+def path_table(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+
+
+def name_matches(spark: SparkSession, pattern: str) -> Column:
+    """Whether the column ``name`` matches a glob pattern."""
+    regex = spark._jvm.org.apache.hadoop.fs.GlobPattern.compile(pattern).pattern()
+    return F.col("name").rlike(rf"(?s)\A(?:{regex})\z")

@@ -1,74 +1,105 @@
-"""Snapshot files as DataFrames.
-
-Snapshots lie at ``root/folder/file_name``, one folder per network. Characters that a file system
-or Spark would misread are percent-encoded in both names; the readers give back the plain names.
-"""
+"""Snapshot files as DataFrames. A file's ``folder`` is the one it lies in: its network."""
 
 import re
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.feeds import Feed
-from spokeflow.functions.names import COMPACTED_SUFFIX, SNAPSHOT_SUFFIX
-from spokeflow.sources.listing import empty_files, is_pattern, literal, matching_paths
+from spokeflow.functions.names import COMPACTED_SUFFIX, SNAPSHOT_SUFFIX, original_name
+from spokeflow.sources.listing import (
+    is_pattern,
+    list_folders,
+    literal,
+    matching_paths,
+    name_matches,
+)
 
 _SLICE_PREFIX = re.compile(r"[0-9]{4}(-[0-9]{2}){0,3}-?")
+_LINES = "folder string, file_name string, line_no struct<block: long, row: long>, line_text string"
 
 
-def scan_snapshot_lines(spark: SparkSession, pattern: str, only: Column | None = None) -> DataFrame:
+def scan_snapshot_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """The lines of a file, folder or glob: ``folder, file_name, line_no, line_text``.
 
     Large files are split over tasks, so ``line_no`` is not a count. It is a pair that sorts the
     lines of a file in their written order, which takes no shuffle to find.
 
-    Args:
-        only: a condition on ``folder`` and ``file_name``. Files that fail it are never opened.
-
     Raises:
         FileNotFoundError: if no file matches.
     """
-    lines = _load(spark, pattern, "text", lineSep="\n").select(
-        *_origin(), F.col("_metadata.file_block_start").alias("block"), _line_text()
-    )
-    if only is not None:
-        lines = lines.where(only)
-    line_no = F.struct("block", F.monotonically_increasing_id().alias("row"))
-    return lines.select("folder", "file_name", line_no.alias("line_no"), "line_text")
+    return _as_lines(_load(spark, pattern, "text", lineSep="\n"))
+
+
+def scan_listed_lines(spark: SparkSession, paths: Sequence[str], depth: int = 1) -> DataFrame:
+    """The lines of exactly these files, which lie ``depth`` levels below their ``folder``."""
+    if not paths:
+        return spark.createDataFrame([], _LINES)
+    return _as_lines(spark.read.text([literal(path) for path in paths], lineSep="\n"), depth)
 
 
 def list_snapshot_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """``folder, file_name`` of the matching files that are not empty, without opening them."""
-    return _load(spark, pattern, "binaryFile").select(*_origin())
+    """``folder, file_name, path, size`` of the files of a file, folder or glob, listed in tasks."""
+    parents, names = _split(pattern)
+    folders = matching_paths(spark, parents, folders_only=True)
+    if not (names or folders):
+        parents, _, names = pattern.rpartition("/")
+        folders = matching_paths(spark, parents or ".", folders_only=True)
+    files = list_folders(spark, folders).where(~F.col("is_folder"))
+    return files.where(name_matches(spark, names or "*")).select(*origin_of("path"), "path", "size")
+
 
+def time_slice_paths(
+    spark: SparkSession, root: str, feed: Feed, prefix: str, compacted: bool = False
+) -> list[list[str]]:
+    """A feed's files of one year, month, day or hour, for each of three layouts.
 
-def time_slice_pattern(root: str, feed: Feed, prefix: str, compacted: bool = False) -> str:
-    """The pattern of a feed's files, in every folder, for one year, month, day or hour."""
+    These are: directly in ``root``, in ``root/network``, and in ``root/network/YYYY-MM-DD``.
+    Tasks list the folders and return only the matches, and other days' folders are not opened.
+    """
     if not _SLICE_PREFIX.fullmatch(prefix):
         raise ValueError(f"A time prefix looks like YYYY[-MM[-DD[-HH]]], not {prefix!r}.")
-    return f"{root}/*/{prefix}*-{feed.name}{COMPACTED_SUFFIX if compacted else SNAPSHOT_SUFFIX}"
+    suffix = COMPACTED_SUFFIX if compacted else SNAPSHOT_SUFFIX
+    in_slice = name_matches(spark, f"{prefix}*-{feed.name}{suffix}")
+    is_day = F.col("name").rlike(r"\A\d{4}-\d\d-\d\d\z") & F.col("name").startswith(prefix[:10])
+    folders, levels = matching_paths(spark, root, folders_only=True), []
+    for is_entered in (F.lit(True), is_day, F.lit(False)):
+        wanted = F.when(F.col("is_folder"), is_entered).otherwise(in_slice)
+        found = list_folders(spark, folders).where(wanted).collect() if folders else []
+        levels.append([entry.path for entry in found if not entry.is_folder])
+        folders = [entry.path for entry in found if entry.is_folder]
+    return levels
 
 
 def scan_time_slice(
     spark: SparkSession, root: str, feed: Feed, prefix: str, compacted: bool = False
 ) -> DataFrame:
-    """The lines of one time slice of a feed. Files outside it are never opened."""
-    return scan_snapshot_lines(spark, time_slice_pattern(root, feed, prefix, compacted))
+    """The lines of one time slice of a feed; see ``time_slice_paths``.
+
+    Raises:
+        FileNotFoundError: if the slice has no file.
+    """
+    flat, by_network, by_day = time_slice_paths(spark, root, feed, prefix, compacted)
+    layouts = {1: flat + by_network, 2: by_day}
+    scans = [scan_listed_lines(spark, paths, depth) for depth, paths in layouts.items() if paths]
+    if not scans:
+        raise FileNotFoundError(f"No {feed.name} file of {prefix} lies in {root}")
+    return reduce(DataFrame.unionByName, scans)
 
 
 def scan_whole_files(spark: SparkSession, pattern: str) -> DataFrame:
     """One row per file that the pattern matches: ``folder, file_name, file_text``.
 
-    A pattern for file names also finds the empty files, so that they can be reported.
+    Empty files, which Spark's readers skip, are included so that they can be reported.
     """
     texts = _load(spark, pattern, "text", wholetext=True)
-    files = texts.select(*_origin(), F.col("value").alias("file_text"))
-    folders, names = _split(pattern)
-    if not names:
-        return files
-    empty = empty_files(spark, matching_paths(spark, folders, folders_only=True), names)
-    return files.unionByName(empty.select(*_origin("uri"), F.lit("").alias("file_text")))
+    empty = list_snapshot_files(spark, pattern).where("size = 0")
+    return texts.select(*origin_of(scanned_path()), F.col("value").alias("file_text")).unionByName(
+        empty.select("folder", "file_name", F.lit("").alias("file_text"))
+    )
 
 
 def stream_snapshot_lines(
@@ -81,11 +112,23 @@ def stream_snapshot_lines(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default the source skips files that are a week older than the newest one it has seen.
     lines = reader.option("maxFileAge", "36500d").text(folders, lineSep="\n", pathGlobFilter=names)
-    return lines.select(*_origin(), _line_text())
+    return lines.select(*origin_of(scanned_path()), _line_text())
+
+
+def scanned_path() -> Column:
+    """The path of the file that a row is read from. Spark reports it encoded as a URI."""
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+
+
+def origin_of(path: Column | str, depth: int = 1) -> list[Column]:
+    """``folder`` and ``file_name`` of a path."""
+    folder = F.substring_index(F.substring_index(path, "/", -1 - depth), "/", 1)
+    file_name = F.substring_index(path, "/", -1)
+    return [original_name(folder).alias("folder"), original_name(file_name).alias("file_name")]
 
 
 def _split(pattern: str) -> tuple[str, str | None]:
-    """Split off a pattern for file names, so that Spark lists folders and not single files."""
+    """Split off a pattern for file names, which would otherwise be expanded in one process."""
     folders, _, names = pattern.rpartition("/")
     if folders and is_pattern(names) and names.count("{") == names.count("}"):
         return folders, names
@@ -94,10 +137,16 @@ def _split(pattern: str) -> tuple[str, str | None]:
 
 def _load(spark: SparkSession, pattern: str, source: str, **options) -> DataFrame:
     folders, names = _split(pattern)
-    paths = [pattern]
-    if names:
+    if not names:
+        paths = [pattern]
+    elif names.startswith("*"):
         paths = [literal(path) for path in matching_paths(spark, folders, folders_only=True)]
         options["pathGlobFilter"] = names
+    else:
+        # Names start with their time, so this is a part of the history. Spark would index all of
+        # it before applying a filter.
+        matches = list_snapshot_files(spark, pattern).select("path").collect()
+        paths = [literal(path) for (path,) in matches]
     try:
         files = spark.read.load(paths, source, **options)
     except AnalysisException as error:
@@ -109,22 +158,13 @@ def _load(spark: SparkSession, pattern: str, source: str, **options) -> DataFram
     return files
 
 
+def _as_lines(texts: DataFrame, depth: int = 1) -> DataFrame:
+    block = F.col("_metadata.file_block_start").alias("block")
+    line_no = F.struct(block, F.monotonically_increasing_id().alias("row"))
+    return texts.select(*origin_of(scanned_path(), depth), line_no.alias("line_no"), _line_text())
+
+
 def _line_text() -> Column:
     line = F.col("value")
     without_return = F.left(line, F.length(line) - 1)
     return F.when(line.endswith("\r"), without_return).otherwise(line).alias("line_text")
-
-
-def _origin(uri: str = "_metadata.file_path") -> list[Column]:
-    folder = F.substring_index(F.substring_index(uri, "/", -2), "/", 1)
-    file_name = F.substring_index(uri, "/", -1)
-    return [_plain_name(folder).alias("folder"), _plain_name(file_name).alias("file_name")]
-
-
-def _plain_name(segment: Column) -> Column:
-    # Spark reports a URI, which encodes the stored name once more. NUL stands for an empty name.
-    return F.replace(_unquote(_unquote(segment)), F.lit("\0"))
-
-
-def _unquote(name: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)

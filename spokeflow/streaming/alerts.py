@@ -1,20 +1,18 @@
 """Alerts on stations that stay empty or fall silent.
 
-Both jobs need files to land in the order of ``fetched_at``. Their state is a small table that each
-batch reads and writes anew. A stateful function per station would send all of a hub's readings
-through one Python call; plain DataFrame steps combine and split them like any other rows.
+The state of both jobs is a small table that each batch reads and writes anew. A stateful function
+per station would send all of a hub's readings through one Python call; plain DataFrame steps
+combine and split them like any other rows.
 """
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeflow.functions.clock import HOUR, elapsed, moment, period_no, seconds
 from spokeflow.operators.timeline import Timeline
 from spokeflow.session import cached
-from spokeflow.sinks.batch_table import BatchTable
-from spokeflow.streaming.base import ALLOWED_DELAY, FeedStream, is_on_time, latest_time
+from spokeflow.streaming.base import ALLOWED_DELAY, is_on_time
+from spokeflow.streaming.ordered import READINGS, ClosingStream, Step
 
 _ALERTS = (
     "station_id bigint, started_at timestamp_ntz, alert_at timestamp_ntz, last_at timestamp_ntz, "
@@ -25,7 +23,7 @@ _SILENCES = (
 )
 
 
-class EmptyAlerts(FeedStream):
+class EmptyAlerts(ClosingStream):
     """One alert per stretch of an hour or more in which a station's on-time readings show no bike.
 
     Any other count ends a stretch, and so does a gap of over an hour. Until the allowed delay has
@@ -34,48 +32,36 @@ class EmptyAlerts(FeedStream):
     that are over go to ``closed`` for good; the others are listed afresh in ``open``.
     """
 
-    @cached_property
-    def closed(self) -> BatchTable:
-        return self._table("closed", _ALERTS)
-
-    @cached_property
-    def open(self) -> BatchTable:
-        return self._table("open", _ALERTS)
-
-    @cached_property
-    def state(self) -> BatchTable:
-        extra = "is_empty boolean, fetched_at timestamp_ntz, reading_id bigint"
-        return self._table("state", f"{_ALERTS}, {extra}")
-
-    def source(self) -> DataFrame:
-        """Each on-time reading as a stretch of its own."""
-        readings = super().source().where(is_on_time())
-        return readings.select(
-            "station_id",
-            F.col("updated_at").alias("started_at"),
-            moment(None).alias("alert_at"),
-            F.col("updated_at").alias("last_at"),
-            F.lit(1).alias("reading_count"),
-            F.col("bikes").eqNullSafe(0).alias("is_empty"),
-            "fetched_at",
-            "reading_id",
-        )
+    result_schema = _ALERTS
+    state_schema = f"{_ALERTS}, is_empty boolean, fetched_at timestamp_ntz, reading_id bigint"
 
-    def process(self, batch: DataFrame, number: int) -> None:
-        pieces = self.state.read_latest(before=number).unionByName(batch)
-        horizon = moment(latest_time(pieces, "fetched_at")) - seconds(ALLOWED_DELAY)
+    def advance(self, previous: Step, step: Step) -> None:
+        arrived = _as_stretches(self._rows_of(step.files).where(is_on_time()))
+        pieces = self.state.read([previous.number]).unionByName(arrived)
+        horizon = moment(step.clocks.get(READINGS)) - seconds(ALLOWED_DELAY)
         is_settled = F.col("last_at") < horizon
         may_go_on = F.col("is_latest") & (F.col("last_at") + seconds(HOUR) >= horizon)
         with cached(_join_stretches(pieces.where(is_settled))) as stretches:
-            self.closed.write(stretches.where(~may_go_on).dropna(subset="alert_at"), number)
+            self.closed.write(stretches.where(~may_go_on).dropna(subset="alert_at"), step.number)
             unfinished = stretches.where(may_go_on).withColumn("is_empty", F.lit(True))
             kept = pieces.where(~is_settled).unionByName(unfinished, allowMissingColumns=True)
-            self.state.write(kept.hint("rebalance"), number)
-        current = _join_stretches(self.state.read_latest(before=number + 1))
-        self.open.write(current.dropna(subset="alert_at"), number)
-
-    def read(self) -> DataFrame:
-        return _closed_and_open(self.closed, self.open)
+            self.state.write(kept.hint("rebalance"), step.number)
+        current = _join_stretches(self.state.read([step.number]))
+        self.open.write(current.dropna(subset="alert_at"), step.number)
+
+
+def _as_stretches(readings: DataFrame) -> DataFrame:
+    """Each reading as a stretch of its own."""
+    return readings.select(
+        "station_id",
+        F.col("updated_at").alias("started_at"),
+        moment(None).alias("alert_at"),
+        F.col("updated_at").alias("last_at"),
+        F.lit(1).alias("reading_count"),
+        F.col("bikes").eqNullSafe(0).alias("is_empty"),
+        "fetched_at",
+        "reading_id",
+    )
 
 
 def _join_stretches(pieces: DataFrame) -> DataFrame:
@@ -104,7 +90,7 @@ def _join_stretches(pieces: DataFrame) -> DataFrame:
     )
 
 
-class SilentStations(FeedStream):
+class SilentStations(ClosingStream):
     """The times in which a station was missing from the feed for over two hours.
 
     The clock is the greatest ``fetched_at`` seen, so a silence is listed in ``open`` as soon as
@@ -112,48 +98,26 @@ class SilentStations(FeedStream):
     """
 
     limit = 2 * HOUR
+    result_schema = _SILENCES
+    state_schema = "station_id bigint, last_heard timestamp_ntz"
 
-    @cached_property
-    def closed(self) -> BatchTable:
-        return self._table("closed", _SILENCES)
-
-    @cached_property
-    def open(self) -> BatchTable:
-        return self._table("open", _SILENCES)
-
-    @cached_property
-    def state(self) -> BatchTable:
-        return self._table("state", "station_id bigint, last_heard timestamp_ntz")
-
-    def source(self) -> DataFrame:
-        return super().source().select("station_id", F.col("fetched_at").alias("last_heard"))
-
-    def process(self, batch: DataFrame, number: int) -> None:
+    def advance(self, previous: Step, step: Step) -> None:
         # A period as long as the limit cannot hold a silence, so only its two ends matter.
         periods = (
-            self.state.read_latest(before=number)
-            .unionByName(batch)
+            self.state.read([previous.number])
+            .union(self._rows_of(step.files).select("station_id", "fetched_at"))
             .groupBy("station_id", period_no("last_heard", self.limit))
             .agg(F.min("last_heard").alias("first_heard"), F.max("last_heard").alias("last_heard"))
         )
         in_order = Window.partitionBy("station_id").orderBy("last_heard")
         resumed_at = F.lead("first_heard").over(in_order).alias("resumed_at")
         with cached(periods.select("station_id", "last_heard", resumed_at)) as gaps:
-            until = F.coalesce("resumed_at", moment(latest_time(gaps, "last_heard")))
+            until = F.coalesce("resumed_at", moment(step.clocks.get(READINGS)))
             silences = gaps.withColumn(
                 "silent_seconds", elapsed("last_heard", until).cast("double")
             )
             silences = silences.where(F.col("silent_seconds") > self.limit)
             is_ongoing = F.col("resumed_at").isNull()
-            self.closed.write(silences.where(~is_ongoing), number)
-            self.state.write(gaps.where(is_ongoing), number)
-            self.open.write(silences.where(is_ongoing), number)
-
-    def read(self) -> DataFrame:
-        return _closed_and_open(self.closed, self.open)
-
-
-def _closed_and_open(closed: BatchTable, still_open: BatchTable) -> DataFrame:
-    # The open list is written last, so it tells up to which batch both tables agree.
-    done = still_open.next_number()
-    return closed.read_all(before=done).unionByName(still_open.read_latest(before=done))
+            self.closed.write(silences.where(~is_ongoing), step.number)
+            self.state.write(gaps.where(is_ongoing), step.number)
+            self.open.write(silences.where(is_ongoing), step.number)

@@ -1,15 +1,13 @@
 """What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from spokeflow.functions.clock import HOUR, seconds
-from spokeflow.session import preferring, reading_small_files
+from spokeflow.session import reading_small_files
 from spokeflow.sinks.batch_table import BatchTable
 from spokeflow.sources.tables import flat_readings, stream_table
 
@@ -28,11 +26,6 @@ def is_on_time() -> Column:
     return F.coalesce(delay.between(seconds(0), seconds(ALLOWED_DELAY)), F.lit(False))
 
 
-def latest_time(rows: DataFrame, column: str | Column) -> datetime | None:
-    """The greatest time in a column; None if there is none."""
-    return rows.agg(F.max(column)).first()[0]
-
-
 class FeedStream(ABC):
     """A job that reads files as they land in ``inbox`` and keeps tables and progress in ``path``.
 
@@ -41,8 +34,6 @@ class FeedStream(ABC):
     input takes effect exactly once.
     """
 
-    settings: Mapping[str, str] = {}
-
     def __init__(
         self, spark: SparkSession, inbox: str, path: str, files_per_batch: int | None = None
     ) -> None:
@@ -51,29 +42,24 @@ class FeedStream(ABC):
         self.path = path
         self.files_per_batch = files_per_batch
 
-    def start(self, **trigger) -> list[StreamingQuery]:
+    def start(self, **trigger) -> StreamingQuery:
         """Start, or resume, with the arguments of ``DataStreamWriter.trigger``."""
-        with preferring(self.spark, self.settings):
-            return [
-                writer.option("checkpointLocation", f"{self.path}/progress/{name}")
-                .trigger(**(trigger or {"processingTime": "1 minute"}))
-                .start()
-                for name, writer in self.writers().items()
-            ]
+        return (
+            self.source()
+            .writeStream.foreachBatch(self.process)
+            .option("checkpointLocation", f"{self.path}/progress")
+            .trigger(**(trigger or {"processingTime": "1 minute"}))
+            .start()
+        )
 
     def catch_up(self) -> None:
         """Process the files that have landed since the last run, then stop."""
         with reading_small_files(self.spark):
-            queries = self.start(availableNow=True)
+            query = self.start(availableNow=True)
             try:
-                for query in queries:
-                    query.awaitTermination()
+                query.awaitTermination()
             finally:
-                for query in queries:
-                    query.stop()
-
-    def writers(self) -> dict[str, DataStreamWriter]:
-        return {"main": self.source().writeStream.foreachBatch(self.process)}
+                query.stop()
 
     def source(self) -> DataFrame:
         """The stream that ``process`` gets in batches; by default the typed readings."""

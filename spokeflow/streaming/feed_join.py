@@ -1,13 +1,16 @@
 """Joining the two feeds while both are streaming."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.functions.clock import HOUR, moment, seconds
 from spokeflow.operators.stations import with_record_as_of
-from spokeflow.sources.tables import stream_table
-from spokeflow.streaming.base import FeedStream
+from spokeflow.streaming.ordered import FILE_SCHEMA, READINGS, OrderedStream, Step
 
+RECORDS = "station_records"
 MAX_RECORD_AGE = 36 * HOUR
 
 _READING = ("reading_id", "station_id", "updated_at", "bikes", "locks")
@@ -18,11 +21,11 @@ _JOINED = (
 )
 
 
-class TwoFeedJoin(FeedStream):
+class TwoFeedJoin(OrderedStream):
     """Gives each reading its station's newest record from the 36 hours up to its own fetch.
 
-    Each feed must land in the order of ``fetched_at``, but either may run ahead. A reading is
-    written once both feeds have passed it; until then it waits, with the records it may need.
+    Either feed may run ahead. A reading is written once both have passed it. Until then it stays
+    in its file, like the records it may need: the state is only the list of those files.
     Spark's stream-stream join would pair a reading with every record in range, in one task per
     station. An as-of join per batch finds the one record that is wanted.
     """
@@ -38,47 +41,47 @@ class TwoFeedJoin(FeedStream):
         super().__init__(spark, readings_inbox, path, files_per_batch)
         self.records_inbox = records_inbox
         self.joined = self._table("joined", _JOINED)
-        self.waiting = self._table("waiting", f"{_JOINED}, fetched_at timestamp_ntz")
+        self.waiting = self._table("waiting", FILE_SCHEMA)
         self.flushed = self._table("flushed", _JOINED)
 
-    def source(self) -> DataFrame:
-        readings = super().source().select(*_READING, "fetched_at")
-        records = stream_table(
-            self.spark, self.records_inbox, "station_records", self.files_per_batch
-        )
-        records = records.select("station_id", "record_id", *_ATTRIBUTES, "fetched_at")
-        return readings.unionByName(records, allowMissingColumns=True)
-
-    def process(self, batch: DataFrame, number: int) -> None:
-        rows = self.waiting.read_latest(before=number).unionByName(batch)
-        is_reading, fetched_at = F.col("reading_id").isNotNull(), F.col("fetched_at")
-        latest = [F.max(F.when(side, fetched_at)) for side in (is_reading, ~is_reading)]
-        clocks = rows.agg(*latest).first()
-        if all(clocks):
-            passed = moment(min(clocks))
-            self.joined.write(_join(rows.where(fetched_at < passed)), number)
-            needed_from = F.when(is_reading, passed).otherwise(passed - seconds(MAX_RECORD_AGE))
-            rows = rows.where(fetched_at >= needed_from)
-        self.waiting.write(rows.hint("rebalance"), number)
+    def inboxes(self) -> dict[str, str]:
+        return {READINGS: self.inbox, RECORDS: self.records_inbox}
+
+    def advance(self, previous: Step, step: Step) -> None:
+        files = [*self.waiting.read([previous.number]).collect(), *step.files]
+        since, until = _passed(previous), _passed(step)
+        if since < until:
+            self.joined.write(self._join_between(files, since, until), step.number)
+        ages = {READINGS: 0, RECORDS: MAX_RECORD_AGE}
+        needed = [f for f in files if (until - f.latest).total_seconds() <= ages[f.kind]]
+        self._write_rows(self.waiting, needed, step.number)
 
     def flush(self) -> None:
         """At the end of the input, join the waiting readings with the records that there are.
 
         If more input comes after all, the next batch takes these rows back and decides them again.
         """
-        if done := self.waiting.next_number():
-            self.flushed.write(_join(self.waiting.read_latest(before=done)), done - 1)
+        if done := self.journal.next_number():
+            files, since = self.waiting.read([done - 1]).collect(), _passed(self._step(done - 1))
+            self.flushed.write(self._join_between(files, since, datetime.max), done - 1)
 
     def read(self) -> DataFrame:
-        done = self.waiting.next_number()
-        rows = self.joined.read_all(before=done)
-        is_flushed = self.flushed.next_number() == done
-        return rows.unionByName(self.flushed.read_latest()) if is_flushed else rows
+        steps = self.steps_in_force()
+        return self.joined.read(steps).unionByName(self.flushed.read(steps[:1]))
+
+    def _join_between(self, files: Sequence[Row], since: datetime, until: datetime) -> DataFrame:
+        files, fetched_at = [file for file in files if file.earliest < until], F.col("fetched_at")
+        is_due = (fetched_at >= moment(since)) & (fetched_at < moment(until))
+        readings = self._rows_of(files).where(is_due).select(*_READING, "fetched_at")
+        return _join(readings, self._rows_of(files, RECORDS))
+
+
+def _passed(step: Step) -> datetime:
+    """The time that both feeds have reached."""
+    return min(step.clocks.get(kind, datetime.min) for kind in (READINGS, RECORDS))
 
 
-def _join(rows: DataFrame) -> DataFrame:
-    readings = rows.where("reading_id IS NOT NULL").select(*_READING, "fetched_at")
-    records = rows.where("reading_id IS NULL")
+def _join(readings: DataFrame, records: DataFrame) -> DataFrame:
     joined = with_record_as_of(readings, records, _ATTRIBUTES, time="fetched_at").rows
     is_fresh = F.col("fetched_at") - F.col("record.fetched_at") <= seconds(MAX_RECORD_AGE)
     record = F.when(is_fresh, F.col("record"))

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.feeds import AVAILABILITY, METADATA, TABLE_SCHEMA
-from spokeflow.operators.documents import rejected_snapshots
 from spokeflow.operators.enrich import metadata_lookup
-from spokeflow.operators.extract import extract_records
+from spokeflow.operators.extract import extract_availability, extract_metadata, find_rejects
 from spokeflow.operators.formats import to_table_rows
-from spokeflow.plans.load import parsed_once
+from spokeflow.session import reading_small_files
 from spokeflow.sources.snapshot_files import stream_snapshot_lines
 from spokeflow.streaming.base import FeedStream
 
@@ -35,20 +34,19 @@ class SnapshotIngest(FeedStream):
         self.rows = self._table("rows", f"folder string, file_name string, pos int, {TABLE_SCHEMA}")
         self.rejects = self._table("rejects", _REJECTS)
         self.metadata_rejects = self._table("metadata_rejects", _REJECTS)
-        with parsed_once(metadata_lines, METADATA) as documents:
-            self.metadata_rejects.write(rejected_snapshots(documents, METADATA).hint("rebalance"))
-            self.metadata = metadata_lookup(extract_records(documents))
+        known = self.metadata_rejects.read_all()
+        with reading_small_files(spark):
+            faulty = find_rejects(metadata_lines, METADATA).select(known.columns)
+            self.metadata_rejects.write(faulty.exceptAll(known))
+            self.metadata = metadata_lookup(extract_metadata(metadata_lines))
 
     def source(self) -> DataFrame:
         return stream_snapshot_lines(self.spark, self.inbox, self.files_per_batch)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        with parsed_once(batch, AVAILABILITY) as documents:
-            self.rejects.write(
-                rejected_snapshots(documents, AVAILABILITY).hint("rebalance"), number
-            )
-            joined = self.metadata.attach_to(extract_records(documents))
-            self.rows.write(to_table_rows(joined, keep=["folder", "file_name", "pos"]), number)
+        self.rejects.write(find_rejects(batch, AVAILABILITY).hint("rebalance"), number)
+        joined = self.metadata.attach_to(extract_availability(batch))
+        self.rows.write(to_table_rows(joined, keep=["folder", "file_name", "pos"]), number)
 
     def read(self) -> DataFrame:
         return self.rows.read_all()

@@ -1,95 +1,82 @@
 """Occupancy over sliding windows of feed time."""
 
-from collections.abc import Iterator
-from datetime import datetime
 from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from spokeflow.functions.clock import elapsed, moment, seconds
-from spokeflow.operators.ranking import greatest_per_key
+from spokeflow.functions.clock import HOUR, MINUTE, moment, period_no, period_start, seconds
 from spokeflow.operators.readings import is_usable
+from spokeflow.session import cached
 from spokeflow.sinks.batch_table import BatchTable
-from spokeflow.streaming.base import ALLOWED_DELAY, READING_SCHEMA, FeedStream, is_on_time
+from spokeflow.streaming.base import ALLOWED_DELAY, READING_SCHEMA, is_on_time
+from spokeflow.streaming.ordered import READINGS, ClosingStream, Step
 
-_EPOCH = datetime(1970, 1, 1)
+_SLIDE = 15 * MINUTE
+_TOTALS = ("reading_count", "usable_count", "empty_count", "bikes_sum")
 
 
-class SlidingOccupancy(FeedStream):
+class SlidingOccupancy(ClosingStream):
     """Counts each network's on-time readings in one-hour windows that start every quarter hour.
 
-    Files must land in the order of ``fetched_at``. The watermark then trails every on-time reading,
-    so it frees state without ever dropping one. A window is written whenever it changes, and is
-    therefore visible while still open. Late, future and undated readings go to ``set_aside``.
+    A window is visible while still open, and closes when the allowed delay has passed its end.
+    Late, future and undated readings are set aside. Copies of a reading share its fetch time, so
+    the only ids to remember are those fetched exactly at the clock.
     """
 
-    # Nothing waits for the watermark in update mode, so old state can go with the next batch.
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
-    @cached_property
-    def windows(self) -> BatchTable:
-        return self._table(
-            "windows",
-            "folder string, window_start timestamp_ntz, reading_count bigint, usable_count bigint, "
-            "empty_count bigint, mean_bikes double",
-        )
+    result_schema = (
+        "folder string, window_start timestamp_ntz, reading_count bigint, usable_count bigint, "
+        "empty_count bigint, bikes_sum double"
+    )
+    state_schema = "reading_id bigint, fetched_at timestamp_ntz"
 
     @cached_property
     def set_aside(self) -> BatchTable:
         return self._table("set_aside", READING_SCHEMA)
 
-    def writers(self) -> dict[str, DataStreamWriter]:
-        readings = self.source()
-        windows = _count_windows(readings.where(is_on_time()))
-        others = readings.where(~is_on_time())
-        return {
-            "windows": windows.writeStream.outputMode("update").foreachBatch(self.process),
-            "set_aside": others.writeStream.foreachBatch(self.set_aside.write),
-        }
-
-    def process(self, batch: DataFrame, number: int) -> None:
-        if number in self.windows.batches():
-            # The output is there already, but the state store only commits if the batch is run.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.windows.write(batch, number)
+    def advance(self, previous: Step, step: Step) -> None:
+        readings, clock = self._rows_of(step.files), moment(step.clocks.get(READINGS))
+        self.set_aside.write(readings.where(~is_on_time()).hint("rebalance"), step.number)
+        on_time, counted = readings.where(is_on_time()), self.state.read([previous.number])
+        seen = counted.unionByName(on_time.select(counted.columns))
+        self.state.write(seen.where(F.col("fetched_at") == clock).distinct(), step.number)
+
+        totals = (
+            _count_windows(on_time, counted)
+            .unionByName(self.open.read([previous.number]))
+            .groupBy("folder", "window_start")
+            .agg(*(F.sum(name).alias(name) for name in _TOTALS))
+        )
+        is_over = F.col("window_start") + seconds(HOUR + ALLOWED_DELAY) <= clock
+        with cached(totals) as windows:
+            self.closed.write(windows.where(is_over).hint("rebalance"), step.number)
+            self.open.write(windows.where(~is_over).hint("rebalance"), step.number)
 
     def read(self) -> DataFrame:
-        # Counts only grow, so a window's greatest count marks its newest version.
-        return greatest_per_key(
-            self.windows.read_all(), ["folder", "window_start"], ["reading_count"]
-        )
+        mean_bikes = F.try_divide("bikes_sum", "usable_count")
+        return super().read().withColumn("mean_bikes", mean_bikes).drop("bikes_sum")
 
+    def read_set_aside(self) -> DataFrame:
+        """The late, future and undated readings, as often as they were delivered."""
+        return self.set_aside.read(self.steps_in_force())
 
-def _count_windows(readings: DataFrame) -> DataFrame:
-    # Watermarks need an instant. Counting from the epoch keeps the session's zone out of it.
-    events = readings.select(
-        "reading_id",
-        "folder",
-        F.timestamp_seconds(elapsed(moment(_EPOCH), "updated_at")).alias("feed_time"),
-        F.when(is_usable(), F.col("bikes")).alias("bikes"),
-    )
-    window_start = moment(_EPOCH) + F.unix_seconds("window.start") * seconds(1)
+
+def _count_windows(readings: DataFrame, counted: DataFrame) -> DataFrame:
+    """The totals of the new readings per quarter hour, once for each window that it lies in."""
+    quarter = period_no("updated_at", _SLIDE).alias("quarter")
     return (
-        events.mapInArrow(_thin_copies, events.schema)
-        .withWatermark("feed_time", f"{ALLOWED_DELAY + 1} seconds")
-        .dropDuplicates(["reading_id", "feed_time"])
-        .groupBy("folder", F.window("feed_time", "1 hour", "15 minutes"))
+        readings.select("reading_id", "folder", quarter, F.when(is_usable(), F.col("bikes")))
+        .toDF("reading_id", "folder", "quarter", "bikes")
+        .distinct()
+        .join(counted, "reading_id", "anti")
+        .groupBy("folder", "quarter")
         .agg(
             F.count("*").alias("reading_count"),
             F.count("bikes").alias("usable_count"),
             F.count_if(F.col("bikes") == 0).alias("empty_count"),
-            F.avg("bikes").alias("mean_bikes"),
+            F.sum(F.col("bikes").cast("double")).alias("bikes_sum"),
         )
-        .withColumn("window_start", window_start)
+        .withColumn("back", F.explode(F.lit(list(range(HOUR // _SLIDE)))))
+        .withColumn("window_start", period_start(F.col("quarter") - F.col("back"), _SLIDE))
+        .drop("quarter", "back")
     )
-
-
-def _thin_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop copies within each Arrow batch: streaming de-duplication sends them all to one task."""
-    for batch in batches:
-        distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
-        yield from distinct.to_batches()

@@ -39,7 +39,7 @@ class DistinctReadings(FeedStream):
         dated = batch.where(~undated).select(
             "station_id", "updated_at", *COUNTS, date_of("updated_at").alias("day")
         )
-        known = self.readings.read_days(days_in(dated, "day"), before=number)
+        known = self.readings.read_days(days_in(dated, "day"))
         # Unlike an anti-join, grouping thins out a flood of copies before the shuffle.
         unseen = (
             known.withColumn("is_new", F.lit(False))
@@ -88,7 +88,7 @@ class StationBoard(FeedStream):
         return super().source().where("updated_at <= fetched_at").select(*self._READING)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        candidates = self.board.read_latest(before=number).select(*self._READING).unionByName(batch)
+        candidates = self.board.read([number - 1]).select(*self._READING).unionByName(batch)
         order = ["updated_at", "fetched_at", "reading_id"]
         newest = greatest_per_key(candidates, ["station_id"], order)
         self.board.write(newest.join(self.stations, "station_id", "left"), number)

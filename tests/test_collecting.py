@@ -2,14 +2,17 @@
 
 import hashlib
 import json
-from urllib.parse import unquote
+import re
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from spokeflow.plans import archive, compaction, stages
-from spokeflow.sinks.reports import INVALID_FILES, REFUSED_FETCHES, Reports
+from spokeflow.__main__ import main
+from spokeflow.plans import archive, compaction, export, stages
+from spokeflow.sinks.reports import INVALID_FILES, REFUSED_FETCHES, UNWRITTEN_FILES, Reports
 from spokeflow.sinks.warehouse import scratch_table
-from spokeflow.sources.tables import read_table
+from spokeflow.sources.snapshot_files import scan_snapshot_lines, scan_whole_files
+from spokeflow.sources.tables import SCHEMAS, read_table
 from tests.brute_force import Load, compacted, current_objects, object_name, refusal
 from tests.support import (
     assert_same_rows,
@@ -103,9 +106,11 @@ def test_valid_snapshots_are_written_as_one_line(spark, data_dir, tmp_path):
         for value in [compacted(file["file_text"])]
     ]
     assert_same_rows(compaction.compact_snapshot_files(spark, data_dir, str(tmp_path)), expected)
-    written = {(p.parent.name, unquote(p.name)): p.read_text("utf-8") for p in tmp_path.glob("*/*")}
+    written = {(p.parent.name, p.name): p.read_text("utf-8") for p in tmp_path.glob("*/*")}
     assert written == {
-        (folder, name): f"{value}\n" for _, folder, name, ok, value in expected if ok
+        (folder, re.sub("^_", "\uf05f", name).replace(":", "\uf03a")): f"{value}\n"
+        for _, folder, name, ok, value in expected
+        if ok
     }
 
 
@@ -126,3 +131,74 @@ def test_pretty_files_are_compacted_and_loaded(spark, tmp_path):
     assert_same_rows(table.read(spark).select("id", "title"), [(1, "Mill  Quay"), (2, None)])
     assert_same_rows(reports.read(INVALID_FILES), [("a", f"{n}-availability.txt") for n in (2, 4)])
     assert all((tmp_path / "stored" / name).read_text() == text for name, text in texts.items())
+
+
+def test_compacted_files_have_their_true_names_and_follow_corrections(spark, tmp_path):
+    stems = ["tromsø/my feed", "n%41/a%20b+c", "сеть/" + "ж" * 40]
+    too_long = "a/" + "x" * 237
+    sources = {f"{stem}-availability.txt": "[ 1 ]" for stem in (*stems, too_long)}
+    out, reports = tmp_path / "out", Reports(spark)
+    for change in ({}, {f"{stems[0]}-availability.txt": "[ 2 ]"}):
+        root = write_files(tmp_path / "stored", sources | change)
+        compaction.compact_files(scan_whole_files(spark, f"{root}/*/*"), str(out), reports)
+    expected = {f"{stem}-availability-out.txt": f"[{1 + (stem == stems[0])}]" for stem in stems}
+    assert {str(p.relative_to(out)): p.read_text().strip() for p in out.glob("*/*")} == expected
+    lines = scan_snapshot_lines(spark, f"{out}/*/*").drop("line_no")
+    assert_same_rows(lines, [(*name.split("/"), text) for name, text in expected.items()])
+    assert reports.read(UNWRITTEN_FILES).distinct().count() == 1
+
+
+def fetched(spark, *fetches):
+    """Made-up fetches of ``fetch_id, second, filename, payload``."""
+    rows = [
+        (n, "a", name, None, datetime(2024, 4, 3, 0, 0, s), text) for n, s, name, text in fetches
+    ]
+    return spark.createDataFrame(rows, SCHEMAS["fetched_payloads"])
+
+
+def test_the_chain_loads_only_what_is_new_but_remembers_the_metadata(spark, tmp_path):
+    table = scratch_table(spark)
+
+    def run(*fetches):
+        fetched(spark, *fetches).write.mode("append").parquet(
+            f"{tmp_path}/fetched_payloads.parquet"
+        )
+        rows = archive.collect_to_warehouse(spark, str(tmp_path), f"{tmp_path}/archive", table)
+        return rows.select("id", "title")
+
+    run(
+        (1, 0, "stations.txt", metadata_line("Quay", 1, 2)),
+        (2, 0, "availability.txt", availability_line(1)),
+    )
+    assert_same_rows(run(), [(1, "Quay")])
+    later = [
+        (3, 9, "stations.txt", metadata_line("Gate", 2, 3)),
+        (4, 9, "availability.txt", availability_line(2, 3)),
+    ]
+    assert_same_rows(run(*later), [(1, "Quay"), (2, "Quay"), (3, "Gate")])
+
+
+def test_exports_replace_retried_files_and_touch_nothing_else(spark, tmp_path):
+    root = tmp_path / "exported"
+
+    def run(*fetches):
+        fetched(spark, *fetches).write.mode("append").parquet(f"{tmp_path}/fetches")
+        paths = ["--fetches", f"{tmp_path}/fetches", "--path", f"{tmp_path}/archive"]
+        assert main(["archive", *paths, "--export-root", str(root)]) == 0
+        return {path.name[15:]: path.stat().st_ino for path in root.glob("a/*")}
+
+    first = run(
+        (1, 0, "availability.txt", "<html>"), (2, 0, "x.json", ""), (3, 0, "y" * 250 + ".txt", "1")
+    )
+    assert first.keys() == {"00-availability.txt", "00-x.json"} and run() == first
+    retry = "\ufeffø\r\n"
+    assert run((4, 0, "availability.txt", retry))["00-x.json"] == first["00-x.json"]
+    assert_same_rows(
+        export.describe_export(spark, str(root), "2024-04-03"),
+        [
+            ("a", f"2024-04-03-000000-{name}", len(data), hashlib.sha256(data).hexdigest(), feed)
+            for name, data, feed in [
+                ("availability.txt", retry.encode(), "availability"), ("x.json", b"", None)
+            ]
+        ],
+    )

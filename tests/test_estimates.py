@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from spokeflow.analytics import sketches
 from spokeflow.functions.clock import moment
 from spokeflow.models import forecasts, imputation, outlook, rhythms, trips
+from spokeflow.operators.readings import is_spike
 from spokeflow.operators.similarity import similar_vectors
 from spokeflow.operators.sql import HOURLY
 from spokeflow.operators.stations import sites
 from spokeflow.sources.tables import dock_readings, station_records
 from tests.brute_force import grouped
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.support import assert_same_rows, run_sql, table_rows, tuples
 
 FILLS = "(SELECT *, bikes / (bikes + locks) AS fill FROM samples WHERE bikes + locks > 0)"
 
@@ -218,45 +219,63 @@ def test_imputation_beats_carrying_forward_without_seeing_hidden_hours(spark, sa
     assert_same_rows(blind, [(*row[:2], row[4]) for row in rows])
 
 
-def test_expected_trips_fit_both_margins_and_prefer_near_stations(spark):
-    def at_eight(count):
-        return [count if hour == 8 else 0 for hour in range(24)]
+def test_spikes_are_judged_against_the_station_itself(spark):
+    counts = {1: [20, 255, 255, 21, 32_767, 0, 22], 2: [250, 255, 300]}
+    rows = [(station, hour, n) for station in counts for hour, n in enumerate(counts[station])]
+    hours = spark.createDataFrame(rows, ["station_id", "hour_no", "docks"])
+    spikes = hours.withColumn("spike", is_spike(F.col("docks"))).where("spike").drop("spike")
+    assert_same_rows(spikes, [(1, 1, 255), (1, 2, 255), (1, 4, 32_767)])
 
-    counts = {1: (30, 0), 2: (0, 20), 8: (0, 20), 9: (10, 0)}
-    turnover = spark.createDataFrame(
-        [(station, 0, *map(at_eight, moved)) for station, moved in counts.items()],
-        ["station_id", "day_no", "taken", "returned"],
-    )
+
+def test_sketching_the_same_days_again_changes_nothing(spark, awkward_dir, tmp_path):
+    first = tuples(sketches.approx_distinct_counts(spark, awkward_dir, str(tmp_path)))
+    again = sketches.approx_distinct_counts(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(again.select("grain", "period_start", "row_count"), [row[:3] for row in first])
+
+
+@pytest.mark.parametrize("zones", [256, 1], ids=["stations", "pooled"])
+def test_trips_fit_both_margins_at_any_distance_and_prefer_near_stations(spark, zones):
+    counts = {1: (300, 0), 2: (0, 150), 3: (0, 50), 28: (0, 200), 29: (150, 0), 900: (0, 50)}
+    rows = [(station, 8, "net", *moved) for station, moved in counts.items()]
+    rows += [(7, 8, "nowhere", 4, 9), (1, 9, "net", 5, 0), (2, 10, "net", 6, 6)]
+    turnover = spark.createDataFrame(rows, ["station_id", "hour_no", "folder", "taken", "returned"])
     located = spark.createDataFrame(
-        [(station, "net", (50 + station / 1000, 10.0)) for station in counts],
+        [(station, "net", (50 + max(station, 3) / 1000, 10.0)) for station in counts],
         "station_id long, folder string, position struct<latitude: double, longitude: double>",
     )
-    rows = trips.expected_trips(turnover, located).collect()
-    rides = {(row.station_id, row.other_station_id): row.rides[8] for row in rows}
+    found = trips.estimate_trips(turnover, located, zones=zones).collect()
+    rides = Counter({(row.origin_id, row.destination_id): row.rides for row in found})
+    assert [rides.pop((station, None)) for station in (7, 1, 2)] == [4, 5, 6]
     for station, (taken, returned) in counts.items():
-        assert sum(n for (a, _), n in rides.items() if a == station) == pytest.approx(taken)
-        assert sum(n for (_, b), n in rides.items() if b == station) == pytest.approx(
-            returned, rel=0.01
-        )
-    assert rides[1, 2] > rides[1, 8] and rides[9, 8] > rides[9, 2]
-
-
-def test_whole_trips_account_for_the_bikes_taken(spark, sample_dir):
-    located = sites(station_records(spark, sample_dir)).select("station_id", "folder", "position")
-    per_station = trips.hourly_turnover(dock_readings(spark, sample_dir))
-    turnover = trips.pool_by_square(per_station, located)[0].collect()
-    all_taken = per_station.join(located, "station_id", "semi").select(F.explode("taken"))
-    assert sum(sum(row.taken) for row in turnover) == all_taken.agg(F.sum("col")).first()[0]
-    taken = {
-        (row.station_id, datetime.min + timedelta(days=row.day_no, hours=hour)): count
-        for row in turnover
-        for hour, count in enumerate(row.taken)
-    }
-    departures = Counter()
-    for _, hour_start, origin, destination, _, rides in tuples(
-        trips.inferred_trip_matrix(spark, sample_dir)
-    ):
+        assert sum(n for (a, _), n in rides.items() if a == station) == taken
+        assert abs(sum(n for (_, b), n in rides.items() if b == station) - returned) <= 2
+    assert max(row.fit_residual or 0 for row in found) <= 0.001
+    assert rides[1, 2] / 300 > rides[29, 2] / 150
+
+
+def test_trips_account_for_every_bike_taken_and_resemble_the_logged_rides(spark, sample_dir):
+    turnover = trips.hourly_turnover(dock_readings(spark, sample_dir))
+    taken = {(row[0], datetime.min + timedelta(hours=row[1])): row[3] for row in tuples(turnover)}
+    found, departures = tuples(trips.inferred_trip_matrix(spark, sample_dir)), Counter()
+    for _, hour_start, origin, destination, _, rides, _ in found:
         assert origin != destination and rides > 0
         departures[origin, hour_start] += rides
-    assert all(taken[key] == rides for key, rides in departures.items())
-    assert len(departures) > 0.8 * sum(count > 0 for count in taken.values())
+    assert departures == +Counter(taken) and len({row[1:4] for row in found}) == len(found)
+
+    log = table_rows(sample_dir, "logged_rides")
+    known = {ride["origin_id"] for ride in log} & {row[3] for row in found} - {None}
+
+    def shares(rides):
+        pairs = Counter()
+        for a, b, count in rides:
+            pairs[a, b] += count * (a != b and {a, b} <= known)
+        total = pairs.total()
+        return Counter({pair: count / total for pair, count in pairs.items()})
+
+    def overlap_with_log(rows):
+        logged = shares((ride["origin_id"], ride["destination_id"], 1) for ride in log)
+        return (shares((row[2], row[3], row[5]) for row in rows) & logged).total()
+
+    located = sites(station_records(spark, sample_dir))
+    blind_to_distance = tuples(trips.estimate_trips(turnover, located, typical_ride_m=math.inf))
+    assert overlap_with_log(found) > max(0.55, 1.1 * overlap_with_log(blind_to_distance))

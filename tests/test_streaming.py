@@ -91,7 +91,7 @@ def test_windows_count_on_time_readings_once(spark, awkward_dir, folders):
     job = SlidingOccupancy(spark, *folders)
     assert_matches_sql(replay(job, awkward_dir), awkward_dir, sql.SLIDING_OCCUPANCY)
     off_time = "(updated_at BETWEEN fetched_at - INTERVAL 2 HOUR AND fetched_at) IS NOT TRUE"
-    assert job.set_aside.read_all().count() >= count_where(awkward_dir, off_time) > 0
+    assert job.read_set_aside().count() >= count_where(awkward_dir, off_time) > 0
 
 
 @pytest.mark.usefixtures("at_scale")
@@ -104,7 +104,7 @@ def test_each_empty_stretch_raises_one_alert(spark, awkward_dir, folders):
 def test_silences_are_reported_before_the_station_returns(spark, awkward_dir, folders):
     job = SilentStations(spark, *folders)
     assert_matches_sql(replay(job, awkward_dir), awkward_dir, sql.SILENCES)
-    early = job.open.read_latest(before=1)
+    early = job.open.read([0])
     assert not early.join(job.closed.read_all(), ["station_id", "last_heard"]).isEmpty()
 
 
@@ -129,11 +129,47 @@ def test_the_feeds_join_whichever_runs_ahead(spark, awkward_dir, tmp_path, ahead
     assert_matches_sql(job.read(), awkward_dir, sql.READINGS_WITH_FRESH_RECORD)
 
 
+def land_overlapping(spark, data_dir, inbox, table="dock_readings"):
+    """An early file, two that cover the same later days, and then the rest."""
+    rows, time = read_table(spark, data_dir, table), F.col("fetched_at")
+    early, late, odd = time < moment(CUTS[1]), time > moment(CUTS[3]), rows[0] % 2 == 1
+    for part in (early, ~early & ~late & odd, ~early & ~late & ~odd, late):
+        rows.where(part).coalesce(1).write.mode("append").parquet(inbox)
+
+
+@pytest.mark.parametrize(
+    ("kind", "query"),
+    [
+        (SlidingOccupancy, sql.SLIDING_OCCUPANCY),
+        (EmptyAlerts, sql.EMPTY_ALERTS),
+        (SilentStations, sql.SILENCES),
+    ],
+    ids=["windows", "empty", "silent"],
+)
+def test_batches_may_end_between_files_that_overlap_in_time(
+    spark, awkward_dir, folders, kind, query
+):
+    job = kind(spark, *folders, files_per_batch=1)
+    land_overlapping(spark, awkward_dir, job.inbox)
+    job.catch_up()
+    assert_matches_sql(job.read(), awkward_dir, query)
+    assert job.steps_in_force() == [3, 2, 0]
+
+
+def test_the_feeds_join_when_their_files_overlap_in_time(spark, awkward_dir, tmp_path):
+    job = TwoFeedJoin(spark, *(f"{tmp_path}/a {name}" for name in "123"), files_per_batch=1)
+    for table, inbox in job.inboxes().items():
+        land_overlapping(spark, awkward_dir, inbox, table)
+    job.catch_up()
+    job.flush()
+    assert_matches_sql(job.read(), awkward_dir, sql.READINGS_WITH_FRESH_RECORD)
+
+
 def test_landed_files_are_loaded_once_however_late(spark, tmp_path):
-    # The broken line is made up for the test.
+    # The broken lines are made up for the test.
     files = {
         "a/2-availability.txt": availability_line(1) * 2 + "{\n",
-        "a/1-stations.txt": metadata_line("Quay", 1),
+        "a/1-stations.txt": metadata_line("Quay", 1) + "[]\n" * 2,
     }
     root, path = write_files(tmp_path / "landed", files), str(tmp_path / "job")
     arguments = f"{root}/*/*-availability.txt", scan_snapshot_lines(
@@ -147,3 +183,4 @@ def test_landed_files_are_loaded_once_however_late(spark, tmp_path):
         rows = ingest_new_snapshots(spark, *arguments).select("folder", "id", "title")
         assert_same_rows(rows, [("a", 1, "Quay"), ("a", 1, "Quay"), ("b", 2, None)])
     assert_same_rows(job.rejects.read_all().select("line_text", "reason"), [("{", "bad_json")])
+    assert job.metadata_rejects.read_all().count() == 2
