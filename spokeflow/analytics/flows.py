@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokeflow.functions.clock import HOUR, MINUTE, date_of, period_start, seconds
+from spokeflow.functions.clock import (
+    HOUR,
+    MINUTE,
+    date_of,
+    elapsed,
+    hour_of_day,
+    is_weekend,
+    period_no,
+    period_start,
+    seconds,
+)
 from spokeflow.operators.readings import hourly_values, samples, steps
 from spokeflow.sources.tables import dock_readings
 
@@ -79,6 +89,60 @@ def docked_fleet(readings: DataFrame) -> DataFrame:
     )
 
 
+def lost_demand(readings: DataFrame) -> DataFrame:
+    """Per station and day, the pick-ups lost while it was empty and the returns lost while full.
+
+    Demand is assumed to go on at the rate that the station has, when neither empty nor full, in
+    the same hour of like days. Only changes that both counts confirm are rides. Time without such
+    a rate is reported as ``unrated_seconds``.
+    """
+    had_bikes, had_locks = F.col("previous_bikes") > 0, F.col("previous_locks") > 0
+    freed, duration = F.col("locks") - F.col("previous_locks"), F.col("duration")
+    normal = had_bikes & had_locks
+    measures = {
+        "normal_seconds": (normal, duration),
+        "pickups": (normal, F.greatest(F.least(-F.col("change"), freed), F.lit(0))),
+        "returns": (normal, F.greatest(F.least(F.col("change"), -freed), F.lit(0))),
+        "empty_seconds": (had_locks & ~had_bikes, duration),
+        "full_seconds": (had_bikes & ~had_locks, duration),
+    }
+    totals = [F.sum(F.when(*case).otherwise(0)).alias(name) for name, case in measures.items()]
+    peers = Window.partitionBy("station_id", hour_of_day("hour_no"), is_weekend("hour_no"))
+    rated_seconds = F.sum("normal_seconds").over(peers).cast("double")
+    rates = {
+        rides: F.try_divide(F.sum(rides).over(peers), rated_seconds)
+        for rides in ("pickups", "returns")
+    }
+    blocked = F.col("empty_seconds") + F.col("full_seconds")
+    results = {
+        "empty_seconds": F.col("empty_seconds"),
+        "full_seconds": F.col("full_seconds"),
+        "lost_pickups": F.col("empty_seconds") * F.col("pickups"),
+        "lost_returns": F.col("full_seconds") * F.col("returns"),
+        "unrated_seconds": F.when(F.col("pickups").isNull(), blocked),
+    }
+
+    def per_day(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("station_id", period_no("updated_at", HOUR).alias("hour_no"))
+            .agg(*totals)
+            .withColumns(rates)
+            .where(blocked > 0)
+            .groupBy("station_id", date_of(period_start("hour_no", HOUR)).alias("service_date"))
+            .agg(*(F.zeroifnull(F.sum(c)).cast("double").alias(n) for n, c in results.items()))
+        )
+
+    timed = steps(samples(readings), HOUR).with_columns(
+        duration=elapsed("previous_updated_at", "updated_at")
+    )
+    return timed.transform(per_day).rows
+
+
+def unmet_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rides that each station lost per day by standing empty or full."""
+    return lost_demand(dock_readings(spark, data_dir))
+
+
 def station_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's daily pick-ups and returns, and its busiest hour."""
     return daily_flows(dock_readings(spark, data_dir))

@@ -143,6 +143,34 @@ FROM timed
 GROUP BY ALL
 """
 
+LOST_DEMAND = f"""
+WITH {_STEPS},
+kinds AS (
+    SELECT station_id, updated_at, epoch(updated_at - previous_at) AS duration,
+           bikes_before > 0 AND locks_before > 0 AS normal,
+           bikes_before = 0 AND locks_before > 0 AS was_empty,
+           bikes_before > 0 AND locks_before = 0 AS was_full,
+           greatest(least(-change, locks - locks_before), 0) AS pickups,
+           greatest(least(change, locks_before - locks), 0) AS dropoffs
+    FROM steps WHERE updated_at <= previous_at + INTERVAL 1 HOUR
+),
+rated AS (
+    SELECT *, sum(duration) FILTER (normal) OVER peers AS peer_seconds,
+           sum(pickups) FILTER (normal) OVER peers / peer_seconds AS pickup_rate,
+           sum(dropoffs) FILTER (normal) OVER peers / peer_seconds AS return_rate
+    FROM kinds
+    WINDOW peers AS (PARTITION BY station_id, hour(updated_at), isodow(updated_at) >= 6)
+)
+SELECT station_id, updated_at::DATE AS service_date,
+       coalesce(sum(duration) FILTER (was_empty), 0) AS empty_seconds,
+       coalesce(sum(duration) FILTER (was_full), 0) AS full_seconds,
+       coalesce(sum(duration * pickup_rate) FILTER (was_empty), 0) AS lost_pickups,
+       coalesce(sum(duration * return_rate) FILTER (was_full), 0) AS lost_returns,
+       coalesce(sum(duration) FILTER (peer_seconds IS NULL), 0) AS unrated_seconds
+FROM rated WHERE was_empty OR was_full
+GROUP BY ALL
+"""
+
 TRUCK_VISITS = f"""
 WITH {_STEPS}
 SELECT station_id, updated_at, previous_at, bikes_before, bikes AS bikes_after,

@@ -108,17 +108,23 @@ class Line:
         self.document = value if self.well_formed else {}
         self.entries = as_list(self.document.get("stations"))
         self.times = as_list(self.document.get("updated_at"))
-        faults = [
-            (reason, pos) for pos, e in enumerate(self.entries or []) for reason in self._faults(e)
-        ]
+        entries = enumerate(self.entries or [])
+        self.faults = [(reason, pos) for pos, e in entries for reason in self._faults(e)[:1]]
         if self.entries is None:
-            faults = [("no_stations" if self.well_formed else "bad_json", None)]
-        self.reason, self.fault_pos = faults[0] if faults else (None, None)
+            self.faults = [("no_stations" if self.well_formed else "bad_json", None)]
+        self.reason, self.fault_pos = self.faults[0] if self.faults else (None, None)
         self.kept = (self.entries or [])[: self.fault_pos]
         self.records = [
             Record(row, pos, e, self._fields(e)) for pos, e in enumerate(self.kept) if e
         ]
 
+    def recoverable(self) -> list[Record]:
+        """The faultless entries behind the first fault."""
+        behind = list(enumerate(self.entries or []))[len(self.kept) :]
+        return [
+            Record(self.row, pos, e, self._fields(e)) for pos, e in behind if not self._faults(e)
+        ]
+
     def _faults(self, entry) -> list[str]:
         if entry is None:
             return ["null_station"] if self.feed == AVAILABILITY else []

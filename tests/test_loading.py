@@ -1,14 +1,20 @@
 """The file readers and load jobs. The snapshots, damaged ones too, are made up for the tests."""
 
+import re
 from dataclasses import replace
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from spokeflow.__main__ import main
-from spokeflow.feeds import AVAILABILITY, METADATA, TABLE_COLUMNS, TABLE_SCHEMA
+from spokeflow.feeds import AVAILABILITY, FEEDS, METADATA, TABLE_COLUMNS, TABLE_SCHEMA
+from spokeflow.operators.enrich import metadata_lookup
+from spokeflow.operators.extract import extract_availability, extract_metadata
+from spokeflow.operators.formats import count_misfits, to_checked_rows
+from spokeflow.plans import load
 from spokeflow.plans.backfill import DailyBackfill
 from spokeflow.plans.load import (
     FatalFaultError,
@@ -17,13 +23,17 @@ from spokeflow.plans.load import (
     load_time_slice,
     run_load,
 )
+from spokeflow.plans.recovery import Recovery, recover_rejected_readings
 from spokeflow.session import preferring
 from spokeflow.sinks.batch_table import BatchTable
 from spokeflow.sinks.named_files import write_named_files
-from spokeflow.sinks.reports import MISFITS, REJECTS
-from spokeflow.sinks.text import read_cogroups
+from spokeflow.sinks.reports import MISFITS, REJECTS, Reports
+from spokeflow.sinks.text import read_cogroups, read_record_text
 from spokeflow.sinks.warehouse import append_table, scratch_table
+from spokeflow.sources import snapshot_files
 from spokeflow.sources.snapshot_files import scan_snapshot_lines, scan_time_slice
+from spokeflow.sources.tables import feed_lines
+from tests.brute_force import Load
 from tests.support import assert_same_rows, availability_line, metadata_line, tuples, write_files
 
 
@@ -68,8 +78,11 @@ def test_any_name_survives_writing_and_reading(spark, tmp_path):
         [(n, n, n) for n in names], "folder string, file_name string, text string"
     )
     root = str(tmp_path / "a root")
-    assert write_named_files(files, root) == len(names)
-    assert write_named_files(files.withColumn("text", F.lit("other")), root) == 0
+    attempts = {
+        "created": files.withColumn("text", F.lit("?")), "replaced": files, "unchanged": files
+    }
+    for outcome, rows in attempts.items():
+        assert [row.outcome for row in write_named_files(rows, root).collect()] == [outcome] * 8
     assert_same_rows(scan_snapshot_lines(spark, f"{root}/*/*").drop("line_no"), tuples(files))
 
 
@@ -184,6 +197,9 @@ def test_a_backfill_survives_a_crash_and_picks_up_repairs(spark, root, tmp_path,
     others = [("a", "2024-04-01", "loaded", 0, 0, 2), ("b", "2024-04-02", "no_input", 0, 0, 0)]
     assert_same_rows(restart().status(), [*loaded, *others, ("b", "2024-04-01", "failed", 1, 0, 0)])
 
+    restart().run()
+    assert_same_rows(restart().reports.read(REJECTS).select("reason"), [("bad_json",), ("bad_id",)])
+
     write_files(tmp_path / "landed", {"b/2024-04-01-010000-availability.txt": availability_line(3)})
     restart().run()
     assert_same_rows(restart().status(), [*loaded, *others, ("b", "2024-04-01", "loaded", 0, 0, 1)])
@@ -196,3 +212,97 @@ def test_the_command_line_runs_a_load(spark, options):
     assert main(["load", *inputs, "--text-path", options.text_path]) == 0
     assert spark.read.text(options.text_path).count() == 5
     assert main(["load", *inputs, "--format", "csv"]) == 1
+    assert main(["load", *inputs, "--text-path", options.text_path]) == 1
+
+
+def test_the_command_line_loads_a_slice_of_a_flat_folder(spark, root, tmp_path):
+    path = str(tmp_path / "slice")
+    assert main(["slice", "--root", f"{root}/a", "--prefix", "2024-03", "--path", path]) == 0
+    rows = spark.read.parquet(path).select("folder", "id", "title")
+    assert_same_rows(rows, [("a", 1, "March"), ("a", 2, "March")])
+
+
+def test_an_existing_output_is_refused_before_any_input_is_looked_at(spark, options, root):
+    with pytest.raises(FileExistsError):
+        run_load(spark, replace(options, availability_input="nowhere", cogroup_path=root))
+
+
+@pytest.mark.parametrize("layout", ["{name}", "net/{name}", "net/{name:.10}/{name}"])
+def test_a_slice_indexes_only_its_own_files_in_every_layout(spark, tmp_path, layout):
+    names = [f"2024-04-0{d}-{h:02}0000-availability.txt" for d in (1, 2) for h in range(24)]
+    root = write_files(tmp_path / "net", {layout.format(name=name): "{}" for name in names})
+    lines = scan_time_slice(spark, root, AVAILABILITY, "2024-04-02-05")
+    assert_same_rows(lines.select("folder", "file_name"), [("net", names[29])])
+    assert len(lines.inputFiles()) == 1
+    pattern = layout.format(name="2024-04-02-05*")
+    assert len(scan_snapshot_lines(spark, f"{root}/{pattern}").inputFiles()) == 1
+
+
+def test_a_backfill_lists_each_feed_once(spark, options, tmp_path):
+    with patch.object(snapshot_files, "list_folders", wraps=snapshot_files.list_folders) as listing:
+        inputs = options.availability_input, options.metadata_input
+        DailyBackfill(spark, *inputs, str(tmp_path / "backfill")).run(days_per_attempt=1)
+    assert listing.call_count == 2
+
+
+def test_a_load_streams_from_the_files_to_the_table(spark, options):
+    with (
+        patch.object(type(spark.range(0)), "persist", side_effect=AssertionError),
+        patch.object(load, "append_table") as sink,
+    ):
+        run_load(spark, replace(options, output_format="table"))
+    plan = sink.call_args.args[0]._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"\w*Exchange|FileScan \w+", plan) == ["FileScan text", "BroadcastExchange"]
+
+
+def test_the_report_passes_find_what_parsing_everything_finds(spark, data_dir):
+    lines, metadata_lines = (feed_lines(spark, data_dir, feed) for feed in FEEDS)
+    reports, metadata = Reports(spark), metadata_lookup(extract_metadata(metadata_lines))
+    load.report_faults(lines, metadata_lines, reports)
+    faults = [
+        (line.row["line_text"], line.reason) for line in Load.of(data_dir).lines if line.reason
+    ]
+    assert_same_rows(reports.read(REJECTS).select("line_text", "reason"), faults)
+    load.typed_rows(lines, metadata, reports)
+    misfits = count_misfits(to_checked_rows(metadata.attach_to(extract_availability(lines))))
+    assert_same_rows(reports.read(MISFITS), tuples(misfits))
+
+
+def test_line_breaks_never_split_a_text_record(spark, tmp_path):
+    titles = ["a\nb", "a\rb", "gate {B}\nnorth", "}\n{id=7", "}}\n}\n"]
+    titles += ["}\\\n", "}\\\\\n\\", "}\r\n", "$1}"]
+    files = {
+        "a/1-stations.txt": "".join(metadata_line(title, n) for n, title in enumerate(titles)),
+        "a/1-availability.txt": availability_line(*range(len(titles))),
+    }
+    root, paths = write_files(tmp_path, files), [f"{tmp_path}/joined", f"{tmp_path}/keyed"]
+    inputs = [f"{root}/a/*-{feed.name}.txt" for feed in FEEDS]
+    run_load(spark, LoadOptions(*inputs, text_path=paths[0], metadata_text_path=paths[1]))
+    for path in paths:
+        title = F.regexp_extract("value", r"(?s), title=(.*?), s(ubtitle|tation_center_lat)=", 1)
+        assert_same_rows(read_record_text(spark, path).select(title), zip(titles))
+    assert any(b"title=a\nb," in file.read_bytes() for file in tmp_path.glob("joined/part-*"))
+
+
+def test_the_table_takes_properties_and_writer_options(spark):
+    settings = {"properties": {"team": "o'hare"}, "write_options": {"compression": "zstd"}}
+    table = replace(scratch_table(spark), **settings)
+    append_table(spark.createDataFrame([{"id": 1}], TABLE_SCHEMA), table)
+    assert ("team", "o'hare") in tuples(spark.sql(f"SHOW TBLPROPERTIES {table.identifier}"))
+    assert all(".zstd." in name for name in table.read(spark).inputFiles())
+
+
+def test_readings_behind_a_fault_are_recovered_once(spark, data_dir, tmp_path):
+    table, expected = scratch_table(spark), Load.of(data_dir)
+    recovered = [record for line in expected.availability for record in line.recoverable()]
+    assert recovered
+    found = recover_rejected_readings(spark, data_dir, table, str(tmp_path))
+    assert_same_rows(found, [(*record.place, *expected.typed(record)) for record in recovered])
+
+    recovery = Recovery(Reports(spark, str(tmp_path)))
+    recovery.replay(metadata_lookup(extract_metadata(feed_lines(spark, data_dir, METADATA))), table)
+    assert_same_rows(table.read(spark), expected.table() + list(map(expected.typed, recovered)))
+    lost = [
+        (line.row["line_id"], *fault) for line in expected.availability for fault in line.faults
+    ]
+    assert_same_rows(recovery.lost.read_all().select("line_id", "reason", "pos"), lost)

@@ -1,18 +1,26 @@
 """Maintained tables reach the same state however their batches are split, ordered or repeated."""
 
-from datetime import date, datetime
+import math
+from datetime import date, datetime, timedelta
+from unittest.mock import patch
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from spokeflow.feeds import AVAILABILITY, METADATA
+from spokeflow.feeds import AVAILABILITY, METADATA, TABLE_SCHEMA
 from spokeflow.plans import sql
+from spokeflow.plans.daily_files import DailyTable
+from spokeflow.plans.history import join_first_record
 from spokeflow.plans.merges import HourlySummary, KeyedWarehouse, StationDimension
+from spokeflow.sinks import batch_table
 from spokeflow.sinks.batch_table import BatchTable
+from spokeflow.sources.listing import matching_paths
 from spokeflow.sources.tables import dock_readings, feed_lines, station_records
-from tests.brute_force import Load
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.brute_force import Load, grouped
+from tests.support import assert_matches_sql, assert_same_rows, tuples
 
 
 def scrambled_batches(rows):
@@ -34,8 +42,62 @@ def test_batches_are_all_or_nothing_and_written_once(spark, tmp_path):
         table.write(spark.createDataFrame([(value, second)], table.schema), 1)
     assert_same_rows(table.read_all(), [(1, first), (2, second), (3, second)])
     assert_same_rows(table.read_latest(), [(3, second)])
-    assert_same_rows(table.read_latest_days(), [(1, first), (3, second)])
-    assert_same_rows(table.read_days([second], before=1), [(2, second)])
+    assert_same_rows(table.read_days([second]), [(2, second), (3, second)])
+    table.replace_days(spark.createDataFrame([(5, second)], table.schema))
+    assert_same_rows(table.read_days(), [(1, first), (5, second)])
+    assert_same_rows(table.read([0, 9]), [(1, first), (2, second)])
+
+
+def test_a_batch_lists_no_more_paths_after_200_batches_than_after_2(spark, tmp_path, monkeypatch):
+    def recording(*arguments):
+        found = matching_paths(*arguments)
+        listed.extend(found)
+        return found
+
+    table, listed, counts = BatchTable(spark, str(tmp_path), "value int, day date", "day"), [], []
+    monkeypatch.setattr(batch_table, "matching_paths", recording)
+    for number in range(201):
+        day = date(2024, 1, 1) + timedelta(days=number)
+        if number in (1, 2, 199, 200):
+            listed.clear()
+            table.read([number - 1]), table.read_days([day - timedelta(days=1)] * (1 - number % 2))
+            table.write(spark.createDataFrame([(number, day)], table.schema), number)
+            counts.append(len(listed))
+        else:
+            # The other batches are only made up as folders, which saves the test their writes.
+            name = f"{number:010d}_0"
+            for folder in (f"batch={name}", f"_done/{name[:10]}/{name}", f"_days/{day}/{name}"):
+                (tmp_path / folder).mkdir(parents=True)
+    assert counts[1] == counts[3] and table.next_number() == 201
+
+
+def test_compaction_leaves_few_sorted_files_and_the_same_rows(spark, awkward_dir, tmp_path):
+    table, records = DailyTable(spark, str(tmp_path)), station_records(spark, awkward_dir)
+    for batch in scrambled_batches(dock_readings(spark, awkward_dir)):
+        table.append(join_first_record(batch, records))
+    table.append(
+        spark.createDataFrame([{"id": 1, "updated_at": datetime(2030, 1, 1)}], TABLE_SCHEMA)
+    )
+    before, (tidy,) = tuples(table.read()), table.table.read_latest().inputFiles()
+    with patch.object(batch_table, "make_folders", side_effect=KeyboardInterrupt):
+        pytest.raises(KeyboardInterrupt, table.compact, 700)
+    assert_same_rows(table.read(), before)
+
+    table.compact(700)
+    assert_same_rows(table.read(), before)
+    files = table.read().inputFiles()
+    for file in files:
+        rows = tuples(pq.ParquetFile(urlparse(file).path).read(["id", "updated_at"]))
+        assert rows == sorted(rows) and len(rows) <= 700
+        assert len({time and time.date() for _, time in rows}) == 1
+    days = grouped(before, lambda row: row[-1] and row[-1].date())
+    for day, count, stations, bikes, file_count, largest in tuples(table.describe()):
+        rows = days.pop(day)
+        assert (count, stations) == (len(rows), len({row[0] for row in rows}))
+        assert bikes == sum(row[7] or 0 for row in rows)
+        assert count / largest <= file_count <= math.ceil(2 * count / 700)
+    table.compact(700)
+    assert not days and tidy in files and sorted(table.read().inputFiles()) == sorted(files)
 
 
 def test_the_keyed_warehouse_keeps_the_last_landed_reading(spark, awkward_dir, tmp_path):
