@@ -14,7 +14,11 @@ from spokeflow.llm.encoding import ID_BYTES, id_count, token_ids
 from spokeflow.session import stored, task_count
 
 _SLOT = pa.struct({"sequence_id": pa.int64(), "offset": pa.int64()})
-_SLOTS = pa.schema({"shard": pa.int64(), "length": pa.int64(), "slots": pa.list_(_SLOT)})
+_STOCK = ["shard", "length", "lane"]
+_SLOTS = pa.schema({**dict.fromkeys(_STOCK, pa.int64()), "slots": pa.list_(_SLOT)})
+
+# The pieces of one length take their slots in this many lanes, which spreads a common length.
+_LANES = 32
 
 
 def cut_into_pieces(
@@ -53,31 +57,39 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 100_000) -
     if fitting < total:
         raise ValueError(f"{total - fitting} pieces have no length from 1 to {capacity}.")
     shards = total // shard_pieces + 1
-    dealt = rows.select(
-        F.struct("*").alias("row"), F.xxhash64("*").alias("lot"), rows["length"].cast("bigint")
-    ).withColumn("shard", F.pmod("lot", F.lit(shards)))
+    lot = F.xxhash64(*(rows[n] for n, (_, kind) in enumerate(rows.dtypes) if "map<" not in kind))
+    dealt = rows.select(F.struct("*").alias("row"), lot.alias("lot"), rows["length"].cast("bigint"))
+    dealt = dealt.selectExpr(
+        "*", f"pmod(lot, {shards}) AS shard", f"pmod(lot DIV {shards}, {_LANES}) AS lane"
+    )
 
     def plan_shard(stock: pa.Table) -> pa.Table:
-        shard, slots = stock["shard"][0].as_py(), defaultdict(list)
-        counts = dict(zip(stock["length"].to_pylist(), stock["count"].to_pylist()))
+        shard, counts, slots = stock["shard"][0].as_py(), Counter(), defaultdict(list)
+        lanes = sorted(zip(*(stock[name].to_pylist() for name in ("length", "lane", "count"))))
+        for length, _, count in lanes:
+            counts[length] += count
         for number, lengths in enumerate(fill_bins(counts, capacity)):
             offset = 0
             for length in lengths:
                 slots[length].append((number * shards + shard, offset))
                 offset += length
-        return pa.table([[shard] * len(slots), list(slots), list(slots.values())], schema=_SLOTS)
+        dealt_out = [
+            (shard, length, lane, [slots[length].pop() for _ in range(count)])
+            for length, lane, count in lanes
+        ]
+        return pa.Table.from_struct_array(pa.array(dealt_out, pa.struct(_SLOTS)))
 
     plan = (
-        dealt.groupBy("shard", "length")
+        dealt.groupBy(_STOCK)
         .count()
         .repartition(task_count(rows.sparkSession), "shard")
         .groupBy("shard")
         .applyInArrow(plan_shard, from_arrow_schema(_SLOTS))
     )
-    turn = F.row_number().over(Window.partitionBy("shard", "length").orderBy("lot"))
+    turn = F.row_number().over(Window.partitionBy(_STOCK).orderBy("lot"))
     return (
         dealt.withColumn("turn", turn)
-        .join(plan.hint("merge"), ["shard", "length"])
+        .join(plan.hint("merge"), _STOCK)
         .select("row", F.element_at("slots", F.col("turn")).alias("slot"))
         .select("row.*", "slot.*")
     )
