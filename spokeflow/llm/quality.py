@@ -99,8 +99,11 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _counts(text: Column, words: Column, lines: Column, stop_word_count: Column) -> Column:
-    def lines_like(pattern: str) -> Column:
-        return F.size(F.filter(lines, lambda line: line.rlike(pattern)))
+    def is_bullet(line: Column) -> Column:
+        return F.substring(F.ltrim(line), 1, 2).isin("- ", "* ", "• ")
+
+    def trails_off(line: Column) -> Column:
+        return F.rtrim(line).endswith("...") | F.rtrim(line).endswith("…")
 
     counts = {
         "n_words": F.size(words),
@@ -112,8 +115,8 @@ def _counts(text: Column, words: Column, lines: Column, stop_word_count: Column)
         "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\s\p{M}]")),
         "n_stop_words": stop_word_count,
         "n_lines": F.size(lines),
-        "n_bullet_lines": lines_like(r"\A\s*+[-*•]\s"),
-        "n_ellipsis_lines": lines_like(r"(?:\.\.\.|…)\s*+\z"),
+        "n_bullet_lines": F.size(F.filter(lines, is_bullet)),
+        "n_ellipsis_lines": F.size(F.filter(lines, trails_off)),
     }
     return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
 
@@ -126,12 +129,25 @@ def _stop_word_count(words: Column, lang: Column, stop_words: Mapping[str, str])
     return F.when(lang.isin(list(stop_words)), count)
 
 
+def _windows(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """Every ``_REPEAT_WINDOW`` successive values joined into one, by doubling."""
+
+    def doubled(runs: Column, width: int) -> Column:
+        count = F.size(runs) - width
+        return F.zip_with(F.slice(runs, 1, count), F.slice(runs, width + 1, count), join)
+
+    width = 1
+    while width < _REPEAT_WINDOW:
+        values = _let(values, lambda runs: doubled(runs, width))
+        width *= 2
+    return values
+
+
 def _repeated_word_count(words: Column) -> Column:
-    """How many words lie in a window that the text has more than once."""
-    windows = F.transform(
-        F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW),
-        lambda start: F.concat_ws(" ", *(words[start + step] for step in range(_REPEAT_WINDOW))),
-    )
+    """How many words lie in a window that the text has more than once.
+
+    Hashes show that most texts have none. Only the others have their windows spelled out.
+    """
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, place: Column) -> Column:
@@ -146,13 +162,16 @@ def _repeated_word_count(words: Column) -> Column:
 
         return F.aggregate(F.transform(starts, until_next), F.lit(0), lambda a, b: a + b)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda w, i: F.struct(w.alias("words"), i.alias("start")))
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        starts = _let(F.sort_array(placed), repeated_starts)
-        return F.when(all_differ, 0).otherwise(_let(starts, covered))
-
-    return F.when(F.size(words) > _REPEAT_WINDOW, _let(windows, count)).otherwise(0)
+    word_hashes = F.transform(words, lambda word: F.xxhash64(word))
+    hashes = _windows(word_hashes, lambda a, b: F.xxhash64(a, b))
+    all_differ = _let(hashes, lambda known: F.size(F.array_distinct(known)) == F.size(known))
+    placed = F.transform(
+        _windows(words, lambda a, b: F.concat(a, F.lit(" "), b)),
+        lambda window, start: F.struct(window.alias("words"), start.alias("start")),
+    )
+    starts = _let(F.sort_array(placed), repeated_starts)
+    too_short = F.size(words) <= _REPEAT_WINDOW
+    return F.when(too_short, 0).when(all_differ, 0).otherwise(_let(starts, covered))
 
 
 def _verdict(counts: Column, thresholds: Sequence[Threshold]) -> Column:
