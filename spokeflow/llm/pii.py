@@ -26,12 +26,15 @@ def train_tagger(
 ) -> RandomField:
     """Fit a tagger to a corpus that has no annotations; see ``pii_examples``.
 
-    The sample is bounded: the ``sample_rows`` whole texts of at most ``sample_bytes`` with the
-    least hashes. A smaller corpus is reused, and for an empty one the planted sentences suffice.
+    The sample is bounded: at most ``sample_rows`` whole texts of at most ``sample_bytes`` each,
+    chosen by hash. Fewer texts are reused, and without any the planted sentences suffice.
     """
+    # Every task would send a full sample of its own, so the corpus is thinned out first.
+    stride = documents.count() // (10 * sample_rows) + 1
     sample = (
         documents.where(F.octet_length("text") <= sample_bytes)
         .select(F.xxhash64(F.lit(seed), "doc_id", "text").alias("lot"), "text")
+        .where(F.col("lot") % stride == 0)
         .orderBy("lot")
         .head(sample_rows)
     )
