@@ -15,9 +15,12 @@ from xxhash import xxh3_128_digest
 
 from spokeflow.session import stored
 
-MAX_BYTES = 256 * 1024 * 1024
+MAX_BYTES = 128 * 1024 * 1024
 
 _LATER_HASHES = 4
+# All later levels together hold well under this many hashes per listed key.
+_LATER_HASHES_IN_ALL = 3 * _LATER_HASHES
+_BYTES_PER_HASH = 1 / math.log(2) / 8
 
 
 @dataclass(frozen=True)
@@ -72,6 +75,11 @@ class BloomCascade:
 
         return listed_keys(keys)
 
+    def release(self) -> None:
+        """Free the filters everywhere; plans that use them can no longer run."""
+        for level in self.levels:
+            level.bitmap.destroy()
+
     def _contains(self, keys: np.ndarray) -> np.ndarray:
         listed, passing = np.zeros(len(keys), bool), np.arange(len(keys))
         for level in self.levels:
@@ -80,25 +88,36 @@ class BloomCascade:
         return listed
 
 
-def build_cascade(
+def build_cascades(
     listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_BYTES
-) -> BloomCascade:
-    """The cascade for the ``key`` values of ``listed``, exact on all ``keys`` of ``universe``.
+) -> Iterator[BloomCascade]:
+    """Cascades that together hold the ``key`` values of ``listed``, each built when asked for.
 
-    The universe is scanned, never shuffled. The first level is sized to let through about as many
-    wrong keys as there are listed ones, so the cascade takes a few bytes per listed key and grows
-    only with the logarithm of the universe. Each level's size is checked against ``max_bytes``
-    before it is built; a longer list is an error, and has to be applied in parts.
+    They are exact on all ``keys`` of ``universe``, which is scanned but never shuffled. The first
+    level lets through about as many wrong keys as there are listed ones, so a cascade takes a few
+    bytes per listed key and grows only with the logarithm of the universe. There is one cascade
+    unless it would exceed ``max_bytes``; then the list is dealt over several.
     """
     members = stored(listed.select("key").distinct())
-    if not (count := members.count()):
-        return BloomCascade(())
     probes = universe.agg(F.sum(F.array_size("keys"))).first()[0] or 0
-    levels = [_encode(members, count, 0, max(1, (probes // count).bit_length()), max_bytes)]
-    wrong, right = stored(_passing(universe, levels[0]).distinct().exceptAll(members)), members
+    shares = [(0, 1)]
+    while shares:
+        number, parts = shares.pop()
+        share = members.where(F.pmod(F.xxhash64("key"), F.lit(parts)) == number)
+        if count := share.count():
+            hashes = max(1, (probes // count).bit_length())
+            if count > 1 and count * (hashes + _LATER_HASHES_IN_ALL) * _BYTES_PER_HASH > max_bytes:
+                shares += [(number, 2 * parts), (number + parts, 2 * parts)]
+            else:
+                yield _corrected(_encode(share, count, 0, hashes), share, universe)
+
+
+def _corrected(first: _Level, members: DataFrame, universe: DataFrame) -> BloomCascade:
+    """Add levels, each for the false positives of the one before, until there are none."""
+    levels = [first]
+    wrong, right = stored(_passing(universe, first).distinct().exceptAll(members)), members
     while count := wrong.count():
-        room = max_bytes - BloomCascade(levels).size_bytes
-        levels.append(_encode(wrong, count, len(levels), _LATER_HASHES, room))
+        levels.append(_encode(wrong, count, len(levels), _LATER_HASHES))
         probed = right.select(F.array("key").alias("keys"))
         wrong, right = stored(_passing(probed, levels[-1])), wrong
     return BloomCascade(tuple(levels))
@@ -108,10 +127,8 @@ def _passing(rows: DataFrame, level: _Level) -> DataFrame:
     return rows.select(F.explode(BloomCascade([level]).members(F.col("keys"))).alias("key"))
 
 
-def _encode(keys: DataFrame, count: int, seed: int, hashes: int, room: int) -> _Level:
-    hashing = _Hashing(seed, hashes, math.ceil(count * hashes / math.log(2) / 64))
-    if 8 * hashing.words > room:
-        raise ValueError(f"A filter for {count} keys exceeds max_bytes.")
+def _encode(keys: DataFrame, count: int, seed: int, hashes: int) -> _Level:
+    hashing = _Hashing(seed, hashes, math.ceil(count * hashes * _BYTES_PER_HASH / 8))
     words = (
         keys.select(F.col("key").cast("binary"))
         .mapInArrow(partial(_set_bits, hashing=hashing), "word bigint, bits bigint")

@@ -5,7 +5,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.llm.bloom_cascade import MAX_BYTES, build_cascade
+from spokeflow.llm.bloom_cascade import MAX_BYTES, build_cascades
+from spokeflow.session import stored
 
 VERDICTS = ("allow", "block")
 
@@ -22,7 +23,8 @@ def judge_urls(
     then ``block``. Without one, ``rule`` is null and the verdict is ``default``.
 
     A page's keys are all the rules that could fit it. The cascade is built over the keys of all
-    pages, so its answers are exact for them, and the pages are neither joined nor shuffled.
+    pages, so its answers are exact for them, and the pages are neither joined nor shuffled. A list
+    whose cascade would exceed ``max_bytes`` is applied in several passes, one part at a time.
 
     A null URL, or one without ``://``, has an empty host and path and fits no rule. A rule with a
     null or empty path fits every path; a malformed rule is an error. Repeated rules count once,
@@ -37,10 +39,14 @@ def judge_urls(
     )
     keys = _possible_keys(rules)
     listed = rules.select(_key("verdict", "host", "path").alias("key"))
-    cascade = build_cascade(listed, located.select(keys.alias("keys")), max_bytes)
+    found, previous = located.withColumn("rule", F.array().cast("array<string>")), None
+    for cascade in build_cascades(listed, located.select(keys.alias("keys")), max_bytes):
+        if previous:
+            found = stored(found)
+            previous.release()
+        found, previous = found.withColumn("rule", F.concat("rule", cascade.members(keys))), cascade
     return (
-        located.withColumn("rule", cascade.members(keys))
-        .withColumn("rule", F.array_max(F.transform("rule", _by_precedence)))
+        found.withColumn("rule", F.array_max(F.transform("rule", _by_precedence)))
         .withColumn("verdict", F.coalesce("rule.verdict", F.lit(default)))
         .withColumn("rule", F.col("rule.rule"))
     )

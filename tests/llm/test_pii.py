@@ -86,7 +86,8 @@ def test_skip_edges_carry_a_name_to_its_distant_mentions_within_one_document(tag
         ("password: hunterxyz9 and then hunterxyz9 again", [("secret", "hunterxyz9")] * 2),
         ("SSN 123-45-6789; as said, 123-45-6789.", [("account", "123-45-6789")] * 2),
         (
-            "Use +1 (555) 010-9876 or 010-9876", [("phone", "+1 (555) 010-9876"), ("contact", "010-9876")]
+            "Use +1 (555) 010-9876 or 010-9876",
+            [("phone", "+1 (555) 010-9876"), ("contact", "010-9876")],
         ),
         ("In 2024 the key is in Oslo, see commit 9f8e7d6c5b4a39281706f5e4d3c2b1a0.", []),
     ],

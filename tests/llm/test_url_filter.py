@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokeflow.llm import queries, sql
-from spokeflow.llm.bloom_cascade import build_cascade
+from spokeflow.llm.bloom_cascade import build_cascades
 from spokeflow.llm.url_filter import judge_urls
 from tests.llm.support import assert_matches_sql, final_plan
 from tests.support import assert_same_rows
@@ -20,12 +20,11 @@ def test_the_cascade_is_exact_on_its_universe_in_a_few_bytes_per_key(spark):
     keys = spark.range(200_000).select("id", F.concat(F.lit("key "), "id").alias("key"))
     listed = keys.where("id % 97 = 0")
     universe = keys.where("id > 5000").select(F.array("key", F.lit("everywhere")).alias("keys"))
-    cascade = build_cascade(listed, universe)
+    (cascade,) = build_cascades(listed, universe)
     found = universe.select(F.explode(cascade.members(F.col("keys"))))
     assert_same_rows(found, [(f"key {n}",) for n in range(5001, 200_000) if n % 97 == 0])
     assert len(cascade.levels) >= 3 and cascade.size_bytes < 4 * 200_000 / 97
-    with pytest.raises(ValueError, match="max_bytes"):
-        build_cascade(listed, universe, max_bytes=100)
+    assert next(build_cascades(listed, universe, max_bytes=1_000)).size_bytes <= 1_000
 
 
 def test_odd_urls(spark):
@@ -51,7 +50,8 @@ def test_odd_urls(spark):
     assert "Join" not in plan and "Exchange" not in plan
 
 
-def test_a_long_list_gives_what_trying_every_rule_gives(spark):
+@pytest.mark.parametrize("max_bytes", [10**6, 300], ids=["at_once", "in_parts"])
+def test_a_long_list_gives_what_trying_every_rule_gives(spark, max_bytes):
     random = Random(0)
 
     def place(labels, steps):
@@ -71,7 +71,8 @@ def test_a_long_list_gives_what_trying_every_rule_gives(spark):
         *_, verdict, rule = max(fitting, default=("unlisted", None))
         expected.append((f"https://{host}{path}", host, path, rule, verdict))
     frame = pages(spark, [row[0] for row in expected])
-    assert_same_rows(judge_urls(frame, spark.createDataFrame(rules, RULES), "unlisted"), expected)
+    judged = judge_urls(frame, spark.createDataFrame(rules, RULES), "unlisted", max_bytes)
+    assert_same_rows(judged, expected)
 
 
 def test_empty_inputs_and_malformed_rules(spark):
