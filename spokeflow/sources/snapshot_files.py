@@ -19,6 +19,7 @@ from spokeflow.sources.listing import (
 )
 
 _SLICE_PREFIX = re.compile(r"[0-9]{4}(-[0-9]{2}){0,3}-?")
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _LINES = "folder string, file_name string, line_no struct<block: long, row: long>, line_text string"
 
 
@@ -102,17 +103,21 @@ def scan_whole_files(spark: SparkSession, pattern: str) -> DataFrame:
     )
 
 
-def stream_snapshot_lines(
+def stream_snapshot_paths(
     spark: SparkSession, pattern: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The lines of matching files as they land: ``folder, file_name, line_text``."""
+    """The ``path`` of each matching file as it lands, possibly several times in its batch.
+
+    Spark's file source repeats a whole batch for every name with a glob character in it. So a job
+    takes only the names from it, and reads the distinct ones with ``scan_listed_lines``.
+    """
     folders, names = _split(pattern)
-    reader = spark.readStream
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default the source skips files that are a week older than the newest one it has seen.
-    lines = reader.option("maxFileAge", "36500d").text(folders, lineSep="\n", pathGlobFilter=names)
-    return lines.select(*origin_of(scanned_path()), _line_text())
+    files = reader.option("maxFileAge", "36500d").load(folders, pathGlobFilter=names or "*")
+    return files.select("path")
 
 
 def scanned_path() -> Column:

@@ -7,7 +7,7 @@ from spokeflow.operators.enrich import metadata_lookup
 from spokeflow.operators.extract import extract_availability, extract_metadata, find_rejects
 from spokeflow.operators.formats import to_table_rows
 from spokeflow.session import reading_small_files
-from spokeflow.sources.snapshot_files import stream_snapshot_lines
+from spokeflow.sources.snapshot_files import scan_listed_lines, stream_snapshot_paths
 from spokeflow.streaming.base import FeedStream
 
 _REJECTS = (
@@ -41,11 +41,13 @@ class SnapshotIngest(FeedStream):
             self.metadata = metadata_lookup(extract_metadata(metadata_lines))
 
     def source(self) -> DataFrame:
-        return stream_snapshot_lines(self.spark, self.inbox, self.files_per_batch)
+        return stream_snapshot_paths(self.spark, self.inbox, self.files_per_batch)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        self.rejects.write(find_rejects(batch, AVAILABILITY).hint("rebalance"), number)
-        joined = self.metadata.attach_to(extract_availability(batch))
+        paths = [row.path for row in batch.select("path").distinct().collect()]
+        lines = scan_listed_lines(self.spark, paths)
+        self.rejects.write(find_rejects(lines, AVAILABILITY).hint("rebalance"), number)
+        joined = self.metadata.attach_to(extract_availability(lines))
         self.rows.write(to_table_rows(joined, keep=["folder", "file_name", "pos"]), number)
 
     def read(self) -> DataFrame:

@@ -177,8 +177,8 @@ def test_landed_files_are_loaded_once_however_late(spark, tmp_path):
     ), path
     job = SnapshotIngest(spark, *arguments)
     catch_up_after_a_crash(job)
-    write_files(tmp_path / "landed", {"b/1-availability.txt": availability_line(2)})
-    os.utime(f"{root}/b/1-availability.txt", (1e9, 1e9))
+    write_files(tmp_path / "landed", {"b/[1]-availability.txt": availability_line(2)})
+    os.utime(f"{root}/b/[1]-availability.txt", (1e9, 1e9))
     for _ in range(2):
         rows = ingest_new_snapshots(spark, *arguments).select("folder", "id", "title")
         assert_same_rows(rows, [("a", 1, "Quay"), ("a", 1, "Quay"), ("b", 2, None)])
