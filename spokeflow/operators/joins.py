@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,13 @@ def busy_values(rows: DataFrame, column: Column | str) -> list:
 
     Only the largest are listed, which keeps the list short for any input: a value left off it
     holds less than a ten-thousandth of the rows. The list steers balance, never results.
+
+    Counting takes a pass over the rows. Whoever knows the busy values of a named column can spare
+    every job that pass by setting ``spark.spokeflow.busyValues.<column>`` to a JSON list of them.
     """
+    if isinstance(column, str):
+        if known := rows.sparkSession.conf.get(f"spark.spokeflow.busyValues.{column}", None):
+            return json.loads(known)
     threshold = size_limit(rows.sparkSession, "busyKeyRows")
     counts = rows.groupBy(column).count().where(F.col("count") > threshold)
     return [row[0] for row in counts.orderBy(F.desc("count")).head(_MOST_BUSY_KEYS)]

@@ -83,6 +83,12 @@ def test_a_busy_key_is_spread_over_tasks(spark):
     assert largest_task_share(pairs) < 0.4
 
 
+def test_known_busy_keys_spare_the_counting_pass(spark):
+    unreadable = spark.range(1).where(F.assert_true(F.col("id") < 0).isNull())
+    with preferring(spark, {"spark.spokeflow.busyValues.id": "[42]"}):
+        assert Timeline.of(unreadable, ["id"], "time").busy is not None
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
