@@ -27,7 +27,7 @@ def plan_tours(
     depots: DataFrame,
     truck_bikes: int = 25,
     stations_per_tour: int = 50,
-    attempts: int = 32,
+    effort: int = 1600,
     spike_factor: float = SPIKE_FACTOR,
 ) -> DataFrame:
     """Truck tours, one row per stop, after which every located station in service is half full.
@@ -38,9 +38,9 @@ def plan_tours(
     applies where the depot states no capacity. ``bikes_loaded`` is negative for a drop-off.
 
     A network is cut along a space-filling curve into districts of one tour each, which are planned
-    side by side; each keeps the shortest of ``attempts`` searches. What a station has beyond two
-    truckloads goes in full loads straight to or from the depot: a tour that is driven ``runs``
-    times. So all driving is the sum of ``leg_m`` times ``runs``.
+    side by side with ``short_tour``. What a station has beyond two truckloads goes in full loads
+    straight to or from the depot: a tour that is driven ``runs`` times. So all driving is the sum
+    of ``leg_m`` times ``runs``.
     """
 
     def believable(hours: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def plan_tours(
     return (
         districts.repartition(task_count(readings.sparkSession), "folder", "tour_no")
         .groupBy("folder", "tour_no")
-        .applyInPandas(lambda district: _tour_stops(district, attempts), _STOP_SCHEMA)
+        .applyInPandas(lambda district: _tour_stops(district, effort), _STOP_SCHEMA)
         .unionByName(_shuttles(stations))
     )
 
@@ -107,13 +107,13 @@ def _shuttles(stations: DataFrame) -> DataFrame:
     )
 
 
-def _tour_stops(district: pd.DataFrame, attempts: int) -> pd.DataFrame:
+def _tour_stops(district: pd.DataFrame, effort: int) -> pd.DataFrame:
     district = district.sort_values("station_id", ignore_index=True)
     shared = district.iloc[0]
     coordinates = np.stack([*district["position"], shared["depot"]])
     metres = distance_matrix(coordinates[:, 2:], coordinates[:, 2:])
     surplus = district["surplus"].to_numpy()
-    places, loaded = short_tour(metres, surplus, shared["capacity"], attempts)
+    places, loaded = short_tour(metres, surplus, shared["capacity"], effort)
     return pd.DataFrame(
         {
             "folder": shared["folder"],
@@ -131,11 +131,14 @@ def _tour_stops(district: pd.DataFrame, attempts: int) -> pd.DataFrame:
 
 
 def short_tour(
-    metres: np.ndarray, surplus: np.ndarray, truck_bikes: int, attempts: int
+    metres: np.ndarray, surplus: np.ndarray, truck_bikes: int, effort: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The places of a tour and the bikes loaded at each. The last of ``metres`` is the depot."""
+    """The places of a tour and the bikes loaded at each. The last of ``metres`` is the depot.
+
+    This is the shortest of many searches, which together visit about ``effort`` stations.
+    """
     random, tours = np.random.default_rng(0), []
-    for daring in 3 * np.linspace(0, 1, attempts) ** 2:
+    for daring in 3 * np.linspace(0, 1, effort // len(surplus) + 1) ** 2:
         tours.append(_greedy_tour(metres, surplus, truck_bikes, random, daring))
         _shorten_tour(metres, *tours[-1], truck_bikes)
     return min(tours, key=lambda tour: metres[tour[0][:-1], tour[0][1:]].sum())

@@ -260,7 +260,7 @@ def test_small_tours_come_close_to_the_best_order():
     for _ in range(30):
         points, surplus = rng.uniform(0, 3000, (7, 2)), rng.choice([-7, -4, -2, 1, 3, 8], 6)
         distances = np.linalg.norm(points[:, None] - points, axis=2)
-        places, _ = tours.short_tour(distances, surplus, 10, attempts=32)
+        places, _ = tours.short_tour(distances, surplus, 10, effort=1600)
         ratios.append(distances[places[:-1], places[1:]].sum() / best_order(distances, surplus))
     assert np.mean(ratios) < 1.03 and max(ratios) < 1.2
 
