@@ -1,7 +1,7 @@
 """Token ids of whole texts, as little-endian unsigned 32-bit integers in a binary column."""
 
 import struct
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,7 +10,14 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from spokeflow.llm.workers import LETTERS, WordMemo, once_per_worker, split_off_marks, worker_text
+from spokeflow.llm.workers import (
+    LETTERS,
+    BatchFunction,
+    WordMemo,
+    once_per_worker,
+    split_off_marks,
+    worker_text,
+)
 
 ID_BYTES = 4
 
@@ -26,7 +33,7 @@ def token_ids(spark: SparkSession, vocabulary: Path | str, end_id: int) -> Colum
 
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
-        return pc.binary_join_element_wise(encoder()(texts), _packed([end_id]), b"")
+        return pc.binary_join_element_wise(encoder(texts), _packed([end_id]), b"")
 
     return ids(worker_text(spark))
 
@@ -35,7 +42,7 @@ def id_count(ids: Column | str) -> Column:
     return (F.octet_length(ids) / ID_BYTES).cast("bigint")
 
 
-def text_encoder(definition: bytes) -> Callable[[pa.Array], pa.Array]:
+def text_encoder(definition: bytes) -> BatchFunction:
     """The packed ids of each text of a batch, under a tokenizer's JSON.
 
     A tokenizer that drops white space and case is asked once per distinct word, and plain letters

@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
@@ -18,14 +18,13 @@ from tokenizers import Tokenizer
 from spokeflow.llm.workers import (
     LETTERS,
     MARKS,
+    BatchFunction,
     WordMemo,
     once_per_worker,
     split_off_marks,
     worker_text,
 )
 
-BatchCounter = Callable[[pa.Array], pa.Array]
-
 _SPACE = "▁"
 _PROBE = "Unbelievably,  the naïve 2nd tokenizer's\n\tcounts agree: 𝔘 ≠ 你好 tokenisation "
 
@@ -48,7 +47,7 @@ def count_tokens(documents: DataFrame, vocabulary: Path | str) -> DataFrame:
 
     @F.arrow_udf("bigint")
     def n_tokens(texts: pa.Array) -> pa.Array:
-        return counter()(texts)
+        return counter(texts)
 
     return documents.withColumn("n_tokens", n_tokens(worker_text(spark)))
 
@@ -83,7 +82,7 @@ def merged_length(symbols: Sequence, ranks: Mapping[tuple[str, str], int]) -> in
     return size - merges
 
 
-def sentencepiece_counter(model: bytes) -> BatchCounter:
+def sentencepiece_counter(model: bytes) -> BatchFunction:
     """The token counts of texts under a serialised SentencePiece model."""
     library = SentencePieceProcessor(model_proto=model)
     reserved = (library.is_byte, library.is_control, library.is_unknown, library.is_unused)
@@ -126,7 +125,7 @@ def sentencepiece_counter(model: bytes) -> BatchCounter:
     return _verified(count, len(library.encode(_PROBE)))
 
 
-def byte_level_counter(definition: bytes) -> BatchCounter:
+def byte_level_counter(definition: bytes) -> BatchFunction:
     """The token counts of texts under a tokenizer's JSON. A special string is one token."""
     library, settings = Tokenizer.from_buffer(definition), json.loads(definition)
     merges = settings["model"].get("merges", ())
@@ -152,7 +151,7 @@ def byte_level_counter(definition: bytes) -> BatchCounter:
     return _verified(count, len(library.encode(_PROBE, add_special_tokens=False)))
 
 
-def _verified(count: BatchCounter, expected: int) -> BatchCounter:
+def _verified(count: BatchFunction, expected: int) -> BatchFunction:
     if count(pa.array([_PROBE])).to_pylist() != [expected]:
         raise ValueError("The vocabulary is not a byte-pair model that covers every byte.")
     return count

@@ -1,5 +1,6 @@
 """Handing texts and vocabularies to Python workers with bounded memory."""
 
+import gc
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from spokeflow.session import set_if_unset
 
+BatchFunction = Callable[[pa.Array], pa.Array]
+
 # The letters of Latin-1, and the punctuation that commonly ends a word.
 LETTERS = "".join(char for char in map(chr, range(256)) if char.isalpha() and char not in "ªµº")
 MARKS = "!\"#$%&)*,.:;?"
@@ -51,20 +54,24 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 
 def once_per_worker(
-    spark: SparkSession, file: Path | str, load: Callable[[bytes], Any]
-) -> Callable[[], Any]:
-    """A function that returns ``load(content of file)``, made once in each Python worker.
+    spark: SparkSession, file: Path | str, load: Callable[[bytes], BatchFunction]
+) -> BatchFunction:
+    """The function ``load(content of file)``, made only once in each Python worker.
 
     The file is read here and broadcast, so executors need no access to it.
     """
     shared = spark.sparkContext.broadcast({"content": Path(file).read_bytes()})
 
-    def loaded() -> Any:
+    def apply(texts: pa.Array) -> pa.Array:
         if "loaded" not in shared.value:
+            # Workers are reused, and this one may still hold the vocabulary of an earlier job.
+            gc.collect()
             shared.value["loaded"] = load(shared.value["content"])
-        return shared.value["loaded"]
+        result = shared.value["loaded"](texts)
+        pa.default_memory_pool().release_unused()
+        return result
 
-    return loaded
+    return apply
 
 
 class WordMemo(dict):
@@ -75,7 +82,7 @@ class WordMemo(dict):
 
     _LONGEST_WORD = 64
 
-    def __init__(self, compute: Callable[[str], Any], limit: int = 500_000) -> None:
+    def __init__(self, compute: Callable[[str], Any], limit: int = 330_000) -> None:
         super().__init__()
         self.compute, self.limit = compute, limit
 
