@@ -111,7 +111,9 @@ def _linked(texts: DataFrame, entries_of: Callable[[pa.RecordBatch], np.ndarray]
         "ref_id": F.coalesce("ref_id", F.last("doc_id").over(earlier)),
         "ref_start": F.coalesce("ref_start", F.last("start").over(earlier)),
     }
-    return texts.mapInArrow(link_partition, _ENTRY).repartition("anchor").withColumns(links)
+    # Local links depend on the order of rows, and a repeated task must send the same entries.
+    ordered = texts.sortWithinPartitions("doc_id", "text")
+    return ordered.mapInArrow(link_partition, _ENTRY).repartition("anchor").withColumns(links)
 
 
 def _link_locally(entries: np.ndarray) -> pa.RecordBatch:

@@ -60,7 +60,7 @@ def near_links(fingerprints: DataFrame, distance: int, cell_rows: int = 512) ->
         reduce(DataFrame.unionByName, settled, members)
         .select("cell", "fingerprint")
         .repartition("cell")
-        .sortWithinPartitions("cell")
+        .sortWithinPartitions("cell", "fingerprint")
         .mapInArrow(partial(_link_cells, distance=distance), "node bigint, other_node bigint")
     )
 
