@@ -68,9 +68,9 @@ def assess_quality(
     8-word windows. ``failed_rules`` names the measures outside their thresholds, and a document is
     ``kept`` if it has neither fault. The plan is a projection: no shuffle and no Python.
 
-    A null text is empty, and fails for its length. A ratio over zero is not judged, nor are stop
-    words where ``lang`` is null, absent or not in ``stop_words``. Every row is judged on its own,
-    repeated or not. An input column named ``quality`` is replaced.
+    A null text is empty, and fails for its length. A ratio that divides by zero is not judged, nor
+    are stop words where ``lang`` is null, absent or not in ``stop_words``. Every row is judged on
+    its own, repeated or not. An input column named ``quality`` is replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     lang = F.col("lang") if "lang" in documents.columns else F.lit(None).cast("string")
