@@ -67,7 +67,7 @@ def text_encoder(definition: bytes) -> BatchFunction:
         symbols = word if word.isascii() else word.translate(spelling)
         return _packed([token.id for token in tokenize(symbols)])
 
-    known_letters, known_rests = WordMemo(encode_letters), WordMemo(encode, limit=100_000)
+    known_letters, known_rests = WordMemo(encode_letters), WordMemo(encode, limit=50_000)
 
     def whole(texts: pa.Array) -> pa.Array:
         return pa.array(map(encode, texts.to_pylist()), pa.binary())

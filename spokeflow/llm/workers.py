@@ -20,8 +20,8 @@ BatchFunction = Callable[[pa.Array], pa.Array]
 LETTERS = "".join(char for char in map(chr, range(256)) if char.isalpha() and char not in "ªµº")
 MARKS = "!\"#$%&)*,.:;?"
 
-_BATCH_BYTES = 4 * 1024 * 1024
-_SLICE_BYTES = 1024 * 1024
+_BATCH_BYTES = 2 * 1024 * 1024
+_SLICE_BYTES = 512 * 1024
 
 
 def worker_text(spark: SparkSession) -> Column:
@@ -82,7 +82,7 @@ class WordMemo(dict):
 
     _LONGEST_WORD = 64
 
-    def __init__(self, compute: Callable[[str], Any], limit: int = 330_000) -> None:
+    def __init__(self, compute: Callable[[str], Any], limit: int = 200_000) -> None:
         super().__init__()
         self.compute, self.limit = compute, limit
 
