@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.feeds import AVAILABILITY, METADATA, Feed
 from spokeflow.operators.cogroup import cogroup_by_station
-from spokeflow.operators.enrich import enrich_availability, metadata_lookup
+from spokeflow.operators.enrich import metadata_lookup
 from spokeflow.operators.extract import (
     extract_availability,
     extract_metadata,
@@ -22,7 +22,7 @@ from spokeflow.operators.extract import (
 )
 from spokeflow.operators.formats import count_misfits, to_checked_rows, to_table_rows
 from spokeflow.operators.joins import Lookup
-from spokeflow.session import reading_small_files
+from spokeflow.session import reading_small_files, side_jobs
 from spokeflow.sinks.reports import MISFITS, REJECTS, Reports
 from spokeflow.sinks.text import write_cogroups, write_joined_text, write_keyed_text
 from spokeflow.sinks.warehouse import WarehouseTable, append_table
@@ -93,17 +93,20 @@ def run_load(spark: SparkSession, options: LoadOptions) -> Reports:
     """
     _require_new(spark, options.new_folders)
     reports = Reports(spark, options.report_path)
-    with reading_small_files(spark):
+    with reading_small_files(spark), side_jobs(spark) as start:
         availability_lines = scan_snapshot_lines(spark, options.availability_input)
         metadata_lines = scan_snapshot_lines(spark, options.metadata_input)
-        report_faults(availability_lines, metadata_lines, reports, options.strict)
+        faults = start(report_faults, availability_lines, metadata_lines, reports, options.strict)
         metadata = extract_metadata(metadata_lines)
+        first_records = metadata_lookup(metadata)
+        joined = first_records.attach_to(extract_availability(availability_lines))
+        if options.strict:
+            faults.result()
         if options.sink == "text":
-            joined = enrich_availability(extract_availability(availability_lines), metadata)
             write_joined_text(joined, options.text_path)
         else:
-            rows = typed_rows(availability_lines, metadata_lookup(metadata), reports)
-            append_table(rows, options.table)
+            start(report_misfits, availability_lines, first_records, reports)
+            append_table(to_table_rows(joined), options.table)
         if path := options.availability_text_path:
             write_keyed_text(extract_availability(availability_lines), path)
         if path := options.metadata_text_path:
@@ -169,13 +172,18 @@ def report_faults(
         )
 
 
+def report_misfits(lines: DataFrame, metadata: Lookup, reports: Reports) -> None:
+    """Report the values in the joined readings of availability lines that do not fit the table."""
+    skimmed = metadata.attach_to(skim_availability(lines))
+    doubtful = skimmed.where("has_misfits OR NOT is_well_typed")
+    reports.add(MISFITS, count_misfits(to_checked_rows(doubtful)))
+
+
 def typed_rows(
     lines: DataFrame, metadata: Lookup, reports: Reports, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The table rows of availability lines, once the values that do not fit are reported."""
-    skimmed = metadata.attach_to(skim_availability(lines))
-    doubtful = skimmed.where("has_misfits OR NOT is_well_typed")
-    reports.add(MISFITS, count_misfits(to_checked_rows(doubtful)))
+    report_misfits(lines, metadata, reports)
     return to_table_rows(metadata.attach_to(extract_availability(lines)), keep)
 
 

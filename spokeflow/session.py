@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.sources.listing import qualified
@@ -94,6 +96,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def side_jobs(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """A function that starts ``job(*arguments)`` beside the block, which ends when all have."""
+    started = []
+
+    def start(job: Callable, *arguments) -> Future:
+        started.append(pool.submit(inheritable_thread_target(spark)(job), *arguments))
+        return started[-1]
+
+    with ThreadPoolExecutor() as pool:
+        yield start
+    for future in started:
+        future.result()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
