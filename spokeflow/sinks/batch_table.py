@@ -4,7 +4,7 @@ import uuid
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Collection, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from spokeflow.sources.listing import literal, make_folders, matching_paths
 _REPLACING = "_replacing"
 
 
-@dataclass(frozen=True)
+@dataclass
 class BatchTable:
     """A folder of batches, each a plain Parquet write to ``batch=<number>_<attempt>``.
 
@@ -34,6 +34,7 @@ class BatchTable:
     path: str
     schema: str
     day_column: str | None = None
+    _taken: int = field(default=0, init=False)
 
     def batches(self) -> list[int]:
         """The numbers of all complete batches, ascending."""
@@ -44,10 +45,12 @@ class BatchTable:
 
     def next_number(self) -> int:
         """The first free number of a table that is numbered without gaps, found by bisection."""
-        bound = 1
-        while self.has(bound - 1):
-            bound *= 2
-        return bisect_left(range(bound - 1), True, bound // 2, key=lambda n: not self.has(n))
+        step = 1
+        while self.has(self._taken + step - 1):
+            self._taken, step = self._taken + step, 2 * step
+        unsure = range(self._taken, self._taken + step - 1)
+        self._taken += bisect_left(unsure, True, key=lambda number: not self.has(number))
+        return self._taken
 
     def write(self, rows: DataFrame, number: int | None = None) -> None:
         """Store ``rows`` as batch ``number``, by default the next, unless that batch exists."""

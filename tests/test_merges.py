@@ -60,8 +60,8 @@ def test_a_batch_lists_no_more_paths_after_200_batches_than_after_2(spark, tmp_p
         day = date(2024, 1, 1) + timedelta(days=number)
         if number in (1, 2, 199, 200):
             listed.clear()
-            table.read([number - 1]), table.read_days([day - timedelta(days=1)] * (1 - number % 2))
-            table.write(spark.createDataFrame([(number, day)], table.schema), number)
+            table.write(spark.createDataFrame([(number, day)], table.schema))
+            assert tuples(table.read_latest()) == tuples(table.read_days([day])) == [(number, day)]
             counts.append(len(listed))
         else:
             # The other batches are only made up as folders, which saves the test their writes.
