@@ -8,7 +8,8 @@ from spokeflow.llm import queries, sql
 from spokeflow.llm.block_directory import Blocking, block_pairs
 from spokeflow.llm.lempel_ziv import ReferenceBlock
 from spokeflow.llm.substring_dedup import remove_repeated_passages
-from tests.llm.support import ODD_TEXTS, assert_matches_sql, documents, prose, words_of
+from spokeflow.session import stored
+from tests.llm.support import ODD_TEXTS, assert_matches_sql, documents, final_plan, prose, words_of
 from tests.support import assert_same_rows
 
 
@@ -90,6 +91,11 @@ def test_a_passage_in_every_document_makes_no_popular_block(spark):
     assert pairs.select("doc_id").distinct().count() == 599 and max(asked) < 20
 
 
+def test_the_three_joins_share_one_shuffle_of_the_texts(spark, at_scale):
+    rows = stored(documents(spark, [(1, "a b c d e f g"), (2, "x b c d e f y")]))
+    assert final_plan(remove_repeated_passages(rows, 4)).count("ReusedExchange") == 2
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
 
