@@ -10,8 +10,10 @@ that document's block. Where different contexts share an anchor they may share s
 windows, and only these contexts are entered again, window by window.
 
 An entry points to a near predecessor rather than to the first holder, and tasks link their own
-entries before the shuffle. So a passage in a third of all documents makes neither a large group
-nor a block that everybody asks for.
+entries before the shuffle. A common phrase anchors as many contexts as it has surroundings. A task
+that holds several of them knows that the anchor is *crowded*; it sends a few to say so, and scatters
+the rest. So a passage in a third of all documents makes neither a large group nor a block that
+everybody asks for.
 """
 
 from collections.abc import Callable, Iterator
@@ -30,9 +32,11 @@ from spokeflow.session import stored
 
 _ENTRY = (
     "anchor bigint, context bigint, doc_id bigint, start bigint, windows bigint, "
-    "ref_id bigint, ref_start bigint"
+    "ref_id bigint, ref_start bigint, crowded boolean"
 )
 _ENTRIES_AT_ONCE = 250_000
+# Of that many entries, at most this many different contexts travel under one anchor.
+_CROWD = 4
 # Any odd number with well-mixed bits serves as the base of the rolling fingerprint.
 _BASE = 0x9E3779B97F4A7C15
 
@@ -65,15 +69,8 @@ def block_pairs(texts: DataFrame, blocking: Blocking) -> DataFrame:
     ``ref_id`` is below ``doc_id``. Every window that an earlier document has too lies in both
     blocks of some pair.
     """
-    contexts = _linked(texts, partial(_context_entries, blocking=blocking))
-    first_holder = F.when(F.col("ref_id").isNull(), F.col("doc_id"))
-    anchor = Window.partitionBy("anchor")
-    has_rivals = F.min(first_holder).over(anchor) < F.max(first_holder).over(anchor)
-    shared = stored(
-        contexts.withColumn("has_rivals", has_rivals)
-        .where("ref_id IS NOT NULL OR has_rivals")
-        .drop("anchor", "context", "has_rivals")
-    )
+    contexts = context_directory(texts, blocking).where("ref_id IS NOT NULL OR has_rivals")
+    shared = stored(contexts.drop("anchor", "context", "has_rivals"))
     rivals = (
         shared.where("ref_id IS NULL")
         .groupBy("doc_id")
@@ -92,6 +89,22 @@ def block_pairs(texts: DataFrame, blocking: Blocking) -> DataFrame:
     )
 
 
+def context_directory(texts: DataFrame, blocking: Blocking) -> DataFrame:
+    """An entry per context, grouped by ``anchor``.
+
+    ``ref_id`` and ``ref_start`` place an equal context in an earlier document. Without one,
+    ``has_rivals`` is true if some of its windows may also lie in a different context.
+    """
+    first_holder = F.when(F.col("ref_id").isNull(), F.col("doc_id"))
+    anchor = Window.partitionBy("anchor")
+    contested = F.min(first_holder).over(anchor) < F.max(first_holder).over(anchor)
+    return (
+        _linked(texts, partial(_context_entries, blocking=blocking))
+        .withColumn("has_rivals", contested | F.max("crowded").over(anchor))
+        .drop("crowded")
+    )
+
+
 def _linked(texts: DataFrame, entries_of: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
     """The texts' entries, each with the place of an equal one in an earlier document, if any."""
 
@@ -119,7 +132,11 @@ def _linked(texts: DataFrame, entries_of: Callable[[pa.RecordBatch], np.ndarray]
 def _link_locally(entries: np.ndarray) -> pa.RecordBatch:
     anchor, context, doc_id, start, windows = entries[:, np.lexsort(entries[2::-1])]
     first_of_document = _run_starts(_changes(anchor, context, doc_id))
-    unlinked = _changes(anchor, context)[first_of_document]
+    new_context = _changes(anchor, context)
+    unlinked = new_context[first_of_document]
+    number = np.cumsum(new_context)
+    place_under_anchor = number - number[_run_starts(_changes(anchor))] + 1
+    anchor = np.where(place_under_anchor > _CROWD, anchor ^ context, anchor)
     return pa.record_batch(
         {
             # A linked entry has nobody left to meet, so it travels under its own position.
@@ -130,6 +147,7 @@ def _link_locally(entries: np.ndarray) -> pa.RecordBatch:
             "windows": windows,
             "ref_id": pa.array(doc_id[first_of_document - 1], mask=unlinked),
             "ref_start": pa.array(start[first_of_document - 1], mask=unlinked),
+            "crowded": unlinked & (place_under_anchor >= _CROWD),
         }
     )
 

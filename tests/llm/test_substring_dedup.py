@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spokeflow.llm import queries, sql
-from spokeflow.llm.block_directory import Blocking, block_pairs
+from spokeflow.llm.block_directory import Blocking, block_pairs, context_directory
 from spokeflow.llm.lempel_ziv import ReferenceBlock
 from spokeflow.llm.substring_dedup import remove_repeated_passages
 from spokeflow.session import stored
@@ -91,6 +91,28 @@ def test_a_passage_in_every_document_makes_no_popular_block(spark):
     assert pairs.select("doc_id").distinct().count() == 599 and max(asked) < 20
 
 
+def test_a_phrase_in_ever_new_surroundings_makes_no_large_group(spark):
+    random = Random(2)
+    phrase = prose(random, 45)
+    rows = [(i, " ".join(prose(random, 20) + phrase + prose(random, 20))) for i in range(2_000)]
+    entries = context_directory(documents(spark, rows).coalesce(4), Blocking(50, 256))
+    assert entries.groupBy("anchor").count().agg({"count": "max"}).first()[0] <= 16
+
+
+@pytest.mark.parametrize("first_of_crowd", [0, 1_000])
+def test_a_lone_document_meets_those_of_a_task_that_scatters_its_anchor(spark, first_of_crowd):
+    random = Random(3)
+    crowd, lone = [], []
+    for phrase in (prose(random, 48) for _ in range(10)):
+        variants = [[f"before{n}", *phrase, f"after{n}"] for n in range(30)]
+        crowd += [" ".join(words) for words in variants]
+        lone.append(" ".join(random.choice(variants)))
+    sides = list(enumerate(crowd, first_of_crowd)), list(enumerate(lone, 500))
+    frames = [documents(spark, rows).coalesce(1) for rows in sides]
+    result = remove_repeated_passages(frames[0].union(frames[1]))
+    assert_same_rows(result.drop("spans"), brute_force([*sides[0], *sides[1]], 50))
+
+
 def test_the_three_joins_share_one_shuffle_of_the_texts(spark, at_scale):
     rows = stored(documents(spark, [(1, "a b c d e f g"), (2, "x b c d e f y")]))
     assert final_plan(remove_repeated_passages(rows, 4)).count("ReusedExchange") == 2
