@@ -4,6 +4,8 @@ import io
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,6 @@ _BIN_BITS = 8
 _BINS = 1 << _BIN_BITS
 _QUERIES_AT_ONCE = 64
 _QUERY = ("query_block", "slot")
-_TILE = ("query_block", "candidate_block")
 
 
 def quantised(vector: Column, scale: int) -> Column:
@@ -28,14 +29,20 @@ def quantised(vector: Column, scale: int) -> Column:
 
 
 def search_top_k(
-    queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 4096
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    block_rows: int = 4096,
+    panel_bytes: int = 16 * 1024 * 1024,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` highest inner products.
 
     Both inputs have ``vec_id`` and an integer array ``vector``. They are cut into blocks of about
-    ``block_rows``, and a task scores one block against another. Scores are never stored or
-    shuffled. Each pass sends only histogram counts, whose global sums narrow every query's k-th
-    score down 256-fold. Once that score is known, a last pass keeps the rows that reach it.
+    ``block_rows``, and these are dealt into panels of at most ``panel_bytes`` or one block. A task
+    holds a panel of candidates and streams a panel of queries past it, so a vector is sent once
+    per opposite panel. Scores are never stored or shuffled. Each pass sends only histogram counts,
+    whose global sums narrow every query's k-th score down 256-fold. Once that score is known, a
+    last pass keeps the rows that reach it.
 
     Ties go to the smaller ``vec_id``, and a query never finds its own id. With fewer than ``k``
     candidates it gets them all. Rows with a null id, vector or component take no part, shorter
@@ -44,22 +51,13 @@ def search_top_k(
     """
     if k < 1:
         raise ValueError("k must be positive.")
-    asking = _Blocks(queries, "query", block_rows)
-    offered = _Blocks(candidates, "candidate", block_rows)
+    asking, offered = _Blocks(queries, block_rows), _Blocks(candidates, block_rows)
     # By Cauchy-Schwarz no score, and no partial sum of one, lies beyond this.
     reach = math.ceil(asking.longest * offered.longest * 1.000001) + 1
     if reach >= 2**62:
         raise ValueError("The vectors are too long for 64-bit scores.")
 
-    def tiles(floors: DataFrame | None) -> DataFrame:
-        left = asking.rows.withColumn("floors", F.lit(None).cast("map<bigint, bigint>"))
-        if floors is not None:
-            left = asking.rows.join(floors, "query_block", "left")
-        tasks = min(task_count(left.sparkSession), 2 * asking.count * offered.count)
-        left = left.withColumn("candidate_block", offered.numbers()).repartition(tasks, *_TILE)
-        right = offered.rows.withColumn("query_block", asking.numbers()).repartition(tasks, *_TILE)
-        return left.join(right.hint("merge"), list(_TILE))
-
+    tiles = partial(_deal_tiles, asking, offered, panel_bytes)
     floors = None
     for shift in [*range((2 * reach).bit_length() - _BIN_BITS, 0, -_BIN_BITS), 0]:
         histograms = tiles(floors).mapInArrow(
@@ -79,21 +77,55 @@ def search_top_k(
 class _Blocks:
     """One side's vectors as stored matrices. A vector's ``slot`` is its row in its block."""
 
-    def __init__(self, vectors: DataFrame, side: str, block_rows: int) -> None:
+    def __init__(self, vectors: DataFrame, block_rows: int) -> None:
         vectors = vectors.selectExpr("bigint(vec_id)", "CAST(vector AS array<bigint>)").where(
             "vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)"
         )
-        self.count = vectors.count() // block_rows + 1
+        self._count = vectors.count() // block_rows + 1
+        # The partition's number spreads an id that very many rows repeat.
+        lot = F.xxhash64("vec_id", F.spark_partition_id())
         blocks = stored(
-            vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(self.count)))
+            vectors.withColumn("block", F.pmod(lot, F.lit(self._count)))
             .groupBy("block")
             .applyInArrow(_pack, "block bigint, ids array<bigint>, matrix binary, longest double")
         )
-        self.longest = blocks.agg(F.max("longest")).first()[0] or 0.0
-        self.rows = blocks.drop("longest").toDF(f"{side}_block", f"{side}_ids", f"{side}_matrix")
+        size = F.octet_length("matrix") + 8 * F.size("ids")
+        longest, largest = blocks.agg(F.max("longest"), F.max(size)).first()
+        self.longest, self._block_bytes = longest or 0.0, largest or 1
+        self.rows = blocks.drop("longest")
+
+    def panel_count(self, panel_bytes: int, wanted: int = 1) -> int:
+        """Enough panels to stay within ``panel_bytes``, and ``wanted`` if the blocks suffice."""
+        needed = math.ceil(self._count / max(1, panel_bytes // self._block_bytes))
+        return max(needed, min(wanted, self._count))
 
-    def numbers(self) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(self.count - 1).cast("bigint")))
+
+def _deal_tiles(
+    asking: _Blocks, offered: _Blocks, panel_bytes: int, floors: DataFrame | None
+) -> DataFrame:
+    """The blocks of every ``tile``, which is a pair of panels: candidates first, then queries."""
+    spark = asking.rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    across = offered.panel_count(panel_bytes, math.ceil(cores / asking.panel_count(panel_bytes)))
+    down = asking.panel_count(panel_bytes, math.ceil(cores / across))
+
+    queries = asking.rows.withColumn("floors", F.lit(None).cast("map<bigint, bigint>"))
+    if floors is not None:
+        queries = asking.rows.join(floors.toDF("block", "floors"), "block", "left")
+    row_start = F.col("block") % down * across
+    in_row = F.sequence(row_start, row_start + across - 1)
+    in_column = F.sequence(F.col("block") % across, F.lit(down * across - 1), F.lit(across))
+    sides = [
+        blocks.select("*", F.lit(is_query).alias("is_query"), F.explode(tiles).alias("tile"))
+        for blocks, is_query, tiles in ((queries, True, in_row), (offered.rows, False, in_column))
+    ]
+    tasks = min(task_count(spark), down * across)
+    return (
+        sides[0]
+        .unionByName(sides[1], allowMissingColumns=True)
+        .repartitionById(tasks, (F.col("tile") % tasks).cast("int"))
+        .sortWithinPartitions("tile", "is_query", "block")
+    )
 
 
 def _pack(block: pa.Table) -> pa.Table:
@@ -128,61 +160,93 @@ def _bins_of_kth(histograms: DataFrame, k: int) -> DataFrame:
     )
 
 
-class _Tile:
-    """A block of queries against a block of candidates."""
+class _Vectors(NamedTuple):
+    ids: np.ndarray
+    matrix: np.ndarray
+
+    @classmethod
+    def of(cls, block: pa.StructScalar) -> "_Vectors":
+        ids = block["ids"].values.to_numpy().copy()
+        return cls(ids, np.load(io.BytesIO(block["matrix"].as_py())))
+
+
+class _Queries:
+    """A block of queries, each with the floor below which its k-th score cannot lie."""
 
-    def __init__(self, row: pa.StructScalar, reach: int) -> None:
-        self.query_block = row["query_block"].as_py()
-        self.query_ids = row["query_ids"].values.to_numpy()
-        self.candidate_ids = row["candidate_ids"].values.to_numpy()
-        self.floors = np.full(len(self.query_ids), -reach)
-        for slot, floor in row["floors"].as_py() or ():
+    def __init__(self, block: pa.StructScalar, reach: int) -> None:
+        self._number = block["block"].as_py()
+        self.ids, matrix = _Vectors.of(block)
+        self.floors = np.full(len(self.ids), -reach)
+        for slot, floor in block["floors"].as_py() or ():
             self.floors[slot] = floor
         # Floating-point products are fastest, and exact while the sums fit the mantissa.
         exact = np.float32 if reach < 2**24 else np.float64 if reach < 2**53 else np.int64
-        sides = [np.load(io.BytesIO(row[f"{s}_matrix"].as_py())) for s in ("query", "candidate")]
-        shared = min(matrix.shape[1] for matrix in sides)
-        self._queries, self._candidates = (matrix[:, :shared].astype(exact) for matrix in sides)
+        self._matrix = matrix.astype(exact)
 
-    def hits(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Slot, candidate id and score of all scores that reach their query's floor, in order."""
-        for first in range(0, len(self.query_ids), _QUERIES_AT_ONCE):
+    def hits(self, candidates: _Vectors, least: np.ndarray) -> Iterator[np.ndarray]:
+        """Slot, candidate id and score of the scores that reach their query's ``least``, sorted."""
+        shared = min(self._matrix.shape[1], candidates.matrix.shape[1])
+        others = candidates.matrix[:, :shared].astype(self._matrix.dtype).T
+        for first in range(0, len(self.ids), _QUERIES_AT_ONCE):
             slots = slice(first, first + _QUERIES_AT_ONCE)
-            scores = self._queries[slots] @ self._candidates.T
-            reached = scores >= self.floors[slots, None].astype(scores.dtype)
-            reached &= self.query_ids[slots, None] != self.candidate_ids
+            scores = self._matrix[slots, :shared] @ others
+            reached = scores >= least[slots, None].astype(scores.dtype)
+            reached &= self.ids[slots, None] != candidates.ids
             row, column = np.nonzero(reached)
-            yield first + row, self.candidate_ids[column], scores[reached].astype(np.int64)
+            yield np.stack([first + row, candidates.ids[column], scores[reached].astype(np.int64)])
 
     def rows(self, slot: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-        block = np.full(len(slot), self.query_block)
+        block = np.full(len(slot), self._number)
         return pa.record_batch({"query_block": block, "slot": slot, **columns})
 
 
-def _tiles(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[_Tile]:
-    return (_Tile(row, reach) for batch in batches for row in batch.to_struct_array())
+def _searches(
+    batches: Iterator[pa.RecordBatch], reach: int
+) -> Iterator[tuple[_Queries, list[_Vectors]]]:
+    """Each block of queries with the panel of candidates of its tile."""
+    blocks = (block for batch in batches for block in batch.to_struct_array())
+    for _, tile in groupby(blocks, lambda block: block["tile"].as_py()):
+        panel = []
+        for block in tile:
+            if block["is_query"].as_py():
+                yield _Queries(block, reach), panel
+            else:
+                panel.append(_Vectors.of(block))
 
 
 def _histograms(
     batches: Iterator[pa.RecordBatch], reach: int, k: int, shift: int
 ) -> Iterator[pa.RecordBatch]:
-    for tile in _tiles(batches, reach):
-        counts = np.zeros((len(tile.query_ids), _BINS), np.int64)
-        for slot, _, score in tile.hits():
-            bins = np.minimum((score - tile.floors[slot]) >> shift, _BINS - 1)
-            np.add.at(counts.ravel(), slot * _BINS + bins, 1)
-        # A bin below k scores of this tile alone cannot hold the k-th of all.
-        above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
-        slot, bins = np.nonzero((counts > 0) & (above < k))
-        yield tile.rows(slot, floor=tile.floors[slot] + (bins << shift), count=counts[slot, bins])
+    for queries, panel in _searches(batches, reach):
+        floors = queries.floors
+        counts, outranked = np.zeros((len(floors), _BINS), np.int64), np.zeros_like(floors)
+        for candidates in panel:
+            for slot, _, score in queries.hits(candidates, floors + (outranked << shift)):
+                bins = np.minimum((score - floors[slot]) >> shift, _BINS - 1)
+                np.add.at(counts.ravel(), slot * _BINS + bins, 1)
+            # A bin below k scores of this panel alone cannot hold the k-th of all.
+            above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
+            outranked = (above >= k).sum(axis=1)
+        slot, bins = np.nonzero((counts > 0) & (np.arange(_BINS) >= outranked[:, None]))
+        yield queries.rows(slot, floor=floors[slot] + (bins << shift), count=counts[slot, bins])
 
 
 def _finalists(batches: Iterator[pa.RecordBatch], reach: int, k: int) -> Iterator[pa.RecordBatch]:
-    """The scores above the k-th, and of those equal to it the ``k`` with the least ids."""
-    for tile in _tiles(batches, reach):
-        for slot, vec_id, score in tile.hits():
-            keep = score > tile.floors[slot]
-            tied = np.flatnonzero(~keep)
-            keep[tied] = np.arange(len(tied)) - np.searchsorted(slot[tied], slot[tied]) < k
-            slot, vec_id, score = slot[keep], vec_id[keep], score[keep]
-            yield tile.rows(slot, query_id=tile.query_ids[slot], vec_id=vec_id, score=score)
+    """The scores above the k-th, and of those equal to it a panel's ``k`` with the least ids."""
+    for queries, panel in _searches(batches, reach):
+        floors, found = queries.floors, np.empty((3, 0), np.int64)
+        for candidates in panel:
+            new = (_first_ties(hits, floors, k) for hits in queries.hits(candidates, floors))
+            found = np.hstack([found, *new])
+            found = _first_ties(found[:, np.lexsort(found[1::-1])], floors, k)
+        slot, vec_id, score = found
+        yield queries.rows(slot, query_id=queries.ids[slot], vec_id=vec_id, score=score)
+
+
+def _first_ties(hits: np.ndarray, floors: np.ndarray, k: int) -> np.ndarray:
+    """Sorted hits, without those that only equal their floor and have ``k`` such before them."""
+    slot, _, score = hits
+    keep = score > floors[slot]
+    tied = np.flatnonzero(~keep)
+    keep[tied] = np.arange(len(tied)) - np.searchsorted(slot[tied], slot[tied]) < k
+    return hits[:, keep]

@@ -27,8 +27,10 @@ def brute_force(asking, offered, k):
             yield query_id, rank, vec_id, -score
 
 
-@pytest.mark.parametrize("largest, k", [(2, 7), (128, 400), (10**8, 3)])
-def test_matches_brute_force_with_ties_and_odd_rows(spark, largest, k):
+@pytest.mark.parametrize(
+    "largest, k, panel_bytes", [(2, 7, 10**6), (2, 7, 0), (128, 400, 10**6), (10**8, 3, 3_000)]
+)
+def test_matches_brute_force_with_ties_and_odd_rows(spark, largest, k, panel_bytes):
     random = Random(k)
     values = [[random.randint(-largest, largest) for _ in range(4)] for _ in range(200)]
     values += [[largest] * 4] * 100
@@ -37,10 +39,18 @@ def test_matches_brute_force_with_ties_and_odd_rows(spark, largest, k):
         (-1, None), (-2, [1, None]), (None, [1]), (-3, []), (-4, [0] * 4), (-5, [1] * 6), rows[0]
     ]
     asking, offered = rows[::9] + odd, rows + odd
-    found = search_top_k(vectors(spark, asking), vectors(spark, offered), k, block_rows=32)
+    found = search_top_k(vectors(spark, asking), vectors(spark, offered), k, 32, panel_bytes)
     assert_same_rows(found, brute_force(asking, offered, k))
 
 
+def test_a_row_repeated_in_a_third_of_the_table_counts_each_time(spark):
+    random = Random(0)
+    rows = [(i, [random.randint(-3, 3), random.randint(-3, 3)]) for i in range(600)]
+    rows[::3] = [(7, [3, 3])] * 200
+    found = search_top_k(vectors(spark, rows[:20]), vectors(spark, rows), 25, block_rows=8)
+    assert_same_rows(found, brute_force(rows[:20], rows, 25))
+
+
 def test_empty_sides_and_scores_that_would_overflow(spark):
     one, none = vectors(spark, [(1, [1])]), vectors(spark, [])
     assert search_top_k(one, none, 3).isEmpty() and search_top_k(none, one, 3).isEmpty()
