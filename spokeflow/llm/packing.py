@@ -19,6 +19,8 @@ _SLOTS = pa.schema({**dict.fromkeys(_STOCK, pa.int64()), "slots": pa.list_(_SLOT
 
 # The pieces of one length take their slots in this many lanes, which spreads a common length.
 _LANES = 32
+# A length is awkward if packing it alone would waste this share of all tokens.
+_AWKWARD_SHARE = 0.001
 
 
 def cut_into_pieces(
@@ -116,12 +118,25 @@ def fill_bins(counts: Mapping[int, int], capacity: int) -> Iterator[list[int]]:
     A bin takes the longest piece left and the combination that leaves the least slack beside it.
     Starting from the longest keeps short pieces from being used up first. The combination stays
     the fullest until one of its lengths runs out, so it is repeated without a new search.
+
+    A large group of copies would outlast the pieces that can fill its gaps. So of equally full
+    combinations, a bin takes the one with most pieces of the length that threatens most waste.
     """
     stock, lengths = Counter(counts), sorted(counts)
+
+    def waste_alone(length: int) -> int:
+        return stock[length] // (capacity // length) * (capacity % length)
+
+    tolerated = max(capacity, _AWKWARD_SHARE * sum(length * stock[length] for length in lengths))
+    awkward = [length for length in lengths if waste_alone(length) > tolerated]
     while lengths:
         longest = lengths[-1]
         stock[longest] -= 1
-        content = [longest, *_fullest_combination(lengths, stock, capacity - longest)]
+        room = capacity - longest
+        beside = _fullest_combination(lengths, stock, room)
+        if fitting := awkward[: bisect_right(awkward, room)]:
+            beside = _with_most_of(max(fitting, key=waste_alone), beside, lengths, stock)
+        content = [longest, *beside]
         stock[longest] += 1
         needed = Counter(content)
         repeats = min(stock[length] // count for length, count in needed.items())
@@ -132,6 +147,20 @@ def fill_bins(counts: Mapping[int, int], capacity: int) -> Iterator[list[int]]:
                 del lengths[bisect_left(lengths, length)]
 
 
+def _with_most_of(
+    length: int, combination: list[int], lengths: Sequence[int], stock: Counter
+) -> list[int]:
+    """A combination with the same sum that has as many pieces of ``length`` as any can."""
+    total = sum(combination)
+    for count in range(min(stock[length], total // length), combination.count(length), -1):
+        stock[length] -= count
+        others = _fullest_combination(lengths, stock, total - count * length)
+        stock[length] += count
+        if sum(others) + count * length == total:
+            return [length] * count + others
+    return combination
+
+
 def _fullest_combination(lengths: Sequence[int], stock: Mapping[int, int], room: int) -> list[int]:
     """Subset sum on a bitset, in which bit ``n`` says that some pieces add up to ``n``."""
     reachable, within_room, steps = 1, (2 << room) - 1, []

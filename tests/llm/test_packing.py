@@ -50,6 +50,16 @@ def test_it_packs_what_best_fit_decreasing_cannot():
     assert list(fill_bins({3: 2, 2: 4}, 7)) == [[3, 2, 2], [3, 2, 2]]
 
 
+@pytest.mark.parametrize("copied", [[700], [1_500], [850, 1_100, 1_500]])
+def test_large_groups_of_copies_are_packed_while_their_gaps_can_be_filled(copied):
+    random = Random(1)
+    lengths = [min(4096, 1 + int(random.lognormvariate(6.2, 0.9))) for _ in range(3_000)]
+    lengths += copied * (1_500 // len(copied))
+    bins = list(fill_bins(Counter(lengths), 4096))
+    assert Counter(length for content in bins for length in content) == Counter(lengths)
+    assert max(map(sum, bins)) <= 4096 and len(bins) < 1.002 * sum(lengths) / 4096
+
+
 def test_shards_pack_nearly_as_tightly_however_the_input_is_partitioned(spark, at_scale):
     random = Random(0)
     lengths = [
