@@ -6,11 +6,12 @@ from collections.abc import Iterator, Mapping, Sequence
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from spokeflow.llm.encoding import ID_BYTES, id_count, token_ids
+from spokeflow.operators.joins import busy_values
 from spokeflow.session import stored, task_count
 
 _SLOT = pa.struct({"sequence_id": pa.int64(), "offset": pa.int64()})
@@ -50,17 +51,17 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 100_000) -
     see the same mix of lengths. A task plans a shard from its counts per length alone, with
     ``fill_bins``, so the pieces themselves never reach Python. Offsets have no gaps.
 
-    Equal lengths take their slots in hash order, and repeated rows get a slot each; the result
-    does not depend on partitioning. A length that is null or not from 1 to ``capacity`` is an
-    error. Input columns with the names of the two new ones are replaced.
+    Equal lengths take their slots in hash order, and repeated rows get a slot each. The result
+    depends on partitioning only if a row has over ``busyKeyRows`` repeats, which are then spread
+    over all shards. A length that is null or not from 1 to ``capacity`` is an error. Input columns
+    with the names of the two new ones are replaced.
     """
     rows = stored(pieces.drop("sequence_id", "offset"))
     total, fitting = rows.agg(F.count("*"), F.count_if(rows["length"].between(1, capacity))).first()
     if fitting < total:
         raise ValueError(f"{total - fitting} pieces have no length from 1 to {capacity}.")
     shards = total // shard_pieces + 1
-    lot = F.xxhash64(*(rows[n] for n, (_, kind) in enumerate(rows.dtypes) if "map<" not in kind))
-    dealt = rows.select(F.struct("*").alias("row"), lot.alias("lot"), rows["length"].cast("bigint"))
+    dealt = rows.select(F.struct("*").alias("row"), _lot(rows), rows["length"].cast("bigint"))
     dealt = dealt.selectExpr(
         "*", f"pmod(lot, {shards}) AS shard", f"pmod(lot DIV {shards}, {_LANES}) AS lane"
     )
@@ -97,6 +98,16 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 100_000) -
     )
 
 
+def _lot(rows: DataFrame) -> Column:
+    """A hash of each stored row. Busy repeats add their place on disk, which retries keep."""
+    lot = F.xxhash64(*(rows[n] for n, (_, kind) in enumerate(rows.dtypes) if "map<" not in kind))
+    if busy := busy_values(rows, lot):
+        file = rows.metadataColumn("_metadata")
+        spread = F.xxhash64(file["file_name"], file["row_index"])
+        lot = F.when(lot.isin(busy), spread).otherwise(lot)
+    return lot.alias("lot")
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """``sequence_id, ids, doc_ids, offsets``: the training sequences of packed pieces with ids."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))

@@ -73,6 +73,16 @@ def test_shards_pack_nearly_as_tightly_however_the_input_is_partitioned(spark, a
     assert_same_rows(pack_pieces(frame.repartition(7), 512, shard_pieces=1000), tuples(packed))
 
 
+def test_a_row_repeated_in_half_of_the_table_overfills_no_shard(spark, at_scale):
+    rows = [(number, 1 + number % 200) for number in range(2_900)] + [(None, 77)] * 3_000
+    frame = spark.createDataFrame(rows, "doc_id bigint, length int")
+    packed = pack_pieces(frame.selectExpr("*", "'extra' AS _metadata"), 512, 1_000).toArrow()
+    assert_same_rows(packed.select(["doc_id", "length"]), rows)
+    assert sequence_count(packed.to_pylist(), 512) < 1.02 * sum(row[1] for row in rows) / 512
+    per_shard = Counter(number % 6 for number in packed["sequence_id"].to_pylist())
+    assert max(per_shard.values()) < 1_200
+
+
 def test_odd_documents_can_be_read_back_from_their_sequences(spark):
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (3, "one"), (50, "a " * 63), (51, "a " * 64)]
     frame = documents(spark, rows, "ids", "start", "length")
