@@ -12,7 +12,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from spokeflow.functions.names import stored_name
 from spokeflow.session import stored
-from spokeflow.sources.listing import arrow_uri, qualified
+from spokeflow.sources.listing import qualified
+from spokeflow.sources.stores import Store
 
 _LONGEST_NAME_BYTES = 255
 _OUTCOME = pa.schema({"folder": pa.string(), "file_name": pa.string(), "outcome": pa.string()})
@@ -28,10 +29,11 @@ def write_named_files(pieces: DataFrame, root: str) -> DataFrame:
     Returns ``folder, file_name, outcome``: ``created``, ``replaced``, ``unchanged``, or else
     ``no_text`` or ``name_too_long`` for a file that is left out.
     """
-    root_uri = arrow_uri(qualified(pieces.sparkSession, root))
+    root = qualified(pieces.sparkSession, root)
+    destination = Store.of(pieces.sparkSession, root)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(root_uri)
+        store, base = destination.open(root)
         rows, outcomes = (row for batch in batches for row in batch.to_pylist()), []
         for names, group in groupby(rows, lambda row: (row["folder"], row["file_name"])):
             folder, name = map(stored_name, names)

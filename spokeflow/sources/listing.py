@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Iterator, Sequence
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -10,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from spokeflow.sources.stores import Store, root_of
+
 _GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
 
 
@@ -46,11 +47,6 @@ def make_folders(spark: SparkSession, paths: Sequence[str]) -> None:
             raise OSError(f"Could not create {path}")
 
 
-def arrow_uri(qualified_path: str) -> str:
-    """The address under which PyArrow, inside a task, reaches a path."""
-    return re.sub(r"^s3[an]:", "s3:", quote(qualified_path, safe="/:@"))
-
-
 def matching_paths(spark: SparkSession, pattern: str, folders_only: bool = False) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     file_system, location = _resolve(spark, pattern)
@@ -69,10 +65,11 @@ def list_folders(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     schema = pa.schema(
         {"path": pa.string(), "name": pa.string(), "size": pa.int64(), "is_folder": pa.bool_()}
     )
+    stores = {root: Store.of(spark, root) for root in set(map(root_of, folders))}
 
     def list_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for folder in (path for batch in batches for path in batch["path"].to_pylist()):
-            store, inner_path = fs.FileSystem.from_uri(arrow_uri(folder))
+            store, inner_path = stores[root_of(folder)].open(folder)
             entries = [
                 (f"{folder}/{entry.base_name}", entry.base_name, entry.size, not entry.is_file)
                 for entry in store.get_file_info(fs.FileSelector(inner_path))
