@@ -1,8 +1,9 @@
 """The collector's side: keep fetched responses unchanged, and load the table from them."""
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from spokeflow.plans.load import report_faults, typed_rows
 from spokeflow.session import scratch_path, stored
 from spokeflow.sinks.batch_table import BatchTable, days_in
 from spokeflow.sinks.reports import INVALID_FILES, REFUSED_FETCHES, Reports
-from spokeflow.sinks.warehouse import WarehouseTable, append_table, scratch_table
+from spokeflow.sinks.warehouse import WarehouseTable, append_table, resume_append, scratch_table
 from spokeflow.sources.tables import read_table, read_texts
 
 _SCHEMA = (
@@ -79,19 +80,31 @@ class Archive:
         return _current_files(fetches, among=fetches)
 
     @contextmanager
-    def new_files(self, reader: str) -> Iterator[DataFrame]:
-        """The current files that were added since ``reader`` last finished such a block."""
-        marks = self.notes_of(reader, "marks", "next_batch int")
-        (first,), end = marks.read_latest().first() or (0,), self.table.next_number()
-        added = self.table.read(range(first, end))
+    def new_files(self, reader: str, end: int | None = None) -> Iterator[DataFrame]:
+        """The current files that were added since ``reader`` last finished such a block.
+
+        With ``end``, the batches from that number on are left for a later block.
+        """
+        end = self.table.next_number() if end is None else end
+        added = self.table.read(range(self.mark_of(reader), end))
         yield _current_files(added, among=self.table.read_days(days_in(added, "fetch_date")))
-        marks.write(self.table.spark.sql(f"SELECT {end:d} AS next_batch"))
+        self.set_mark(reader, end)
+
+    def mark_of(self, reader: str) -> int:
+        """The number of the first batch that lies ahead of ``reader``."""
+        return (self._marks(reader).read_latest().first() or (0,))[0]
+
+    def set_mark(self, reader: str, next_batch: int) -> None:
+        self._marks(reader).write(self.table.spark.sql(f"SELECT {next_batch:d} AS next_batch"))
 
     def notes_of(self, reader: str, name: str, schema: str) -> BatchTable:
         """A table that one reader of the archive keeps inside it."""
         folder = hashlib.sha256(reader.encode()).hexdigest()[:16]
         return BatchTable(self.table.spark, f"{self.table.path}/readers/{folder}/{name}", schema)
 
+    def _marks(self, reader: str) -> BatchTable:
+        return self.notes_of(reader, "marks", "next_batch int")
+
 
 def _current_ids(fetches: DataFrame) -> DataFrame:
     name, order = ["folder", "object_name"], ["fetched_at", "fetch_id"]
@@ -110,10 +123,22 @@ def load_new_files(archive: Archive, table: WarehouseTable, reports: Reports) ->
     """Compact, parse and join the files that this table has not got yet, and append the rows.
 
     Each station's first metadata record is carried from load to load, so no file is read twice.
+    A load that was interrupted is finished first, and adds its rows only once.
     """
     reader = f"load {table.identifier} {table.location}"
+    attempts = f"attempt to {reader}"
+    if (attempted := archive.mark_of(attempts)) > archive.mark_of(reader):
+        _load_until(attempted, archive, reader, reports, partial(resume_append, table=table))
+    end = archive.table.next_number()
+    archive.set_mark(attempts, end)
+    _load_until(end, archive, reader, reports, partial(append_table, table=table))
+
+
+def _load_until(
+    end: int, archive: Archive, reader: str, reports: Reports, append: Callable[[DataFrame], None]
+) -> None:
     first_records = archive.notes_of(reader, "first_records", _RECORD)
-    with archive.new_files(reader) as files:
+    with archive.new_files(reader, end) as files:
         compacted = stored(compact_json_files(files))
         reports.add(INVALID_FILES, compacted.where("NOT ok").select("folder", "file_name"))
         valid = compacted.where("ok").selectExpr(
@@ -125,7 +150,7 @@ def load_new_files(archive: Archive, table: WarehouseTable, reports: Reports) ->
         records = extract_metadata(metadata_lines).select(known.columns).union(known)
         first_records.write(first_metadata_per_station(records))
         metadata = metadata_lookup(first_records.read_latest())
-        append_table(typed_rows(lines, metadata, reports), table)
+        append(typed_rows(lines, metadata, reports))
 
 
 def archive_snapshots(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

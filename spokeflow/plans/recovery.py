@@ -1,5 +1,8 @@
 """Recovering the sound readings that a load lost behind a faulty entry of their line."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from spokeflow.plans.load import report_faults, typed_rows
 from spokeflow.session import stored
 from spokeflow.sinks.batch_table import BatchTable
 from spokeflow.sinks.reports import REJECTS, Reports
-from spokeflow.sinks.warehouse import WarehouseTable, append_table, scratch_table
+from spokeflow.sinks.warehouse import WarehouseTable, append_table, resume_append, scratch_table
 from spokeflow.sources.tables import feed_lines
 
 
@@ -40,9 +43,18 @@ class Recovery:
         )
 
     def replay(self, metadata: Lookup, table: WarehouseTable) -> None:
-        """Append what can be recovered from the lines that are new, with the load's metadata."""
+        """Append what can be recovered from the lines that are new, with the load's metadata.
+
+        A replay that was interrupted is finished first, and adds its rows only once.
+        """
         number = self.recovered.next_number()
+        if self.replayed.has(number):
+            self._recover(number, metadata, partial(resume_append, table=table))
+            number += 1
         self.replayed.write(self._rejected_lines().exceptAll(self.replayed.read_all()), number)
+        self._recover(number, metadata, partial(append_table, table=table))
+
+    def _recover(self, number: int, metadata: Lookup, append: Callable[[DataFrame], None]) -> None:
         documents = check_entries(self.replayed.read([number]), AVAILABILITY)
 
         faults = documents.select("*", F.posexplode_outer("faults").alias("pos", "fault"))
@@ -59,7 +71,7 @@ class Recovery:
         joined = metadata.attach_to(extract_records(records))
         rows = stored(to_table_rows(joined, keep=[*self._origin, "pos"]))
         if not rows.isEmpty():
-            append_table(rows.select(*TABLE_COLUMNS), table)
+            append(rows.select(*TABLE_COLUMNS))
         self.recovered.write(rows, number)
 
     def _rejected_lines(self) -> DataFrame:

@@ -3,13 +3,14 @@
 import json
 import math
 from collections.abc import Iterable, Mapping
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.sources.tables import SCHEMAS
 
@@ -71,6 +72,14 @@ def metadata_line(title: str, *ids) -> str:
     return json.dumps({"stations": [{"id": value, "title": title} for value in ids]}) + "\n"
 
 
+def fetched(spark: SparkSession, *fetches) -> DataFrame:
+    """Made-up fetches of ``fetch_id, second, filename, payload``."""
+    rows = [
+        (n, "a", name, None, datetime(2024, 4, 3, 0, 0, s), text) for n, s, name, text in fetches
+    ]
+    return spark.createDataFrame(rows, SCHEMAS["fetched_payloads"])
+
+
 def _as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
     return rows.toArrow() if isinstance(rows, DataFrame) else rows
 

@@ -3,7 +3,6 @@
 import hashlib
 import json
 import re
-from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -12,11 +11,12 @@ from spokeflow.plans import archive, compaction, export, stages
 from spokeflow.sinks.reports import INVALID_FILES, REFUSED_FETCHES, UNWRITTEN_FILES, Reports
 from spokeflow.sinks.warehouse import scratch_table
 from spokeflow.sources.snapshot_files import scan_snapshot_lines, scan_whole_files
-from spokeflow.sources.tables import SCHEMAS, read_table
+from spokeflow.sources.tables import read_table
 from tests.brute_force import Load, compacted, current_objects, object_name, refusal
 from tests.support import (
     assert_same_rows,
     availability_line,
+    fetched,
     metadata_line,
     table_rows,
     write_files,
@@ -148,14 +148,6 @@ def test_compacted_files_have_their_true_names_and_follow_corrections(spark, tmp
     assert reports.read(UNWRITTEN_FILES).distinct().count() == 1
 
 
-def fetched(spark, *fetches):
-    """Made-up fetches of ``fetch_id, second, filename, payload``."""
-    rows = [
-        (n, "a", name, None, datetime(2024, 4, 3, 0, 0, s), text) for n, s, name, text in fetches
-    ]
-    return spark.createDataFrame(rows, SCHEMAS["fetched_payloads"])
-
-
 def test_the_chain_loads_only_what_is_new_but_remembers_the_metadata(spark, tmp_path):
     table = scratch_table(spark)
 
