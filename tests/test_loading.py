@@ -281,7 +281,24 @@ def test_line_breaks_never_split_a_text_record(spark, tmp_path):
     for path in paths:
         title = F.regexp_extract("value", r"(?s), title=(.*?), s(ubtitle|tation_center_lat)=", 1)
         assert_same_rows(read_record_text(spark, path).select(title), zip(titles))
-    assert any(b"title=a\nb," in file.read_bytes() for file in tmp_path.glob("joined/part-*"))
+    written = b"".join(file.read_bytes() for file in tmp_path.glob("joined/part-*"))
+    assert all(f"title={title},".encode() in written for title in titles)
+
+
+def test_a_record_quoted_inside_another_keeps_its_count(spark, tmp_path):
+    def exported(name, *titles):
+        lines = "".join(metadata_line(title, 1) for title in titles)
+        files = {"a/1-stations.txt": lines, "a/1-availability.txt": availability_line(1)}
+        root, path = write_files(tmp_path / name, files), f"{tmp_path}/{name}-keyed"
+        inputs = [f"{root}/a/*-{feed.name}.txt" for feed in FEEDS]
+        run_load(spark, LoadOptions(*inputs, text_path=f"{path}-joined", metadata_text_path=path))
+        return sorted(row.value for row in read_record_text(spark, path).collect())
+
+    [plain] = exported("alone", "Quay")
+    quoting = f"}}\n{plain}\n"
+    expected = [plain, plain.replace("Quay", quoting)] * 2
+    assert exported("mixed", "Quay", quoting, quoting, "Quay") == sorted(expected)
+    assert exported("empty") == []
 
 
 def test_the_table_takes_properties_and_writer_options(spark):
