@@ -60,35 +60,49 @@ def find_renumbered(records: DataFrame, radius_m: float = 50, max_edits: int = 2
 
 
 def find_fallbacks(readings: DataFrame, records: DataFrame, radius_m: float = 1000) -> DataFrame:
-    """For each hour that a station ended empty, the stations in walking range that had a bike."""
-    place = ["hour_no", "position"]
+    """For each hour that a station ended empty, the stations in walking range that had a bike.
+
+    The hours of a position travel as one row per day, so a pair meets and is measured once a day.
+    Pairs are summed up where they meet and are never shuffled.
+    """
+    place, day = ["hour_no", "position"], F.floor(F.col("hour_no") / 24).alias("day")
     values = checkpointed(hourly_bikes_at_sites(readings, records))
     empty = values.where("bikes = 0").drop("bikes")
+    seekers = empty.groupBy(day, "position").agg(
+        F.sort_array(F.collect_set("hour_no")).alias("hours")
+    )
     # Stations at one position share their answer, and only the lowest id can be one.
-    stocked = (
+    stock = F.struct(
+        F.count("*").alias("stations"),
+        F.min("station_id").alias("station_id"),
+        F.min_by("bikes", "station_id").alias("bikes"),
+    )
+    by_hour = [F.max(F.when(hour_of_day("hour_no") == hour, F.col("stock"))) for hour in range(24)]
+    stocked = checkpointed(
         values.where("bikes > 0")
         .groupBy(place)
-        .agg(
-            F.count("*").alias("stations"),
-            F.min("station_id").alias("station_id"),
-            F.min_by("bikes", "station_id").alias("bikes"),
-        )
+        .agg(stock.alias("stock"))
+        .groupBy(day, "position")
+        .agg(F.array(*by_hour).alias("stocks"))
     )
     options = (
-        pairs_within(empty.select(place).distinct(), stocked, radius_m, by=["hour_no"])
+        pairs_within(seekers, stocked, radius_m, by=["day"])
+        .withColumn("hour_no", F.explode("hours"))
+        .withColumn("stock", F.col("other_stocks")[hour_of_day("hour_no")])
+        .where("stock IS NOT NULL")
         .groupBy(place)
         .agg(
-            F.sum("other_stations").alias("option_count"),
-            F.min(F.struct("distance_m", "other_station_id", "other_bikes")).alias("nearest"),
+            F.sum("stock.stations").alias("option_count"),
+            F.min(F.struct("distance_m", "stock.station_id", "stock.bikes")).alias("nearest"),
         )
     )
     return attach(empty, options, place).select(
         "station_id",
         period_start("hour_no", HOUR).alias("hour_start"),
         F.coalesce("option_count", F.lit(0)).alias("option_count"),
-        F.col("nearest.other_station_id").alias("fallback_id"),
+        F.col("nearest.station_id").alias("fallback_id"),
         "nearest.distance_m",
-        F.col("nearest.other_bikes").alias("fallback_bikes"),
+        F.col("nearest.bikes").alias("fallback_bikes"),
     )
 
 
