@@ -1,5 +1,6 @@
 from collections import Counter
 from random import Random
+from unicodedata import category
 
 from spokeflow.llm import queries
 from spokeflow.llm.corpus import read_corpus
@@ -40,6 +41,17 @@ def test_counts_match_brute_force_on_odd_rows_and_at_the_limits(spark):
     assert_same_rows(result, [(doc_id, *base_figures(text)) for doc_id, text in rows])
 
 
+def test_characters_are_counted_by_their_unicode_class(spark):
+    def classes(text):
+        kinds = [category(char) for word in words_of(text) for char in word]
+        return kinds.count("Lu"), sum(kind[0] not in "LM" for kind in kinds)
+
+    rows = list(enumerate([*ODD_TEXTS, "𝐀a𝐁 😀z😀 ǅ 1 2\t3"]))
+    result = assess_quality(documents(spark, rows))
+    result = result.select("doc_id", "quality.n_capitals", "quality.n_non_letters")
+    assert_same_rows(result, [(doc_id, *classes(text)) for doc_id, text in rows])
+
+
 def test_each_rule_catches_its_kind_of_junk(spark):
     words = sentence(Random(1))
     lines = [" ".join(words[start : start + 6]) for start in range(0, 60, 6)]
