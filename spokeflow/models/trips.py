@@ -1,33 +1,34 @@
 """Rides between stations, estimated from their counts alone with a gravity model.
 
-The model is fitted between the zones of a network, at any distance. In a network of ordinary size
-every station is a zone. A very large one has zones of neighbouring stations, whose rides are
-split back to their members in proportion to the counts.
+The model is fitted between the single stations of a network, whatever its size and at any distance.
+The weights of an hour are worked out in strips of origins, so they need not fit in memory at once.
 """
 
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.analytics.flows import is_truck_visit
 from spokeflow.functions.clock import HOUR, period_no, period_start
-from spokeflow.functions.geo import distance_m, distance_matrix, in_space
-from spokeflow.operators.proximity import along_curve
+from spokeflow.functions.geo import distance_matrix, in_space, z_order
 from spokeflow.operators.readings import SPIKE_FACTOR, docks, samples, steps
 from spokeflow.operators.stations import sites
-from spokeflow.session import stored, task_count
+from spokeflow.session import size_limit, stored, task_count
 from spokeflow.sources.tables import dock_readings, station_records
 
 _FLOWS = (
-    "folder string, hour_no bigint, origin_zone bigint, origin_offset bigint, origin_total bigint, "
-    "destination_zone bigint, destination_offset bigint, destination_total bigint, rides bigint, "
-    "fit_residual double"
+    "folder string, hour_no bigint, origin_id bigint, destination_id bigint, distance_m double, "
+    "rides bigint, fit_residual double"
 )
-_MARGINS = {"origin": "taken", "destination": "returned"}
 
-# The weight of the longest rides, and of a pick-up that no other station's returns explain.
+# The weight of the longest rides.
 _LEAST_WEIGHT = 1e-3
+# An hour with more strips than this works them out again in every sweep of the fit.
+_KEPT_STRIPS = 4
 
 
 def hourly_turnover(readings: DataFrame, spike_factor: float = SPIKE_FACTOR) -> DataFrame:
@@ -53,45 +54,32 @@ def estimate_trips(
     located: DataFrame,
     typical_ride_m: float = 700,
     tolerance: float = 0.001,
-    zones: int = 256,
 ) -> DataFrame:
     """Whole ``rides`` per hour and pair of stations that add up to exactly the bikes taken.
 
     Rides from a to b are a factor of a, times a factor of b, times a weight that decays with the
     distance. The factors are fitted until the share of an hour's rides that end elsewhere than
     the returns say, its ``fit_residual``, is within ``tolerance``. Rides have no destination if
-    their station has no position, or if no other station's returns account for them.
-
-    A network of n stations has ``zones`` zones, or the square root of n if that is more.
+    their station has no position, or if they exceed the other stations' share of the returns.
     """
-    zone_count = F.least("size", F.greatest(F.lit(zones), F.ceil(F.sqrt("size"))))
-    zoned = along_curve(located.select("station_id", "folder", "position"), "folder").select(
-        "station_id",
-        F.col("folder").alias("network"),
-        "position",
-        F.ceil(F.col("place") * zone_count / F.col("size")).alias("zone"),
-    )
+    strip_pairs = size_limit(turnover.sparkSession, "blockRows") ** 2
+    placed = located.select("station_id", F.col("folder").alias("network"), "position")
     hours = stored(
-        turnover.join(zoned, "station_id", "left").withColumn("folder", F.nvl("network", "folder"))
+        turnover.join(placed, "station_id", "left").withColumn("folder", F.nvl("network", "folder"))
     )
-    members = hours.where("zone IS NOT NULL")
-    flows = (
-        members.groupBy("folder", "hour_no", "zone")
-        .agg(
-            *(F.sum(margin).alias(margin) for margin in _MARGINS.values()),
-            *(F.round(F.avg(axis)).alias(n) for n, axis in zip("xyz", in_space(F.col("position")))),
-            F.count("*").alias("stations"),
-        )
+    pairs = (
+        hours.where("position IS NOT NULL")
+        .withColumns(dict(zip("xyz", in_space(F.col("position")))))
+        .withColumn("curve", z_order(F.col("position")))
+        .drop("network", "position")
         .withColumn("day_no", F.floor(F.col("hour_no") / 24))
-        .withColumn("lot", F.pmod(F.xxhash64("folder", "hour_no", "zone"), F.lit(1000)) / 1000)
+        .withColumn("lot", F.pmod(F.xxhash64("hour_no", "station_id"), F.lit(2**30)) / 2**30)
         .repartition(task_count(turnover.sparkSession), "folder", "day_no")
         .groupBy("folder", "day_no")
-        .applyInPandas(lambda day: _day_flows(day, typical_ride_m, tolerance), _FLOWS)
+        .applyInPandas(lambda day: _day_flows(day, typical_ride_m, tolerance, strip_pairs), _FLOWS)
     )
-    pairs = _to_stations(_to_stations(flows, members, "origin"), members, "destination")
     elsewhere = F.col("destination_id") != F.col("origin_id")
-    length = distance_m(F.col("origin_position"), F.col("destination_position"))
-    unlocated = hours.where("zone IS NULL AND taken > 0").selectExpr(
+    unlocated = hours.where("position IS NULL AND taken > 0").selectExpr(
         "folder", "hour_no", "station_id AS origin_id", "taken AS rides"
     )
     return pairs.unionByName(unlocated, allowMissingColumns=True).select(
@@ -99,91 +87,101 @@ def estimate_trips(
         period_start("hour_no", HOUR).alias("hour_start"),
         "origin_id",
         F.when(elsewhere, F.col("destination_id")).alias("destination_id"),
-        F.when(elsewhere, length).alias("distance_m"),
+        F.when(elsewhere, F.col("distance_m")).alias("distance_m"),
         "rides",
         "fit_residual",
     )
 
 
 def fit_gravity(
-    weights: np.ndarray, taken: np.ndarray, returned: np.ndarray, tolerance: float
+    weights: Callable[[range], np.ndarray],
+    strips: Sequence[range],
+    taken: np.ndarray,
+    returned: np.ndarray,
+    tolerance: float,
 ) -> tuple[np.ndarray, float]:
-    """Each origin's shares of the destinations by iterative proportional fitting, and the residual.
+    """The factors of the destinations by iterative proportional fitting, and the residual.
 
-    All weights and counts must be positive, which guarantees convergence.
+    ``weights`` gives the rows for one of the ``strips`` of origins. The counts must be positive,
+    and the pairs of positive weight able to carry them, which guarantees convergence.
     """
     leaving, wanted = taken / taken.sum(), returned / returned.sum()
     pull = wanted.copy()
     while True:
-        arriving = pull * (leaving / (weights @ pull) @ weights)
+        arriving = pull * sum(
+            leaving[strip.start : strip.stop] / (rows @ pull) @ rows
+            for strip, rows in zip(strips, map(weights, strips))
+        )
         if (residual := np.abs(arriving - wanted).sum() / 2) <= tolerance:
-            return weights * pull / (weights @ pull)[:, None], residual
+            return pull, residual
         pull *= wanted / arriving
 
 
-def _day_flows(day: pd.DataFrame, decay_m: float, tolerance: float) -> pd.DataFrame:
-    columns = {name: values.to_numpy() for name, values in day.sort_values("zone").items()}
+def _day_flows(day: pd.DataFrame, decay_m: float, tolerance: float, pairs: int) -> pd.DataFrame:
+    day = day.sort_values(["curve", "station_id"])
+    columns = {name: values.to_numpy() for name, values in day.items()}
     hours = []
     for hour_no in np.unique(columns["hour_no"][columns["taken"] > 0]):
         hour = {name: values[columns["hour_no"] == hour_no] for name, values in columns.items()}
-        hours.append(pd.DataFrame({"hour_no": hour_no, **_hour_flows(hour, decay_m, tolerance)}))
+        for flows in _hour_flows(hour, decay_m, tolerance, pairs):
+            hours.append(pd.DataFrame({"hour_no": hour_no, **flows}))
     return pd.concat(hours).assign(folder=columns["folder"][0]) if hours else pd.DataFrame()
 
 
-def _hour_flows(hour: dict[str, np.ndarray], decay_m: float, tolerance: float) -> dict:
-    """The whole rides between zones, each flow with its place among the rides of its two zones."""
-    origins, targets = (np.flatnonzero(hour[margin]) for margin in _MARGINS.values())
-    taken, target_zones = hour["taken"][origins], hour["zone"][targets]
-    if len(targets):
-        points = np.stack([hour[axis] for axis in "xyz"], axis=1)
-        weights = np.exp(-distance_matrix(points[origins], points[targets]) / decay_m)
-        weights[(origins[:, None] == targets) & (hour["stations"][targets] == 1)] = 0
-        returned = hour["returned"][targets]
-        shares, residual = fit_gravity(weights + _LEAST_WEIGHT, taken, returned, tolerance)
-    else:
-        shares, residual, target_zones = np.ones((len(origins), 1)), np.nan, np.array([-1])
+def _hour_flows(
+    hour: dict[str, np.ndarray], decay_m: float, tolerance: float, pairs: int
+) -> Iterator[dict]:
+    """The whole rides, in strips of about ``pairs`` pairs. Unexplained ones end at their origin."""
+    ids, taken, returned = hour["station_id"], hour["taken"], hour["returned"]
+    origins, targets = np.flatnonzero(taken), np.flatnonzero(returned)
+    if not len(targets):
+        ends = {"origin_id": ids[origins], "destination_id": ids[origins], "distance_m": 0.0}
+        yield {**ends, "rides": taken[origins], "fit_residual": np.nan}
+        return
+    points = np.stack([hour[axis] for axis in "xyz"], axis=1)
+    height = max(1, pairs // len(targets))
+    strips = [range(len(origins))[n : n + height] for n in range(0, len(origins), height)]
+
+    @lru_cache(1)
+    def metres(strip: range) -> np.ndarray:
+        return distance_matrix(points[origins[strip]], points[targets])
+
+    @lru_cache(_KEPT_STRIPS)
+    def weights(strip: range) -> np.ndarray:
+        elsewhere = origins[strip, None] != targets
+        return (np.exp(-metres(strip) / decay_m) + _LEAST_WEIGHT) * elsewhere
+
+    # A station whose shares of the pick-ups and of the returns add up to one or more leaves nothing
+    # to fit: all others ride to it, and its own rides fill their returns, up to an excess.
+    leaving, wanted = taken * float(returned.sum()), returned * float(taken.sum())
+    busiest = np.argmax(leaving + wanted)
+    excess, residual = leaving[busiest] + wanted[busiest] - wanted.sum(), 0.0
+    if excess < 0:
+        pull, residual = fit_gravity(weights, strips, taken[origins], returned[targets], tolerance)
+    for strip in strips:
+        starts = origins[strip]
+        if excess < 0:
+            odds = weights(strip) * pull
+        else:
+            from_busiest = np.where(targets == busiest, excess, wanted[targets])
+            odds = np.where(starts[:, None] == busiest, from_busiest, targets == busiest)
+        rides = _whole_rides(odds, taken[starts, None], hour["lot"][starts, None])
+        row, column = np.nonzero(rides)
+        yield {
+            "origin_id": ids[starts[row]],
+            "destination_id": ids[targets[column]],
+            "distance_m": metres(strip)[row, column],
+            "rides": rides[row, column],
+            "fit_residual": residual,
+        }
+
+
+def _whole_rides(odds: np.ndarray, taken: np.ndarray, lots: np.ndarray) -> np.ndarray:
     # Cutting an origin's running total at whole numbers, after a pseudo-random offset, keeps its
     # total exactly and every pair on average.
-    running = shares.cumsum(axis=1) * taken[:, None] + hour["lot"][origins, None]
-    running = np.minimum(running.astype(np.int64), taken[:, None])
-    running[:, -1] = taken
-    rides = np.diff(running, axis=1, prepend=0)
-    row, column = np.nonzero(rides)
-    return {
-        "origin_zone": hour["zone"][origins][row],
-        "origin_offset": (running - rides)[row, column],
-        "origin_total": taken[row],
-        "destination_zone": target_zones[column],
-        "destination_offset": (rides.cumsum(axis=0) - rides)[row, column],
-        "destination_total": rides.sum(axis=0)[column],
-        "rides": rides[row, column],
-        "fit_residual": residual,
-    }
-
-
-def _to_stations(flows: DataFrame, members: DataFrame, end: str) -> DataFrame:
-    """Split flows among the stations at one end, each of which owns a range of the zone's rides."""
-    margin, keys = F.col(_MARGINS[end]), ["folder", "hour_no", f"{end}_zone"]
-    zone = Window.partitionBy(keys)
-    so_far, whole = F.sum(margin).over(zone.orderBy("station_id")), F.sum(margin).over(zone)
-    owners = members.where(margin > 0).withColumnRenamed("zone", keys[-1])
-    owners = owners.select(
-        *keys,
-        F.col("station_id").alias(f"{end}_id"),
-        F.col("position").alias(f"{end}_position"),
-        ((so_far - margin) / whole).alias("share_before"),
-        (so_far / whole).alias("share_until"),
-    )
-    offset, total = F.col(f"{end}_offset"), F.col(f"{end}_total")
-    first = F.greatest(offset, F.round(F.col("share_before") * total).cast("bigint"))
-    until = F.least(offset + F.col("rides"), F.round(F.col("share_until") * total).cast("bigint"))
-    offsets = {f"{side}_offset": F.col(f"{side}_offset") + first - offset for side in _MARGINS}
-    return (
-        flows.join(owners, keys, "left")
-        .withColumns({"rides": until - first, **offsets})
-        .where("rides > 0")
-        .drop("share_before", "share_until")
-    )
+    running = odds.cumsum(axis=1)
+    running = (running / running[:, -1:] * taken + lots).astype(np.int64)
+    return np.diff(np.minimum(running, taken), axis=1, prepend=0)
 
 
 def inferred_trip_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from spokeflow.operators.readings import is_spike
 from spokeflow.operators.similarity import similar_vectors
 from spokeflow.operators.sql import HOURLY
 from spokeflow.operators.stations import sites
+from spokeflow.session import preferring
 from spokeflow.sources.tables import dock_readings, station_records
 from tests.brute_force import grouped
 from tests.support import assert_same_rows, run_sql, table_rows, tuples
@@ -233,8 +234,56 @@ def test_sketching_the_same_days_again_changes_nothing(spark, awkward_dir, tmp_p
     assert_same_rows(again.select("grain", "period_start", "row_count"), [row[:3] for row in first])
 
 
-@pytest.mark.parametrize("zones", [256, 1], ids=["stations", "pooled"])
-def test_trips_fit_both_margins_at_any_distance_and_prefer_near_stations(spark, zones):
+@pytest.fixture(params=["2000", "1"], ids=["whole", "in_strips"])
+def any_strips(spark, request):
+    with preferring(spark, {"spark.spokeflow.blockRows": request.param}):
+        yield
+
+
+def trips_on_a_meridian(spark, latitudes, taken, returned):
+    counts = [(n, 8, "net", int(a), int(b)) for n, (a, b) in enumerate(zip(taken, returned))]
+    turnover = spark.createDataFrame(
+        counts, ["station_id", "hour_no", "folder", "taken", "returned"]
+    )
+    located = spark.createDataFrame(
+        [(n, "net", (float(latitude), 10.0)) for n, latitude in enumerate(latitudes)],
+        "station_id long, folder string, position struct<latitude: double, longitude: double>",
+    )
+    return trips.estimate_trips(turnover, located).collect()
+
+
+def test_trips_of_a_large_network_equal_a_plain_fit_between_its_stations(spark, any_strips):
+    random = np.random.default_rng(0)
+    latitudes, (taken, returned) = 50 + random.random(600) / 4, random.integers(1, 200, (2, 600))
+    metres = np.radians(abs(latitudes[:, None] - latitudes)) * 6_371_000
+    expected = (np.exp(-metres / 700) + 0.001) * (1 - np.eye(600))
+    for _ in range(300):
+        expected *= returned / expected.sum(axis=0)
+        expected *= (taken / expected.sum(axis=1))[:, None]
+
+    found, rides = trips_on_a_meridian(spark, latitudes, taken, returned), np.zeros((600, 600))
+    assert sum(row.rides for row in found if row.destination_id is None) == 0
+    for row in found:
+        rides[row.origin_id, row.destination_id] = row.rides
+        assert abs(row.distance_m - metres[row.origin_id, row.destination_id]) < 0.001
+    assert (rides.sum(axis=1) == taken).all()
+    assert abs(rides - expected).max() < 1.1
+
+
+@pytest.mark.parametrize(
+    "taken, returned, expected",
+    [
+        ((50, 50, 0), (50, 50, 0), {(0, 1): 50, (1, 0): 50}),
+        ((8, 1, 1), (7, 2, 1), {(0, None): 5, (0, 1): 2, (0, 2): 1, (1, 0): 1, (2, 0): 1}),
+        ((6, 6, 6), (6, 6, 6), {(a, b): 3 for a in range(3) for b in range(3) if a != b}),
+    ],
+)
+def test_trips_lack_a_destination_only_beyond_the_other_returns(spark, taken, returned, expected):
+    found = trips_on_a_meridian(spark, (50, 51, 52), taken, returned)
+    assert {(row.origin_id, row.destination_id): row.rides for row in found} == expected
+
+
+def test_trips_fit_both_margins_at_any_distance_and_prefer_near_stations(spark, any_strips):
     counts = {1: (300, 0), 2: (0, 150), 3: (0, 50), 28: (0, 200), 29: (150, 0), 900: (0, 50)}
     rows = [(station, 8, "net", *moved) for station, moved in counts.items()]
     rows += [(7, 8, "nowhere", 4, 9), (1, 9, "net", 5, 0), (2, 10, "net", 6, 6)]
@@ -243,7 +292,7 @@ def test_trips_fit_both_margins_at_any_distance_and_prefer_near_stations(spark,
         [(station, "net", (50 + max(station, 3) / 1000, 10.0)) for station in counts],
         "station_id long, folder string, position struct<latitude: double, longitude: double>",
     )
-    found = trips.estimate_trips(turnover, located, zones=zones).collect()
+    found = trips.estimate_trips(turnover, located).collect()
     rides = Counter({(row.origin_id, row.destination_id): row.rides for row in found})
     assert [rides.pop((station, None)) for station in (7, 1, 2)] == [4, 5, 6]
     for station, (taken, returned) in counts.items():
