@@ -32,6 +32,7 @@ _ANNOUNCEMENTS = {
     ),
 }
 _MENTIONS = ("@ then", "with @,", "and @.", ". @ has", "\n@ will", "(@)", "@'s own", "to @ for")
+_REPEATS = (0, 0, 1, 1, 2, 3, 8)
 # Cue words in ordinary use; @ is any capitalised word.
 _HARMLESS = (
     "the {secret}. @ are", "a {naming}. @ had", "this {account}. @ can", "{contact}. @ may",
@@ -86,18 +87,26 @@ def _phrases(random: Random) -> Iterator[_Phrase]:
     for kind in ("name", random.choice(list(_FORMATS))):
         value, look_alike = _invent(kind, random), _invent(kind, random).lstrip("+")
         yield _worded(random.choice(_ANNOUNCEMENTS[kind]), random), value, kind
-        for _ in range(random.choice((0, 0, 1, 1, 2, 3, 8))):
+        for _ in range(random.choice(_REPEATS)):
             yield random.choice(_MENTIONS), _variant(kind, value, random), kind
         for _ in range(random.choice((1, 1, 2, 3, 8))):
             yield random.choice(_MENTIONS), _variant(kind, look_alike, random), None
+        if kind == "name" and random.random() < 0.2:
+            # Many names are also ordinary words, as Brown and brown.
+            yield random.choice(_MENTIONS), value.split()[-1].lower(), None
     for sentence in random.sample(_HARMLESS, 2):
         yield _worded(sentence, random), _word(random) if "@" in sentence else "", None
+        for count in re.findall("9+", sentence):
+            yield random.choice(_MENTIONS), count, None
     if random.random() < 0.2:
         number = _filled("+9 (999) 999-9999", random)
         yield random.choice(_MENTIONS), number, "contact"
         yield random.choice(_MENTIONS), number.split()[-1], "contact"
         assignment = _worded(random.choice(_ANNOUNCEMENTS["secret"][:3]), random)
-        yield assignment, _filled("a" * 9, random), "secret"
+        secret = _filled("a" * random.randint(4, 20), random)
+        yield assignment, secret, "secret"
+        for _ in range(random.choice(_REPEATS)):
+            yield random.choice(_MENTIONS), secret, "secret"
 
 
 def _worded(sentence: str, random: Random) -> str:
@@ -119,7 +128,7 @@ def _variant(kind: str, value: str, random: Random) -> str:
     words = value.split()
     if kind == "name":
         return random.choice((value, value, words[0], words[-1], words[-1], words[-1].upper()))
-    return value if max(map(len, words)) >= 6 else ""
+    return value
 
 
 def _word(random: Random) -> str:

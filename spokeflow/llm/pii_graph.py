@@ -1,9 +1,11 @@
 """The skip-chain graph of a batch of texts: its tokens, their features and their edges.
 
-Tokens with a capital or a digit are nodes, and so are values assigned to a secret. All other
-tokens have the label ``other`` for certain, and act through the features of the nodes around them.
+Tokens with a capital or a digit are nodes, and so are values assigned to a secret, and all tokens
+that share their stem with an announced node of their text. All other tokens have the label
+``other`` for certain, and act through the features of the nodes around them.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -32,6 +34,8 @@ _IN_WORD = _LOWER | _UPPER | _DIGIT
 _QUOTES = "\" '"
 _MARKS = (".", ",", ": =", _QUOTES, "(", ")", "\n ! ?")
 _LENGTH_STEPS = (2, 3, 4, 5, 7, 10, 13, 20, 32)
+# A group of this many digits can be recognised without the rest of its number.
+_LONG_GROUP = 6
 
 # A token's class is its cue group or mark if it has one, and otherwise its kinds of characters.
 _FIRST_CUE = 8
@@ -39,7 +43,10 @@ _CLASSES = _FIRST_CUE + len(CUES) + len(_MARKS)
 _CLASS = {name: _FIRST_CUE + place for place, name in enumerate([*CUES, *_MARKS])}
 _TEMPLATES = 9
 _TEMPLATE_SIZE = _CLASSES**2
-FEATURE_COUNT = _TEMPLATES * _TEMPLATE_SIZE
+# Plain words that follow an announced mention have only this feature, and short numbers only the
+# next. Sharing features with such mentions would teach the field to overlook those.
+_REPEAT_FEATURE = _TEMPLATES * _TEMPLATE_SIZE
+FEATURE_COUNT = _REPEAT_FEATURE + 2
 
 
 def _character_kind(char: str) -> int:
@@ -75,6 +82,7 @@ class TokenGraph:
     Chain edges join neighbouring nodes, directly or across one mark. Skip edges join similar nodes,
     those with one stem, at any distance. They run from a hub, preferably an announced mention, to
     each other mention, which takes one edge per mention and two steps between any two of them.
+    The short groups of a number are similar only at the same place of the same whole number.
     """
 
     def __init__(self, texts: Sequence[str], patterns: Sequence[Sequence[Span]]) -> None:
@@ -89,14 +97,25 @@ class TokenGraph:
         values += 2 + (classes[values + 2] == _CLASS[_QUOTES])
         is_node[values] = shapes[values] > 0
         nodes = np.flatnonzero(is_node)
-        self._starts, self._ends = starts[nodes], ends[nodes]
-        self._rows = np.searchsorted(self._origins, self._starts, "right") - 1
-        self._patterns = self.covering(patterns, {k: n + 1 for n, k in enumerate(PATTERN_KINDS)})
+        self._locate(starts[nodes], ends[nodes], patterns)
+        chains = self._chains(nodes, classes)
+        chained = chains[0] | chains[1]
+        announced = (_announcing_cue(classes, nodes) > 0) | (self._patterns > 0)
+        for _ in range(2):
+            announced[1:] |= announced[:-1] & chained
 
-        near = {step: classes[nodes + step].astype(np.intp) for step in range(-4, 2)}
+        # Repeats in small letters are labelled through their skip edges, and join no chain.
+        is_repeat = _repeats(stems, starts, self._origins, nodes[announced])
+        nodes = np.flatnonzero(is_node | (is_repeat & (shapes > 0)))
+        self._locate(starts[nodes], ends[nodes], patterns)
+        marked = np.flatnonzero(is_node[nodes])
+        announced = _flags(len(nodes), marked[announced])
+        self._chained = _flags(len(nodes), marked[:-1][chained])[:-1]
+
+        near = {step: classes[nodes + step].astype(np.intp) for step in range(-3, 2)}
         shape, length = shapes[nodes].astype(np.intp), self._ends - self._starts
         size = np.searchsorted(_LENGTH_STEPS, length, "right")
-        cue = _announcing_cue(near)
+        cue = _announcing_cue(classes, nodes)
         features = [
             shape * _CLASSES + size,
             self._patterns,
@@ -109,19 +128,30 @@ class TokenGraph:
             cue * _CLASSES + near[-1],
         ]
 
-        tokens_apart, gap = np.diff(nodes), self._starts[1:] - self._ends[:-1]
-        closes = ((near[1] == _CLASS["."]) & (length == 1)) | (near[1] == _CLASS[")"])
-        bridged = closes[:-1] | ((near[1] == _CLASS[_QUOTES])[:-1] & (gap == 1))
-        chains = [(tokens_apart == 1) & (gap <= 2), (tokens_apart == 2) & (gap <= 2) & bridged]
-        self._chained = chains[0] | chains[1]
-        announced = (cue > 0) | (self._patterns > 0)
-        for _ in range(2):
-            announced[1:] |= announced[:-1] & self._chained
-        distinctive = length >= np.where(shape & (_LOWER | _UPPER), 2, 6)
-        skips = _skip_edges(np.flatnonzero(distinctive), self._rows, stems[nodes], announced)
-        edges = [np.flatnonzero(chain) + np.array([[0], [1]]) for chain in chains]
-        edges += [skips[:, announced[skips[0]]], skips[:, ~announced[skips[0]]]]
-        self.graph = Graph(features + _TEMPLATE_SIZE * np.arange(_TEMPLATES)[:, None], edges)
+        in_chain = np.zeros(len(nodes), bool)
+        in_chain[:-1] |= self._chained
+        in_chain[1:] |= self._chained
+        is_initial = in_chain & (length == 1) & (shape != _DIGIT)
+        grouped = self._chained & (shape[:-1] == _DIGIT) & (shape[1:] == _DIGIT)
+        numbers = np.flatnonzero(np.diff(grouped, prepend=0, append=0)).reshape(-1, 2) + (0, 1)
+        for first, end in numbers[announced[numbers[:, 0]]]:
+            announced[first:end] = True
+        places = _group_places(numbers, self._rows, stems[nodes], announced & (shape == _DIGIT))
+        keys = np.where(length < _LONG_GROUP, places, -1), stems[nodes], self._rows
+        skips = _skip_edges(np.flatnonzero(~is_initial), keys, announced)
+        from_announced = announced[skips[0]]
+
+        # Plain words, letters and short numbers are so common that they would outvote their hub.
+        is_common = ~is_node[nodes] | (length < np.where(shape == _DIGIT, _LONG_GROUP, 2))
+        is_led = _flags(len(nodes), skips[1, from_announced]) | ~is_node[nodes]
+        follows = is_common & ~announced & (is_led | ~in_chain)
+        edges = [marked[:-1][chain] + np.array([[0], [1]]) for chain in chains]
+        edges = [ends[:, ~follows[ends].any(axis=0)] for ends in edges]
+        edges += [skips[:, from_announced], skips[:, ~from_announced]]
+        features = features + _TEMPLATE_SIZE * np.arange(_TEMPLATES)[:, None]
+        is_plain = ~is_node[nodes] | (follows & is_led & (shape == _DIGIT))
+        features = np.where(is_plain, _REPEAT_FEATURE + is_node[nodes], features)
+        self.graph = Graph(features, edges, np.flatnonzero(follows))
 
     def covering(self, spans: Sequence[Sequence[Span]], codes: dict[str, int]) -> np.ndarray:
         """For each node the code of the last span of its text that overlaps it, or 0."""
@@ -143,6 +173,21 @@ class TokenGraph:
             start, end = np.array([self._starts[first], self._ends[last]]) - self._origins[row]
             yield row, (LABELS[labels[first]], int(start), int(end))
 
+    def _locate(
+        self, starts: np.ndarray, ends: np.ndarray, patterns: Sequence[Sequence[Span]]
+    ) -> None:
+        self._starts, self._ends = starts, ends
+        self._rows = np.searchsorted(self._origins, starts, "right") - 1
+        self._patterns = self.covering(patterns, {k: n + 1 for n, k in enumerate(PATTERN_KINDS)})
+
+    def _chains(self, nodes: np.ndarray, classes: np.ndarray) -> list[np.ndarray]:
+        """Whether each node is joined to the next directly, and whether across one mark."""
+        following, length = classes[nodes + 1], self._ends - self._starts
+        tokens_apart, gap = np.diff(nodes), self._starts[1:] - self._ends[:-1]
+        closes = ((following == _CLASS["."]) & (length == 1)) | (following == _CLASS[")"])
+        bridged = closes[:-1] | ((following == _CLASS[_QUOTES])[:-1] & (gap == 1))
+        return [(tokens_apart == 1) & (gap <= 2), (tokens_apart == 2) & (gap <= 2) & bridged]
+
 
 def _tokens(codes: np.ndarray) -> tuple[np.ndarray, ...]:
     """Start, end, shape, stem and class of every word and mark."""
@@ -165,20 +210,67 @@ def _tokens(codes: np.ndarray) -> tuple[np.ndarray, ...]:
     return starts, ends, shapes, stems, classes
 
 
-def _announcing_cue(near: dict[int, np.ndarray]) -> np.ndarray:
+def _announcing_cue(classes: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     """The class of the cue from which only linking words and marks lead to the node, or 0."""
-    cue = np.zeros_like(near[0])
+    cue = np.zeros_like(nodes)
     for step in range(-4, 0):
-        is_link = near[step] >= _CLASS["copula"]
-        cue = np.where(is_link, cue, np.where(near[step] >= _FIRST_CUE, near[step], 0))
+        before = classes[nodes + step].astype(np.intp)
+        is_link = before >= _CLASS["copula"]
+        cue = np.where(is_link, cue, np.where(before >= _FIRST_CUE, before, 0))
     return cue
 
 
-def _skip_edges(
-    nodes: np.ndarray, rows: np.ndarray, stems: np.ndarray, announced: np.ndarray
+def _flags(size: int, chosen: np.ndarray) -> np.ndarray:
+    flags = np.zeros(size, bool)
+    flags[chosen] = True
+    return flags
+
+
+def _repeats(
+    stems: np.ndarray, starts: np.ndarray, origins: np.ndarray, mentions: np.ndarray
 ) -> np.ndarray:
-    nodes = nodes[np.lexsort([~announced[nodes], stems[nodes], rows[nodes]])]
+    """Whether each token has the stem of one of the tokens ``mentions`` in its own text."""
+    if not len(known := np.unique(stems[mentions])):
+        return np.zeros(len(stems), bool)
+    place = np.searchsorted(known[:-1], stems)
+    alike = np.flatnonzero(known[place] == stems)
+    found, wanted = (
+        np.searchsorted(origins, starts[tokens], "right") * len(known) + place[tokens]
+        for tokens in (alike, mentions)
+    )
+    return _flags(len(stems), alike[np.isin(found, wanted)])
+
+
+def _group_places(
+    numbers: np.ndarray, rows: np.ndarray, stems: np.ndarray, announced: np.ndarray
+) -> np.ndarray:
+    """For each group of a number, its node in one mention of that whole number; otherwise -1.
+
+    ``numbers`` are the ranges of nodes that form chains of digit groups. An announced number is
+    also recognised inside a longer chain, as when a year or a count stands beside its repeat.
+    """
+    places, first_seen, chains = np.full(len(stems), -1), {}, []
+    known = defaultdict(lambda: defaultdict(dict))
+    for first, end in numbers.tolist():
+        row, groups = rows[first], stems[first:end].tobytes()
+        places[first:end] = first_seen.setdefault((row, groups), np.arange(first, end))
+        if announced[first]:
+            known[row][end - first][groups] = first_seen[row, groups]
+        else:
+            chains.append((row, first, end))
+    for node in np.flatnonzero(announced & (places < 0)):
+        known[rows[node]][1][stems[node].tobytes()] = -1
+    for row, first, end in chains:
+        for size, mentions in sorted(known[row].items()):
+            for start in range(first, end - size + 1):
+                if (groups := stems[start : start + size].tobytes()) in mentions:
+                    places[start : start + size] = mentions[groups]
+    return places
+
+
+def _skip_edges(nodes: np.ndarray, keys: Sequence[np.ndarray], announced: np.ndarray) -> np.ndarray:
+    nodes = nodes[np.lexsort([~announced[nodes], *(key[nodes] for key in keys)])]
     is_hub = np.ones(len(nodes), bool)
-    is_hub[1:] = (np.diff(rows[nodes]) != 0) | (np.diff(stems[nodes]) != 0)
+    is_hub[1:] = np.any([np.diff(key[nodes]) != 0 for key in keys], axis=0)
     hubs = nodes[is_hub][np.cumsum(is_hub) - 1]
     return np.stack([hubs, nodes])[:, ~is_hub]

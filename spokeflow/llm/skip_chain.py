@@ -11,10 +11,15 @@ _SETTLED = 0.05
 
 @dataclass(frozen=True)
 class Graph:
-    """``features[t, n]`` is node n's feature of template t; ``edges[k]`` has the ends of kind k."""
+    """``features[t, n]`` is node n's feature of template t; ``edges[k]`` has the ends of kind k.
+
+    ``followers`` are nodes at the second end of their only edge. That edge is normalised for each
+    label of its first end, so a follower takes a label from there without any say in it.
+    """
 
     features: np.ndarray
     edges: Sequence[np.ndarray]
+    followers: Sequence[int] = ()
 
 
 @dataclass(frozen=True)
@@ -25,8 +30,13 @@ class RandomField:
     pairwise: np.ndarray
 
     def labels(self, graph: Graph) -> np.ndarray:
-        """Each node's most probable label."""
-        return self._propagate(graph)[0].argmax(axis=0)
+        """Each node's most probable label; for a follower, given the label that it follows."""
+        labels = self._propagate(graph)[0].argmax(axis=0)
+        for table, ends in zip(self.pairwise, graph.edges):
+            leaders, followers = ends[:, np.isin(ends[1], graph.followers)]
+            own = sum(self.unary.take(template[followers], axis=1) for template in graph.features)
+            labels[followers] = (own + table[labels[leaders]].T).argmax(axis=0)
+        return labels
 
     def marginals(self, graph: Graph) -> tuple[np.ndarray, np.ndarray]:
         """The probabilities ``[label, node]``, and the expected label pairs per edge kind."""
@@ -46,6 +56,11 @@ class RandomField:
         """
         beliefs = sum(self.unary.take(template, axis=1) for template in graph.features)
         messages = [np.zeros((2, len(beliefs), ends.shape[1]), np.float32) for ends in graph.edges]
+        for potential, ends, received in zip(np.exp(self.pairwise), graph.edges, messages):
+            # A follower's message counts as received, but is never added to the belief.
+            led = np.isin(ends[1], graph.followers)
+            message = np.log(potential @ _softmax(beliefs[:, ends[1, led]]))
+            received[0][:, led] = message - message[0]
         stirred = np.ones(beliefs.shape[1], bool)
         for _ in range(_MOST_SWEEPS):
             active, stirred = stirred, np.zeros_like(stirred)

@@ -96,6 +96,48 @@ def test_cues_decide_what_is_personal(tagger, text, expected):
     assert found_in(text, tagger) == expected
 
 
+# The passwords and numbers of the next three tests are made up.
+@pytest.mark.parametrize(
+    "cue, kind, value",
+    [
+        ("password:", "secret", "swordfish"),
+        ("password:", "secret", "hunter"),
+        ("account no.", "account", "48213"),
+        ("phone:", "contact", "555 010 9876"),
+        ("account:", "account", "1234 5678 9012 3456"),
+    ],
+)
+@pytest.mark.parametrize("repeats", [1, 40])
+def test_every_exact_repeat_gets_the_label_within_its_document(tagger, cue, kind, value, repeats):
+    later = f"and then {value} came up again " * repeats
+    text = f"{cue} {value} {later}"
+    assert found_in(text, tagger) == [(kind, value)] * (1 + repeats)
+    assert tag_texts([text, later], tagger)[1] == []
+
+
+def test_a_grouped_number_is_repeated_only_as_a_whole(tagger):
+    text = "phone: 555 010 9876 and 555 pears, lot 555 777 1234, then 12 555 010 9876 again"
+    first, repeat = found_in(text, tagger)
+    assert first == ("contact", "555 010 9876")
+    assert repeat[0] == "contact" and repeat[1].endswith("555 010 9876")
+
+
+def test_ordinary_words_with_an_announced_stem_stay(tagger):
+    text = "The secret: the cat likes the sun. Mr. Brown has a brown dog, so Brown walks."
+    assert found_in(text, tagger) == [("name", "Brown")] * 2
+    assert found_in("we call 12 times and buy 12 eggs", tagger) == []
+
+
+def test_examples_repeat_small_letter_secrets_and_numbers_in_short_groups():
+    random, repeated = Random(99), set()
+    for text, spans in (planted_example("", random) for _ in range(200)):
+        values = [text[start:end] for _, start, end in spans]
+        assert all(values)
+        repeated |= {value for value in values if values.count(value) > 1}
+    for form in ("[a-z]+", "[0-9]{3} [0-9]{3} [0-9]{4}"):
+        assert any(re.fullmatch(form, value) for value in repeated)
+
+
 def test_accuracy_on_held_out_texts_with_new_entities(tagger, sample_dir):
     random = Random(99)
     held_out = [row["text"] for row in table_rows(sample_dir, "documents") if row["doc_id"] % 2]
