@@ -61,11 +61,11 @@ class DailyBackfill:
         """Make one attempt at the open slices of the given days, in all folders at once."""
         in_attempt = F.col("slice_day").isin(*days)
         files = stored(self._open_files().where(in_attempt))
-        paths = dict(files.groupBy("feed").agg(F.collect_list("path")).collect())
         number = self.ledger.next_number()
         with reading_small_files(self.spark):
             lines, metadata_lines = (
-                _with_day(scan_listed_lines(self.spark, paths.get(feed.name, []))) for feed in FEEDS
+                _with_day(scan_listed_lines(files.where(F.col("feed") == feed.name)))
+                for feed in FEEDS
             )
             rejects = stored(rejects_of_both(lines, metadata_lines))
             self.reports.add_new(REJECTS, rejects, among=in_attempt)

@@ -1,7 +1,6 @@
 """Publishing the archive as the folders of timestamped files that the loads read."""
 
 from functools import reduce
-from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from spokeflow.feeds import FEEDS, Feed
 from spokeflow.plans.archive import Archive
 from spokeflow.sinks.named_files import write_named_files
 from spokeflow.sinks.reports import UNWRITTEN_FILES, Reports
-from spokeflow.sources.listing import exists, literal, path_table, qualified
+from spokeflow.sources.listing import exists, literal, qualified
 from spokeflow.sources.snapshot_files import origin_of, scan_whole_files, time_slice_paths
 
 _DESCRIPTION = (
@@ -39,7 +38,7 @@ def describe_export(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     folders = f"{literal(root)}/*"
 
     def selected(feed: Feed) -> DataFrame:
-        paths = path_table(spark, list(chain(*time_slice_paths(spark, folders, feed, prefix))))
+        paths = time_slice_paths(spark, folders, feed, prefix)
         return paths.select(*origin_of("path"), F.lit(feed.name).alias("slice_feed"))
 
     files = scan_whole_files(spark, f"{folders}/*").select(

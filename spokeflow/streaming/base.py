@@ -14,6 +14,8 @@ from spokeflow.sources.tables import flat_readings, stream_table
 # How long after its feed time a reading may be fetched and still count as on time.
 ALLOWED_DELAY = 2 * HOUR
 
+DEFAULT_TRIGGER = {"processingTime": "1 minute"}
+
 READING_SCHEMA = (
     "reading_id bigint, station_id bigint, updated_at timestamp_ntz, folder string, "
     "fetched_at timestamp_ntz, bikes bigint, locks bigint, overflow_capacity boolean"
@@ -48,7 +50,7 @@ class FeedStream(ABC):
             self.source()
             .writeStream.foreachBatch(self.process)
             .option("checkpointLocation", f"{self.path}/progress")
-            .trigger(**(trigger or {"processingTime": "1 minute"}))
+            .trigger(**(trigger or DEFAULT_TRIGGER))
             .start()
         )
 

@@ -1,23 +1,36 @@
 """Loading availability snapshots as they land."""
 
+import logging
+import time
+from threading import Thread
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from spokeflow.feeds import AVAILABILITY, METADATA, TABLE_SCHEMA
 from spokeflow.operators.enrich import metadata_lookup
 from spokeflow.operators.extract import extract_availability, extract_metadata, find_rejects
 from spokeflow.operators.formats import to_table_rows
-from spokeflow.session import reading_small_files
-from spokeflow.sources.snapshot_files import scan_listed_lines, stream_snapshot_paths
-from spokeflow.streaming.base import FeedStream
+from spokeflow.session import cached, reading_small_files
+from spokeflow.sources.listing import literal, make_folders
+from spokeflow.sources.snapshot_files import list_snapshot_files, scan_listed_lines
+from spokeflow.streaming.base import DEFAULT_TRIGGER, FeedStream
 
+_FILES = "path string, size bigint"
 _REJECTS = (
     "folder string, file_name string, line_text string, reason string, pos int, fatal boolean"
 )
 
+log = logging.getLogger(__name__)
+
 
 class SnapshotIngest(FeedStream):
     """Appends the readings of each new file that matches ``pattern`` once, however late it comes.
 
+    Spark's file source would keep every snapshot's name on the driver. So tasks list the folders
+    and append the new names to the table ``arrivals``. That table is read as the stream, and the
+    tasks of a batch open the files that it names.
+
     The station metadata is parsed when the job is created and stays fixed while it runs; create
     the job again to pick up newer metadata.
     """
@@ -32,7 +45,11 @@ class SnapshotIngest(FeedStream):
     ) -> None:
         super().__init__(spark, pattern, path, files_per_batch)
         self.rows = self._table("rows", f"folder string, file_name string, pos int, {TABLE_SCHEMA}")
+        self.arrivals = f"{path}/arrivals"
+        self.files = self._table("files", _FILES)
         self.rejects = self._table("rejects", _REJECTS)
+        if self.rejects.has(0) and not self.files.has(0):
+            raise ValueError(f"{path} has no list of the files that it holds; use a new path.")
         self.metadata_rejects = self._table("metadata_rejects", _REJECTS)
         known = self.metadata_rejects.read_all()
         with reading_small_files(spark):
@@ -40,12 +57,37 @@ class SnapshotIngest(FeedStream):
             self.metadata_rejects.write(faulty.exceptAll(known))
             self.metadata = metadata_lookup(extract_metadata(metadata_lines))
 
+    def start(self, **trigger) -> StreamingQuery:
+        """Look for new files and start. With an interval, keep looking until the query stops."""
+        self.find_arrivals()
+        query = super().start(**trigger)
+        if interval := (trigger or DEFAULT_TRIGGER).get("processingTime"):
+            length = interval.strip().lower().removeprefix("interval")
+            pause = self.spark.sql(f"SELECT INTERVAL '{length}'").first()[0].total_seconds()
+            Thread(target=self._keep_looking, args=(query, pause), daemon=True).start()
+        return query
+
+    def find_arrivals(self) -> None:
+        """Append the files that have landed since the last look to ``arrivals``."""
+        make_folders(self.spark, [self.arrivals])
+        known = self.spark.read.schema(_FILES).parquet(literal(self.arrivals))
+        landed = list_snapshot_files(self.spark, self.inbox).where("size > 0").select(known.columns)
+        with cached(landed.join(known, "path", "anti")) as new:
+            if new.count():
+                writer = new.hint("rebalance").write.mode("append")
+                writer.option("maxRecordsPerFile", self.files_per_batch or 0).parquet(self.arrivals)
+
     def source(self) -> DataFrame:
-        return stream_snapshot_paths(self.spark, self.inbox, self.files_per_batch)
+        reader = self.spark.readStream.schema(_FILES).option("maxFileAge", "36500d")
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", 1)
+        return reader.parquet(literal(self.arrivals))
 
     def process(self, batch: DataFrame, number: int) -> None:
-        paths = [row.path for row in batch.select("path").distinct().collect()]
-        lines = scan_listed_lines(self.spark, paths)
+        # The last look of a stopped job may overlap the first of the next, and name a file again.
+        new = batch.dropDuplicates(["path"]).join(self.files.read_all(), "path", "anti")
+        self.files.write(new, number)
+        lines = scan_listed_lines(self.files.read([number]))
         self.rejects.write(find_rejects(lines, AVAILABILITY).hint("rebalance"), number)
         joined = self.metadata.attach_to(extract_availability(lines))
         self.rows.write(to_table_rows(joined, keep=["folder", "file_name", "pos"]), number)
@@ -53,6 +95,15 @@ class SnapshotIngest(FeedStream):
     def read(self) -> DataFrame:
         return self.rows.read_all()
 
+    def _keep_looking(self, query: StreamingQuery, pause: float) -> None:
+        time.sleep(pause)
+        while query.isActive:
+            try:
+                self.find_arrivals()
+            except Exception:
+                log.exception("Could not list %s; trying again in %g s", self.inbox, pause)
+            time.sleep(pause)
+
 
 def ingest_new_snapshots(
     spark: SparkSession, pattern: str, metadata_lines: DataFrame, path: str

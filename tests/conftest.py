@@ -14,6 +14,7 @@ AT_SCALE = {
     "spark.spokeflow.broadcastBytes": "0",
     "spark.spokeflow.blockRows": "10",
     "spark.spokeflow.crowdRows": "3",
+    "spark.spokeflow.indexedFiles": "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
