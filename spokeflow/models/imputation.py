@@ -49,10 +49,8 @@ def impute_bikes(
         last_shown.over(Window.partitionBy("station_id").orderBy("hour_no")), F.lit(0)
     )
     known = F.when(~is_spike(F.col("docks"), spike_factor), F.col("known"))
-    hours = by_hour.transform(per_hour).rows.withColumns(
-        {"kind": kind, "carried_bikes": carried, "known": known}
-    )
-    return _with_estimates(hours).where("kind IS NOT NULL").select(
+    hours = by_hour.transform(per_hour).with_columns(kind=kind, carried_bikes=carried, known=known)
+    return hours.transform(_with_estimates).rows.where("kind IS NOT NULL").select(
         "station_id",
         period_start("hour_no", HOUR).alias("hour_start"),
         "kind",

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spokeflow.functions.clock import MINUTE, period_no, seconds
-from spokeflow.operators.joins import attach, busy_values
+from spokeflow.operators.joins import attach, weigh_values
 from spokeflow.operators.ranking import greatest_per_key
-from spokeflow.session import checkpointed
+from spokeflow.session import checkpointed, tasks_for
 
 _SLICE = "time_slice"
 
@@ -33,12 +33,18 @@ class Timeline:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], time: str) -> "Timeline":
-        """Split ``rows``, after counting the values of the first key in a job of its own."""
-        busy = busy_values(rows, keys[0])
-        if not busy:
-            return cls(tuple(keys), time, rows, None)
-        is_busy = F.col(keys[0]).isin(busy)
-        return cls(tuple(keys), time, rows.where(~is_busy), rows.where(is_busy))
+        """Split ``rows``, after counting the values of the first key in a job of its own.
+
+        The count also gives the calm part a task for about every ``taskRows`` rows.
+        """
+        values, calm_rows = weigh_values(rows, keys[0])
+        calm, busy = rows, None
+        if values:
+            is_busy = F.coalesce(F.col(keys[0]).isin(values), F.lit(False))
+            calm, busy = rows.where(~is_busy), rows.where(is_busy)
+        if tasks := tasks_for(rows.sparkSession, calm_rows):
+            calm = calm.repartition(tasks, *keys)
+        return cls(tuple(keys), time, calm, busy)
 
     @property
     def rows(self) -> DataFrame:
