@@ -7,9 +7,12 @@ from spokeflow.functions.clock import DAY, HOUR, MINUTE, date_of, elapsed, perio
 from spokeflow.operators.joins import attach
 from spokeflow.operators.ranking import running_total
 from spokeflow.operators.readings import COUNTS, samples
+from spokeflow.operators.timeline import Timeline
 from spokeflow.session import checkpointed
 from spokeflow.sources.tables import dock_readings
 
+_STATION_TIME = ("station_id", "updated_at")
+
 
 def find_outages(readings: DataFrame, min_gap: int = HOUR, max_age: int = 7 * DAY) -> DataFrame:
     """The gaps of over ``min_gap`` seconds in each folder's feed times, and whose fault they were.
@@ -90,16 +93,29 @@ def measure_lags(readings: DataFrame, late_after: int = HOUR) -> DataFrame:
 
 def find_duplicates(readings: DataFrame) -> DataFrame:
     """The station times stored more than once: a ``reload``, a ``refetch`` or a ``conflict``."""
-    key = ["station_id", "updated_at"]
     dated = readings.where(F.col("updated_at").isNotNull())
-    # A plain count singles out the few repeated keys before any distinct values are counted.
-    repeated = dated.groupBy(key).count().where("count > 1").select(key)
-    deliveries = (
-        attach(dated, repeated, key, "semi")
-        .groupBy(*key, *COUNTS, "fetched_at", "reading_id")
-        .agg(F.count("*").alias("copies"))
+    timeline = Timeline.of(dated, ["station_id"], "updated_at")
+    # The few repeated times are singled out before any distinct values are counted.
+    repeated = timeline.transform(_repeats_by_order, _repeats_by_count)
+    return repeated.transform(_describe_repeats).rows
+
+
+def _repeats_by_order(rows: DataFrame) -> DataFrame:
+    time, in_order = F.col("updated_at"), Window.partitionBy("station_id").orderBy("updated_at")
+    is_repeated = (F.lag(time).over(in_order) == time) | (F.lead(time).over(in_order) == time)
+    return rows.withColumn("is_repeated", is_repeated).where("is_repeated").drop("is_repeated")
+
+
+def _repeats_by_count(rows: DataFrame) -> DataFrame:
+    repeated = rows.groupBy(*_STATION_TIME).count().where("count > 1").drop("count")
+    return attach(rows, repeated, _STATION_TIME, "semi")
+
+
+def _describe_repeats(rows: DataFrame) -> DataFrame:
+    deliveries = rows.groupBy(*_STATION_TIME, *COUNTS, "fetched_at", "reading_id").agg(
+        F.count("*").alias("copies")
     )
-    variants = deliveries.groupBy(*key, *COUNTS).agg(
+    variants = deliveries.groupBy(*_STATION_TIME, *COUNTS).agg(
         F.sum("copies").alias("copies"),
         F.count("*").alias("deliveries"),
         F.max(F.struct("fetched_at", "reading_id")).alias("last"),
@@ -109,7 +125,7 @@ def find_duplicates(readings: DataFrame) -> DataFrame:
         .when(F.sum("deliveries") > 1, "refetch")
         .otherwise("reload")
     )
-    return variants.groupBy(key).agg(
+    return variants.groupBy(*_STATION_TIME).agg(
         F.sum("copies").alias("row_count"),
         F.sum("deliveries").alias("delivery_count"),
         F.count("*").alias("variant_count"),

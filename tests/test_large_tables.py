@@ -59,3 +59,10 @@ def test_imputation_shuffles_once_into_tasks_of_bounded_size(spark, readings):
         estimates = impute_bikes(readings)
     assert shuffle_widths(estimates) == [12] and len(expected) == 80
     assert_same_rows(estimates, expected)
+
+
+def test_duplicates_are_found_with_one_shuffle(spark, readings):
+    with preferring(spark, SMALL_TASKS):
+        found = find_duplicates(readings.union(readings.where("reading_id = 3")))
+    assert shuffle_widths(found) == [13]
+    assert_same_rows(found, [(3, datetime(2024, 3, 18), 2, 1, 1, "reload", 3)])
