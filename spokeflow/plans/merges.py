@@ -12,9 +12,13 @@ from spokeflow.operators.joins import Lookup
 from spokeflow.operators.ranking import greatest_per_key
 from spokeflow.operators.readings import is_usable, settled_readings
 from spokeflow.operators.stations import ATTRIBUTES
-from spokeflow.session import stored
+from spokeflow.operators.touched import TouchedHours
+from spokeflow.session import preferring, stored
 from spokeflow.sinks.batch_table import BatchTable, days_in
 
+# With a file open for each day, a task need not sort its rows by day before it writes them.
+_OPEN_DAYS = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 
 class KeyedWarehouse:
     """The warehouse table with one row per station and instant: the reading that landed last.
@@ -150,20 +154,16 @@ class HourlySummary:
 
     def refresh(self, readings: DataFrame) -> None:
         """Take in a batch of typed readings. Days that it does not touch are not even read."""
-        dated = readings.where(F.col("updated_at").isNotNull()).withColumns(
-            {
-                "hour_start": period_start(period_no("updated_at", HOUR), HOUR),
-                "day": date_of("updated_at"),
-            }
-        )
-        self.readings.write(dated.hint("rebalance", "day"))
+        dated = _with_hour_and_day(readings.where(F.col("updated_at").isNotNull()))
+        with preferring(dated.sparkSession, _OPEN_DAYS):
+            self.readings.write(dated)
         batch = self.readings.read_latest()
-        days = days_in(batch, "day")
-        touched = Lookup(batch.select(*self._HOUR).distinct(), self._HOUR)
-        affected = touched.attach_to(self.readings.read_days(days), "semi")
-        unaffected = touched.attach_to(self.hours.read_days(days), "anti")
+        days, touched = days_in(batch, "day"), TouchedHours(batch)
+        affected, _ = touched.split(self.readings.read_days(days), "updated_at")
+        _, unaffected = touched.split(self.hours.read_days(days), "hour_start")
         revised = settled_readings(affected).transform(self._summarize).rows
-        self.hours.replace_days(revised.unionByName(unaffected).hint("rebalance", "day"))
+        with preferring(revised.sparkSession, _OPEN_DAYS):
+            self.hours.replace_days(revised.hint("rebalance", "day").unionByName(unaffected))
 
     def read(self) -> DataFrame:
         return self.hours.read_days().where("sample_count > 0").drop("day")
@@ -173,7 +173,7 @@ class HourlySummary:
         bikes, locks, time = (
             F.when(is_usable(), F.col(c)) for c in ("bikes", "locks", "updated_at")
         )
-        return readings.groupBy(*self._HOUR, "day").agg(
+        return _with_hour_and_day(readings).groupBy(*self._HOUR, "day").agg(
             F.count(bikes).alias("sample_count"),
             F.min(bikes).alias("min_bikes"),
             F.max(bikes).alias("max_bikes"),
@@ -181,3 +181,8 @@ class HourlySummary:
             F.avg(locks).alias("mean_locks"),
             F.max_by("bikes", time).alias("last_bikes"),
         )
+
+
+def _with_hour_and_day(readings: DataFrame) -> DataFrame:
+    hour_start = period_start(period_no("updated_at", HOUR), HOUR)
+    return readings.withColumns({"hour_start": hour_start, "day": date_of("updated_at")})

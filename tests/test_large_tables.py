@@ -66,3 +66,16 @@ def test_duplicates_are_found_with_one_shuffle(spark, readings):
         found = find_duplicates(readings.union(readings.where("reading_id = 3")))
     assert shuffle_widths(found) == [13]
     assert_same_rows(found, [(3, datetime(2024, 3, 18), 2, 1, 1, "reload", 3)])
+
+
+def test_late_readings_touch_only_their_own_station_hours(spark, readings, tmp_path):
+    is_second = F.expr("reading_id = 3 OR reading_id >= 610")
+    summary, at_once = (HourlySummary(spark, str(tmp_path / name)) for name in "ab")
+    at_once.refresh(readings)
+    with preferring(spark, {"spark.spokeflow.broadcastBytes": "640"}):
+        touched, others = TouchedHours(readings.where(is_second)).split(readings, "updated_at")
+        summary.refresh(readings.where(~is_second))
+        summary.refresh(readings.where(is_second))
+    assert shuffle_widths(touched) == shuffle_widths(others) == []
+    assert (touched.count(), others.count()) == (603, 597)
+    assert_same_rows(summary.read(), tuples(at_once.read()))
