@@ -79,3 +79,12 @@ def test_late_readings_touch_only_their_own_station_hours(spark, readings, tmp_p
     assert shuffle_widths(touched) == shuffle_widths(others) == []
     assert (touched.count(), others.count()) == (603, 597)
     assert_same_rows(summary.read(), tuples(at_once.read()))
+
+
+def test_field_profiles_get_tasks_by_the_length_of_the_text(spark):
+    rows = [("a", f"{n:03}", availability_line(n).ljust(160)) for n in range(1, 171)]
+    lines = spark.createDataFrame(rows, ["folder", "file_name", "line_text"])
+    with preferring(spark, SMALL_TASKS):
+        profile = profile_fields(lines, AVAILABILITY)
+    assert shuffle_widths(profile)[-1] == 17
+    assert ("id", "number", 170, 170, "001", "170") in tuples(profile)
