@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.feeds import TABLE_COLUMNS, TABLE_SCHEMA
 from spokeflow.functions.clock import date_of
+from spokeflow.operators.joins import busy_values
 from spokeflow.session import task_count
 from spokeflow.sinks.batch_table import BatchTable
 
@@ -42,9 +43,12 @@ class DailyTable:
             F.lit(dates).cast("array<date>"), F.lit([parts[d] for d in dates]).cast("array<int>")
         )
         count = F.when(day.isNull(), parts.get(None)).otherwise(by_date[day])
-        part = F.pmod(F.xxhash64("id", "updated_at", F.spark_partition_id()), count)
         chosen = rows.where(day.isin(dates) | (day.isNull() & F.lit(None in parts)))
-        tasks = task_count(rows.sparkSession)
+        # The rows of a station compress well together, so only busy stations are scattered.
+        is_busy = F.col("id").isNull() | F.col("id").isin(busy_values(chosen, "id"))
+        scatter = F.when(is_busy, F.xxhash64("updated_at", F.spark_partition_id()))
+        part = F.pmod(F.xxhash64("id", scatter), count)
+        tasks = max(task_count(rows.sparkSession), sum(parts.values()))
         dealt = chosen.withColumn("part", part).repartition(tasks, day, "part")
         self.table.replace_days(_sorted(dealt), maxRecordsPerFile=file_rows)
 

@@ -88,3 +88,13 @@ def test_field_profiles_get_tasks_by_the_length_of_the_text(spark):
         profile = profile_fields(lines, AVAILABILITY)
     assert shuffle_widths(profile)[-1] == 17
     assert ("id", "number", 170, 170, "001", "170") in tuples(profile)
+
+
+def test_compaction_keeps_a_station_together(spark, readings, records, tmp_path):
+    table = DailyTable(spark, str(tmp_path))
+    table.append(join_first_record(readings, records).repartition(12))
+    before = tuples(table.read())
+    table.compact(file_rows=400)
+    places = table.read().select("id", F.input_file_name()).distinct()
+    assert places.groupBy("id").count().agg(F.max("count")).first()[0] <= 2
+    assert_same_rows(table.read(), before)
