@@ -9,6 +9,8 @@ from spokeflow.functions.clock import date_of
 from spokeflow.operators.ranking import greatest_per_key
 from spokeflow.operators.readings import COUNTS
 from spokeflow.operators.stations import latest_records
+from spokeflow.operators.timeline import Timeline
+from spokeflow.operators.touched import TouchedHours
 from spokeflow.session import checkpointed
 from spokeflow.sinks.batch_table import BatchTable, days_in
 from spokeflow.streaming.base import READING_SCHEMA, FeedStream
@@ -39,21 +41,25 @@ class DistinctReadings(FeedStream):
         dated = batch.where(~undated).select(
             "station_id", "updated_at", *COUNTS, date_of("updated_at").alias("day")
         )
-        known = self.readings.read_days(days_in(dated, "day"))
-        # Unlike an anti-join, grouping thins out a flood of copies before the shuffle.
-        unseen = (
-            known.withColumn("is_new", F.lit(False))
-            .unionByName(dated.withColumn("is_new", F.lit(True)))
-            .groupBy(dated.columns)
-            .agg(F.bool_and("is_new").alias("is_new"))
-            .where("is_new")
+        same_days = self.readings.read_days(days_in(dated, "day"))
+        known, _ = TouchedHours(dated).split(same_days, "updated_at")
+        both = known.withColumn("is_new", F.lit(False)).unionByName(
+            dated.withColumn("is_new", F.lit(True))
         )
+        unseen = Timeline.of(both, ["station_id"], "updated_at").transform(_only_new).rows
         self.readings.write(unseen.hint("rebalance", "day"), number)
 
     def read(self) -> DataFrame:
         return self.readings.read_all().drop("day")
 
 
+def _only_new(rows: DataFrame) -> DataFrame:
+    # Unlike an anti-join, grouping thins out a busy station's flood of copies before the shuffle.
+    distinct = rows.groupBy("station_id", "updated_at", *COUNTS)
+    new = distinct.agg(F.bool_and("is_new").alias("is_new")).where("is_new")
+    return new.drop("is_new").withColumn("day", date_of("updated_at"))
+
+
 class StationBoard(FeedStream):
     """Keeps every station's newest reading beside its name, capacity and position.
 

@@ -98,3 +98,12 @@ def test_compaction_keeps_a_station_together(spark, readings, records, tmp_path)
     places = table.read().select("id", F.input_file_name()).distinct()
     assert places.groupBy("id").count().agg(F.max("count")).first()[0] <= 2
     assert_same_rows(table.read(), before)
+
+
+def test_a_repeat_is_compared_only_with_its_own_station_hour(spark, readings, tmp_path):
+    job = tables.DistinctReadings(spark, str(tmp_path / "inbox"), str(tmp_path / "job"))
+    job.process(readings, 0)
+    with patch.object(tables, "_only_new", wraps=tables._only_new) as comparison:
+        job.process(readings.where("reading_id = 3"), 1)
+    assert comparison.call_args.args[0].count() == 4
+    assert job.read().count() == 1200
