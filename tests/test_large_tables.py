@@ -107,3 +107,9 @@ def test_a_repeat_is_compared_only_with_its_own_station_hour(spark, readings, tm
         job.process(readings.where("reading_id = 3"), 1)
     assert comparison.call_args.args[0].count() == 4
     assert job.read().count() == 1200
+
+
+def test_the_feed_join_gets_tasks_by_its_rows(spark, readings, records):
+    with preferring(spark, SMALL_TASKS):
+        joined = feed_join._join(readings, records)
+    assert shuffle_widths(joined) == [13] and joined.count() == 1200
