@@ -4,20 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.feeds import FEEDS, TABLE_COLUMNS
-from spokeflow.operators.joins import attach
+from spokeflow.operators.joins import Lookup
 from spokeflow.operators.readings import COUNTS, settled_readings
 from spokeflow.operators.stations import ATTRIBUTES, first_records, with_record_as_of
 from spokeflow.operators.timeline import Timeline
-from spokeflow.session import scratch_path, stored
+from spokeflow.session import scratch_path, stored, tasks_for
 from spokeflow.sinks.warehouse import WarehouseTable, append_table, scratch_table
 from spokeflow.sources.tables import dock_readings, station_records
 
 
 def join_first_record(readings: DataFrame, records: DataFrame) -> DataFrame:
-    """A warehouse row per stored reading, repeats included, with its station's first record."""
-    first = first_records(records).select("station_id", *ATTRIBUTES)
+    """A warehouse row per stored reading, repeats included, with its station's first record.
+
+    A large result comes in order of station, so that a file stores each station's record once.
+    In order of arrival, the names of a large fleet overflow Parquet's dictionaries.
+    """
+    first = Lookup(first_records(records).select("station_id", *ATTRIBUTES), ["station_id"])
     table_names = {leaf: name for feed in FEEDS for name, leaf in feed.leaves.items()}
-    joined = attach(readings, first, ["station_id"])
+    # A lookup that is too large to broadcast sorts the readings by station itself.
+    if first.is_small and (tasks := tasks_for(readings.sparkSession, readings.count())):
+        order = ["station_id", "updated_at"]
+        ranges = readings.repartitionByRange(tasks, *order)
+        joined = first.attach_to(ranges).sortWithinPartitions(order)
+    else:
+        joined = first.attach_to(readings)
     return joined.withColumnsRenamed({"station_id": "id", **table_names}).select(*TABLE_COLUMNS)
 
 

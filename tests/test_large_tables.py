@@ -113,3 +113,10 @@ def test_the_feed_join_gets_tasks_by_its_rows(spark, readings, records):
     with preferring(spark, SMALL_TASKS):
         joined = feed_join._join(readings, records)
     assert shuffle_widths(joined) == [13] and joined.count() == 1200
+
+
+def test_a_large_history_is_joined_in_order_of_station(spark, readings, records):
+    with preferring(spark, SMALL_TASKS):
+        rows = tuples(join_first_record(readings, records))
+    assert rows == sorted(rows, key=lambda row: (row[0], row[-1]))
+    assert_same_rows(join_first_record(readings, records), rows)
