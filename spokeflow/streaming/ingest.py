@@ -72,7 +72,7 @@ class SnapshotIngest(FeedStream):
         make_folders(self.spark, [self.arrivals])
         known = self.spark.read.schema(_FILES).parquet(literal(self.arrivals))
         landed = list_snapshot_files(self.spark, self.inbox).where("size > 0").select(known.columns)
-        with cached(landed.join(known, "path", "anti")) as new:
+        with cached(_without(landed, known)) as new:
             if new.count():
                 writer = new.hint("rebalance").write.mode("append")
                 writer.option("maxRecordsPerFile", self.files_per_batch or 0).parquet(self.arrivals)
@@ -85,7 +85,7 @@ class SnapshotIngest(FeedStream):
 
     def process(self, batch: DataFrame, number: int) -> None:
         # The last look of a stopped job may overlap the first of the next, and name a file again.
-        new = batch.dropDuplicates(["path"]).join(self.files.read_all(), "path", "anti")
+        new = _without(batch.dropDuplicates(["path"]), self.files.read_all())
         self.files.write(new, number)
         lines = scan_listed_lines(self.files.read([number]))
         self.rejects.write(find_rejects(lines, AVAILABILITY).hint("rebalance"), number)
@@ -105,6 +105,11 @@ class SnapshotIngest(FeedStream):
             time.sleep(pause)
 
 
+def _without(files: DataFrame, known: DataFrame) -> DataFrame:
+    # Paths compress so well that Spark would gather a million of them on the driver to broadcast.
+    return files.join(known.hint("merge"), "path", "anti")
+
+
 def ingest_new_snapshots(
     spark: SparkSession, pattern: str, metadata_lines: DataFrame, path: str
 ) -> DataFrame:
