@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spokeflow.feeds import TABLE_COLUMNS
 from spokeflow.functions.conversions import convert
 from spokeflow.functions.records import field_or, overlay, record_of
-from spokeflow.operators.joins import Lookup
+from spokeflow.operators.joins import Lookup, OnePassLookup
 from spokeflow.operators.ranking import least_per_key
 
 
@@ -18,7 +18,7 @@ def first_metadata_per_station(metadata: DataFrame, within: Sequence[str] = ())
 
     With ``within``, every combination of those columns makes its own choice.
     """
-    return least_per_key(metadata, [*within, "station_key"], record_order(metadata))
+    return least_per_key(metadata, ["station_key", *within], record_order(metadata))
 
 
 def record_order(metadata: DataFrame) -> list[str]:
@@ -33,7 +33,7 @@ def metadata_lookup(metadata: DataFrame, within: Sequence[str] = ()) -> Lookup:
     ``slots`` says where the table's fields stand in it, so that no reading has to search for them.
     ``has_misfits`` says that one of them does not fit its column.
     """
-    keys = [*within, "station_key"]
+    keys = ["station_key", *within]
     names = F.map_keys("fields")
     slots = F.struct(
         *(F.array_position(names, name).cast("int").alias(name) for name in TABLE_COLUMNS)
@@ -44,7 +44,7 @@ def metadata_lookup(metadata: DataFrame, within: Sequence[str] = ()) -> Lookup:
         slots.alias("slots"),
         _has_misfits().alias("has_misfits"),
     )
-    return Lookup(first, keys)
+    return OnePassLookup(first, keys)
 
 
 @cache

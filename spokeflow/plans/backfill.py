@@ -6,11 +6,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeflow.feeds import FEEDS, TABLE_SCHEMA
+from spokeflow.feeds import AVAILABILITY, FEEDS, TABLE_SCHEMA, Feed
 from spokeflow.functions.names import name_day
 from spokeflow.operators.enrich import metadata_lookup
 from spokeflow.operators.extract import extract_metadata
-from spokeflow.operators.joins import attach
+from spokeflow.operators.joins import Lookup
 from spokeflow.operators.ranking import greatest_per_key
 from spokeflow.plans.load import rejects_of_both, typed_rows
 from spokeflow.session import reading_small_files, stored
@@ -63,18 +63,17 @@ class DailyBackfill:
         files = stored(self._open_files().where(in_attempt))
         number = self.ledger.next_number()
         with reading_small_files(self.spark):
-            lines, metadata_lines = (
-                _with_day(scan_listed_lines(files.where(F.col("feed") == feed.name)))
-                for feed in FEEDS
-            )
+            lines, metadata_lines = (_lines_of(files, feed) for feed in FEEDS)
             rejects = stored(rejects_of_both(lines, metadata_lines))
             self.reports.add_new(REJECTS, rejects, among=in_attempt)
             statuses = _judge_slices(files, rejects).withColumn("attempt", F.lit(number))
             self.ledger.write(statuses, number)
             good = self.ledger.read([number]).where("status = 'loaded'").select(SLICE)
-            metadata = metadata_lookup(extract_metadata(metadata_lines), within=SLICE)
-            rows = typed_rows(attach(lines, good, SLICE, "semi"), metadata, self.reports, SLICE)
-            self.table.write(rows, number)
+            loadable = Lookup(good, SLICE)
+            lines = _lines_of(loadable.attach_to(files, "semi"), AVAILABILITY)
+            records = extract_metadata(loadable.attach_to(metadata_lines, "semi"))
+            metadata = metadata_lookup(records, within=SLICE)
+            self.table.write(typed_rows(lines, metadata, self.reports, SLICE), number)
 
     def rows(self) -> DataFrame:
         """The loaded rows, each with its slice."""
@@ -107,6 +106,10 @@ class DailyBackfill:
         return files.where("size > 0 AND slice_day IS NOT NULL")
 
 
+def _lines_of(files: DataFrame, feed: Feed) -> DataFrame:
+    return _with_day(scan_listed_lines(files.where(F.col("feed") == feed.name)))
+
+
 def _with_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn("slice_day", name_day(F.col("file_name")))
 
