@@ -31,7 +31,8 @@ def metadata_lookup(metadata: DataFrame, within: Sequence[str] = ()) -> Lookup:
     """Each station's first record as the column ``metadata``, ready to be joined many times.
 
     ``slots`` says where the table's fields stand in it, so that no reading has to search for them.
-    ``has_misfits`` says that one of them does not fit its column.
+    ``converted`` has those that are not text in their columns' types, and ``has_misfits`` says that
+    one of them does not fit its column.
     """
     keys = ["station_key", *within]
     names = F.map_keys("fields")
@@ -42,11 +43,18 @@ def metadata_lookup(metadata: DataFrame, within: Sequence[str] = ()) -> Lookup:
         *keys,
         F.col("fields").alias("metadata"),
         slots.alias("slots"),
+        _converted().alias("converted"),
         _has_misfits().alias("has_misfits"),
     )
     return OnePassLookup(first, keys)
 
 
+@cache
+def _converted() -> Column:
+    kinds = {name: kind for name, kind in TABLE_COLUMNS.items() if kind != "string"}
+    return F.struct(*(convert(F.col("fields")[name], kinds[name]).alias(name) for name in kinds))
+
+
 @cache
 def _has_misfits() -> Column:
     def misfit(name: Column, text: Column) -> Column:
@@ -67,7 +75,7 @@ def enrich_availability(readings: DataFrame, metadata: DataFrame) -> DataFrame:
 def merge_records(joined: DataFrame) -> DataFrame:
     """Lay ``metadata`` over ``fields``. The metadata wins a shared field, even with a null."""
     merged = overlay(F.col("fields"), F.col("metadata"))
-    return joined.withColumn("fields", merged).drop("metadata", "slots")
+    return joined.withColumn("fields", merged).drop("metadata", "slots", "converted")
 
 
 def merged_field(name: str, default: str | None = None) -> Column:

@@ -52,7 +52,7 @@ def to_checked_rows(joined: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     station_id = F.col("station_key").cast("bigint").alias("id")
     # Spark would generate one method for the join, the lookups and the conversions, too large for
     # the JVM to compile and several times slower. Unpacking a one-row array starts a new method.
-    packed = joined.select(F.array(F.struct(*keep, station_id, *texts)).alias("row"))
+    packed = joined.select(F.array(F.struct(*keep, station_id, "converted", *texts)).alias("row"))
     converted = packed.select(F.inline_outer("row")).withColumns(values)
     return converted.select(*keep, *TABLE_COLUMNS, misfits.alias("misfits"))
 
@@ -61,11 +61,13 @@ def to_checked_rows(joined: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def _conversion_steps() -> tuple[list[Column], dict[str, Column], Column]:
     texts, values, unfit = [], {}, {}
     for name, kind in _VALUE_COLUMNS.items():
-        text = F.col(f"{name}_text")
-        texts.append(merged_field(name).alias(f"{name}_text"))
+        text, source = F.col(f"{name}_text"), merged_field(name)
         values[name] = convert(text, kind)
         if kind != "string":
+            ready = F.col("converted")[name]
+            source, values[name] = F.when(ready.isNull(), source), F.coalesce(ready, values[name])
             unfit[name] = F.when(F.col(name).isNull() & (text != ""), text)
+        texts.append(source.alias(f"{name}_text"))
     return texts, values, F.when(F.coalesce(*unfit.values()).isNotNull(), record_of(unfit))
 
 

@@ -21,7 +21,7 @@ from spokeflow.operators.extract import (
     skim_availability,
 )
 from spokeflow.operators.formats import count_misfits, to_checked_rows, to_table_rows
-from spokeflow.operators.joins import Lookup
+from spokeflow.operators.joins import Lookup, OnePassLookup
 from spokeflow.session import reading_small_files, side_jobs
 from spokeflow.sinks.reports import MISFITS, REJECTS, Reports
 from spokeflow.sinks.text import write_cogroups, write_joined_text, write_keyed_text
@@ -174,8 +174,13 @@ def report_faults(
 
 def report_misfits(lines: DataFrame, metadata: Lookup, reports: Reports) -> None:
     """Report the values in the joined readings of availability lines that do not fit the table."""
-    skimmed = metadata.attach_to(skim_availability(lines))
-    doubtful = skimmed.where("has_misfits OR NOT is_well_typed")
+    skimmed, is_doubtful = skim_availability(lines), "has_misfits OR NOT is_well_typed"
+    if not metadata.is_small:
+        # Few stations have misfits, so most readings can be dropped before they are shuffled.
+        unfit = metadata.rows.where("has_misfits").select(*metadata.keys, "has_misfits")
+        marked = OnePassLookup(unfit, metadata.keys).attach_to(skimmed)
+        skimmed = marked.where(is_doubtful).drop("has_misfits")
+    doubtful = metadata.attach_to(skimmed).where(is_doubtful)
     reports.add(MISFITS, count_misfits(to_checked_rows(doubtful)))
 
 
