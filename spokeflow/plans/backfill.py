@@ -6,9 +6,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeflow.feeds import AVAILABILITY, FEEDS, TABLE_SCHEMA, Feed
+from spokeflow.feeds import AVAILABILITY, FEEDS, METADATA, TABLE_SCHEMA, Feed
 from spokeflow.functions.names import name_day
-from spokeflow.operators.enrich import metadata_lookup
+from spokeflow.operators.enrich import decisive_lines, metadata_lookup
 from spokeflow.operators.extract import extract_metadata
 from spokeflow.operators.joins import Lookup
 from spokeflow.operators.ranking import greatest_per_key
@@ -63,8 +63,8 @@ class DailyBackfill:
         files = stored(self._open_files().where(in_attempt))
         number = self.ledger.next_number()
         with reading_small_files(self.spark):
-            lines, metadata_lines = (_lines_of(files, feed) for feed in FEEDS)
-            rejects = stored(rejects_of_both(lines, metadata_lines))
+            metadata_lines = decisive_lines(_lines_of(files, METADATA), within=SLICE)
+            rejects = stored(rejects_of_both(_lines_of(files, AVAILABILITY), metadata_lines))
             self.reports.add_new(REJECTS, rejects, among=in_attempt)
             statuses = _judge_slices(files, rejects).withColumn("attempt", F.lit(number))
             self.ledger.write(statuses, number)

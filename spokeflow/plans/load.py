@@ -136,8 +136,9 @@ def load_time_slice(
     with reading_small_files(spark):
         lines = scan_time_slice(spark, availability_root, AVAILABILITY, prefix, compacted)
         metadata_lines = scan_time_slice(spark, metadata_root, METADATA, prefix, compacted)
-        report_faults(lines, metadata_lines, reports)
-        metadata = metadata_lookup(extract_metadata(metadata_lines))
+        decisive = decisive_lines(metadata_lines)
+        report_faults(lines, decisive, reports)
+        metadata = metadata_lookup(extract_metadata(decisive))
         typed_rows(lines, metadata, reports, keep=["folder", "file_name"]).write.parquet(path)
     return reports
 

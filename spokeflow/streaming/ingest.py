@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from spokeflow.feeds import AVAILABILITY, METADATA, TABLE_SCHEMA
-from spokeflow.operators.enrich import metadata_lookup
+from spokeflow.operators.enrich import decisive_lines, metadata_lookup
 from spokeflow.operators.extract import extract_availability, extract_metadata, find_rejects
 from spokeflow.operators.formats import to_table_rows
 from spokeflow.session import cached, reading_small_files
@@ -53,9 +53,10 @@ class SnapshotIngest(FeedStream):
         self.metadata_rejects = self._table("metadata_rejects", _REJECTS)
         known = self.metadata_rejects.read_all()
         with reading_small_files(spark):
-            faulty = find_rejects(metadata_lines, METADATA).select(known.columns)
+            decisive = decisive_lines(metadata_lines)
+            faulty = find_rejects(decisive, METADATA).select(known.columns)
             self.metadata_rejects.write(faulty.exceptAll(known))
-            self.metadata = metadata_lookup(extract_metadata(metadata_lines))
+            self.metadata = metadata_lookup(extract_metadata(decisive))
 
     def start(self, **trigger) -> StreamingQuery:
         """Look for new files and start. With an interval, keep looking until the query stops."""
