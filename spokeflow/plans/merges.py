@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.feeds import AVAILABILITY, METADATA, TABLE_COLUMNS, TABLE_SCHEMA, Feed
 from spokeflow.functions.clock import HOUR, date_of, period_no, period_start
-from spokeflow.operators.enrich import metadata_lookup
+from spokeflow.operators.enrich import decisive_lines, metadata_lookup
 from spokeflow.operators.extract import extract_availability, extract_metadata, find_rejects
 from spokeflow.operators.formats import to_table_rows
 from spokeflow.operators.joins import Lookup
@@ -43,8 +43,9 @@ class KeyedWarehouse:
 
     def prepare_metadata(self, lines: DataFrame) -> Lookup:
         """Report the faulty metadata lines, and return the records that ``merge`` attaches."""
-        self._report(lines, METADATA)
-        return metadata_lookup(extract_metadata(lines))
+        decisive = decisive_lines(lines)
+        self._report(decisive, METADATA)
+        return metadata_lookup(extract_metadata(decisive))
 
     def merge(self, lines: DataFrame, metadata: Lookup) -> None:
         """Merge a batch of availability lines. Rows without a usable time are quarantined."""
@@ -63,12 +64,20 @@ class KeyedWarehouse:
         _add_new(self.rejects, find_rejects(lines, feed), ["feed", "line_id"], lines)
 
     def _merge_rows(self, rows: DataFrame) -> None:
-        known = self.table.read_days(days_in(rows, "day"))
+        days = days_in(rows, "day")
+        known = self.table.read_days(days)
         candidates = known.withColumn("is_stored", F.lit(True)).unionByName(
             rows.withColumn("is_stored", F.lit(False))
         )
-        winners = greatest_per_key(candidates, self._KEY, [*self._PRECEDENCE, "is_stored"])
-        if changed := days_in(winners.where("NOT is_stored"), "day"):
+        # The key implies the day. Naming it lets Spark drop unwanted days before it sorts.
+        keys, order = [*self._KEY, "day"], [*self._PRECEDENCE, "is_stored"]
+        winners = greatest_per_key(candidates, keys, order)
+        contested = days_in(known, "day")
+        changed = [day for day in days if day not in contested]
+        if contested:
+            won = winners.where(F.col("day").isin(contested)).where("NOT is_stored")
+            changed += days_in(won, "day")
+        if changed:
             revised = winners.where(F.col("day").isin(changed))
             self.table.replace_days(revised.hint("rebalance", "day"))
 
