@@ -52,12 +52,12 @@ class BatchTable:
         self._taken += bisect_left(unsure, True, key=lambda number: not self.has(number))
         return self._taken
 
-    def write(self, rows: DataFrame, number: int | None = None) -> None:
+    def write(self, rows: DataFrame, number: int | None = None, **options) -> None:
         """Store ``rows`` as batch ``number``, by default the next, unless that batch exists."""
         if number is None:
-            self._write(rows, self.next_number())
+            self._write(rows, self.next_number(), **options)
         elif not self.has(number):
-            self._write(rows, number)
+            self._write(rows, number, **options)
 
     def replace_days(self, rows: DataFrame, **options) -> None:
         """Store a batch that supersedes all earlier rows of the days that it has rows for."""

@@ -19,6 +19,8 @@ _JOINED = (
     "reading_id bigint, station_id bigint, updated_at timestamp_ntz, bikes bigint, locks bigint, "
     "record_id bigint, title string, in_service boolean, number_of_locks bigint"
 )
+# Joined rows come in order of station and time, and Parquet's second version stores differences.
+_COMPACT = {"compression": "zstd", "parquet.writer.version": "PARQUET_2_0"}
 
 
 class TwoFeedJoin(OrderedStream):
@@ -51,7 +53,7 @@ class TwoFeedJoin(OrderedStream):
         files = [*self.waiting.read([previous.number]).collect(), *step.files]
         since, until = _passed(previous), _passed(step)
         if since < until:
-            self.joined.write(self._join_between(files, since, until), step.number)
+            self.joined.write(self._join_between(files, since, until), step.number, **_COMPACT)
         ages = {READINGS: 0, RECORDS: MAX_RECORD_AGE}
         needed = [f for f in files if (until - f.latest).total_seconds() <= ages[f.kind]]
         self._write_rows(self.waiting, needed, step.number)
@@ -63,7 +65,7 @@ class TwoFeedJoin(OrderedStream):
         """
         if done := self.journal.next_number():
             files, since = self.waiting.read([done - 1]).collect(), _passed(self._step(done - 1))
-            self.flushed.write(self._join_between(files, since, datetime.max), done - 1)
+            self.flushed.write(self._join_between(files, since, datetime.max), done - 1, **_COMPACT)
 
     def read(self) -> DataFrame:
         steps = self.steps_in_force()
