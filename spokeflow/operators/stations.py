@@ -33,6 +33,7 @@ def with_record_as_of(
     columns: Sequence[str],
     time: str = "updated_at",
     settled: bool = False,
+    sizes: DataFrame | None = None,
 ) -> Timeline:
     """Give each reading, as the struct ``record``, the last record fetched at or before ``time``.
 
@@ -43,6 +44,7 @@ def with_record_as_of(
     Args:
         settled: keep the last-fetched reading of each station and time. By default every
             ``reading_id`` is kept, once.
+        sizes: the rows per station of both inputs, if already counted; see ``weigh_values``.
     """
     versions = records.select(
         "station_id",
@@ -55,7 +57,7 @@ def with_record_as_of(
     identity = "is_reading" if settled else "reading_id"
     precedence = ["fetched_at", "reading_id"] if settled else []
     return (
-        Timeline.of(both, ["station_id"], time)
+        Timeline.of(both, ["station_id"], time, sizes)
         .keep_last([time, identity], order=[identity, *precedence, "record"])
         .running("record", F.max)
         .where("is_reading")

@@ -32,12 +32,15 @@ class Timeline:
     busy: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], time: str) -> "Timeline":
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], time: str, sizes: DataFrame | None = None
+    ) -> "Timeline":
         """Split ``rows``, after counting the values of the first key in a job of its own.
 
-        The count also gives the calm part a task for about every ``taskRows`` rows.
+        The count also gives the calm part a task for about every ``taskRows`` rows. With ``sizes``
+        it takes no pass over the rows; see ``weigh_values``.
         """
-        values, calm_rows = weigh_values(rows, keys[0])
+        values, calm_rows = weigh_values(rows, keys[0], sizes)
         calm, busy = rows, None
         if values:
             is_busy = F.coalesce(F.col(keys[0]).isin(values), F.lit(False))

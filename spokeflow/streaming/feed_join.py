@@ -32,6 +32,8 @@ class TwoFeedJoin(OrderedStream):
     station. An as-of join per batch finds the one record that is wanted.
     """
 
+    counts_stations = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -50,10 +52,14 @@ class TwoFeedJoin(OrderedStream):
         return {READINGS: self.inbox, RECORDS: self.records_inbox}
 
     def advance(self, previous: Step, step: Step) -> None:
-        files = [*self.waiting.read([previous.number]).collect(), *step.files]
+        waiting = self.waiting.read([previous.number]).collect()
+        files = [*waiting, *step.files]
         since, until = _passed(previous), _passed(step)
         if since < until:
-            self.joined.write(self._join_between(files, since, until), step.number, **_COMPACT)
+            due = [file for file in waiting if file.earliest < until]
+            sizes = self._sizes_of(due).unionByName(step.sizes)
+            rows = self._join_between(files, since, until, sizes)
+            self.joined.write(rows, step.number, **_COMPACT)
         ages = {READINGS: 0, RECORDS: MAX_RECORD_AGE}
         needed = [f for f in files if (until - f.latest).total_seconds() <= ages[f.kind]]
         self._write_rows(self.waiting, needed, step.number)
@@ -71,11 +77,13 @@ class TwoFeedJoin(OrderedStream):
         steps = self.steps_in_force()
         return self.joined.read(steps).unionByName(self.flushed.read(steps[:1]))
 
-    def _join_between(self, files: Sequence[Row], since: datetime, until: datetime) -> DataFrame:
+    def _join_between(
+        self, files: Sequence[Row], since: datetime, until: datetime, sizes: DataFrame | None = None
+    ) -> DataFrame:
         files, fetched_at = [file for file in files if file.earliest < until], F.col("fetched_at")
         is_due = (fetched_at >= moment(since)) & (fetched_at < moment(until))
         readings = self._rows_of(files).where(is_due).select(*_READING, "fetched_at")
-        return _join(readings, self._rows_of(files, RECORDS))
+        return _join(readings, self._rows_of(files, RECORDS), sizes)
 
 
 def _passed(step: Step) -> datetime:
@@ -83,8 +91,8 @@ def _passed(step: Step) -> datetime:
     return min(step.clocks.get(kind, datetime.min) for kind in (READINGS, RECORDS))
 
 
-def _join(readings: DataFrame, records: DataFrame) -> DataFrame:
-    joined = with_record_as_of(readings, records, _ATTRIBUTES, time="fetched_at").rows
+def _join(readings: DataFrame, records: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+    joined = with_record_as_of(readings, records, _ATTRIBUTES, time="fetched_at", sizes=sizes).rows
     is_fresh = F.col("fetched_at") - F.col("record.fetched_at") <= seconds(MAX_RECORD_AGE)
     record = F.when(is_fresh, F.col("record"))
     return joined.select(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from spokeflow.session import cached
 from spokeflow.sinks.batch_table import BatchTable
 from spokeflow.sources.listing import literal
 from spokeflow.sources.snapshot_files import scanned_path
@@ -26,12 +27,14 @@ class Step(NamedTuple):
     """What a batch does: it applies ``files`` to the state that batch ``follows`` left.
 
     ``clocks`` has the greatest fetch time of each kind of input, up to and including this step.
+    ``sizes`` has the rows per station in ``files``, during the step of a job that counts stations.
     """
 
     number: int
     follows: int
     files: Sequence[Row]
     clocks: Mapping[str, datetime]
+    sizes: DataFrame | None = None
 
 
 _START = Step(-1, -1, [], {})
@@ -45,8 +48,14 @@ class OrderedStream(FeedStream):
     batch that reaches behind the clock takes over the files of the steps that it overlaps, and
     redoes them from the state before them. So results never depend on the order of files or on
     batch sizes. Disorder costs repeated work, and files must stay in the inbox while it can occur.
+
+    Attributes:
+        counts_stations: whether the pass that finds the times of new files also counts their rows
+            per station. That spares a job which sorts by station a pass to find the busy ones.
     """
 
+    counts_stations = False
+
     @cached_property
     def journal(self) -> BatchTable:
         return self._table(
@@ -60,26 +69,25 @@ class OrderedStream(FeedStream):
         return {READINGS: self.inbox}
 
     def source(self) -> DataFrame:
+        counted = ["station_id"] if self.counts_stations else []
         streams = (
             stream_table(self.spark, inbox, kind, self.files_per_batch).select(
-                F.lit(kind).alias("kind"), scanned_path().alias("path"), "fetched_at"
+                F.lit(kind).alias("kind"), "_metadata.file_path", "fetched_at", *counted
             )
             for kind, inbox in self.inboxes().items()
         )
         return reduce(DataFrame.unionByName, streams)
 
     def process(self, batch: DataFrame, number: int) -> None:
+        file = "kind", "file_path"
         times = F.min("fetched_at").alias("earliest"), F.max("fetched_at").alias("latest")
-        files = arrived = batch.groupBy("kind", "path").agg(*times).collect()
-        previous = self._step(number - 1)
-        clocks = dict(previous.clocks)
-        for file in arrived:
-            clocks[file.kind] = max(file.latest, clocks.get(file.kind, datetime.min))
-            while file.earliest < previous.clocks.get(file.kind, datetime.min):
-                files, previous = [*previous.files, *files], self._step(previous.follows)
-        step = Step(number, previous.number, files, clocks)
-        self.advance(previous, step)
-        self._write_rows(self.journal, [step], number)
+        if self.counts_stations:
+            groups = batch.groupingSets([file, ["station_id"]], *file, "station_id")
+            with cached(groups.agg(*times, F.count("*").alias("size"))) as totals:
+                sizes = totals.where("kind IS NULL").select("station_id", "size")
+                self._take_step(_as_files(totals.where("kind IS NOT NULL")), number, sizes)
+        else:
+            self._take_step(_as_files(batch.groupBy(*file).agg(*times)), number)
 
     @abstractmethod
     def advance(self, previous: Step, step: Step) -> None:
@@ -93,6 +101,19 @@ class OrderedStream(FeedStream):
             numbers.append(follows[numbers[-1]])
         return numbers[:-1]
 
+    def _take_step(self, arrived: list[Row], number: int, sizes: DataFrame | None = None) -> None:
+        redone, previous = [], self._step(number - 1)
+        clocks = dict(previous.clocks)
+        for file in arrived:
+            clocks[file.kind] = max(file.latest, clocks.get(file.kind, datetime.min))
+            while file.earliest < previous.clocks.get(file.kind, datetime.min):
+                redone, previous = [*previous.files, *redone], self._step(previous.follows)
+        if sizes is not None:
+            sizes = self._sizes_of(redone).unionByName(sizes)
+        entry = number, previous.number, [*redone, *arrived], clocks
+        self.advance(previous, Step(*entry, sizes))
+        self._write_rows(self.journal, [entry], number)
+
     def _step(self, number: int) -> Step:
         return _START if number == _START.number else Step(*self.journal.read([number]).first())
 
@@ -103,12 +124,23 @@ class OrderedStream(FeedStream):
             rows = self.spark.createDataFrame([], SCHEMAS[kind]).limit(0)
         return flat_readings(rows) if kind == READINGS else rows
 
+    def _sizes_of(self, files: Sequence[Row]) -> DataFrame:
+        """Like ``Step.sizes``, for files of earlier batches, which have to be read again."""
+        stations = (self._rows_of(files, kind).select("station_id") for kind in self.inboxes())
+        return reduce(DataFrame.unionByName, stations).withColumn("size", F.lit(1))
+
     def _write_rows(self, table: BatchTable, rows: Sequence[tuple], number: int) -> None:
         values = pa.array(rows, to_arrow_type(DataType.fromDDL(table.schema)))
         frame = self.spark.createDataFrame(pa.Table.from_struct_array(values), table.schema)
         table.write(frame.coalesce(1), number)
 
 
+def _as_files(times: DataFrame) -> list[Row]:
+    """Rows of ``FILE_SCHEMA``. Paths are decoded here, once per file rather than once per row."""
+    files = times.withColumn("_metadata", F.struct("file_path"))
+    return files.select("kind", scanned_path().alias("path"), "earliest", "latest").collect()
+
+
 class ClosingStream(OrderedStream):
     """A job whose results go to ``closed`` once final, and until then are listed in ``open``."""
 
