stream_empty_alerts: reread a whole batch only to sort it

Symptom: Each batch read its files five times, and the first batch six times.
Evidence: On 16.2M readings the query read 152.4M rows. Counting stations and picking the last two hours for the state took 16.4M each, and the first batch scanned and shuffled the busy station twice.
Fix: The station counts come from the pass that dates the files, and the state reads only files that reach into the last two hours. New rows now stand before the state in their union, so Spark reuses the busy station's shuffle when the state is empty.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1551 -> 1467 s, shuffle 4.23 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 8.47 -> 6.48 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 236 -> 236 MB; at 6 GB of input CPU 7180 -> 5042 s, shuffle 28.82 -> 28.09 GB, spill 18.79 -> 19.88 GB, read 50.98 -> 38.96 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 1656 -> 1460 s, shuffle 3.88 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 8.89 -> 6.76 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 236 -> 203 MB.

@@ -5,7 +5,9 @@ per station would send all of a hub's readings through one Python call; plain Da
 combine and split them like any other rows.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from spokeflow.functions.clock import HOUR, elapsed, moment, period_no, seconds
@@ -34,21 +36,29 @@ class EmptyAlerts(ClosingStream):
 
     result_schema = _ALERTS
     state_schema = f"{_ALERTS}, is_empty boolean, fetched_at timestamp_ntz, reading_id bigint"
+    counts_stations = True
 
     def advance(self, previous: Step, step: Step) -> None:
-        arrived = _as_stretches(self._rows_of(step.files).where(is_on_time()))
-        pieces = self.state.read([previous.number]).unionByName(arrived)
+        state = self.state.read([previous.number])
+        sizes = state.select("station_id", F.lit(1).alias("size")).unionByName(step.sizes)
         horizon = moment(step.clocks.get(READINGS)) - seconds(ALLOWED_DELAY)
         is_settled = F.col("last_at") < horizon
         may_go_on = F.col("is_latest") & (F.col("last_at") + seconds(HOUR) >= horizon)
-        with cached(_join_stretches(pieces.where(is_settled))) as stretches:
+        settled = self._pieces(step.files, state).where(is_settled)
+        # An on-time reading is never fetched before its feed time, so older files are all settled.
+        unsettled = self._pieces(step.recent_files(ALLOWED_DELAY), state).where(~is_settled)
+        with cached(_join_stretches(settled, sizes)) as stretches:
             self.closed.write(stretches.where(~may_go_on).dropna(subset="alert_at"), step.number)
             unfinished = stretches.where(may_go_on).withColumn("is_empty", F.lit(True))
-            kept = pieces.where(~is_settled).unionByName(unfinished, allowMissingColumns=True)
+            kept = unsettled.unionByName(unfinished, allowMissingColumns=True)
             self.state.write(kept.hint("rebalance"), step.number)
         current = _join_stretches(self.state.read([step.number]))
         self.open.write(current.dropna(subset="alert_at"), step.number)
 
+    def _pieces(self, files: Sequence[Row], state: DataFrame) -> DataFrame:
+        # With an empty state in front, Spark would not reuse the shuffles of busy stations.
+        return _as_stretches(self._rows_of(files).where(is_on_time())).unionByName(state)
+
 
 def _as_stretches(readings: DataFrame) -> DataFrame:
     """Each reading as a stretch of its own."""
@@ -64,7 +74,7 @@ def _as_stretches(readings: DataFrame) -> DataFrame:
     )
 
 
-def _join_stretches(pieces: DataFrame) -> DataFrame:
+def _join_stretches(pieces: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """Join each station's successive empty pieces; ``is_latest`` says that nothing follows."""
     last_at = F.col("last_at")
     continues = F.col("previous_is_empty") & (last_at - F.col("previous_last_at") <= seconds(HOUR))
@@ -79,7 +89,7 @@ def _join_stretches(pieces: DataFrame) -> DataFrame:
         )
 
     return (
-        Timeline.of(pieces, ["station_id"], "last_at")
+        Timeline.of(pieces, ["station_id"], "last_at", sizes)
         .keep_last(["last_at"], order=["fetched_at", "reading_id"])
         .with_neighbours("is_empty")
         .where("is_empty")

@@ -2,7 +2,7 @@
 
 from abc import abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import cached_property, reduce
 from typing import NamedTuple
 
@@ -36,6 +36,11 @@ class Step(NamedTuple):
     clocks: Mapping[str, datetime]
     sizes: DataFrame | None = None
 
+    def recent_files(self, max_age: int) -> list[Row]:
+        """The files with a row that was fetched at most ``max_age`` seconds before the clock."""
+        age = timedelta(seconds=max_age)
+        return [file for file in self.files if self.clocks[file.kind] - file.latest <= age]
+
 
 _START = Step(-1, -1, [], {})
 

@@ -8,6 +8,7 @@ import pytest
 from spokeflow.operators.timeline import Timeline
 from spokeflow.session import preferring
 from spokeflow.sources.tables import SCHEMAS
+from spokeflow.streaming.alerts import EmptyAlerts
 from spokeflow.streaming.feed_join import TwoFeedJoin
 from tests.support import assert_same_rows
 
@@ -85,3 +86,38 @@ def test_the_join_takes_empty_files_nulls_and_copies(join):
     join.catch_up()
     join.flush()
     assert_same_rows(join.read().select("reading_id", "record_id"), [(1, 0), (2, None), (4, 0)])
+
+
+@pytest.mark.parametrize(("busy_rows", "passes"), [(2000, 2), (500, 3)], ids=["calm", "busy"])
+def test_alerts_reread_settled_files_only_to_sort_them(spark, tmp_path, busy_rows, passes):
+    job = EmptyAlerts(spark, f"{tmp_path}/in", f"{tmp_path}/job")
+    land(job, [reading(n, n, bikes=int(n > 60)) for n in range(1000)])
+    land(job, [reading(1000, 2000)])
+    with preferring(spark, {"spark.spokeflow.busyKeyRows": str(busy_rows)}):
+        assert rows_read_to_catch_up(job) // 1000 == passes
+    assert_same_rows(job.read(), [(1, at(0), at(60), at(60), 61)])
+
+
+def test_a_file_that_ends_exactly_two_hours_back_can_still_be_corrected(spark, tmp_path):
+    job = EmptyAlerts(spark, f"{tmp_path}/in", f"{tmp_path}/job")
+    land(job, [])
+    job.catch_up()
+    never_fetched, undated = (3, 1, None, at(1), "net", None), (4, 1, None, None, None, at(2))
+    land(job, [*[reading(1, 0), reading(2, 60)] * 2, never_fetched, undated])
+    land(job, [reading(5, 120, station=None), reading(6, 180, station=None)])
+    job.catch_up()
+    unnamed = (None, at(120), at(180), at(180), 2)
+    assert_same_rows(job.read(), [(1, at(0), at(60), at(60), 2), unnamed])
+    land(job, [reading(7, 60, bikes=None, delay=120)])
+    job.catch_up()
+    assert_same_rows(job.read(), [unnamed])
+
+
+def test_a_stretch_goes_on_from_a_file_that_ends_exactly_two_hours_back(spark, tmp_path):
+    job = EmptyAlerts(spark, f"{tmp_path}/in", f"{tmp_path}/job")
+    land(job, [reading(1, 0)])
+    land(job, [reading(2, 120, station=2)])
+    job.catch_up()
+    land(job, [reading(3, 60, delay=70)])
+    job.catch_up()
+    assert_same_rows(job.read(), [(1, at(0), at(60), at(60), 2)])
