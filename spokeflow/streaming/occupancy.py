@@ -38,7 +38,8 @@ class SlidingOccupancy(ClosingStream):
         readings, clock = self._rows_of(step.files), moment(step.clocks.get(READINGS))
         self.set_aside.write(readings.where(~is_on_time()).hint("rebalance"), step.number)
         on_time, counted = readings.where(is_on_time()), self.state.read([previous.number])
-        seen = counted.unionByName(on_time.select(counted.columns))
+        newest = self._rows_of(step.recent_files(max_age=0)).where(is_on_time())
+        seen = counted.unionByName(newest.select(counted.columns))
         self.state.write(seen.where(F.col("fetched_at") == clock).distinct(), step.number)
 
         totals = (

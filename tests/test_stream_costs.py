@@ -10,6 +10,7 @@ from spokeflow.session import preferring
 from spokeflow.sources.tables import SCHEMAS
 from spokeflow.streaming.alerts import EmptyAlerts
 from spokeflow.streaming.feed_join import TwoFeedJoin
+from spokeflow.streaming.occupancy import SlidingOccupancy
 from tests.support import assert_same_rows
 
 
@@ -121,3 +122,23 @@ def test_a_stretch_goes_on_from_a_file_that_ends_exactly_two_hours_back(spark, t
     land(job, [reading(3, 60, delay=70)])
     job.catch_up()
     assert_same_rows(job.read(), [(1, at(0), at(60), at(60), 2)])
+
+
+def test_windows_look_for_the_ids_to_remember_only_in_the_newest_files(spark, tmp_path):
+    job = SlidingOccupancy(spark, f"{tmp_path}/in", f"{tmp_path}/job")
+    land(job, [reading(n, 0) for n in range(1000)])
+    land(job, [reading(1000, 0), reading(1001, 1)])
+    land(job, [reading(1002, 1)])
+    assert rows_read_to_catch_up(job) // 1000 == 3
+    assert_same_rows(job.state.read_latest(), [(1001, at(1)), (1002, at(1))])
+
+
+def test_windows_take_empty_files_nulls_and_copies_at_the_clock(spark, tmp_path):
+    job = SlidingOccupancy(spark, f"{tmp_path}/in", f"{tmp_path}/job")
+    never_fetched, undated = (3, 1, None, at(1), "net", None), (4, 1, None, None, None, at(2))
+    first, second = reading(1, 2, bikes=4), reading(2, 2, station=None, bikes=None)
+    for rows in ([], [first, first, never_fetched, undated], [second], [first, second]):
+        land(job, rows)
+        job.catch_up()
+    assert_same_rows(job.read(), [("net", at(-15 * n), 2, 1, 0, 4.0) for n in range(4)])
+    assert_same_rows(job.read_set_aside().select("reading_id"), [(3,), (4,)])
